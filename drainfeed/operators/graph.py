@@ -22,6 +22,8 @@ _JOINS_PER_PASS = 3
 # Up to this many edges, listing which junction reaches which is cheaper than reducing them further.
 _FEW_EDGES = 2000
 
+_HASH_DIGITS = 16
+
 
 class Forest(NamedTuple):
     """A graph split into trees, along the edges of nodes that have a single way out.
@@ -120,30 +122,40 @@ def split_into_trees(edges: DataFrame) -> Forest:
     return Forest(nodes, paths, materialize(leaving.join(paths.toDF("dst", "dst_root", "dst_hops"), "dst")))
 
 
+def _scrambled(edges: DataFrame) -> DataFrame:
+    """Put its hash before each node's name, so that the order of names is unrelated to the graph's shape."""
+    return edges.selectExpr(
+        *[f"concat(lpad(hex(xxhash64({end})), {_HASH_DIGITS}, '0'), {end}) AS {end}" for end in ("src", "dst")]
+    )
+
+
+def _unscrambled(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr(*[f"substring({name}, {_HASH_DIGITS + 1}) AS {name}" for name in nodes.columns])
+
+
 def _leaders(edges: DataFrame) -> DataFrame:
-    """For each `node`, the first in a fixed pseudo-random order of all it reaches, itself included.
+    """For each `node`, its `leader`: the smallest of all that it reaches, itself included.
 
-    A node asks its successors and also its current `leader`. With the order unrelated to the shape of
-    the graph, that shortcut lets news travel a geometrically growing distance in each pass.
+    A node asks its successors and also its current leader. On scrambled names, that shortcut lets news
+    travel a geometrically growing distance in each pass.
     """
-    ranked = edges.selectExpr(*[f"concat(lpad(hex(xxhash64({end})), 16, '0'), {end}) AS {end}" for end in ("src", "dst")])
-    known = ranked.selectExpr("stack(2, src, least(src, dst), dst, dst) AS (node, leader)")
+    known = edges.selectExpr("stack(2, src, least(src, dst), dst, dst) AS (node, leader)")
     leaders, changed = _stored(known.groupBy("node").agg(F.expr("min(leader) AS leader")))
     while changed:
-        asking = ranked.unionByName(leaders.selectExpr("node AS src", "explode(array(node, leader)) AS dst"))
+        asking = edges.unionByName(leaders.selectExpr("node AS src", "explode(array(node, leader)) AS dst"))
         answers = asking.join(leaders.selectExpr("node AS dst", "leader"), "dst").groupBy(F.expr("src AS node"))
         leaders, changed = _stored(
             answers.agg(F.expr("min(leader) AS leader"), F.expr("min(if(src = dst, leader, NULL)) AS earlier")),
             "leader < earlier",
         )
-    return leaders.selectExpr("substring(node, 17) AS node", "substring(leader, 17) AS leader")
+    return leaders.select("node", "leader")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` with a `component` label, shared by all that edges join in either direction."""
     forest = split_into_trees(edges)
     both_ways = forest.exits.selectExpr("stack(2, src, dst_root, dst_root, src) AS (src, dst)")
-    leaders = _leaders(both_ways).withColumnRenamed("node", "root")
+    leaders = _unscrambled(_leaders(_scrambled(both_ways))).withColumnRenamed("node", "root")
     return forest.paths.join(leaders, "root", "left").selectExpr("node", "coalesce(leader, root) AS component")
 
 
@@ -203,7 +215,8 @@ def _mutually_reachable(edges: DataFrame) -> DataFrame:
     """`node` and a member of its strongly connected component as `loop`; lone nodes may be left out.
 
     A node whose leader is the same downstream and upstream is in that leader's component. No circle
-    passes an edge whose ends differ in their leaders, so those edges go and the rest is split again.
+    passes an edge whose ends differ in their leaders, so those edges go and the rest is split again. The
+    smallest node of every part leads itself both ways, so each turn settles at least one component per part.
     """
     found = [edges.selectExpr("src AS node", "src AS loop").limit(0)]
     while True:
@@ -229,7 +242,7 @@ def loop_members(edges: DataFrame) -> DataFrame:
     """Every `node` on a circle through other nodes, with one member of its strong component as `loop`."""
     forest = split_into_trees(edges)
     between_trees = forest.exits.where("src <> dst_root").selectExpr("src", "dst_root AS dst").distinct()
-    loops = _mutually_reachable(between_trees)
+    loops = _unscrambled(_mutually_reachable(_scrambled(between_trees)))
     closing, any_closing = _stored(
         forest.exits.join(loops.toDF("src", "src_loop"), "src", "left")
         .join(loops.toDF("dst_root", "dst_loop"), "dst_root", "left")

@@ -71,6 +71,8 @@ def approx_heavy_tasks(
         .where("wotask_oi IS NOT NULL")
         .groupBy(F.spark_partition_id() % _MERGE_TASKS)
         .agg(F.expr(f"approx_top_k_accumulate(wotask_oi, {tracked}) AS sketch"), F.expr("count(*) AS rows"))
+        # Without a grouping key, an empty partition would hand on a sketch that Spark cannot serialize.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(rows) AS total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (wotask_oi, row_estimate)", "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * (report_share + ignore_share) / 2)
