@@ -25,7 +25,8 @@ def _drop_spans(text: Column, opening: str, rest: str, filler: str = "") -> Colu
     If one opening is never closed, no later one is either. The second alternative then keeps the
     remainder in a single match, where a search from every later opening would take quadratic time.
     """
-    return F.regexp_replace(text, f"(?is){opening}{rest}|({opening}.*)", f"$1{filler}")
+    first, others = opening[0], opening[1:]
+    return F.regexp_replace(text, f"(?is){first}(?:{others}{rest}|(?={others})(?<=({first}))(.*))", f"$1$2{filler}")
 
 
 def undo_double_escapes(text: ColumnOrName) -> Column:
@@ -39,10 +40,13 @@ def decode_entities(text: ColumnOrName) -> Column:
 
 def clean_decode_first(text: ColumnOrName) -> Column:
     """Decode entities, then delete hidden elements with their content, and all tags."""
-    text = _drop_spans(decode_entities(text), "<!DOCTYPE", "[^>]*+>")
+    decoded = decode_entities(text)
+    visible = _drop_spans(decoded, "<!DOCTYPE", "[^>]*+>")
     for element in HIDDEN_ELEMENTS:
-        text = _drop_spans(text, f"<{element}", f"[^>]*+>.*?</{element}>")
-    return empty_to_null(squeeze(_drop_spans(text, "<[^>]", "[^>]*+>")))
+        visible = _drop_spans(visible, f"<{element}", f"[^>]*+>.*?</{element}>")
+    # Most descriptions are not whole pages, and one search spares them those four passes.
+    is_page = decoded.rlike(f"(?i)<(?:!DOCTYPE|{'|'.join(HIDDEN_ELEMENTS)})")
+    return empty_to_null(squeeze(_drop_spans(F.when(is_page, visible).otherwise(decoded), "<[^>]", "[^>]*+>")))
 
 
 def clean_thoroughly(text: ColumnOrName) -> Column:

@@ -37,9 +37,14 @@ def normalized(text: ColumnOrName) -> Column:
     return F.upper(empty_to_null(F.trim(text)))
 
 
+def _untidy_runs(white_space: str) -> str:
+    """A pattern for runs of white space other than a lone space, which is by far the commonest and can stay."""
+    return f"{white_space}(?:{white_space}++|(?<! ))"
+
+
 def squeeze(text: ColumnOrName) -> Column:
     """Turn each run of ASCII white space into one space, and trim the ends."""
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+    return F.trim(F.regexp_replace(text, _untidy_runs(r"\s"), " "))
 
 
 def trim_space(text: ColumnOrName) -> Column:
@@ -49,7 +54,7 @@ def trim_space(text: ColumnOrName) -> Column:
 
 def normalize_space(text: ColumnOrName) -> Column:
     """Turn each run of space, tab, CR and LF into one space and trim the ends; null becomes empty."""
-    return or_empty(F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " ")))
+    return or_empty(F.trim(F.regexp_replace(text, _untidy_runs(r"[ \t\r\n]"), " ")))
 
 
 def without_quotes_and_backslashes(text: ColumnOrName) -> Column:

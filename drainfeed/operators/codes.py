@@ -1,6 +1,6 @@
 """The lookups from hand-typed materials and shapes to the receiver's codes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.functions.text import empty_to_null, normalized
@@ -59,32 +59,20 @@ def values_in_use(tables: Tables) -> DataFrame:
     return values.groupBy(*values.columns).agg(F.count("lookup_key").alias("row_count")).where("row_count > 0")
 
 
-def _deletions(text: str, at_most: int) -> Column:
-    """Every text that is left of the column `text` when up to `at_most` of its characters are deleted."""
-    variants = f"array({text})"
-    for _ in range(at_most):
-        shorter = "transform(sequence(0, length(v)), i -> concat(substring(v, 1, i), substring(v, i + 2)))"
-        variants = f"array_distinct(flatten(transform({variants}, v -> {shorter})))"
-    return F.expr(variants)
-
-
 def with_closest_entry(values: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
     """Add to distinct `values` the `suggested_value`, `suggested_code` and `edit_distance` of the closest entry.
 
-    Two texts within `max_distance` edits become equal when at most that many characters are deleted from
-    each. Joining on those remainders finds every such pair without comparing all values with all entries.
+    Texts within `max_distance` edits differ in length by no more than that, so a value meets only the
+    few entries of its map that are about as long.
     """
-    longest = entries.agg(F.max(F.length("lookup_key"))).scalar()
-    within_reach = F.length("lookup_key") <= longest + max_distance
-    remainders = _deletions("lookup_key", max_distance)
-    probes = values.withColumn("remainder", F.explode_outer(F.when(within_reach, remainders)))
-    index = entries.select("map_name", F.col("lookup_key").alias("entry"), "code", F.explode(remainders).alias("remainder"))
-    closest = F.expr(f"min(struct(distance, entry, code)) FILTER (WHERE distance <= {max_distance}) AS closest")
+    length = F.length("lookup_key")
+    lengths = F.explode(F.sequence(length - max_distance, length + max_distance))
+    nearby = entries.select("map_name", F.col("lookup_key").alias("entry"), "code", lengths.alias("length"))
     return (
-        probes.join(index, ["map_name", "remainder"], "left")
+        attach(values.withColumn("length", length), nearby, ["map_name", "length"])
         .withColumn("distance", F.levenshtein("lookup_key", "entry"))
         .groupBy(*values.columns)
-        .agg(closest)
+        .agg(F.expr(f"min(struct(distance, entry, code)) FILTER (WHERE distance <= {max_distance:d}) AS closest"))
         .selectExpr(
             *values.columns,
             "closest.entry AS suggested_value",

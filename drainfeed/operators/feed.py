@@ -1,6 +1,11 @@
-"""From field-work history to feed rows, and what merging them does to the feed and the staged tasks."""
+"""From field-work history to feed rows, and what merging them does to the feed and the staged tasks.
+
+Which record wins and what it does to the feed is decided on a few narrow columns. The description and
+the facility's attributes are joined on last, so wide rows are neither sorted nor stored on the way.
+"""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +18,7 @@ from drainfeed.operators.facilities import RECORD_KEY, detail_records, with_firs
 from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
 from drainfeed.settings import Settings
-from drainfeed.sources.schemas import FEED, FEED_BYTE_LIMITS
+from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS
 from drainfeed.sources.tables import Tables
 
 REFERENCE_WIDTH = 15
@@ -67,22 +72,45 @@ def history_inspection_id() -> Column:
     return canonical_uuid(_view_text("dr_uuid"))
 
 
-def winning_rows(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
-    """The feed row of each inspection, from its last updated record, with that record's `workhistoryoi`."""
+def winning_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
+    """For each inspection, the last updated of its history records that has one of `tasks` and `facilities`."""
     identified = history.withColumn("inspectionid", history_inspection_id()).where("inspectionid IS NOT NULL")
-    winners = first_per_key(
-        join_history(identified, tasks, facilities),
-        ["inspectionid"],
-        [F.desc_nulls_last("lastupdate_dttm"), F.desc("workhistoryoi")],
+    candidates = join_history(identified, tasks, facilities).selectExpr(
+        *("inspectionid", "project_sid", "inspection_type", "facilityoi", "createdate_dttm", "lastupdate_dttm"),
+        *("workhistoryoi", "wotask_oi"),
     )
-    return winners.withColumn("feed_status", F.lit("NEW")).selectExpr(*FEED, "workhistoryoi")
+    return first_per_key(candidates, ["inspectionid"], [F.desc_nulls_last("lastupdate_dttm"), F.desc("workhistoryoi")])
+
+
+def feed_rows(records: DataFrame, tasks: DataFrame, facilities: DataFrame, *extra: str) -> DataFrame:
+    """Widen `winning_records` to the feed's 44 columns, followed by their own `extra` columns."""
+    return (
+        records.join(facilities.drop("inspection_type"), "facilityoi", "left")
+        .join(tasks.drop("project_sid"), "wotask_oi", "left")
+        .withColumn("feed_status", F.lit("NEW"))
+        .selectExpr(*FEED, *extra)
+    )
+
+
+class FeedSource:
+    """What the source tables say the feed should hold, for the site in `settings` or for all sites."""
 
+    def __init__(self, tables: Tables, settings: Settings, all_sites: bool = False):
+        self._tables = tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
+        self._priority = settings.kind_priority
+        self.tasks = feed_tasks(tables, None if all_sites else settings.site)
 
-def source_rows(tables: Tables, settings: Settings, all_sites: bool = False) -> DataFrame:
-    """What the sources say the feed should hold: one row per inspection, in the feed's 44 columns."""
-    tasks = feed_tasks(tables, None if all_sites else settings.site)
-    facilities = feed_facilities(tables, settings.kind_priority)
-    return winning_rows(tables["work_history"], tasks, facilities).drop("workhistoryoi")
+    @cached_property
+    def facilities(self) -> DataFrame:
+        return feed_facilities(self._tables, self._priority)
+
+    def winners(self, history: DataFrame | None = None) -> DataFrame:
+        """The `winning_records` among `history`, by default the whole of it."""
+        kinds = with_first_kind(self._tables["facilities"], self._priority)
+        return winning_records(self._tables["work_history"] if history is None else history, self.tasks, kinds)
+
+    def rows(self, records: DataFrame, *extra: str) -> DataFrame:
+        return feed_rows(records, self.tasks, self.facilities, *extra)
 
 
 def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -124,26 +152,16 @@ def plan_merge(changes: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(planned: DataFrame) -> DataFrame:
-    return planned.where("merge_action <> 'CONFLICT'").selectExpr(*FEED)
-
+def accepted_changes(planned: DataFrame) -> DataFrame:
+    return planned.where("merge_action <> 'CONFLICT'")
 
-def inserted_rows(planned: DataFrame) -> DataFrame:
-    return planned.where("merge_action = 'INSERTED'")
 
-
-def conflicting_rows(planned: DataFrame) -> DataFrame:
+def conflicting_changes(planned: DataFrame) -> DataFrame:
     """The changes that would break the feed's unique id, each with a `reason`."""
-    reason = F.expr("concat('inspectionid is stored under ', coalesce('project ' || stored_project_sid, 'no project'))")
+    reason = F.expr("'inspectionid is stored under ' || coalesce('project ' || stored_project_sid, 'no project')")
     return planned.where("merge_action = 'CONFLICT'").withColumn("reason", reason).drop("merge_action")
 
 
-def merged_feed(planned: DataFrame, feed: DataFrame) -> DataFrame:
-    """The whole feed once the planned changes are applied."""
-    accepted = accepted_rows(planned)
-    return feed.join(accepted, "inspectionid", "left_anti").unionByName(accepted)
-
-
 def flip_tasks(staging: DataFrame, inserted: DataFrame) -> DataFrame:
     """The staging rows, UPDATED where an inspection was inserted for them, with `old_status` and `flipped`.
 

@@ -7,7 +7,7 @@ from drainfeed.functions.markup import clean_tags_first
 from drainfeed.functions.text import empty_to_null, join_parts
 from drainfeed.operators.facilities import facility_profiles, with_each_kind
 from drainfeed.operators.keyed import select_cut
-from drainfeed.sources.schemas import VIEW
+from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, VIEW
 from drainfeed.sources.tables import Tables
 
 # The width in code points of each text column of the view; the description is never cut.
@@ -51,11 +51,13 @@ def _records(tables: Tables) -> DataFrame:
 
 def classified_history(tables: Tables) -> DataFrame:
     """One row per distinct history record and kind, without the facility's details."""
+    tables.open_together(*CONTEXT_TABLES)
     return join_history(_records(tables), task_profiles(tables), with_each_kind(tables["facilities"]))
 
 
 def inspections(tables: Tables) -> DataFrame:
     """The inspections of all kinds and sites in the 45 columns of the view."""
+    tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
     tasks = task_profiles(tables).withColumn("additional_information", clean_tags_first("longdescript"))
     joined = join_history(_records(tables), tasks, facility_profiles(tables))
     return select_cut(joined, VIEW, VIEW_WIDTHS)

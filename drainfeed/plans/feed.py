@@ -8,46 +8,51 @@ from drainfeed.functions.times import month_label
 from drainfeed.operators import feed, legacy
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.settings import DEFAULTS, Settings
-from drainfeed.sources.runs import Run, open_run
+from drainfeed.sources.runs import Run, RunRefusedError, open_run
 from drainfeed.sources.schemas import FEED, TABLES
 from drainfeed.sources.tables import Source, Tables, no_rows
 
+FEED_CHANGES = "journal/feed_changes"
+ID_CONFLICTS = "quarantine/id_conflicts"
 
-class ConstraintError(RuntimeError):
-    """A load would break a rule of the feed table, and has written nothing to it."""
 
+class ConstraintError(RunRefusedError):
+    """A load would break a rule of the feed table."""
 
-def merge_into_feed(run: Run, changes: DataFrame, whole_table: bool = True) -> DataFrame:
-    """Merge feed rows into the stored feed, and return them with their `merge_action`.
 
-    The changes are recorded first: they tell later steps which rows were inserted, which the merged
-    feed no longer shows. Unless `whole_table` is set, only the changed rows are written.
+def merge_into_feed(run: Run, origin: feed.FeedSource, only_history: DataFrame | None = None) -> DataFrame:
+    """Merge the history into the stored feed, and return the winning records with their `merge_action`.
+
+    These are recorded first: they tell later steps which rows were inserted, which the merged feed no
+    longer shows. Merging all history rewrites the table; with `only_history`, just the changes are written.
     """
     table, label = run.stored("inspection_feed"), run.label("merge")
     before = table.read(before=label)
-    planned = run.record("journal/feed_changes", feed.plan_merge(changes, before))
+    planned = run.record(FEED_CHANGES, feed.plan_merge(origin.winners(only_history), before))
+    accepted = feed.accepted_changes(planned)
 
     def write_feed() -> None:
-        if whole_table:
-            table.replace(feed.merged_feed(planned, before), label)
+        if only_history is None:
+            table.replace(before.join(accepted, "inspectionid", "left_anti").unionByName(origin.rows(accepted)), label)
         else:
-            table.upsert(feed.accepted_rows(planned), label)
+            table.upsert(origin.rows(accepted), label)
 
-    run.side_by_side(write_feed, lambda: run.save("quarantine/id_conflicts", feed.conflicting_rows(planned)))
+    run.side_by_side(write_feed, lambda: run.save(ID_CONFLICTS, feed.conflicting_changes(planned)))
     return planned
 
 
 def flag_tasks(run: Run, planned: DataFrame) -> DataFrame:
     """Set the staged tasks of inserted inspections to UPDATED; returns all staging rows with `flipped`."""
     table, label = run.stored("task_staging"), run.label("flip")
-    flagged = feed.flip_tasks(table.read(before=label), feed.inserted_rows(planned))
+    flagged = feed.flip_tasks(table.read(before=label), planned.where("merge_action = 'INSERTED'"))
     table.upsert(flagged.where("flipped"), label)
     return flagged
 
 
 def feed_source_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that the site's history gives the feed today, one per inspection."""
-    return feed.source_rows(Tables(spark, source), settings)
+    origin = feed.FeedSource(Tables(spark, source), settings)
+    return origin.rows(origin.winners())
 
 
 def feed_upsert(
@@ -55,7 +60,7 @@ def feed_upsert(
 ) -> DataFrame:
     """Merge the site's history into the feed, marking merged rows NEW. Returns the feed."""
     with open_run(spark, source, output_dir, "feed_upsert") as run:
-        merge_into_feed(run, feed.source_rows(run.tables, settings))
+        merge_into_feed(run, feed.FeedSource(run.tables, settings))
         return run.stored("inspection_feed").read()
 
 
@@ -64,7 +69,7 @@ def feed_upsert_all_sites(
 ) -> DataFrame:
     """Merge the history of every site, and of tasks without a work order, into the feed. Returns the feed."""
     with open_run(spark, source, output_dir, "feed_upsert_all_sites") as run:
-        merge_into_feed(run, feed.source_rows(run.tables, settings, all_sites=True))
+        merge_into_feed(run, feed.FeedSource(run.tables, settings, all_sites=True))
         return run.stored("inspection_feed").read()
 
 
@@ -73,7 +78,7 @@ def task_status_flip(
 ) -> DataFrame:
     """Merge the site's history, then flag the staged tasks that gained an inspection for sending again."""
     with open_run(spark, source, output_dir, "task_status_flip") as run:
-        flagged = flag_tasks(run, merge_into_feed(run, feed.source_rows(run.tables, settings)))
+        flagged = flag_tasks(run, merge_into_feed(run, feed.FeedSource(run.tables, settings)))
         return flagged.select("staging_id", "task_uuid", "old_status", "feed_status", "flipped")
 
 
@@ -94,13 +99,9 @@ def feed_catch_up(
     writes only the rows that change.
     """
     with open_run(spark, source, output_dir, "feed_catch_up") as run:
-        tables = run.tables
         stored = run.stored("inspection_feed").read(before=run.label("merge"))
-        unfed = feed.unfed_records(tables["work_history"], stored).select(*TABLES["work_history"])
-        changes = feed.winning_rows(
-            unfed, feed.feed_tasks(tables, settings.site), feed.feed_facilities(tables, settings.kind_priority)
-        )
-        planned = merge_into_feed(run, changes.drop("workhistoryoi"), whole_table=False)
+        unfed = feed.unfed_records(run.tables["work_history"], stored).select(*TABLES["work_history"])
+        planned = merge_into_feed(run, feed.FeedSource(run.tables, settings), only_history=unfed)
         flag_tasks(run, planned)
         return planned.select("inspectionid", "project_sid", "inspection_type", "lastupdate_dttm", "merge_action")
 
@@ -131,12 +132,16 @@ def feed_backfill(
         table, label = run.stored("inspection_feed", start=no_rows(spark, FEED)), run.label("backfill")
         if not table.read(before=label).isEmpty():
             raise ConstraintError(f"the feed in {table.folder.path} is not empty; use feed_upsert instead")
-        rows = feed.source_rows(run.tables, settings).withColumn("oversized_columns", feed.oversized_columns())
-        checked = run.record("journal/backfill_rows", rows)
+        origin = feed.FeedSource(run.tables, settings)
+        winners = origin.winners()
+        measured = origin.rows(winners, "workhistoryoi", "wotask_oi")
+        checked = run.record(
+            "journal/backfill", measured.select(*winners.columns, feed.oversized_columns().alias("oversized_columns"))
+        )
         if not feed.duplicate_keys(checked, ["inspectionid"]).isEmpty():
             raise ConstraintError("the rows to load repeat an inspectionid")
         _, rejected = run.side_by_side(
-            lambda: table.replace(checked.where("oversized_columns = ''"), label),
+            lambda: table.replace(origin.rows(checked.where("oversized_columns = ''")), label),
             lambda: run.record("quarantine/oversized_rows", checked.where("oversized_columns <> ''")),
         )
         stored = union_all([table.read(), rejected]).withColumn("loaded", F.isnull("oversized_columns"))
@@ -173,3 +178,11 @@ def feed_id_migration(spark: SparkSession, source: Source, output_dir: str | Non
         run.side_by_side(lambda: table.replace(survivors, label), lambda: run.save("quarantine/merged_away", dropped))
         counts = shared.selectExpr("survivor_id AS inspectionid", "merged_rows")
         return table.read().join(counts, "inspectionid", "left").fillna({"merged_rows": 1})
+
+
+def feed_snapshot(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored feed with all its changes as one plain Parquet folder. Returns the feed."""
+    with open_run(spark, source, output_dir, "feed_snapshot") as run:
+        table = run.stored("inspection_feed")
+        table.replace(table.read(), run.label("snapshot"))
+        return table.read()

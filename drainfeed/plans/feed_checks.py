@@ -8,7 +8,7 @@ from drainfeed.functions.text import empty_to_null, trim_space
 from drainfeed.functions.times import month_label
 from drainfeed.operators import legacy
 from drainfeed.operators.delivery import has_status
-from drainfeed.operators.feed import REFERENCE_WIDTH, REFERENCES, source_rows
+from drainfeed.operators.feed import REFERENCE_WIDTH, REFERENCES, FeedSource, oversized_columns
 from drainfeed.operators.inspections import inspections, join_history, task_profiles
 from drainfeed.operators.keyed import attach
 from drainfeed.settings import DEFAULTS, Settings
@@ -59,12 +59,13 @@ def task_uuid_match_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 def feed_byte_overflow(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The values that survive the cuts by characters and still exceed their column's limit in bytes."""
+    origin = FeedSource(Tables(spark, source), settings)
     sizes = ", ".join(
-        f"'{name}', {limit}, octet_length({name}), if(octet_length({name}) > {limit}, length({name}), NULL)"
-        for name, limit in FEED_BYTE_LIMITS.items()
+        f"'{name}', {limit}, octet_length({name}), length({name})" for name, limit in FEED_BYTE_LIMITS.items()
     )
     return (
-        source_rows(Tables(spark, source), settings)
+        origin.rows(origin.winners())
+        .where(oversized_columns() != "")
         .selectExpr(
             "inspectionid",
             f"stack({len(FEED_BYTE_LIMITS)}, {sizes}) AS (column_name, byte_limit, byte_count, char_count)",
@@ -155,7 +156,8 @@ def history_feed_funnel(spark: SparkSession, source: Source, settings: Settings
 def feed_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The inspections that are missing from the feed, orphaned in it, misfiled or outdated."""
     tables = Tables(spark, source)
-    expected, stored = source_rows(tables, settings).alias("source"), tables["inspection_feed"].alias("feed")
+    expected = FeedSource(tables, settings).winners().alias("source")
+    stored = tables["inspection_feed"].alias("feed")
     finding = """
         CASE WHEN feed.inspectionid IS NULL THEN 'MISSING'
              WHEN source.inspectionid IS NULL THEN 'ORPHAN'
@@ -186,8 +188,9 @@ def feed_change_log(spark: SparkSession, source: Source, settings: Settings = DE
     changed = ", ".join(f"if(new.{name} <=> old.{name}, NULL, '{name}')" for name in compared)
     erased = " + ".join(f"int(new.{name} IS NULL AND old.{name} IS NOT NULL)" for name in compared)
     stored = tables["inspection_feed"].withColumn("sent", has_status("SENT"))
+    origin = FeedSource(tables, settings)
     return (
-        source_rows(tables, settings)
+        origin.rows(origin.winners().join(stored, key, "left_semi"))
         .alias("new")
         .join(stored.alias("old"), key)
         .selectExpr(
@@ -200,7 +203,8 @@ def legacy_rule_differences(spark: SparkSession, source: Source, settings: Setti
     """Per facility type and column, how often the older load and the current one agree on an inspection."""
     tables, columns = Tables(spark, source), [*legacy.REFERENCE_COLUMNS, *legacy.CODE_COLUMNS]
     # These columns depend on the facility alone, so each facility is compared once and then weighted.
-    current = source_rows(tables, settings).groupBy("facilityoi", "facility_type", *columns).count()
+    origin = FeedSource(tables, settings)
+    current = origin.facilities.join(origin.winners().groupBy("facilityoi").count(), "facilityoi")
     pairs = ", ".join(f"'{name}', new.{name}, old.{name}" for name in columns)
     outcomes = {
         "same_rows": "new <=> old",

@@ -120,10 +120,10 @@ def feed_full_cycle(
 ) -> DataFrame:
     """Merge the history, flag the tasks, and send projects and inspections. Returns each feed row's fate."""
     with open_run(spark, source, output_dir, "feed_full_cycle") as run:
-        planned = merge_into_feed(run, feed.source_rows(run.tables, settings))
+        planned = merge_into_feed(run, feed.FeedSource(run.tables, settings))
         flag_tasks(run, planned)
         _, inspections = _ship(run, settings)
-        merged = planned.where("merge_action <> 'CONFLICT'").select("inspectionid", "merge_action")
+        merged = feed.accepted_changes(planned).select("inspectionid", "merge_action")
         return (
             run.stored("inspection_feed")
             .read()

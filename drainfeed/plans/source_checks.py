@@ -7,7 +7,7 @@ from drainfeed.functions import assets
 from drainfeed.functions.identifiers import canonical_uuid
 from drainfeed.operators.codes import code_entries, smallest_codes, values_in_use, with_closest_entry
 from drainfeed.operators.keyed import attach, union_all
-from drainfeed.sources.schemas import TABLES
+from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, TABLES
 from drainfeed.sources.tables import Source, Tables
 
 # For each facility type, the link by which it finds its details.
@@ -29,7 +29,7 @@ def _column_profile(column: str, kind: str) -> str:
 
 def load_sources(spark: SparkSession, source: Source) -> DataFrame:
     """Check all tables against their schemas; per column, count rows, nulls and blanks and find the longest value."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source).open_together(*TABLES)
     return union_all(
         tables[name]
         .selectExpr(f"array({', '.join(_column_profile(*column) for column in schema.items())}) AS profiles")
@@ -127,7 +127,7 @@ def detail_fanout(spark: SparkSession, source: Source) -> DataFrame:
 
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """For each join that the inspection view makes, how many references are null or lead nowhere."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source).open_together(*CONTEXT_TABLES, *DETAIL_TABLES)
     detail_link = " ".join(f"WHEN {facility_type} THEN '{link}'" for facility_type, link in _DETAIL_LINKS.items())
     references = [
         tables["work_history"]

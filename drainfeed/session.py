@@ -1,7 +1,9 @@
-"""Spark settings that the jobs rely on."""
+"""Starting a Spark session, the settings that the jobs rely on, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Joins leave hot keys to adaptive execution, which splits an oversized partition over many
@@ -16,6 +18,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot partition.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting wherever each partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Micro-batches and graph passes repeat their plans, and should not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,3 +40,10 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     spark = SparkSession.builder.appName("drainfeed").config(map=settings).getOrCreate()
     enable_skew_splitting(spark)
     return spark
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that small ones leave no executors idle."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

@@ -48,7 +48,9 @@ class Folder:
         if not file_system.mkdirs(path):
             raise OSError(f"could not create {self.path}")
 
-    def publish(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    def publish(
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: object
+    ) -> None:
         """Write `rows` here all at once, unless an earlier attempt has done so.
 
         The rows go to a hidden sibling that is then renamed, so the folder is complete whenever
@@ -57,7 +59,7 @@ class Folder:
         if self.exists():
             return
         draft = Folder(self.spark, self.path.rpartition("/")[0]) / f"_draft-{uuid4().hex}"
-        rows.write.save(draft.path, format=file_format, partitionBy=list(partition_by) or None)
+        rows.write.save(draft.path, format=file_format, partitionBy=list(partition_by) or None, **options)
         file_system, target = self._hadoop()
         if file_system.exists(target) or not file_system.rename(draft._hadoop()[1], target):
             raise OSError(f"could not publish {self.path}; is another job writing to it?")

@@ -1,17 +1,16 @@
 """Runs of the jobs that write: where their output goes, and how a stopped run resumes."""
 
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from drainfeed.session import side_by_side
 from drainfeed.sources.folders import Folder, scratch_folder
 from drainfeed.sources.keyed_table import KeyedTable
-from drainfeed.sources.schemas import TABLE_KEYS
+from drainfeed.sources.schemas import TABLE_KEYS, TABLES
 from drainfeed.sources.tables import Source, Tables
 
 
@@ -19,6 +18,10 @@ class UnfinishedRunError(RuntimeError):
     """Another job has begun to write to the output folder and has not finished."""
 
 
+class RunRefusedError(RuntimeError):
+    """A job gives up before it has changed any table or outbox, so its run leaves nothing to resume."""
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of a batch job, or one micro-batch of a stream.
@@ -65,11 +68,7 @@ class Run:
         return batches.read(schema)
 
     def side_by_side(self, *writes: Callable[[], object]) -> list:
-        """Run independent writes at the same time, so that small ones leave no executors idle."""
-        spark = self.tables.spark
-        with ThreadPoolExecutor(len(writes)) as pool:
-            started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-            return [write.result() for write in started]
+        return side_by_side(self.tables.spark, *writes)
 
 
 def stored_table(tables: Tables, output: Folder, table: str, start: DataFrame | None = None) -> KeyedTable:
@@ -77,6 +76,16 @@ def stored_table(tables: Tables, output: Folder, table: str, start: DataFrame |
     return KeyedTable(output / "tables" / table, [TABLE_KEYS[table]], tables[table] if start is None else start)
 
 
+def current_state(spark: SparkSession, source: Source, output_dir: str) -> Source:
+    """A source in which the tables that jobs have written to stand as they are now, for use in reports."""
+    tables, output = Tables(spark, source), Folder(spark, output_dir)
+    written = set((output / "tables").names()) & set(TABLE_KEYS)
+    return {
+        name: stored_table(tables, output, name).read() if name in written else tables.location(name)
+        for name in (source if isinstance(source, Mapping) else TABLES)
+    }
+
+
 @contextmanager
 def open_run(spark: SparkSession, source: Source, output_dir: str | None, job: str) -> Iterator[Run]:
     """Begin the next run in `output_dir`, or resume the last one if it did not finish.
@@ -93,5 +102,10 @@ def open_run(spark: SparkSession, source: Source, output_dir: str | None, job: s
         raise UnfinishedRunError(f"run {earlier[-1]} in {output.path} has not finished; run that job again first")
     name = f"{number:06d}-{job}"
     (ledger / name).create()
-    yield Run(Tables(spark, source), output, job, name)
-    (ledger / name / "finished").create()
+    finished = ledger / name / "finished"
+    try:
+        yield Run(Tables(spark, source), output, job, name)
+    except RunRefusedError:
+        finished.create()
+        raise
+    finished.create()

@@ -92,6 +92,10 @@ TABLES: dict[str, Schema] = {
     """),
 }
 
+# The tables that say what an inspection is, and those that describe its facility.
+CONTEXT_TABLES = ("work_history", "work_tasks", "work_orders", "facilities")
+DETAIL_TABLES = ("access_structures", "drain_pipes", "service_connections")
+
 # The tables that jobs write to, each with the column that identifies a row.
 TABLE_KEYS = {"inspection_feed": "inspectionid", "task_staging": "staging_id", "wr_changes": "changeid"}
 

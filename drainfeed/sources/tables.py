@@ -1,11 +1,12 @@
 """Reading the source tables against their declared schemas."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from drainfeed.session import enable_skew_splitting
+from drainfeed.session import enable_skew_splitting, side_by_side
 from drainfeed.sources.schemas import TABLES, Schema
 
 Source = str | Mapping[str, str | DataFrame]
@@ -40,6 +41,11 @@ class Tables:
             self._opened[name] = checked(self._read(name), name)
         return self._opened[name]
 
+    def open_together(self, *names: str) -> "Tables":
+        """List and check several tables at once, instead of one after another as they are asked for."""
+        side_by_side(self.spark, *[partial(self.__getitem__, name) for name in names if name not in self._opened])
+        return self
+
     def _read(self, name: str) -> DataFrame:
         location = self.location(name)
         if isinstance(location, DataFrame):

@@ -7,16 +7,13 @@ from drainfeed.functions.identifiers import canonical_uuid
 from drainfeed.operators import feed
 from drainfeed.operators.facilities import with_each_kind
 from drainfeed.operators.inspections import join_history, task_profiles
-from drainfeed.plans.feed import flag_tasks
+from drainfeed.plans.feed import FEED_CHANGES, ID_CONFLICTS, flag_tasks
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.folders import materialize
-from drainfeed.sources.keyed_table import KeyedTable
 from drainfeed.sources.runs import Run, open_run
-from drainfeed.sources.tables import Source, no_rows
-from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, keep_current, read_stream
-
-_DAY_KEY = {"created_day": "date", "site_oi": "int", "inspection_type": "string"}
-_DAY_COUNTS = {**_DAY_KEY, "inspection_count": "bigint", "last_created_at": "timestamp_ntz"}
+from drainfeed.sources.schemas import CONTEXT_TABLES
+from drainfeed.sources.tables import Source
+from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, result_table, without_redeliveries
 
 
 def _ahead_of_earlier_batches(batch: Run, winners: DataFrame, ids: DataFrame) -> DataFrame:
@@ -24,12 +21,13 @@ def _ahead_of_earlier_batches(batch: Run, winners: DataFrame, ids: DataFrame) ->
     schema = "inspectionid string, lastupdate_dttm timestamp_ntz, workhistoryoi bigint, merge_action string"
     version = F.struct("lastupdate_dttm", "workhistoryoi")
     earlier = (
-        batch.recorded_by_stream("journal/feed_changes", schema)
+        batch.recorded_by_stream(FEED_CHANGES, schema)
         .join(ids, "inspectionid", "left_semi")
         .groupBy("inspectionid")
         .agg(F.max(version).alias("best"), F.expr("any(merge_action = 'UPDATED') AS was_updated"))
     )
-    return winners.join(earlier, "inspectionid", "left").where(F.isnull("best") | (version > F.col("best"))).drop("best")
+    compared = winners.join(earlier, "inspectionid", "left")
+    return compared.where(F.isnull("best") | (version > F.col("best"))).drop("best")
 
 
 def stream_feed_upsert(
@@ -42,30 +40,31 @@ def stream_feed_upsert(
     """Keep the feed current as history arrives, and flag the staged tasks of new inspections. Returns the feed.
 
     The result is that of `feed_upsert` in whatever order the rows come: a version is applied only if it
-    beats the earlier ones, and is always judged against the feed as it was when the stream began.
+    beats the earlier ones, and is always judged against the feed as it was when the stream began. If the
+    winner turns out to be an id conflict, the row that a losing version replaced is put back.
     """
     with open_run(spark, source, output_dir, "stream_feed_upsert") as run:
-        table = run.stored("inspection_feed")
+        table, origin = run.stored("inspection_feed"), feed.FeedSource(run.tables, settings)
         starting_feed = table.read(before=f"{run.job}.")
         # Text is cleaned and facilities are coded once per run, not once per batch.
         tasks, facilities, stream = run.side_by_side(
-            lambda: materialize(feed.feed_tasks(run.tables, settings.site)),
-            lambda: materialize(feed.feed_facilities(run.tables, settings.kind_priority)),
+            lambda: materialize(origin.tasks),
+            lambda: materialize(origin.facilities),
             lambda: read_stream(run, "work_history", batches),
         )
 
         def merge(batch: Run, history: DataFrame) -> None:
             # Narrowing the stored rows to the batch's ids first keeps them out of the shuffles.
             ids = history.select(feed.history_inspection_id().alias("inspectionid")).distinct()
-            winners = _ahead_of_earlier_batches(batch, feed.winning_rows(history, tasks, facilities), ids)
-            planned = batch.record(
-                "journal/feed_changes", feed.plan_merge(winners, starting_feed.join(ids, "inspectionid", "left_semi"))
-            )
-            conflicts = feed.conflicting_rows(planned)
+            winners = _ahead_of_earlier_batches(batch, feed.winning_records(history, tasks, facilities), ids)
+            stored = starting_feed.join(ids, "inspectionid", "left_semi")
+            planned = batch.record(FEED_CHANGES, feed.plan_merge(winners, stored))
+            conflicts = feed.conflicting_changes(planned)
             restored = starting_feed.join(conflicts.where("was_updated"), "inspectionid", "left_semi")
+            rows = feed.feed_rows(feed.accepted_changes(planned), tasks, facilities).unionByName(restored)
             batch.side_by_side(
-                lambda: table.upsert(feed.accepted_rows(planned).unionByName(restored), batch.label("merge")),
-                lambda: batch.save("quarantine/id_conflicts", conflicts.drop("was_updated", "workhistoryoi")),
+                lambda: table.upsert(rows, batch.label("merge")),
+                lambda: batch.save(ID_CONFLICTS, conflicts.drop("was_updated")),
                 lambda: flag_tasks(batch, planned),
             )
 
@@ -80,23 +79,26 @@ def stream_history_latest(
 
     Records without a uuid are no inspections; they go to `quarantine/history_without_uuid`.
     """
+    record = ("workhistoryoi", "wotask_oi", "facility_oi", "lastupdate_dttm")
     with open_run(spark, source, output_dir, "stream_history_latest") as run:
-        records = read_stream(run, "work_history", batches).dropDuplicates(["workhistoryoi"])
+        history = read_stream(run, "work_history", batches).select(*record, "dr_uuid")
         latest = F.max(F.struct("lastupdate_dttm", "workhistoryoi", "wotask_oi", "facility_oi"))
         versions = (
-            records.withColumn("inspectionid", canonical_uuid("dr_uuid"))
+            without_redeliveries(history, "workhistoryoi")
+            .withColumn("inspectionid", canonical_uuid("dr_uuid"))
             .groupBy("inspectionid", F.expr("if(inspectionid IS NULL, workhistoryoi, NULL) AS lone_record"))
             .agg(latest.alias("latest"), F.count("*").alias("version_count"))
-            .select("inspectionid", "latest.workhistoryoi", "latest.wotask_oi", "latest.facility_oi", "latest.lastupdate_dttm", "version_count")
+            .select("inspectionid", *[f"latest.{name}" for name in record], "version_count")
         )
-        table = KeyedTable(run.output / "tables" / run.job, ["inspectionid"], no_rows(spark, dict(versions.dtypes)))
+        table = result_table(run, ["inspectionid"], dict(versions.dtypes))
 
         def store(batch: Run, changed: DataFrame) -> None:
-            changed = batch.record("journal/history_versions", changed)
-            batch.side_by_side(
-                lambda: table.upsert(changed.where("inspectionid IS NOT NULL"), batch.label("update")),
-                lambda: batch.save("quarantine/history_without_uuid", changed.where("inspectionid IS NULL").drop("inspectionid", "version_count")),
-            )
+            changed.persist()
+            try:
+                table.upsert(changed.where("inspectionid IS NOT NULL"), batch.label("update"))
+                batch.save("quarantine/history_without_uuid", changed.where("inspectionid IS NULL").select(*record))
+            finally:
+                changed.unpersist()
 
         drain(run, versions, store, "update")
         return table.read()
@@ -106,17 +108,24 @@ def stream_daily_inspections(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep running counts of inspections per day, site and kind."""
+    key = {"created_day": "date", "site_oi": "int", "inspection_type": "string"}
     with open_run(spark, source, output_dir, "stream_daily_inspections") as run:
-        tasks, facilities = task_profiles(run.tables), with_each_kind(run.tables["facilities"])
-        records = (
-            read_stream(run, "work_history", batches)
-            .select("workhistoryoi", "wotask_oi", "facility_oi", "createdate_dttm")
-            .dropna()
-            .dropDuplicates(["workhistoryoi"])
-        )
-        counts = (
-            join_history(records, tasks, facilities)
-            .groupBy(F.to_date("createdate_dttm").alias("created_day"), "site_oi", "inspection_type")
-            .agg(F.count("*").alias("inspection_count"), F.max("createdate_dttm").alias("last_created_at"))
-        )
-        return keep_current(run, counts, list(_DAY_KEY))
+        tables = run.tables.open_together(*CONTEXT_TABLES)
+        tasks, facilities = task_profiles(tables), with_each_kind(tables["facilities"])
+        table = result_table(run, list(key), {**key, "inspection_count": "bigint", "last_created_at": "timestamp_ntz"})
+
+        def add(batch: Run, records: DataFrame) -> None:
+            # Spark does not split hot keys inside a stateful stream, so the joins run on the stored batch.
+            inspections = join_history(batch.record("journal/counted_history", records), tasks, facilities).selectExpr(
+                *("to_date(createdate_dttm) AS created_day", "site_oi", "inspection_type"),
+                *("1L AS inspection_count", "createdate_dttm AS last_created_at"),
+            )
+            label = batch.label("add")
+            groups = table.read(before=label).unionByName(inspections).groupBy(*key)
+            totals = F.sum("inspection_count").alias("inspection_count"), F.max("last_created_at").alias("last_created_at")
+            table.replace(groups.agg(*totals), label)
+
+        history = read_stream(run, "work_history", batches)
+        complete = history.select("workhistoryoi", "wotask_oi", "facility_oi", "createdate_dttm").dropna()
+        drain(run, without_redeliveries(complete, "workhistoryoi"), add)
+        return table.read()

@@ -9,7 +9,7 @@ from drainfeed.operators.keyed import left_join_many
 from drainfeed.operators.sequences import bursts, time_slots
 from drainfeed.sources.runs import open_run
 from drainfeed.sources.tables import Source
-from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, keep_current, read_stream
+from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, keep_current, read_stream, without_redeliveries
 
 
 def stream_wr_latest_state(
@@ -24,7 +24,7 @@ def stream_wr_latest_state(
         )
         reached = F.struct("created_dt", "changeid", "milestone", "changed_milestone_date")
         requests = (
-            changes.dropDuplicates(["changeid"])
+            without_redeliveries(changes, "changeid")
             .groupBy("requestid")
             .agg(
                 F.count("*").alias("change_count"),
@@ -57,16 +57,14 @@ def stream_change_reply_match(
         changes = changes.select("changeid", "requestid", epoch_micros(F.col("created_dt")).alias("created"))
         replies = read_stream(run, "service_replies", batches).where("endpoint = 'CHANGE'")
         replies = replies.select("changeid", "reply_id", "success", epoch_micros(F.col("replied_at")).alias("replied"))
+        replies = without_redeliveries(replies.dropna(subset=["changeid", "replied"]), "reply_id")
         # A reply falls in its change's time slot or the next. Joining on the slot too spreads out a change
         # that is called over and over.
         slot = floor_div(F.col("created"), window + 1)
         pairs = (
-            changes.dropDuplicates(["changeid"])
+            without_redeliveries(changes, "changeid")
             .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-            .join(
-                replies.dropDuplicates(["reply_id"]).withColumn("slot", floor_div(F.col("replied"), window + 1)),
-                ["changeid", "slot"],
-            )
+            .join(replies.withColumn("slot", floor_div(F.col("replied"), window + 1)), ["changeid", "slot"])
             .where(F.expr("replied - created").between(0, window))
             .selectExpr("changeid", "reply_id", "requestid", "success", "(replied - created) div 1000 AS delay_ms")
         )
@@ -93,7 +91,7 @@ def stream_fault_bursts(
     """
     with open_run(spark, source, output_dir, "stream_fault_bursts") as run:
         faults = read_stream(run, "service_replies", batches).where("success IS NULL AND replied_at IS NOT NULL")
-        faults = faults.select("reply_id", "endpoint", "replied_at").dropDuplicates(["reply_id"])
+        faults = without_redeliveries(faults.select("reply_id", "endpoint", "replied_at"), "reply_id")
         slots = time_slots(faults, ["endpoint"], "replied_at", "reply_id", gap_seconds)
         outages = bursts(keep_current(run, slots, ["endpoint", "slot"]), ["endpoint"], gap_seconds)
         return outages.where(F.col("events") >= min_faults).toDF(

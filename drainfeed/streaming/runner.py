@@ -4,12 +4,13 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.keyed_table import KeyedTable
 from drainfeed.sources.runs import Run
-from drainfeed.sources.schemas import TABLES, ddl
+from drainfeed.sources.schemas import TABLES, Schema, ddl
 from drainfeed.sources.tables import no_rows
 
 DEFAULT_BATCHES = 3
@@ -19,7 +20,9 @@ MAX_FILES_PER_BATCH = 2000
 
 # State grows with the history, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -28,17 +31,34 @@ _STATE_SETTINGS = {
 def read_stream(run: Run, table: str, batches: int) -> DataFrame:
     """The rows of `table` as a stream that takes about `batches` micro-batches to catch up.
 
-    A folder of Parquet files is read in place, and files that are added later are picked up by the next
-    run. A single file or a DataFrame cannot be taken in parts, so it is first dealt out to several files.
+    A folder of Parquet files is read in place, and each run takes the files that are new. A single file or
+    a DataFrame cannot be taken in parts, so each run copies it to an inbox in pieces, as a redelivery.
     """
-    rows, location = run.tables[table], run.tables.location(table)
-    folder = None if isinstance(location, DataFrame) else Folder(run.tables.spark, location)
-    if folder is None or folder.is_file():
+    spark, rows, location = run.tables.spark, run.tables[table], run.tables.location(table)
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    if isinstance(location, DataFrame) or Folder(spark, location).is_file():
         folder = run.output / "inbox" / run.job / table
-        folder.publish(rows.repartition(batches))
-    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(folder.count_files() / batches)))
-    reader = run.tables.spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder.path).select(*TABLES[table])
+        (folder / run.name).publish(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
+        files, reader = (folder / run.name).count_files(), reader.option("recursiveFileLookup", True)
+    else:
+        folder = Folder(spark, location)
+        files = folder.count_files()
+    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path).select(*TABLES[table])
+
+
+def without_redeliveries(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each row of the stream once, by its numeric `row_id`.
+
+    Streaming deduplication has no map-side step, so a row that is delivered over and over would flood
+    one task. Copies within an Arrow batch are therefore dropped ahead of the shuffle.
+    """
+
+    def drop_copies(chunks):
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk.column(row_id).to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([row_id])
 
 
 @contextmanager
@@ -72,8 +92,13 @@ def drain(run: Run, stream: DataFrame, handle: Callable[[Run, DataFrame], None],
     query.awaitTermination()
 
 
+def result_table(run: Run, key: Sequence[str], schema: Schema) -> KeyedTable:
+    """The stored table, named after the job and empty at first, in which a stream keeps its result."""
+    return KeyedTable(run.output / "tables" / run.job, key, no_rows(run.tables.spark, schema))
+
+
 def keep_current(run: Run, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drain a streaming aggregate into a stored table, writing only the groups that each batch changes."""
-    table = KeyedTable(run.output / "tables" / run.job, key, no_rows(run.tables.spark, dict(aggregate.dtypes)))
+    table = result_table(run, key, dict(aggregate.dtypes))
     drain(run, aggregate, lambda batch, rows: table.upsert(rows, batch.label("update")), "update")
     return table.read()

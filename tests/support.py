@@ -1,13 +1,17 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from drainfeed.sources.folders import Folder
 from drainfeed.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -94,3 +98,26 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def written(spark, output: str, dataset: str):
+    """All that runs have written to a Parquet dataset, read the way any other job would read it."""
+    return spark.read.parquet(f"{output}/{dataset}").drop("run", "batch")
+
+
+def written_lines(spark, output: str, dataset: str) -> list[str]:
+    return sorted(row.value for row in spark.read.text(f"{output}/{dataset}").collect())
+
+
+@contextmanager
+def stopped_before(pattern: str):
+    """Expect the job inside to die just before it writes the first folder whose path matches `pattern`."""
+    publish = Folder.publish
+
+    def publish_or_stop(folder, *args, **kwargs):
+        if re.search(pattern, folder.path):
+            raise InterruptedError("stopped on purpose")
+        publish(folder, *args, **kwargs)
+
+    with mock.patch.object(Folder, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result, on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from drainfeed.catalog import jobs
@@ -11,14 +13,25 @@ JOBS = jobs()
 STATED = sorted(set(JOBS) & set(statement_names()))
 
 
-@pytest.fixture(scope="module", params=["usual", "messy", "empty"])
-def source(request, data_dir, tmp_path_factory):
-    if request.param == "usual":
-        return str(data_dir / "sf0.01")
-    tables = messy_tables(seed=1) if request.param == "messy" else {}
-    return write_source(tmp_path_factory.mktemp(request.param), **tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """The selected comparisons, running a few at a time: on small tables one job leaves most cores idle."""
+    sources = {
+        "usual": str(data_dir / "sf0.01"),
+        "messy": write_source(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
+        "empty": write_source(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(tables, name):
+        assert_matches_sql(JOBS[name](spark, sources[tables]), statement(name), sources[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["usual", "messy", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, source, name):
-    assert_matches_sql(JOBS[name](spark, source), statement(name), source)
+def test_job_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
