@@ -129,9 +129,10 @@ def inspection_calls(feed_rows: DataFrame, replies: DataFrame) -> DataFrame:
     """Add to each feed row the `kind` by which it is routed, its `outcome` and a `message`."""
     unknown = ~F.col("kind").isin(*KINDS)
     fault = truncate("error_text", MESSAGE_FAULT_WIDTH)
+    failure = F.concat_ws("", F.lit("PutVideos failed: http="), "http_status", F.lit("; fault="), fault)
     message = (
         F.when(unknown, F.concat(F.lit("Unknown inspectionType: "), "kind"))
-        .when(_call_failed(), F.concat_ws("", F.lit("PutVideos failed: http="), "http_status", F.lit("; fault="), fault))
+        .when(_call_failed(), failure)
         .otherwise("OK")
     )
     return (

@@ -68,7 +68,11 @@ def follow(pointers: DataFrame) -> DataFrame:
     path has gone round a circle, and that node is the circle's smallest.
     """
     paths = pointers.selectExpr(
-        "node", "coalesce(next, node) AS root", "if(next IS NULL, 0L, 1L) AS hops", "node AS low", "next IS NULL AS done"
+        "node",
+        "coalesce(next, node) AS root",
+        "if(next IS NULL, 0L, 1L) AS hops",
+        "node AS low",
+        "next IS NULL AS done",
     )
     while True:
         ahead = paths.toDF("root", "root_ahead", "hops_ahead", "low_ahead", "done_ahead")
@@ -223,11 +227,10 @@ def _mutually_reachable(edges: DataFrame) -> DataFrame:
         edges, remaining = _without_dead_ends(edges)
         if not remaining:
             return union_all(found)
+        # A downstream and an upstream copy of the graph share their passes.
         both = _leaders(edges.selectExpr("stack(2, 'D' || src, 'D' || dst, 'U' || dst, 'U' || src) AS (src, dst)"))
-        down, up = (
-            both.where(f"node LIKE '{side}%'").selectExpr("substring(node, 2) AS node", f"substring(leader, 2) AS {name}")
-            for side, name in (("D", "down"), ("U", "up"))
-        )
+        down = both.where("node LIKE 'D%'").selectExpr("substring(node, 2) AS node", "substring(leader, 2) AS down")
+        up = both.where("node LIKE 'U%'").selectExpr("substring(node, 2) AS node", "substring(leader, 2) AS up")
         leaders = down.join(up, "node")
         found.append(leaders.where("down = up").selectExpr("node", "down AS loop"))
         undecided = leaders.where("down <> up")
@@ -311,8 +314,9 @@ def _acyclic_totals(edges: DataFrame, edge_count: int, weights: DataFrame, value
     affected = unsplit.where("is_fork OR splits > 0")
     split_flows = materialize(edges.join(affected.selectExpr("node AS src"), "src", "left_semi"))
     only_inflow = _successors(split_flows.selectExpr("dst AS src", "src AS dst"))
-    upward = only_inflow.join(nodes.select("node", "is_fork"), "node").selectExpr("node", "if(is_fork, NULL, next) AS next")
-    junction_above = follow(materialize(upward)).selectExpr("node", "root AS junction")
+    upward = only_inflow.join(nodes.select("node", "is_fork"), "node")
+    upward = materialize(upward.selectExpr("node", "if(is_fork, NULL, next) AS next"))
+    junction_above = follow(upward).selectExpr("node", "root AS junction")
 
     junctions = junction_above.where("node = junction").select("node")
     links, link_count = _stored(

@@ -43,7 +43,8 @@ def _examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> Column:
     """A linear model as a plain expression, which scores rows without vectors or a call per row."""
-    return sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray())]
+    return sum(terms, F.lit(model.intercept))
 
 
 def _with_group_mean(
@@ -74,9 +75,8 @@ def predict_material(pipes: DataFrame) -> DataFrame:
         "year_is_known": F.isnotnull("yearconst").cast("double"),
         "diameter": _measure("diameter_fl"),
     }
-    rows = materialize(
-        attach(pipes, area_years, ["area"]).withColumns(features).select("pipeoi", "known_code", "data_split", *features)
-    )
+    rows = attach(pipes, area_years, ["area"]).withColumns(features)
+    rows = materialize(rows.select("pipeoi", "known_code", "data_split", *features))
     train = rows.where(_TRAINING)
     if train.isEmpty():
         return rows.selectExpr("*", "CAST(NULL AS string) AS predicted_code", "CAST(NULL AS double) AS confidence")

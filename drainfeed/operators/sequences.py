@@ -88,6 +88,7 @@ def value_periods(rows: DataFrame, key: str, value: str, time: str, tie_break: s
     Only the rows that open a run are kept; a run's size is the distance to the next such row.
     """
     in_slice = Window.partitionBy(key, "slice").orderBy(time, tie_break)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hour = floor_div(epoch_micros(F.col(time)), 3600 * MICROS_PER_SECOND)
     openers = (
         rows.withColumn("slice", hour)
@@ -95,7 +96,7 @@ def value_periods(rows: DataFrame, key: str, value: str, time: str, tie_break: s
             {
                 "position": F.row_number().over(in_slice),
                 "opens": ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)),
-                "slice_rows": F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "slice_rows": F.count("*").over(whole_slice),
             }
         )
         .where("opens")

@@ -51,11 +51,12 @@ def request_field_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Per kind and drainage area, how often each descriptive field of the requests is empty in the feed."""
     fields = sorted({field for of_kind in DESCRIPTIVE_FIELDS.values() for field in of_kind})
     filled = {field: f"nullif(trim({field}), '')" if FEED[field] == "string" else field for field in fields}
+    empty_counts = [F.expr(f"count_if({value} IS NULL) AS {field}") for field, value in filled.items()]
     per_kind = [f"'{kind}', '{field}', {field}" for kind, of_kind in DESCRIPTIVE_FIELDS.items() for field in of_kind]
     return (
         Tables(spark, source)["inspection_feed"]
         .groupBy(F.trim("inspection_type").alias("kind"), area_label("drainage_area").alias("area"))
-        .agg(F.count("*").alias("row_count"), *[F.expr(f"count_if({filled[name]} IS NULL) AS {name}") for name in fields])
+        .agg(F.count("*").alias("row_count"), *empty_counts)
         .selectExpr("*", f"stack({len(per_kind)}, {', '.join(per_kind)}) AS (of_kind, field_name, empty_rows)")
         .where("kind = of_kind")
         .selectExpr("kind", "area", "field_name", "row_count", "empty_rows", "empty_rows / row_count AS empty_share")
@@ -81,8 +82,8 @@ def stuck_inspections(spark: SparkSession, source: Source, settings: Settings =
     )
     today = F.lit(settings.run_time.partition("T")[0]).cast("date")
     waited = F.datediff(today, F.to_date(F.coalesce("lastupdate_dttm", "createdate_dttm")))
-    waiting = tables["inspection_feed"].where(delivery.has_status("NEW")).withColumn("task_key", match_key("project_sid"))
-    return attach(waiting, tasks, ["task_key"]).select(
+    waiting = tables["inspection_feed"].where(delivery.has_status("NEW"))
+    return attach(waiting.withColumn("task_key", match_key("project_sid")), tasks, ["task_key"]).select(
         "inspectionid", "project_sid", reason.alias("reason"), waited.alias("waiting_days")
     )
 
@@ -95,8 +96,10 @@ def run_summary(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     projects = delivery.project_calls(delivery.due_projects(polled), replies)
     # Eligibility asks only for some SENT row, so the marked rows need not replace their originals.
     staging = staging.unionByName(delivery.tasks_marked_sent(polled, projects))
-    inspections = delivery.inspection_calls(delivery.released_rows(tables["inspection_feed"], staging, projects), replies)
-    pending = work_requests.pending_changes(tables["wr_changes"].select("changeid", "call_status", "call_error"), settings.pending_statuses)
+    released = delivery.released_rows(tables["inspection_feed"], staging, projects)
+    inspections = delivery.inspection_calls(released, replies)
+    statuses = tables["wr_changes"].select("changeid", "call_status", "call_error")
+    pending = work_requests.pending_changes(statuses, settings.pending_statuses)
     changes = work_requests.change_calls(pending, replies, F.lit(True))
     return delivery.outcome_summary(
         union_all(

@@ -33,9 +33,8 @@ def facility_inspection_intervals(spark: SparkSession, source: Source, quick_ret
 def area_inspection_coverage(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
     """Per drainage area, how many of its pipes and how much of their length were inspected in `year`."""
     tables = Tables(spark, source)
-    history = tables["work_history"].where(
-        f"createdate_dttm >= TIMESTAMP_NTZ '{year:04d}-01-01' AND createdate_dttm < TIMESTAMP_NTZ '{year + 1:04d}-01-01'"
-    )
+    start, end = (f"TIMESTAMP_NTZ '{new_year:04d}-01-01'" for new_year in (year, year + 1))
+    history = tables["work_history"].where(f"createdate_dttm >= {start} AND createdate_dttm < {end}")
     return (
         with_inspected_flag(tables["drain_pipes"], tables["facilities"], history)
         .withColumn("length", usable_length(F.col("length_fl")))

@@ -26,7 +26,8 @@ def pipe_network_components(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("component")
         .agg(F.min("node").alias("component_id"), F.count("*").alias("node_count"), F.sum("pipes").alias("pipe_count"))
     )
-    return attach(nodes, systems, ["component"]).selectExpr("node AS node_id", "component_id", "node_count", "pipe_count")
+    described = attach(nodes, systems, ["component"])
+    return described.selectExpr("node AS node_id", "component_id", "node_count", "pipe_count")
 
 
 def pipe_outfall_trace(spark: SparkSession, source: Source) -> DataFrame:

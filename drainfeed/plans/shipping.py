@@ -80,7 +80,8 @@ def inspections_to_send(
 ) -> DataFrame:
     """The feed rows that are new, typed, and under a task that has been sent; also published as a SQL view."""
     tables = Tables(spark, source)
-    rows = delivery.as_sendable(delivery.eligible_rows(tables["inspection_feed"], tables["task_staging"]), settings.city)
+    eligible = delivery.eligible_rows(tables["inspection_feed"], tables["task_staging"])
+    rows = delivery.as_sendable(eligible, settings.city)
     rows.createOrReplaceTempView(view_name)
     return rows
 

@@ -41,8 +41,7 @@ def load_sources(spark: SparkSession, source: Source) -> DataFrame:
 def history_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The inspection ids that several history records claim, and whether they differ in task or facility."""
     history = Tables(spark, source)["work_history"]
-    records = history.select(canonical_uuid("dr_uuid").alias("inspectionid"), "workhistoryoi", "wotask_oi", "facility_oi")
-    records = records.where("inspectionid IS NOT NULL")
+    records = history.withColumn("inspectionid", canonical_uuid("dr_uuid")).where("inspectionid IS NOT NULL")
     # Few ids are contested, and a cheap first pass keeps all others out of the three distinct counts.
     spans = records.groupBy("inspectionid").agg(F.expr("min(workhistoryoi) < max(workhistoryoi) AS contested"))
     kind = "CASE WHEN task_count > 1 THEN 'TASK' WHEN facility_count > 1 THEN 'FACILITY' ELSE 'VERSION' END"
@@ -146,10 +145,9 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
         tables["work_orders"].selectExpr("'task_order'", "string(workordersoi)"),
         tables["drain_pipes"].selectExpr("'facility_pipe'", "string(pipeoi)"),
         tables["service_connections"].selectExpr("'facility_service'", "connectionid"),
-        tables["access_structures"].selectExpr(
-            "CASE structure_kind WHEN 'MANHOLE' THEN 'facility_manhole' WHEN 'CATCHBASIN' THEN 'facility_catchbasin' END",
-            "structureid",
-        ),
+        tables["access_structures"]
+        .where("structure_kind IN ('MANHOLE', 'CATCHBASIN')")
+        .selectExpr("'facility_' || lower(structure_kind)", "structureid"),
         # Every link is reported, also one that has neither references nor targets.
         spark.range(1, numPartitions=1).select(F.explode(F.lit(list(_LINKS))), F.lit("")),
     ]

@@ -122,8 +122,10 @@ def stream_daily_inspections(
             )
             label = batch.label("add")
             groups = table.read(before=label).unionByName(inspections).groupBy(*key)
-            totals = F.sum("inspection_count").alias("inspection_count"), F.max("last_created_at").alias("last_created_at")
-            table.replace(groups.agg(*totals), label)
+            totals = groups.agg(
+                F.sum("inspection_count").alias("inspection_count"), F.max("last_created_at").alias("last_created_at")
+            )
+            table.replace(totals, label)
 
         history = read_stream(run, "work_history", batches)
         complete = history.select("workhistoryoi", "wotask_oi", "facility_oi", "createdate_dttm").dropna()

@@ -61,7 +61,8 @@ def stream_wr_change_sync(
             label = batch.label("outcomes")
             known = table.read(before=label).join(changes.select("changeid").distinct(), "changeid", "left_semi")
             unseen = changes.distinct().join(known, "changeid", "left_anti")
-            table.upsert(send_changes(batch, unseen, work_requests.is_pending(settings.pending_statuses), settings), label)
+            calls = send_changes(batch, unseen, work_requests.is_pending(settings.pending_statuses), settings)
+            table.upsert(calls, label)
 
         drain(run, read_stream(run, "wr_changes", batches), sync)
         sources = run.recorded_by_stream(CHANGE_CALLS, "changeid bigint, outcome_source string")

@@ -11,14 +11,17 @@ from datetime import datetime, timedelta
 from drainfeed.sources.schemas import FEED
 from tests.support import bare, uuid
 
-MARKUP = """
-    <p> </p> <br/> <HEAD> </head> <header> <style\ttype=x> </STYLE> <script> </script> <!doctype\nhtml> < > <> & ; \\ "
-    &lt; &gt; &lt;b&gt; &lt;strong&gt; &LT;I&GT; &lt;head&gt; &lt;/HEAD&gt; &lt;script\fG&gt; &lt;script&gt; &lt;/script&gt;
-    &lt;!DOCTYPE\vx&gt; &amp; &amp;lt; &amp;gt; &amp;amp;lt; &amp;amp;gt; &nbsp; &amp;nbsp; &quot; &#39; &copy; lt; crack é 😀
-""".strip().replace("\n    ", " ").split(" ") + [" ", "  ", "\t", "\r\n", "\N{NO-BREAK SPACE}"]
-TEXTS = [None, "", " ", "Elm Road", " elm  road\t", 'a "b" \\ c\nd', "Søndre", "é" * 210, "x" * 520, "😀" * 16, "\x01"]
-USES = [None, "", "STORM", " sanitary ", "Combined", "FOUNDATION", "foundation drain", "n/a", "NOT APPLICABLE", "storm\t"]
-MATERIALS = [None, "", " ", "PVC", " pvc ", "P.V.C", "Lined", "LINE", "béton", "BETON", "brick", "unknown", "blank", "m" * 210]
+MARKUP = [
+    *"<p> </p> <br/> <HEAD> </head> <header> </STYLE> <script> </script> < > <> & ; \\ \" lt; crack é 😀".split(),
+    *"&lt; &gt; &lt;b&gt; &lt;strong&gt; &LT;I&GT; &lt;head&gt; &lt;/HEAD&gt; &lt;script&gt; &lt;/script&gt;".split(),
+    *"&amp; &amp;lt; &amp;gt; &amp;amp;lt; &amp;amp;gt; &nbsp; &amp;nbsp; &quot; &#39; &copy;".split(),
+    *("<style\ttype=x>", "<!doctype\nhtml>", "&lt;script\fG&gt;", "&lt;!DOCTYPE\vx&gt;"),
+    *(" ", "  ", "\t", "\r\n", "\N{NO-BREAK SPACE}"),
+]
+LONG_TEXTS = ["é" * 210, "x" * 520, "😀" * 16]
+TEXTS = [None, "", " ", "Elm Road", " elm  road\t", 'a "b" \\ c\nd', "Søndre", "\x01", *LONG_TEXTS]
+USES = [None, *",STORM, sanitary ,Combined,FOUNDATION,foundation drain,n/a,NOT APPLICABLE,storm\t".split(",")]
+MATERIALS = [None, *", ,PVC, pvc ,P.V.C,Lined,LINE,béton,BETON,brick,unknown,blank".split(","), "m" * 210]
 SHAPES = [None, "", "arch", "ARCH ", "round", "rond", "egg", "long", "oval\t"]
 AREAS = [None, "", " ", "North", " north ", "Süd", "unknown"]
 MEASURES = [None, 0.0, -1.0, 0.5, 12.25, 200.0, 304.8]
@@ -32,14 +35,16 @@ PLANNED_DATES = [
     *("2024-01-02T03:04+18:01", "2024-01-02T03:04+05:60", "2024-01-02T00:00:00-00:30", "2024-01-02Z"),
 ]
 CODES = {
-    "MATERIAL": [("PVC", "PVC"), (" pvc", "PVC"), ("LINED", "LN"), ("Lined ", "CIP"), ("Béton", "CP"), ("brick", None),
-                 ("BRICK", "BR"), ("UNKNOWN", None), ("blank", ""), (None, "XXX"), (" ", "Z")],
-    "SHAPE": [("ARCH", "A"), ("arch", "B"), ("Round", "C"), ("Round", "C"), ("egg", None), ("egg", "ZZ"), ("long", "L" * 25)],
+    "MATERIAL": [
+        *(("PVC", "PVC"), (" pvc", "PVC"), ("LINED", "LN"), ("Lined ", "CIP"), ("Béton", "CP"), ("brick", None)),
+        *(("BRICK", "BR"), ("UNKNOWN", None), ("blank", ""), (None, "XXX"), (" ", "Z")),
+    ],
+    "SHAPE": [("ARCH", "A"), ("arch", "B"), *[("Round", "C")] * 2, ("egg", None), ("egg", "ZZ"), ("long", "L" * 25)],
     "WALL": [("LINED", "LN"), ("lined", "EP"), ("brick", "BR"), ("brick", None), ("PVC", "PL")],
     "OTHER": [("PVC", "X"), ("PVC", None)],
 }
-# Around the turn of a year, and the hours at which clocks change in GMT and in North America.
-MOMENTS = [datetime(2024, 12, 31, 23, 30), datetime(2025, 3, 9, 1, 50), datetime(2025, 3, 9, 8, 40), datetime(2025, 11, 2, 7, 30)]
+# Around the turn of a year, and the hours at which clocks change in North America.
+MOMENTS = ["2024-12-31 23:30", "2025-03-09 01:50", "2025-03-09 08:40", "2025-11-02 07:30"]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -48,7 +53,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     def spelled(number: int) -> str | None:
         usual = [uuid(number)] * 8 + [bare(number)] * 3 + [uuid(number).upper(), bare(number).lower()]
-        odd = [f" {uuid(number)} ", f"{uuid(number)}\t", f"{{{uuid(number)}}}", bare(number)[1:], f"{bare(number)[1:]}\n"]
+        whole, short = uuid(number), bare(number)[1:]
+        odd = [f" {whole} ", f"{whole}\t", f"{{{whole}}}", short, f"{short}\n"]
         return pick([*usual, pick(odd), pick(odd), pick([None, "", "-", " "])])
 
     def staged(number: int) -> str | None:
@@ -58,7 +64,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     def moment() -> datetime | None:
         seconds = pick([0, 0, 1, 2, 4, 600, 1200, 3600, chance.randrange(4000), 86400 * chance.randrange(70)])
-        return None if chance.random() < 0.1 else pick(MOMENTS) + timedelta(seconds=seconds, microseconds=pick([0, 0, 1, 1500]))
+        later = timedelta(seconds=seconds, microseconds=pick([0, 0, 1, 1500]))
+        return None if chance.random() < 0.1 else datetime.fromisoformat(pick(MOMENTS)) + later
 
     def natural_id() -> str | None:
         prefix = pick(["MH", "MH", "CB", "CB", "mh", "SC-", "-", "MH0123456789abcde", "SC0123456789abcde-1-"])
@@ -72,7 +79,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return chance.sample(rows, len(rows))
 
     def node() -> str | None:
-        return pick([f"N{chance.randrange(70)}"] * 15 + [pick([None, "", "n1", "é", "0123456789abcdef", "0123456789abcdeg"])])
+        odd = [None, "", "n1", "é", "0123456789abcdef", "0123456789abcdeg"]
+        return pick([f"N{chance.randrange(70)}"] * 15 + [pick(odd)])
 
     def feed_row(inspectionid: str) -> dict:
         pools = {"string": TEXTS, "double": MEASURES, "int": [None, 1, 1950], "bigint": [None, 1, 2]}
@@ -207,9 +215,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             }
             for number in range(100)
         ],
-        "inspection_feed": [
-            feed_row(inspectionid) for inspectionid in sorted({spelled(chance.randrange(350)) or "" for _ in range(500)})
-        ],
+        "inspection_feed": list(map(feed_row, sorted({spelled(chance.randrange(350)) or "" for _ in range(500)}))),
         "wr_changes": with_copies(
             [
                 {

@@ -110,14 +110,24 @@ def written_lines(spark, output: str, dataset: str) -> list[str]:
 
 
 @contextmanager
-def stopped_before(pattern: str):
-    """Expect the job inside to die just before it writes the first folder whose path matches `pattern`."""
+def _stopped(pattern: str, once_written: bool):
     publish = Folder.publish
 
     def publish_or_stop(folder, *args, **kwargs):
-        if re.search(pattern, folder.path):
+        is_last = re.search(pattern, folder.path)
+        if once_written or not is_last:
+            publish(folder, *args, **kwargs)
+        if is_last:
             raise InterruptedError("stopped on purpose")
-        publish(folder, *args, **kwargs)
 
     with mock.patch.object(Folder, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+def stopped_before(pattern: str):
+    """Expect the job inside to die just before it writes the first folder whose path matches `pattern`."""
+    return _stopped(pattern, once_written=False)
+
+
+def stopped_after(pattern: str):
+    return _stopped(pattern, once_written=True)

@@ -8,11 +8,9 @@ def test_job_parameters_become_typed_options():
 
 
 def test_report_sees_what_an_earlier_job_stored(spark, tmp_path, output):
-    source = write_source(
-        tmp_path,
-        task_staging=[{"staging_id": 1, "task_uuid": bare(1), "feed_status": "HOLD"}],
-        inspection_feed=[{"inspectionid": "a", "project_sid": uuid(1), "inspection_type": "MACP", "feed_status": "NEW"}],
-    )
+    task = {"staging_id": 1, "task_uuid": bare(1), "feed_status": "HOLD"}
+    inspection = {"inspectionid": "a", "project_sid": uuid(1), "inspection_type": "MACP", "feed_status": "NEW"}
+    source = write_source(tmp_path, task_staging=[task], inspection_feed=[inspection])
     places, result = ["--source", source, "--output-dir", output], str(tmp_path / "result")
     main(["ship_projects", *places, "--due-statuses", "NEW", "hold"])
     main(["inspections_to_send", *places, "--city", "Elmford", "--save-to", result])

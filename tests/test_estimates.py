@@ -29,8 +29,9 @@ def test_facility_estimates_follow_from_the_stored_sketches(spark, tmp_path, out
     exact = defaultdict(set)
     for row in history:
         if row["createdate_dttm"] and row["facility_oi"] is not None:
+            site = 58 if row["wotask_oi"] == 1 else None
             for period in ("%Y-%m", "%Y", "all"):
-                exact[58 if row["wotask_oi"] == 1 else None, row["createdate_dttm"].strftime(period)].add(row["facility_oi"])
+                exact[site, row["createdate_dttm"].strftime(period)].add(row["facility_oi"])
 
     result = estimates.approx_facilities_inspected(spark, source, output).collect()
     assert {(site, period) for site, period, _ in result} == set(exact)

@@ -87,7 +87,8 @@ def test_project_sent_in_base64_releases_its_inspections_when_its_hex_row_arrive
 
 
 def test_settings_reach_the_payloads(spark, one_project, output):
-    shipping.ship_run(spark, one_project, output, Settings(city="O'Town", account_sid="a-9", run_time="2030-01-01T00:00Z"))
+    settings = Settings(city="O'Town", account_sid="a-9", run_time="2030-01-01T00:00Z")
+    shipping.ship_run(spark, one_project, output, settings)
     (project,) = map(json.loads, written_lines(spark, output, shipping.PROJECT_REQUESTS))
     assert (project["account"], project["date_finished"]) == ({"sid": "a-9"}, "2030-01-01T00:00Z")
     (request,) = spark.read.json(f"{output}/{shipping.INSPECTION_REQUESTS}").collect()
@@ -96,7 +97,7 @@ def test_settings_reach_the_payloads(spark, one_project, output):
 
 
 def test_archive_reads_back_and_broken_documents_are_set_aside(spark, one_project, output):
-    shipping.inspection_documents(spark, one_project, output)
+    shipping.ship_run(spark, one_project, output)
     archive = f"{output}/{shipping.INSPECTION_DOCUMENTS}"
     # These damaged documents are made up for the test.
     damaged = """VALUES ('cut', '{"items":[{"header":{"City":"x"'), ('hollow', '{"items":[]}'), ('null', NULL)"""
@@ -119,13 +120,15 @@ def test_stopped_change_sync_leaves_one_message_and_alert_per_change(spark, smal
     assert_matches_sql(result, statement("wr_change_sync"), small_source)
     job(spark, small_source, output)
     assert_same_rows(current_state(spark, small_source, output)["wr_changes"].distinct(), result.drop("outcome_source"))
-    for dataset, name in ((work_requests.CHANGE_MESSAGES, "wr_update_messages"), (work_requests.FAULT_ALERTS, "wr_fault_alerts")):
+    outboxes = {work_requests.CHANGE_MESSAGES: "wr_update_messages", work_requests.FAULT_ALERTS: "wr_fault_alerts"}
+    for dataset, name in outboxes.items():
         assert_matches_sql(written(spark, output, dataset), statement(name), small_source)
 
 
 def test_replay_sends_and_stores_only_what_is_not_superseded(spark, tmp_path, output):
     same = {"requestid": "WR1", "changed_milestone_type": "DONE"}
-    changes = [same | {"changeid": n, "call_status": status} for n, status in enumerate(["FAILED", "SUCCESS", "FAILED"])]
+    statuses = ["FAILED", "SUCCESS", "FAILED"]
+    changes = [same | {"changeid": n, "call_status": status} for n, status in enumerate(statuses)]
     replies = [{"reply_id": n, "endpoint": "CHANGE", "changeid": n, "success": True} for n in range(3)]
     source = write_source(tmp_path, wr_changes=changes, service_replies=replies)
     work_requests.wr_failed_replay(spark, source, output)

@@ -9,7 +9,7 @@ from drainfeed.sources.runs import open_run
 from drainfeed.statements import statement
 from drainfeed.streaming import history, monitors
 from drainfeed.streaming.runner import drain, read_stream
-from tests.support import assert_matches_sql, stopped_before, write_rows, write_source, written
+from tests.support import assert_matches_sql, stopped_after, write_rows, write_source, written
 
 NOON = datetime(2025, 6, 1, 12)
 
@@ -26,12 +26,9 @@ NOON = datetime(2025, 6, 1, 12)
     ids=lambda job: job.__name__,
 )
 def test_batch_that_was_stored_but_not_committed_counts_once(spark, small_source, output, job):
-    with stopped_before(r"(tables/.*\.2\.|change_replies.*batch=2)"):
+    with stopped_after(r"tables/.*\.1\.|change_replies.*batch=1"):
         job(spark, small_source, output)
-    # Taking back Spark's note of batches 1 and 2 is what a stop just after storing batch 1 looks like.
-    for note in ("offsets/*2*", "commits/*1*"):
-        for path in Path(output, "progress", job.__name__).glob(note):
-            path.unlink()
+    assert not Path(output, "progress", job.__name__, "commits", "1").exists()
     assert_matches_sql(job(spark, small_source, output), statement(job.__name__), small_source)
 
 
