@@ -72,3 +72,7 @@ def clean_escaped(text: ColumnOrName) -> Column:
         text = _drop_spans(text, f"&lt;{element}{inside}*+&gt;", f".*?&lt;/{element}&gt;")
     text = squeeze(F.regexp_replace(text, f"&lt;{inside}++&gt;", ""))
     return empty_to_null(_replace_each(text, {"&amp;": "&"}))
+
+
+# The cleaners that the inspection view can apply. The feed then runs `clean_decode_first` over the result.
+VIEW_CLEANERS = {"tags_first": clean_tags_first, "escaped": clean_escaped, "thorough": clean_thoroughly}

@@ -17,11 +17,6 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def is_blank(text: ColumnOrName) -> Column:
-    """True for null, empty text and spaces only; never null."""
-    return or_empty(F.trim(text)) == ""
-
-
 def truncate(text: ColumnOrName, length: int) -> Column:
     """The first `length` code points."""
     return F.substring(text, 1, length)

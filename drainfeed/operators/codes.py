@@ -43,6 +43,7 @@ def with_code(rows: DataFrame, entries: DataFrame, map_name: str, value: str, co
 
 def values_in_use(tables: Tables) -> DataFrame:
     """`row_count` per `source_column`, `map_name` and `lookup_key`, from one scan of each table."""
+    tables.open_together(*CODED_COLUMNS)
     values = union_all(
         tables[table].select(
             F.stack(

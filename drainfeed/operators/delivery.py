@@ -105,18 +105,42 @@ def failure_notices(calls: DataFrame) -> DataFrame:
     )
 
 
+def _waiting_rows(feed: DataFrame) -> DataFrame:
+    """The feed rows that are NEW and have a kind, with the `task_key` by which they find their task."""
+    waiting = feed.where(has_status("NEW")).where("inspection_type <> ''")
+    return waiting.withColumn("task_key", match_key("project_sid"))
+
+
+def _sent_tasks(staging: DataFrame) -> DataFrame:
+    return staging.where(has_status("SENT")).select(match_key("task_uuid").alias("task_key")).distinct()
+
+
 def eligible_rows(feed: DataFrame, staging: DataFrame) -> DataFrame:
     """The feed rows that are NEW, have a kind, and belong to a task that is staged as SENT."""
-    sent_tasks = staging.where(has_status("SENT")).select(match_key("task_uuid").alias("task_key")).distinct()
-    waiting = feed.where(has_status("NEW")).where("inspection_type <> ''")
-    waiting = waiting.withColumn("task_key", match_key("project_sid"))
-    return attach(waiting, sent_tasks, ["task_key"], "left_semi").drop("task_key")
+    return attach(_waiting_rows(feed), _sent_tasks(staging), ["task_key"], "left_semi").drop("task_key")
 
 
 def released_rows(feed: DataFrame, staging: DataFrame, calls: DataFrame) -> DataFrame:
-    """The eligible feed rows of the projects sent in `calls`, with the id that was sent as `sent_sid`."""
-    eligible = eligible_rows(feed, staging).withColumn("sent_sid", trim_space("project_sid"))
-    return attach(eligible, sent_projects(calls).toDF("sent_sid"), ["sent_sid"], "left_semi")
+    """The eligible feed rows of the projects sent in `calls`, with the id that was sent as `sent_sid`.
+
+    Projects are paired with their SENT tasks first, so that the wide feed rows pass through one join.
+    """
+    projects = sent_projects(calls).toDF("sent_sid")
+    releasing = projects.join(_sent_tasks(staging), match_key("sent_sid") == trim_space("task_key"))
+    waiting = _waiting_rows(feed).withColumn("sent_sid", trim_space("project_sid"))
+    return attach(waiting, releasing, ["sent_sid", "task_key"], "left_semi").drop("task_key")
+
+
+def stranded_tasks(feed: DataFrame, staging: DataFrame) -> DataFrame:
+    """The SENT staging rows that would release `waiting_inspections` of a known kind if they were sent again."""
+    waiting = (
+        _waiting_rows(feed)
+        .where(trim_space("inspection_type").isin(*KINDS))
+        .groupBy(trim_space("project_sid").alias("project_sid"), "task_key")
+        .agg(F.count("*").alias("waiting_inspections"))
+    )
+    sent = with_project_sid(staging.where(has_status("SENT"))).withColumn("task_key", match_key("task_uuid"))
+    return attach(sent, waiting, ["project_sid", "task_key"], "inner").drop("project_sid", "task_key")
 
 
 def as_sendable(feed_rows: DataFrame, city: str) -> DataFrame:

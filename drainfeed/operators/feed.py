@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from drainfeed.functions.assets import KINDS
 from drainfeed.functions.identifiers import bare_uuid, canonical_uuid
-from drainfeed.functions.markup import clean_decode_first, clean_tags_first
+from drainfeed.functions.markup import VIEW_CLEANERS, clean_decode_first
 from drainfeed.functions.text import truncate
 from drainfeed.operators.facilities import RECORD_KEY, detail_records, with_first_kind, with_references
 from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles
@@ -29,7 +29,7 @@ def _view_text(column: str) -> Column:
     return truncate(column, VIEW_WIDTHS[column])
 
 
-def feed_tasks(tables: Tables, site: int | None) -> DataFrame:
+def feed_tasks(tables: Tables, site: int | None, view_cleaner: str) -> DataFrame:
     """The feed columns that come from the task, for the tasks of `site` that have a uuid.
 
     With `site` None every task counts, and its work order's uuid is stored in canonical form.
@@ -46,7 +46,7 @@ def feed_tasks(tables: Tables, site: int | None) -> DataFrame:
         truncate("work_orders_number", FEED_BYTE_LIMITS["workorder"]).alias("workorder"),
         _view_text("work_order_task_title").alias("project"),
         truncate("asset_number", FEED_BYTE_LIMITS["po_number"]).alias("po_number"),
-        clean_decode_first(clean_tags_first("longdescript")).alias("additional_information"),
+        clean_decode_first(VIEW_CLEANERS[view_cleaner]("longdescript")).alias("additional_information"),
     ).where("project_sid IS NOT NULL")
 
 
@@ -98,7 +98,7 @@ class FeedSource:
     def __init__(self, tables: Tables, settings: Settings, all_sites: bool = False):
         self._tables = tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
         self._priority = settings.kind_priority
-        self.tasks = feed_tasks(tables, None if all_sites else settings.site)
+        self.tasks = feed_tasks(tables, None if all_sites else settings.site, settings.view_cleaner)
 
     @cached_property
     def facilities(self) -> DataFrame:

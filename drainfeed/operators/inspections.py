@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drainfeed.functions.markup import clean_tags_first
+from drainfeed.functions.markup import VIEW_CLEANERS
 from drainfeed.functions.text import empty_to_null, join_parts
 from drainfeed.operators.facilities import facility_profiles, with_each_kind
 from drainfeed.operators.keyed import select_cut
+from drainfeed.settings import DEFAULTS
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, VIEW
 from drainfeed.sources.tables import Tables
 
@@ -55,10 +56,10 @@ def classified_history(tables: Tables) -> DataFrame:
     return join_history(_records(tables), task_profiles(tables), with_each_kind(tables["facilities"]))
 
 
-def inspections(tables: Tables) -> DataFrame:
+def inspections(tables: Tables, cleaner: str = DEFAULTS.view_cleaner) -> DataFrame:
     """The inspections of all kinds and sites in the 45 columns of the view."""
     tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
-    tasks = task_profiles(tables).withColumn("additional_information", clean_tags_first("longdescript"))
+    tasks = task_profiles(tables).withColumn("additional_information", VIEW_CLEANERS[cleaner]("longdescript"))
     joined = join_history(_records(tables), tasks, facility_profiles(tables))
     return select_cut(joined, VIEW, VIEW_WIDTHS)
 

@@ -10,7 +10,7 @@ from drainfeed.operators.codes import smallest_codes, with_code
 from drainfeed.operators.feed import REFERENCE_WIDTH, REFERENCES
 from drainfeed.operators.inspections import task_profiles
 from drainfeed.operators.keyed import attach, first_per_key
-from drainfeed.sources.schemas import FEED, FEED_BYTE_LIMITS
+from drainfeed.sources.schemas import DETAIL_TABLES, FEED, FEED_BYTE_LIMITS
 from drainfeed.sources.tables import Tables
 
 REFERENCE_COLUMNS = ("inspection_type", *REFERENCES)
@@ -19,6 +19,7 @@ CODE_COLUMNS = ("material", "pipe_use", "cover_shape")
 
 def _facilities_with_records(tables: Tables) -> DataFrame:
     """Each facility with its pipe, and the smallest codes of the basins and connections that bear its id."""
+    tables.open_together("facilities", "code_maps", *DETAIL_TABLES)
     codes = smallest_codes(tables["code_maps"])
     pipes = with_code(tables["drain_pipes"], codes, "MATERIAL", "material", "pipe_material")
     pipes = with_code(pipes, codes, "SHAPE", "shape", "pipe_shape")

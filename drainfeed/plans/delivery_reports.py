@@ -88,6 +88,23 @@ def stuck_inspections(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
+def unconfirmed_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """The feed rows marked SENT that the receiver's last reply does not confirm: REFUSED, FAULT or NO_REPLY.
+
+    The sender counts silence as success and never looks back, so a refusal that comes late shows only here.
+    """
+    tables = Tables(spark, source)
+    replies = delivery.last_replies(tables["service_replies"], "INSPECTION", "sid", "inspectionid")
+    finding = "CASE WHEN reply_id IS NULL THEN 'NO_REPLY' WHEN success IS NULL THEN 'FAULT' ELSE 'REFUSED' END"
+    return (
+        tables["inspection_feed"]
+        .where(delivery.has_status("SENT"))
+        .join(replies, "inspectionid", "left")
+        .where("success IS NOT TRUE")
+        .selectExpr("inspectionid", "project_sid", f"{finding} AS finding", "reply_id", "http_status", "error_text")
+    )
+
+
 def run_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The outcomes that `ship_run` and `wr_change_sync` have on these tables, each with its commonest message."""
     tables = Tables(spark, source)

@@ -129,7 +129,7 @@ def feed_backfill(
 ) -> DataFrame:
     """Load the site's whole history into an empty feed, within its byte limits. Returns a manifest."""
     with open_run(spark, source, output_dir, "feed_backfill") as run:
-        table, label = run.stored("inspection_feed", start=no_rows(spark, FEED)), run.label("backfill")
+        table, label = run.stored("inspection_feed", start_empty=True), run.label("backfill")
         if not table.read(before=label).isEmpty():
             raise ConstraintError(f"the feed in {table.folder.path} is not empty; use feed_upsert instead")
         origin = feed.FeedSource(run.tables, settings)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drainfeed.operators import legacy
 from drainfeed.operators.facilities import facility_profiles
 from drainfeed.operators.inspections import classified_history, inspections, join_history
+from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.tables import Source, Tables
 
 _KIND_COLUMNS = {
@@ -20,9 +21,11 @@ _KIND_COLUMNS = {
 }
 
 
-def inspections_view(spark: SparkSession, source: Source, view_name: str = "inspections_view") -> DataFrame:
+def inspections_view(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, view_name: str = "inspections_view"
+) -> DataFrame:
     """All inspections, coded and cleaned, in one 45-column schema; also published as a SQL view."""
-    rows = inspections(Tables(spark, source))
+    rows = inspections(Tables(spark, source), settings.view_cleaner)
     rows.createOrReplaceTempView(view_name)
     return rows
 

@@ -7,6 +7,7 @@ from drainfeed.functions.assets import usable_length
 from drainfeed.operators import graph
 from drainfeed.operators.inspections import with_inspected_flag
 from drainfeed.operators.keyed import attach
+from drainfeed.sources.folders import materialize
 from drainfeed.sources.tables import Source, Tables
 
 
@@ -26,7 +27,8 @@ def pipe_network_components(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("component")
         .agg(F.min("node").alias("component_id"), F.count("*").alias("node_count"), F.sum("pipes").alias("pipe_count"))
     )
-    described = attach(nodes, systems, ["component"])
+    # Knowing their size, Spark can broadcast the systems and spare the nodes a shuffle by a very hot key.
+    described = nodes.join(materialize(systems), "component")
     return described.selectExpr("node AS node_id", "component_id", "node_count", "pipe_count")
 
 

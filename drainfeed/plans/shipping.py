@@ -4,6 +4,7 @@ Documents and requests are always written before the statuses that say they were
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drainfeed.operators import delivery, feed, payloads
 from drainfeed.plans.feed import flag_tasks, merge_into_feed
@@ -50,7 +51,7 @@ def send_inspections(run: Run, feed_rows: DataFrame, settings: Settings) -> Data
         lambda: run.save(INSPECTION_REQUESTS, payloads.routed_requests(sendable), "text", ["kind"]),
         lambda: run.save("quarantine/undelivered_inspections", failed),
     )
-    delivered = calls.where("outcome = 'SENT'").drop("feed_status").withColumnRenamed("outcome", "feed_status")
+    delivered = calls.where("outcome = 'SENT'").withColumn("feed_status", F.lit("SENT"))
     run.stored("inspection_feed").upsert(delivered, run.label("sent"))
     return calls
 
@@ -135,6 +136,20 @@ def feed_full_cycle(
         )
 
 
+def requeue_stranded_tasks(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Set SENT tasks that still have waiting inspections to UPDATED. Returns those staging rows.
+
+    Only an insert flags a task. An inspection that was updated, or whose call failed, would otherwise wait
+    until its task happens to gain another.
+    """
+    with open_run(spark, source, output_dir, "requeue_stranded_tasks") as run:
+        staging, label = run.stored("task_staging"), run.label("requeue")
+        stranded = delivery.stranded_tasks(run.stored("inspection_feed").read(), staging.read(before=label))
+        requeued = run.record("journal/requeued_tasks", stranded.withColumn("feed_status", F.lit("UPDATED")))
+        staging.upsert(requeued, label)
+        return requeued.select("staging_id", "task_uuid", "waiting_inspections")
+
+
 def project_documents(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -10,6 +10,7 @@ class Settings:
     Attributes:
         site: the site whose work orders are fed.
         kind_priority: which kind the feed stores for a facility that fits several.
+        view_cleaner: how the view cleans descriptions: "tags_first", "escaped" or "thorough".
         city: sent with every inspection.
         account_sid: the receiver's account that owns the projects.
         pacp_spec_sid, lacp_spec_sid, macp_spec_sid: the receiver's specification for each kind.
@@ -22,6 +23,7 @@ class Settings:
 
     site: int = 58
     kind_priority: tuple[str, ...] = ("MACP", "LACP", "PACP")
+    view_cleaner: str = "tags_first"
     city: str = "Exampleton"
     account_sid: str = "account-1"
     pacp_spec_sid: str = "pacp-1"

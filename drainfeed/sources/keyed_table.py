@@ -1,6 +1,6 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from drainfeed.operators.keyed import first_per_key, union_all
 from drainfeed.sources.folders import Folder
+from drainfeed.sources.schemas import Schema, ddl
+from drainfeed.sources.tables import no_rows
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 FOLDED = "folded"
 
+# A read merges at most this many folders of changes; the next write folds them into one.
+MAX_LAYERS = 16
+
 
 class Version(NamedTuple):
     number: str
@@ -30,11 +35,14 @@ class KeyedTable:
     write whose label is already there does nothing, which makes retries safe.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], start: DataFrame, fold_after: int = 16):
+    def __init__(
+        self, folder: Folder, key: Sequence[str], schema: Schema, start: Callable[[], DataFrame] | None = None
+    ):
+        """`start` gives the starting rows, by default none. It is not called once there is a snapshot."""
         self.folder = folder
         self.key = list(key)
-        self.start = start
-        self.fold_after = fold_after
+        self.schema = schema
+        self._start = start or (lambda: no_rows(folder.spark, schema))
 
     def versions(self) -> list[Version]:
         return [Version(*name.split(".", 2)) for name in self.folder.names()]
@@ -43,7 +51,7 @@ class KeyedTable:
         """The current rows, or those just before the first write whose label starts with `before`."""
         versions = list(takewhile(lambda v: not (before and v.label.startswith(before)), self.versions()))
         snapshots = [version for version in versions if version.content == SNAPSHOT]
-        base = self._rows(snapshots[-1]) if snapshots else self.start
+        base = self._rows(snapshots[-1]) if snapshots else self._start()
         layers = self._layers(versions)
         if not layers:
             return base
@@ -52,16 +60,16 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert `rows`, which must be unique by key, in place of any stored rows with their keys."""
-        rows = rows.selectExpr(*self.start.columns)
+        rows = rows.selectExpr(*self.schema)
         versions = self.versions()
-        if len(_in_force(versions)) < self.fold_after:
+        if len(_in_force(versions)) < MAX_LAYERS:
             self._write(rows, CHANGES, label)
         else:
             self._write(self._newest([*self._layers(versions), rows]), FOLDED, label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, in one folder that any Parquet reader can open."""
-        self._write(rows.selectExpr(*self.start.columns), SNAPSHOT, label)
+        self._write(rows.selectExpr(*self.schema), SNAPSHOT, label)
 
     def _write(self, rows: DataFrame, content: str, label: str) -> None:
         versions = self.versions()
@@ -70,7 +78,7 @@ class KeyedTable:
             (self.folder / f"{number:09d}.{content}.{label}").publish(rows)
 
     def _rows(self, version: Version) -> DataFrame:
-        return (self.folder / ".".join(version)).read(self.start.schema)
+        return (self.folder / ".".join(version)).read(ddl(self.schema))
 
     def _layers(self, versions: list[Version]) -> list[DataFrame]:
         return [self._rows(version) for version in _in_force(versions)]

@@ -45,8 +45,8 @@ class Run:
         """The label under which this run writes `step` to a stored table."""
         return f"{self.name}.{self.batch}.{step}"
 
-    def stored(self, table: str, start: DataFrame | None = None) -> KeyedTable:
-        return stored_table(self.tables, self.output, table, start)
+    def stored(self, table: str, start_empty: bool = False) -> KeyedTable:
+        return stored_table(self.tables, self.output, table, start_empty)
 
     def folder(self, dataset: str) -> Folder:
         return self.output / dataset / f"run={self.name}" / f"batch={self.batch}"
@@ -71,9 +71,10 @@ class Run:
         return side_by_side(self.tables.spark, *writes)
 
 
-def stored_table(tables: Tables, output: Folder, table: str, start: DataFrame | None = None) -> KeyedTable:
+def stored_table(tables: Tables, output: Folder, table: str, start_empty: bool = False) -> KeyedTable:
     """A table as the jobs have left it in `output`. Until they write to it, it is the source table."""
-    return KeyedTable(output / "tables" / table, [TABLE_KEYS[table]], tables[table] if start is None else start)
+    start = None if start_empty else lambda: tables[table]
+    return KeyedTable(output / "tables" / table, [TABLE_KEYS[table]], TABLES[table], start)
 
 
 def current_state(spark: SparkSession, source: Source, output_dir: str) -> Source:

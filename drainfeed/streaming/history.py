@@ -59,14 +59,15 @@ def stream_feed_upsert(
             winners = _ahead_of_earlier_batches(batch, feed.winning_records(history, tasks, facilities), ids)
             stored = starting_feed.join(ids, "inspectionid", "left_semi")
             planned = batch.record(FEED_CHANGES, feed.plan_merge(winners, stored))
-            conflicts = feed.conflicting_changes(planned)
-            restored = starting_feed.join(conflicts.where("was_updated"), "inspectionid", "left_semi")
-            rows = feed.feed_rows(feed.accepted_changes(planned), tasks, facilities).unionByName(restored)
-            batch.side_by_side(
-                lambda: table.upsert(rows, batch.label("merge")),
-                lambda: batch.save(ID_CONFLICTS, conflicts.drop("was_updated")),
-                lambda: flag_tasks(batch, planned),
-            )
+            batch.side_by_side(lambda: apply(batch, planned), lambda: flag_tasks(batch, planned))
+
+        def apply(batch: Run, planned: DataFrame) -> None:
+            rows = feed.feed_rows(feed.accepted_changes(planned), tasks, facilities)
+            undone = batch.record(ID_CONFLICTS, feed.conflicting_changes(planned)).where("was_updated")
+            # This is rare, and the only reason to read whole rows of the feed.
+            if not undone.isEmpty():
+                rows = rows.unionByName(starting_feed.join(undone, "inspectionid", "left_semi"))
+            table.upsert(rows, batch.label("merge"))
 
         drain(run, stream, merge)
         return table.read()

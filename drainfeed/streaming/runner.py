@@ -11,7 +11,6 @@ from drainfeed.sources.folders import Folder
 from drainfeed.sources.keyed_table import KeyedTable
 from drainfeed.sources.runs import Run
 from drainfeed.sources.schemas import TABLES, Schema, ddl
-from drainfeed.sources.tables import no_rows
 
 DEFAULT_BATCHES = 3
 
@@ -35,7 +34,8 @@ def read_stream(run: Run, table: str, batches: int) -> DataFrame:
     a DataFrame cannot be taken in parts, so each run copies it to an inbox in pieces, as a redelivery.
     """
     spark, rows, location = run.tables.spark, run.tables[table], run.tables.location(table)
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    # By default Spark would pass over a file that is a week older than the newest.
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
     if isinstance(location, DataFrame) or Folder(spark, location).is_file():
         folder = run.output / "inbox" / run.job / table
         (folder / run.name).publish(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
@@ -94,7 +94,7 @@ def drain(run: Run, stream: DataFrame, handle: Callable[[Run, DataFrame], None],
 
 def result_table(run: Run, key: Sequence[str], schema: Schema) -> KeyedTable:
     """The stored table, named after the job and empty at first, in which a stream keeps its result."""
-    return KeyedTable(run.output / "tables" / run.job, key, no_rows(run.tables.spark, schema))
+    return KeyedTable(run.output / "tables" / run.job, key, schema)
 
 
 def keep_current(run: Run, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,8 +7,7 @@ from drainfeed.plans import shipping
 from drainfeed.plans.work_requests import CHANGE_CALLS, send_changes
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.runs import Run, open_run
-from drainfeed.sources.schemas import TABLES
-from drainfeed.sources.tables import Source, no_rows
+from drainfeed.sources.tables import Source
 from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream
 
 
@@ -28,7 +27,11 @@ def stream_ship_run(
     settings: Settings = DEFAULTS,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Send projects and their inspections as staged tasks arrive, each once. Returns the delivery log."""
+    """Send projects and their inspections as staged tasks arrive, each once. Returns the delivery log.
+
+    The stream follows the staging rows that arrive in the source. Tasks that another job flags later, and
+    calls that failed, are sent again by `ship_run`.
+    """
 
     def ship(batch: Run, staged: DataFrame) -> None:
         polled = delivery.poll_tasks(staged, settings.due_statuses)
@@ -55,7 +58,7 @@ def stream_wr_change_sync(
 ) -> DataFrame:
     """Send work-request changes as they arrive, each once, and store their outcomes. Returns the change table."""
     with open_run(spark, source, output_dir, "stream_wr_change_sync") as run:
-        table = run.stored("wr_changes", start=no_rows(spark, TABLES["wr_changes"]))
+        table = run.stored("wr_changes", start_empty=True)
 
         def sync(batch: Run, changes: DataFrame) -> None:
             label = batch.label("outcomes")

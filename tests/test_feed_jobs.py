@@ -7,7 +7,7 @@ import pytest
 from drainfeed.plans import feed
 from drainfeed.settings import Settings
 from drainfeed.sources.runs import current_state
-from drainfeed.sources.schemas import FEED
+from drainfeed.sources.schemas import FEED, TABLES
 from drainfeed.statements import statement
 from drainfeed.streaming.history import stream_feed_upsert
 from tests.support import (
@@ -86,6 +86,13 @@ def test_kind_priority_and_site_are_settings(spark, source):
     assert feed.feed_source_rows(spark, source, Settings(site=57)).isEmpty()
 
 
+@pytest.mark.parametrize("cleaner, text", [("tags_first", "hidden shown"), ("escaped", "shown"), ("thorough", "shown")])
+def test_view_cleaner_decides_the_stored_description(spark, tmp_path, cleaner, text):
+    task = {"workordertaskoi": 1, "workorder_oi": 1, "task_uuid": PROJECT, "longdescript": "<style>hidden</style>shown"}
+    source = town(tmp_path, work_tasks=[task], work_history=[record(1, 1)])
+    assert feed.feed_source_rows(spark, source, Settings(view_cleaner=cleaner)).first().additional_information == text
+
+
 def test_stop_between_feed_and_staging_loses_no_flip(spark, source, output):
     with stopped_before("tables/task_staging"):
         feed.task_status_flip(spark, source, output)
@@ -114,6 +121,7 @@ def test_older_load_adds_no_row_twice_and_quarantines_bad_ids(spark, tmp_path, o
 
 def test_backfill_resumes_names_oversized_columns_and_wants_an_empty_feed(spark, tmp_path, output):
     source = town(tmp_path, work_history=[record(1, 1), record(2, 2, task=2)])
+    source = {table: f"{source}/{table}.parquet" for table in TABLES if table != "inspection_feed"}
     with stopped_before("quarantine"):
         feed.feed_backfill(spark, source, output)
     assert feed.feed_backfill(spark, source, output).collect() == [("unknown", "MACP", 1, 1, 1)]

@@ -86,6 +86,15 @@ def test_project_sent_in_base64_releases_its_inspections_when_its_hex_row_arrive
     assert written(spark, output, "quarantine/staged_tasks").select("reason").collect() == [("task_uuid is invalid",)]
 
 
+def test_requeueing_gets_a_failed_inspection_sent(spark, tmp_path, one_project, output):
+    fault = {"reply_id": 1, "endpoint": "INSPECTION", "sid": uuid(1)}
+    shipping.ship_run(spark, write_source(tmp_path, service_replies=[fault]), output)
+    write_source(tmp_path, service_replies=[fault, fault | {"reply_id": 2, "success": True}])
+    assert shipping.requeue_stranded_tasks(spark, one_project, output).collect() == [(2, bare(0), 1)]
+    log = shipping.ship_run(spark, one_project, output).select("item_kind", "outcome")
+    assert_same_rows(log, [("PROJECT", "SENT"), ("INSPECTION", "SENT")])
+
+
 def test_settings_reach_the_payloads(spark, one_project, output):
     settings = Settings(city="O'Town", account_sid="a-9", run_time="2030-01-01T00:00Z")
     shipping.ship_run(spark, one_project, output, settings)

@@ -45,8 +45,9 @@ def rows(spark):
 
 
 @pytest.fixture
-def table(spark, output, rows):
-    return KeyedTable(Folder(spark, output), ["key"], rows(a=0, b=0), fold_after=2)
+def table(spark, output, rows, monkeypatch):
+    monkeypatch.setattr("drainfeed.sources.keyed_table.MAX_LAYERS", 2)
+    return KeyedTable(Folder(spark, output), ["key"], {"key": "string", "value": "int"}, lambda: rows(a=0, b=0))
 
 
 def test_upserts_layer_fold_and_can_be_looked_back_on(table, rows):

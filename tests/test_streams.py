@@ -1,5 +1,6 @@
 """The stateful streams across stops, redeliveries and late rows."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -48,9 +49,12 @@ def fault(number, minutes):
     return {"reply_id": number, "endpoint": "CHANGE", "changeid": 1, "replied_at": NOON + timedelta(minutes=minutes)}
 
 
-def test_late_fault_joins_two_outages(spark, tmp_path, output):
+def test_late_fault_in_an_old_file_joins_two_outages(spark, tmp_path, output):
     def deliver(name, faults):
-        write_rows(tmp_path / "service_replies.parquet" / f"{name}.parquet", "service_replies", faults)
+        path = tmp_path / "service_replies.parquet" / f"{name}.parquet"
+        write_rows(path, "service_replies", faults)
+        if name == "late":
+            os.utime(path, (0, 0))
         outages = monitors.stream_fault_bursts(spark, write_source(tmp_path), output)
         return sorted(outages.select("first_reply_id", "fault_count").collect())
 
