@@ -15,7 +15,7 @@ from drainfeed.functions.identifiers import bare_uuid, canonical_uuid
 from drainfeed.functions.markup import VIEW_CLEANERS, clean_decode_first
 from drainfeed.functions.text import truncate
 from drainfeed.operators.facilities import RECORD_KEY, detail_records, with_first_kind, with_references
-from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles
+from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, with_inspection_id
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
 from drainfeed.settings import Settings
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS
@@ -29,8 +29,8 @@ def _view_text(column: str) -> Column:
     return truncate(column, VIEW_WIDTHS[column])
 
 
-def feed_tasks(tables: Tables, site: int | None, view_cleaner: str) -> DataFrame:
-    """The feed columns that come from the task, for the tasks of `site` that have a uuid.
+def _site_tasks(tables: Tables, site: int | None) -> DataFrame:
+    """The tasks of `site` that have a uuid, with their feed columns and their raw description.
 
     With `site` None every task counts, and its work order's uuid is stored in canonical form.
     """
@@ -46,11 +46,11 @@ def feed_tasks(tables: Tables, site: int | None, view_cleaner: str) -> DataFrame
         truncate("work_orders_number", FEED_BYTE_LIMITS["workorder"]).alias("workorder"),
         _view_text("work_order_task_title").alias("project"),
         truncate("asset_number", FEED_BYTE_LIMITS["po_number"]).alias("po_number"),
-        clean_decode_first(VIEW_CLEANERS[view_cleaner]("longdescript")).alias("additional_information"),
+        "longdescript",
     ).where("project_sid IS NOT NULL")
 
 
-def feed_facilities(tables: Tables, kind_priority: Sequence[str]) -> DataFrame:
+def _feed_facilities(tables: Tables, kind_priority: Sequence[str]) -> DataFrame:
     """The feed columns that come from the facility, one row per facility that has a kind.
 
     Of several descriptions the smallest counts, by its columns in alphabetical order. It is chosen
@@ -67,15 +67,14 @@ def feed_facilities(tables: Tables, kind_priority: Sequence[str]) -> DataFrame:
     return select_cut(described, [name for name in described.columns if name in FEED], widths)
 
 
-def history_inspection_id() -> Column:
-    """The id under which a row of `work_history` is fed."""
-    return canonical_uuid(_view_text("dr_uuid"))
+def identified(history: DataFrame) -> DataFrame:
+    """The history rows that have a uuid, with the `inspectionid` under which they are fed."""
+    return with_inspection_id(history, _view_text("dr_uuid"))
 
 
 def winning_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each inspection, the last updated of its history records that has one of `tasks` and `facilities`."""
-    identified = history.withColumn("inspectionid", history_inspection_id()).where("inspectionid IS NOT NULL")
-    candidates = join_history(identified, tasks, facilities).selectExpr(
+    candidates = join_history(identified(history), tasks, facilities).selectExpr(
         *("inspectionid", "project_sid", "inspection_type", "facilityoi", "createdate_dttm", "lastupdate_dttm"),
         *("workhistoryoi", "wotask_oi"),
     )
@@ -97,17 +96,25 @@ class FeedSource:
 
     def __init__(self, tables: Tables, settings: Settings, all_sites: bool = False):
         self._tables = tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
-        self._priority = settings.kind_priority
-        self.tasks = feed_tasks(tables, None if all_sites else settings.site, settings.view_cleaner)
+        self._settings = settings
+        self._tasks = _site_tasks(tables, None if all_sites else settings.site)
+
+    @cached_property
+    def tasks(self) -> DataFrame:
+        """The feed columns that come from the task, by `wotask_oi`."""
+        description = clean_decode_first(VIEW_CLEANERS[self._settings.view_cleaner]("longdescript"))
+        tasks = self._tables.on_all_cores("work_tasks", self._tasks)
+        return tasks.withColumn("additional_information", description).drop("longdescript")
 
     @cached_property
     def facilities(self) -> DataFrame:
-        return feed_facilities(self._tables, self._priority)
+        """The feed columns that come from the facility, by `facilityoi`."""
+        return _feed_facilities(self._tables, self._settings.kind_priority)
 
     def winners(self, history: DataFrame | None = None) -> DataFrame:
         """The `winning_records` among `history`, by default the whole of it."""
-        kinds = with_first_kind(self._tables["facilities"], self._priority)
-        return winning_records(self._tables["work_history"] if history is None else history, self.tasks, kinds)
+        kinds = with_first_kind(self._tables["facilities"], self._settings.kind_priority)
+        return winning_records(self._tables["work_history"] if history is None else history, self._tasks, kinds)
 
     def rows(self, records: DataFrame, *extra: str) -> DataFrame:
         return feed_rows(records, self.tasks, self.facilities, *extra)
@@ -121,8 +128,7 @@ def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
              WHEN coalesce(lastupdate_dttm > feed_updated, lastupdate_dttm IS NOT NULL) THEN 'NEWER'
         END""")
     return (
-        history.withColumn("inspectionid", canonical_uuid("dr_uuid"))
-        .where("inspectionid IS NOT NULL")
+        with_inspection_id(history)
         .join(stored, "inspectionid", "left")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drainfeed.functions import ColumnOrName
+from drainfeed.functions.identifiers import canonical_spelling, without_hyphens
 from drainfeed.functions.markup import VIEW_CLEANERS
 from drainfeed.functions.text import empty_to_null, join_parts
 from drainfeed.operators.facilities import facility_profiles, with_each_kind
@@ -38,6 +40,11 @@ def task_profiles(tables: Tables) -> DataFrame:
     )
 
 
+def with_inspection_id(history: DataFrame, uuid: ColumnOrName = "dr_uuid") -> DataFrame:
+    """The history rows that have a uuid, with its canonical form as `inspectionid`."""
+    return history.where(without_hyphens(uuid) != "").withColumn("inspectionid", canonical_spelling(uuid))
+
+
 def join_history(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
     """The history rows whose task and facility are among those given, with the columns of both.
 
@@ -59,7 +66,8 @@ def classified_history(tables: Tables) -> DataFrame:
 def inspections(tables: Tables, cleaner: str = DEFAULTS.view_cleaner) -> DataFrame:
     """The inspections of all kinds and sites in the 45 columns of the view."""
     tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
-    tasks = task_profiles(tables).withColumn("additional_information", VIEW_CLEANERS[cleaner]("longdescript"))
+    tasks = tables.on_all_cores("work_tasks", task_profiles(tables))
+    tasks = tasks.withColumn("additional_information", VIEW_CLEANERS[cleaner]("longdescript"))
     joined = join_history(_records(tables), tasks, facility_profiles(tables))
     return select_cut(joined, VIEW, VIEW_WIDTHS)
 

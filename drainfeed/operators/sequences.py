@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drainfeed.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div, micros_between, millis_between
+from drainfeed.sources.folders import materialize
 
 MESSAGE_KEY = ("endpoint", "sid", "changeid")
 
@@ -85,14 +86,15 @@ def value_periods(rows: DataFrame, key: str, value: str, time: str, tie_break: s
     """One row per run of consecutive rows of a key that have the same non-null `value`.
 
     Returns `key`, `step_number`, `value`, `row_count`, `entered_at` and `left_at`, the next run's start.
-    Only the rows that open a run are kept; a run's size is the distance to the next such row.
+    Only the rows that open a run are kept; a run's size is the distance to the next such row. The slices
+    are range partitions, which are even however the times cluster. They are stored, because their
+    bounds come from a sample and would differ if they were computed twice.
     """
     in_slice = Window.partitionBy(key, "slice").orderBy(time, tie_break)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hour = floor_div(epoch_micros(F.col(time)), 3600 * MICROS_PER_SECOND)
+    sliced = materialize(rows.repartitionByRange(key, time, tie_break).withColumn("slice", F.spark_partition_id()))
     openers = (
-        rows.withColumn("slice", hour)
-        .withColumns(
+        sliced.withColumns(
             {
                 "position": F.row_number().over(in_slice),
                 "opens": ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)),

@@ -11,7 +11,7 @@ from drainfeed.sources.tables import Source, Tables
 
 def clean_text_decode_first(spark: SparkSession, source: Source) -> DataFrame:
     """Task descriptions without tags, head, style and script, with and without undoing double escapes."""
-    return Tables(spark, source)["work_tasks"].select(
+    return Tables(spark, source).on_all_cores("work_tasks").select(
         "workordertaskoi",
         markup.clean_decode_first("longdescript").alias("clean_text"),
         markup.clean_thoroughly("longdescript").alias("unescaped_text"),
@@ -20,19 +20,19 @@ def clean_text_decode_first(spark: SparkSession, source: Source) -> DataFrame:
 
 def clean_text_tags_first(spark: SparkSession, source: Source) -> DataFrame:
     """Task descriptions as the inspection view shows them, with a space for every tag."""
-    tasks = Tables(spark, source)["work_tasks"]
+    tasks = Tables(spark, source).on_all_cores("work_tasks")
     return tasks.select("workordertaskoi", markup.clean_tags_first("longdescript").alias("clean_text"))
 
 
 def clean_text_escaped(spark: SparkSession, source: Source) -> DataFrame:
     """Task descriptions without entity-escaped markup, but with their real tags."""
-    tasks = Tables(spark, source)["work_tasks"]
+    tasks = Tables(spark, source).on_all_cores("work_tasks")
     return tasks.select("workordertaskoi", markup.clean_escaped("longdescript").alias("clean_text"))
 
 
 def clean_text_stored_variants(spark: SparkSession, source: Source) -> DataFrame:
     """The text that the feed stores after either view's cleaning, and whether one thorough pass differs."""
-    variants = Tables(spark, source)["work_tasks"].select(
+    variants = Tables(spark, source).on_all_cores("work_tasks").select(
         "workordertaskoi",
         markup.clean_decode_first(markup.clean_tags_first("longdescript")).alias("via_tags_first"),
         markup.clean_decode_first(markup.clean_escaped("longdescript")).alias("via_escaped"),

@@ -9,7 +9,7 @@ from drainfeed.functions.times import month_label
 from drainfeed.operators import legacy
 from drainfeed.operators.delivery import has_status
 from drainfeed.operators.feed import REFERENCE_WIDTH, REFERENCES, FeedSource, oversized_columns
-from drainfeed.operators.inspections import inspections, join_history, task_profiles
+from drainfeed.operators.inspections import inspections, join_history, task_profiles, with_inspection_id
 from drainfeed.operators.keyed import attach
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.schemas import FEED, FEED_BYTE_LIMITS
@@ -77,7 +77,7 @@ def feed_byte_overflow(spark: SparkSession, source: Source, settings: Settings =
 def branch_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of project and inspection id that the view shows under more than one kind."""
     tables = Tables(spark, source)
-    history = tables["work_history"].withColumn("inspectionid", identifiers.canonical_uuid("dr_uuid"))
+    history = with_inspection_id(tables["work_history"])
     tasks = tables["work_tasks"].select(
         F.col("workordertaskoi").alias("wotask_oi"), identifiers.canonical_uuid("task_uuid").alias("project_sid")
     )
@@ -86,7 +86,7 @@ def branch_overlap(spark: SparkSession, source: Source) -> DataFrame:
     facilities = tables["facilities"].select("facilityoi", kind_bits.alias("kind_bits")).where("kind_bits > 0")
     names = ", ".join(f"if(getbit(kind_bits, {bit}) = 1, '{kind}', NULL)" for bit, kind in enumerate(kinds))
     return (
-        join_history(history.where("inspectionid IS NOT NULL"), tasks.where("project_sid IS NOT NULL"), facilities)
+        join_history(history, tasks.where("project_sid IS NOT NULL"), facilities)
         .groupBy("project_sid", "inspectionid")
         .agg(
             F.expr("bit_or(kind_bits) AS kind_bits"),

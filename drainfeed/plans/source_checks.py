@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.functions import assets
-from drainfeed.functions.identifiers import canonical_uuid
 from drainfeed.operators.codes import code_entries, smallest_codes, values_in_use, with_closest_entry
+from drainfeed.operators.inspections import with_inspection_id
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, TABLES
 from drainfeed.sources.tables import Source, Tables
@@ -40,8 +40,7 @@ def load_sources(spark: SparkSession, source: Source) -> DataFrame:
 
 def history_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The inspection ids that several history records claim, and whether they differ in task or facility."""
-    history = Tables(spark, source)["work_history"]
-    records = history.withColumn("inspectionid", canonical_uuid("dr_uuid")).where("inspectionid IS NOT NULL")
+    records = with_inspection_id(Tables(spark, source)["work_history"])
     # Few ids are contested, and a cheap first pass keeps all others out of the three distinct counts.
     spans = records.groupBy("inspectionid").agg(F.expr("min(workhistoryoi) < max(workhistoryoi) AS contested"))
     kind = "CASE WHEN task_count > 1 THEN 'TASK' WHEN facility_count > 1 THEN 'FACILITY' ELSE 'VERSION' END"

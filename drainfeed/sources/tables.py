@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from drainfeed.session import enable_skew_splitting, side_by_side
+from drainfeed.sources.folders import Folder
 from drainfeed.sources.schemas import TABLES, Schema
 
 Source = str | Mapping[str, str | DataFrame]
@@ -46,6 +47,18 @@ class Tables:
         side_by_side(self.spark, *[partial(self.__getitem__, name) for name in names if name not in self._opened])
         return self
 
+    def is_single_file(self, name: str) -> bool:
+        location = self.location(name)
+        return not isinstance(location, DataFrame) and Folder(self.spark, location).is_file()
+
+    def on_all_cores(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table, or `rows` derived from it, ready for costly work per row.
+
+        A single file may be read by a single task, so its rows are dealt out first. Other tables stay put.
+        """
+        rows = self[name] if rows is None else rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism) if self.is_single_file(name) else rows
+
     def _read(self, name: str) -> DataFrame:
         location = self.location(name)
         if isinstance(location, DataFrame):

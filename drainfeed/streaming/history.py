@@ -55,7 +55,7 @@ def stream_feed_upsert(
 
         def merge(batch: Run, history: DataFrame) -> None:
             # Narrowing the stored rows to the batch's ids first keeps them out of the shuffles.
-            ids = history.select(feed.history_inspection_id().alias("inspectionid")).distinct()
+            ids = feed.identified(history).select("inspectionid").distinct()
             winners = _ahead_of_earlier_batches(batch, feed.winning_records(history, tasks, facilities), ids)
             stored = starting_feed.join(ids, "inspectionid", "left_semi")
             planned = batch.record(FEED_CHANGES, feed.plan_merge(winners, stored))

@@ -36,7 +36,7 @@ def read_stream(run: Run, table: str, batches: int) -> DataFrame:
     spark, rows, location = run.tables.spark, run.tables[table], run.tables.location(table)
     # By default Spark would pass over a file that is a week older than the newest.
     reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
-    if isinstance(location, DataFrame) or Folder(spark, location).is_file():
+    if isinstance(location, DataFrame) or run.tables.is_single_file(table):
         folder = run.output / "inbox" / run.job / table
         (folder / run.name).publish(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
         files, reader = (folder / run.name).count_files(), reader.option("recursiveFileLookup", True)

@@ -1,5 +1,8 @@
 """Properties of the plans that small tables do not show: hot keys are spread, and scans are narrow."""
 
+import random
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +10,11 @@ from drainfeed.operators.keyed import attach, first_per_key, left_join_many
 from drainfeed.operators.sequences import call_histories
 from drainfeed.plans.feed import feed_source_rows
 from drainfeed.plans.feed_checks import feed_reconciliation
+from drainfeed.plans.work_requests import wr_milestone_timeline
 from drainfeed.sources.tables import Tables
+from drainfeed.statements import statement
 from tests.messy_tables import messy_tables
-from tests.support import assert_same_rows, session_settings, write_source
+from tests.support import assert_matches_sql, assert_same_rows, session_settings, write_source
 
 ROWS = 90_000
 
@@ -64,6 +69,19 @@ def test_call_histories_do_not_depend_on_the_slicing(spark, tmp_path, slice_size
     assert_same_rows(call_histories(few_messages, 1, 120, slice_size), whole)
 
 
+@pytest.mark.parametrize("slices", [5, 40])
+def test_timeline_does_not_depend_on_the_slicing(spark, tmp_path, slices):
+    chance, now = random.Random(4), datetime(2025, 1, 1)
+    milestones = [name for name in "ABACBABAB" for _ in range(chance.choice([1, 2, 40]))]
+    flood = [
+        {"changeid": -number, "requestid": "WR0", "created_dt": now, "changed_milestone_type": milestone}
+        for number, milestone in enumerate(milestones, start=1)
+    ]
+    source = write_source(tmp_path, wr_changes=messy_tables(seed=3)["wr_changes"] + flood)
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(slices)}):
+        assert_matches_sql(wr_milestone_timeline(spark, source), statement("wr_milestone_timeline"), source)
+
+
 def test_feed_rows_filter_at_the_scan_stay_in_the_jvm_and_force_no_broadcast(spark, small_source, capsys):
     with session_settings(spark, AS_IF_LARGE):
         explained = plan(feed_source_rows(spark, small_source), capsys)
