@@ -1,5 +1,8 @@
 """The lookups from hand-typed materials and shapes to the receiver's codes."""
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ CODED_COLUMNS = {
     "access_structures": {"shape": "SHAPE", "cone": "WALL", "bench": "WALL", "channel": "WALL"},
 }
 
+MAX_INLINE_ENTRIES = 300
+
 
 def code_entries(code_maps: DataFrame) -> DataFrame:
     """`map_name`, `lookup_key` and `code` of every entry that a value can match."""
@@ -22,23 +27,32 @@ def code_entries(code_maps: DataFrame) -> DataFrame:
     ).where("lookup_key IS NOT NULL")
 
 
-def all_codes(code_maps: DataFrame) -> DataFrame:
-    """Every distinct entry: a value with two codes gives two rows when it is looked up."""
-    return code_entries(code_maps).distinct()
-
-
 def smallest_codes(code_maps: DataFrame) -> DataFrame:
     """One entry per value, with its smallest code; null if it is listed without any."""
     return code_entries(code_maps).groupBy("map_name", "lookup_key").agg(F.min("code").alias("code"))
 
 
-def with_code(rows: DataFrame, entries: DataFrame, map_name: str, value: str, code: str) -> DataFrame:
-    """Add the column `code` by looking the column `value` up in one map; null without an entry.
+class CodeLookup:
+    """Looks values up in the code maps. A value with several codes gives a row for each, or its smallest.
 
-    Spark broadcasts the map as long as its files are under the broadcast threshold.
+    Maps of up to `MAX_INLINE_ENTRIES` entries become constants in the plan. Larger ones are joined.
     """
-    lookup = entries.where(F.col("map_name") == map_name).selectExpr("lookup_key", f"code AS {code}")
-    return attach(rows.withColumn("lookup_key", normalized(value)), lookup, ["lookup_key"]).drop("lookup_key")
+
+    def __init__(self, code_maps: DataFrame, smallest_only: bool = False):
+        self._entries = smallest_codes(code_maps) if smallest_only else code_entries(code_maps).distinct()
+        self._first_entries = self._entries.take(MAX_INLINE_ENTRIES + 1)
+
+    def add(self, rows: DataFrame, map_name: str, value: str, code: str) -> DataFrame:
+        """Add the column `code` by looking the column `value` up in one map; null without an entry."""
+        if len(self._first_entries) > MAX_INLINE_ENTRIES:
+            entries = self._entries.where(F.col("map_name") == map_name).selectExpr("lookup_key", f"code AS {code}")
+            return attach(rows.withColumn("lookup_key", normalized(value)), entries, ["lookup_key"]).drop("lookup_key")
+        codes = defaultdict(list)
+        for entry in self._first_entries:
+            if entry.map_name == map_name:
+                codes[entry.lookup_key].append(entry.code)
+        constant = F.from_json(F.lit(json.dumps(codes)), "map<string, array<string>>")
+        return rows.withColumn(code, F.explode_outer(F.try_element_at(constant, normalized(value))))
 
 
 def values_in_use(tables: Tables) -> DataFrame:

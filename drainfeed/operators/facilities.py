@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from drainfeed.functions import assets
 from drainfeed.functions.text import empty_to_null
-from drainfeed.operators.codes import all_codes, with_code
-from drainfeed.operators.keyed import left_join_many, union_all
+from drainfeed.operators.codes import CodeLookup
+from drainfeed.operators.keyed import attach, left_join_many, union_all
 from drainfeed.sources.tables import Tables
 
 RECORD_KEY = ["record_kind", "record_id"]
@@ -21,11 +21,11 @@ RECORD_KEY = ["record_kind", "record_id"]
 _SELF_NAMED_PIPES = (4, 5)
 
 
-def _structure_records(structures: DataFrame, codes: DataFrame) -> DataFrame:
+def _structure_records(structures: DataFrame, codes: CodeLookup) -> DataFrame:
     """A manhole record comes twice: whole, and without walls for facilities that only seem manholes."""
-    coded = with_code(structures, codes, "SHAPE", "shape", "cover_shape")
+    coded = codes.add(structures, "SHAPE", "shape", "cover_shape")
     for part in ("cone", "bench", "channel"):
-        coded = with_code(coded, codes, "WALL", part, f"{part}_code")
+        coded = codes.add(coded, "WALL", part, f"{part}_code")
     roles = F.expr("""
         CASE structure_kind
             WHEN 'MANHOLE' THEN array('MANHOLE', 'PRESUMED_MANHOLE')
@@ -53,9 +53,9 @@ def _structure_records(structures: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def _pipe_records(pipes: DataFrame, codes: DataFrame) -> DataFrame:
-    coded = with_code(pipes, codes, "MATERIAL", "material", "material_code")
-    coded = with_code(coded, codes, "SHAPE", "shape", "shape_code")
+def _pipe_records(pipes: DataFrame, codes: CodeLookup) -> DataFrame:
+    coded = codes.add(pipes, "MATERIAL", "material", "material_code")
+    coded = codes.add(coded, "SHAPE", "shape", "shape_code")
     return coded.withColumns(
         {"record_reference": assets.pipe_reference("pipeid"), "pipe_use": assets.use_code("wwtype", assets.PIPE_USES)}
     ).selectExpr(
@@ -79,8 +79,8 @@ def _pipe_records(pipes: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def _connection_records(connections: DataFrame, codes: DataFrame) -> DataFrame:
-    coded = with_code(connections, codes, "MATERIAL", "pipetype", "material_code")
+def _connection_records(connections: DataFrame, codes: CodeLookup) -> DataFrame:
+    coded = codes.add(connections, "MATERIAL", "pipetype", "material_code")
     return coded.withColumns(
         {
             "record_reference": assets.lateral_reference("connectionid"),
@@ -101,7 +101,7 @@ def _connection_records(connections: DataFrame, codes: DataFrame) -> DataFrame:
 
 def detail_records(tables: Tables, kinds: Sequence[str]) -> DataFrame:
     """The coded detail records for `kinds`, with one row for each combination of matching codes."""
-    codes = all_codes(tables["code_maps"])
+    codes = CodeLookup(tables["code_maps"])
     builders = {
         "MACP": (_structure_records, "access_structures"),
         "PACP": (_pipe_records, "drain_pipes"),
@@ -167,3 +167,9 @@ def facility_profiles(tables: Tables, kinds: Sequence[str] = assets.KINDS) -> Da
     """Every distinct description of each facility under each of its `kinds`; nulls without a record."""
     records = detail_records(tables, kinds).distinct()
     return with_references(left_join_many(with_each_kind(tables["facilities"], kinds), records, RECORD_KEY))
+
+
+def facility_references(tables: Tables) -> DataFrame:
+    """Each facility under each of its kinds with its references only, which all its descriptions share."""
+    records = detail_records(tables, ["PACP", "LACP"]).select(*RECORD_KEY, "record_reference").distinct()
+    return with_references(attach(with_each_kind(tables["facilities"]), records, RECORD_KEY))

@@ -9,7 +9,6 @@ from drainfeed.functions.markup import VIEW_CLEANERS
 from drainfeed.functions.text import empty_to_null, join_parts
 from drainfeed.operators.facilities import facility_profiles, with_each_kind
 from drainfeed.operators.keyed import select_cut
-from drainfeed.settings import DEFAULTS
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, VIEW
 from drainfeed.sources.tables import Tables
 
@@ -63,7 +62,7 @@ def classified_history(tables: Tables) -> DataFrame:
     return join_history(_records(tables), task_profiles(tables), with_each_kind(tables["facilities"]))
 
 
-def inspections(tables: Tables, cleaner: str = DEFAULTS.view_cleaner) -> DataFrame:
+def inspections(tables: Tables, cleaner: str) -> DataFrame:
     """The inspections of all kinds and sites in the 45 columns of the view."""
     tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
     tasks = tables.on_all_cores("work_tasks", task_profiles(tables))

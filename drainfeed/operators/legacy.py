@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from drainfeed.functions import assets
 from drainfeed.functions.identifiers import bare_uuid, is_well_formed
 from drainfeed.functions.text import empty_to_null, truncate
-from drainfeed.operators.codes import smallest_codes, with_code
+from drainfeed.operators.codes import CodeLookup
 from drainfeed.operators.feed import REFERENCE_WIDTH, REFERENCES
 from drainfeed.operators.inspections import task_profiles
 from drainfeed.operators.keyed import attach, first_per_key
@@ -20,16 +20,16 @@ CODE_COLUMNS = ("material", "pipe_use", "cover_shape")
 def _facilities_with_records(tables: Tables) -> DataFrame:
     """Each facility with its pipe, and the smallest codes of the basins and connections that bear its id."""
     tables.open_together("facilities", "code_maps", *DETAIL_TABLES)
-    codes = smallest_codes(tables["code_maps"])
-    pipes = with_code(tables["drain_pipes"], codes, "MATERIAL", "material", "pipe_material")
-    pipes = with_code(pipes, codes, "SHAPE", "shape", "pipe_shape")
+    codes = CodeLookup(tables["code_maps"], smallest_only=True)
+    pipes = codes.add(tables["drain_pipes"], "MATERIAL", "material", "pipe_material")
+    pipes = codes.add(pipes, "SHAPE", "shape", "pipe_shape")
     basins = tables["access_structures"].where("structure_kind = 'CATCHBASIN'")
-    basins = with_code(basins, codes, "SHAPE", "shape", "basin_shape").select(
+    basins = codes.add(basins, "SHAPE", "shape", "basin_shape").select(
         F.col("structureid").alias("facilityid"),
         "basin_shape",
         assets.use_code("wwtype", assets.LEGACY_USES).alias("basin_use"),
     )
-    connections = with_code(tables["service_connections"], codes, "MATERIAL", "pipetype", "lateral_material")
+    connections = codes.add(tables["service_connections"], "MATERIAL", "pipetype", "lateral_material")
     by_id = (
         basins.unionByName(connections.selectExpr("connectionid AS facilityid", "lateral_material"), True)
         .where("facilityid <> ''")

@@ -8,11 +8,12 @@ from drainfeed.functions.text import empty_to_null, trim_space
 from drainfeed.functions.times import month_label
 from drainfeed.operators import legacy
 from drainfeed.operators.delivery import has_status
+from drainfeed.operators.facilities import facility_references
 from drainfeed.operators.feed import REFERENCE_WIDTH, REFERENCES, FeedSource, oversized_columns
-from drainfeed.operators.inspections import inspections, join_history, task_profiles, with_inspection_id
+from drainfeed.operators.inspections import join_history, task_profiles, with_inspection_id
 from drainfeed.operators.keyed import attach
 from drainfeed.settings import DEFAULTS, Settings
-from drainfeed.sources.schemas import FEED, FEED_BYTE_LIMITS
+from drainfeed.sources.schemas import CONTEXT_TABLES, FEED, FEED_BYTE_LIMITS
 from drainfeed.sources.tables import Source, Tables
 
 
@@ -100,9 +101,9 @@ def branch_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
 def truncation_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """The work-order numbers and references that differ, but not in the 15 characters that the feed keeps."""
-    columns = ["work_orders_number", *REFERENCES]
+    tables, columns = Tables(spark, source).open_together(*CONTEXT_TABLES), ["work_orders_number", *REFERENCES]
     return (
-        inspections(Tables(spark, source))
+        join_history(tables["work_history"], task_profiles(tables), facility_references(tables))
         .unpivot("workhistoryoi", columns, "column_name", "value")
         .where(F.length("value") >= REFERENCE_WIDTH)
         .groupBy("column_name", F.substring("value", 1, REFERENCE_WIDTH).alias("cut_value"))

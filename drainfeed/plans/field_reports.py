@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from drainfeed.functions.assets import area_label, usable_length
 from drainfeed.functions.times import month_label
-from drainfeed.operators.inspections import classified_history, with_inspected_flag
+from drainfeed.operators.facilities import with_each_kind
+from drainfeed.operators.inspections import join_history, task_profiles, with_inspected_flag
 from drainfeed.operators.keyed import union_all
 from drainfeed.operators.sequences import visit_gaps
+from drainfeed.sources.schemas import CONTEXT_TABLES
 from drainfeed.sources.tables import Source, Tables
 
 
@@ -52,7 +54,10 @@ def area_inspection_coverage(spark: SparkSession, source: Source, year: int = 20
 def inspection_volume_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Inspections and their distinct facilities and tasks by site, kind and month, with subtotals."""
     keys = ("site_oi", "inspection_type", "created_month")
-    rows = classified_history(Tables(spark, source)).withColumn("created_month", month_label("createdate_dttm"))
+    tables = Tables(spark, source).open_together(*CONTEXT_TABLES)
+    month = month_label("createdate_dttm").alias("created_month")
+    history = tables["work_history"].select("workhistoryoi", "wotask_oi", "facility_oi", month).distinct()
+    rows = join_history(history, task_profiles(tables), with_each_kind(tables["facilities"]))
     # Each facility and task is reduced to the months in which it occurs, and those few rows are brought
     # together once. All four levels of distinct counts then follow without shuffling them again.
     occurrences = (

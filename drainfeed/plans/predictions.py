@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.operators import models
-from drainfeed.operators.codes import smallest_codes, with_code
+from drainfeed.operators.codes import CodeLookup
 from drainfeed.operators.delivery import last_replies
 from drainfeed.sources.runs import Run, open_run
 from drainfeed.sources.tables import Source
@@ -42,8 +42,8 @@ def _over_training(predictions: DataFrame, aggregate: Column) -> Column:
 def predict_pipe_material(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Propose a material code for every pipe from its age, size and area."""
     with open_run(spark, source, output_dir, "predict_pipe_material") as run:
-        codes = smallest_codes(run.tables["code_maps"])
-        pipes = with_code(run.tables["drain_pipes"], codes, "MATERIAL", "material", "known_code")
+        codes = CodeLookup(run.tables["code_maps"], smallest_only=True)
+        pipes = codes.add(run.tables["drain_pipes"], "MATERIAL", "material", "known_code")
         predicted = models.predict_material(
             pipes.withColumn("data_split", models.data_split("known_code", _is_held_out_pipe()))
         )

@@ -10,6 +10,7 @@ from drainfeed.operators.keyed import attach, first_per_key, left_join_many
 from drainfeed.operators.sequences import call_histories
 from drainfeed.plans.feed import feed_source_rows
 from drainfeed.plans.feed_checks import feed_reconciliation
+from drainfeed.plans.inspections import inspections_macp, legacy_attribute_codes
 from drainfeed.plans.work_requests import wr_milestone_timeline
 from drainfeed.sources.tables import Tables
 from drainfeed.statements import statement
@@ -82,6 +83,13 @@ def test_timeline_does_not_depend_on_the_slicing(spark, tmp_path, slices):
         assert_matches_sql(wr_milestone_timeline(spark, source), statement("wr_milestone_timeline"), source)
 
 
+@pytest.mark.parametrize("job", [inspections_macp, legacy_attribute_codes], ids=lambda job: job.__name__)
+def test_code_maps_too_large_to_inline_are_joined(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("drainfeed.operators.codes.MAX_INLINE_ENTRIES", 3)
+    source = write_source(tmp_path, **messy_tables(seed=3))
+    assert_matches_sql(job(spark, source), statement(job.__name__), source)
+
+
 def test_feed_rows_filter_at_the_scan_stay_in_the_jvm_and_force_no_broadcast(spark, small_source, capsys):
     with session_settings(spark, AS_IF_LARGE):
         explained = plan(feed_source_rows(spark, small_source), capsys)
