@@ -195,7 +195,7 @@ def outcome_summary(items: DataFrame) -> DataFrame:
             F.expr("min(struct(-count AS rank, message, count)) FILTER (WHERE message IS NOT NULL) AS top"),
         )
         .selectExpr(
-            *("item_kind", "outcome", "item_count"),
+            "item_kind", "outcome", "item_count",
             "item_count / sum(item_count) OVER (PARTITION BY item_kind) AS outcome_share",
             "top.message AS top_message",
             "coalesce(top.count, 0) AS top_message_count",

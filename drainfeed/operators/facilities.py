@@ -171,5 +171,6 @@ def facility_profiles(tables: Tables, kinds: Sequence[str] = assets.KINDS) -> Da
 
 def facility_references(tables: Tables) -> DataFrame:
     """Each facility under each of its kinds with its references only, which all its descriptions share."""
-    records = detail_records(tables, ["PACP", "LACP"]).select(*RECORD_KEY, "record_reference").distinct()
-    return with_references(attach(with_each_kind(tables["facilities"]), records, RECORD_KEY))
+    records = detail_records(tables, ["PACP", "LACP"])
+    references = records.select(*RECORD_KEY, "record_reference", "upstream_mh", "downstream_mh").distinct()
+    return with_references(attach(with_each_kind(tables["facilities"]), references, RECORD_KEY))

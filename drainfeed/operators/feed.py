@@ -75,8 +75,8 @@ def identified(history: DataFrame) -> DataFrame:
 def winning_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each inspection, the last updated of its history records that has one of `tasks` and `facilities`."""
     candidates = join_history(identified(history), tasks, facilities).selectExpr(
-        *("inspectionid", "project_sid", "inspection_type", "facilityoi", "createdate_dttm", "lastupdate_dttm"),
-        *("workhistoryoi", "wotask_oi"),
+        "inspectionid", "project_sid", "inspection_type", "facilityoi", "createdate_dttm", "lastupdate_dttm",
+        "workhistoryoi", "wotask_oi",
     )
     return first_per_key(candidates, ["inspectionid"], [F.desc_nulls_last("lastupdate_dttm"), F.desc("workhistoryoi")])
 

@@ -120,8 +120,8 @@ def project_requests(projects: DataFrame, settings: Settings) -> DataFrame:
         _project_values(projects, settings)
         .withColumn("date_finished", F.col("date_due"))
         .select(
-            *("project_sid", "account_sid", "name", "status", "goal_state"),
-            *("date_started", "estimated_completion_date", "date_due", "date_finished"),
+            "project_sid", "account_sid", "name", "status", "goal_state",
+            "date_started", "estimated_completion_date", "date_due", "date_finished",
             _project_json(settings).alias("request"),
         )
     )

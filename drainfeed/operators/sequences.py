@@ -145,7 +145,7 @@ def _slice_offsets(openers: DataFrame, key: str, value: str, time: str) -> DataF
             "rows_before": F.sum("rows").over(forward) - F.col("rows"),
         }
     ).select(
-        *(key, "slice", "carried", "rows_before"),
+        key, "slice", "carried", "rows_before",
         (F.sum(own_runs).over(forward) - own_runs).alias("runs_before"),
         F.sum("rows").over(backward).alias("rows_from_here"),
         F.min(first_own_run).over(backward.rowsBetween(Window.unboundedPreceding, -1)).alias("later"),

@@ -138,8 +138,8 @@ def delivery_retry_report(
     """
     replies = Tables(spark, source)["service_replies"].drop("http_status", "error_text").distinct()
     return call_histories(replies, first_wait, max_wait).selectExpr(
-        *(*MESSAGE_KEY, "call_count", "fault_count"),
+        *MESSAGE_KEY, "call_count", "fault_count",
         "CASE WHEN last_success THEN 'SUCCESS' WHEN NOT last_success THEN 'REFUSED' ELSE 'FAULT' END AS final_result",
-        *("elapsed_ms", "early_retries"),
+        "elapsed_ms", "early_retries",
         f"last_success IS NULL AND call_count <= {retries:d} AS gave_up_early",
     )

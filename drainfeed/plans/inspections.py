@@ -33,9 +33,9 @@ def inspections_view(
 def inspection_context(spark: SparkSession, source: Source) -> DataFrame:
     """Each field-work record with its task, work order and facility, once per kind of inspection."""
     return classified_history(Tables(spark, source)).selectExpr(
-        *("workhistoryoi", "inspection_type", "wotask_oi AS workordertaskoi", "site_oi", "work_orders_number"),
-        *("work_order_task_title", "asset_number", "work_order_task_uuid", "work_order_uuid", "dr_uuid"),
-        *("facilityoi", "facility_id", "facility_type", "unknown_type", "createdate_dttm", "lastupdate_dttm"),
+        "workhistoryoi", "inspection_type", "wotask_oi AS workordertaskoi", "site_oi", "work_orders_number",
+        "work_order_task_title", "asset_number", "work_order_task_uuid", "work_order_uuid", "dr_uuid",
+        "facilityoi", "facility_id", "facility_type", "unknown_type", "createdate_dttm", "lastupdate_dttm",
     )
 
 

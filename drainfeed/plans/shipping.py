@@ -104,7 +104,7 @@ def ship_inspections(
     """Send every eligible inspection by its kind and mark it SENT; failed ones stay eligible."""
     with open_run(spark, source, output_dir, "ship_inspections") as run:
         return send_inspections(run, _eligible(run), settings).selectExpr(
-            *("inspectionid", "project_sid", "kind", "outcome", "message"),
+            "inspectionid", "project_sid", "kind", "outcome", "message",
             "if(outcome = 'SENT', 'SENT', feed_status) AS feed_status",
         )
 

@@ -88,6 +88,6 @@ def wr_milestone_timeline(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
     )
     return value_periods(changes, "requestid", "milestone", "created_dt", "changeid").selectExpr(
-        *("requestid", "step_number", "milestone", "row_count AS change_count", "entered_at", "left_at"),
+        "requestid", "step_number", "milestone", "row_count AS change_count", "entered_at", "left_at",
         "CAST(left_at - entered_at AS bigint) AS seconds_spent",
     )

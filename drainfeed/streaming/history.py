@@ -118,8 +118,8 @@ def stream_daily_inspections(
         def add(batch: Run, records: DataFrame) -> None:
             # Spark does not split hot keys inside a stateful stream, so the joins run on the stored batch.
             inspections = join_history(batch.record("journal/counted_history", records), tasks, facilities).selectExpr(
-                *("to_date(createdate_dttm) AS created_day", "site_oi", "inspection_type"),
-                *("1L AS inspection_count", "createdate_dttm AS last_created_at"),
+                "to_date(createdate_dttm) AS created_day", "site_oi", "inspection_type",
+                "1L AS inspection_count", "createdate_dttm AS last_created_at",
             )
             label = batch.label("add")
             groups = table.read(before=label).unionByName(inspections).groupBy(*key)

@@ -19,7 +19,7 @@ def stream_wr_latest_state(
     with open_run(spark, source, output_dir, "stream_wr_latest_state") as run:
         changes = read_stream(run, "wr_changes", batches).where("requestid <> ''")
         changes = changes.select(
-            *("changeid", "requestid", "created_dt", "changed_milestone_date"),
+            "changeid", "requestid", "created_dt", "changed_milestone_date",
             normalized("changed_milestone_type").alias("milestone"),
         )
         reached = F.struct("created_dt", "changeid", "milestone", "changed_milestone_date")
@@ -32,8 +32,8 @@ def stream_wr_latest_state(
                 F.max(F.when(F.isnotnull("milestone"), reached)).alias("reached"),
             )
             .selectExpr(
-                *("requestid", "change_count", "last.changeid AS last_changeid", "last.created_dt AS last_change_at"),
-                *("reached.milestone", "reached.changed_milestone_date AS milestone_date"),
+                "requestid", "change_count", "last.changeid AS last_changeid", "last.created_dt AS last_change_at",
+                "reached.milestone", "reached.changed_milestone_date AS milestone_date",
             )
         )
         return keep_current(run, requests, ["requestid"])

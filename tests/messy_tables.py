@@ -15,8 +15,8 @@ MARKUP = [
     *"<p> </p> <br/> <HEAD> </head> <header> </STYLE> <script> </script> < > <> & ; \\ \" lt; crack é 😀".split(),
     *"&lt; &gt; &lt;b&gt; &lt;strong&gt; &LT;I&GT; &lt;head&gt; &lt;/HEAD&gt; &lt;script&gt; &lt;/script&gt;".split(),
     *"&amp; &amp;lt; &amp;gt; &amp;amp;lt; &amp;amp;gt; &nbsp; &amp;nbsp; &quot; &#39; &copy;".split(),
-    *("<style\ttype=x>", "<!doctype\nhtml>", "&lt;script\fG&gt;", "&lt;!DOCTYPE\vx&gt;"),
-    *(" ", "  ", "\t", "\r\n", "\N{NO-BREAK SPACE}"),
+    "<style\ttype=x>", "<!doctype\nhtml>", "&lt;script\fG&gt;", "&lt;!DOCTYPE\vx&gt;",
+    " ", "  ", "\t", "\r\n", "\N{NO-BREAK SPACE}",
 ]
 LONG_TEXTS = ["é" * 210, "x" * 520, "😀" * 16]
 TEXTS = [None, "", " ", "Elm Road", " elm  road\t", 'a "b" \\ c\nd', "Søndre", "\x01", *LONG_TEXTS]
@@ -28,16 +28,16 @@ MEASURES = [None, 0.0, -1.0, 0.5, 12.25, 200.0, 304.8]
 STATUSES = [None, "", "NEW", "NEW", " new ", "UPDATED", "Updated", "SENT", " sent", "HOLD", "ERROR", "NEW\t"]
 KINDS = ["MACP", "PACP", "LACP"] * 3 + [None, "", " ", "MACP ", "\tPACP\n", "lacp", "SO  NAR"]
 PLANNED_DATES = [
-    *(None, "", " ", "2024", "2024-02-29", "2023-02-29", "2024-13-01", " 2024-01-02", "2024-01-02\n", "2024-01-02T"),
-    *("2024-01-02 03:04", "2024-01-02t03:04:05", "2024-01-02T24:00", "2024-01-02T03:04:60", "2024-01-02T03:04.5"),
-    *("2024-01-02T03:04:05.120z", "2024-01-02 03:04:10.000", "2024-01-02T03:04:05.123456789-07:00"),
-    *("2024-01-02T03:04:05.1234567890", "2024-01-02 03:04Z", "2024-01-02T03:04-00:00", "2024-01-02T03:04+18:00"),
-    *("2024-01-02T03:04+18:01", "2024-01-02T03:04+05:60", "2024-01-02T00:00:00-00:30", "2024-01-02Z"),
+    None, "", " ", "2024", "2024-02-29", "2023-02-29", "2024-13-01", " 2024-01-02", "2024-01-02\n", "2024-01-02T",
+    "2024-01-02 03:04", "2024-01-02t03:04:05", "2024-01-02T24:00", "2024-01-02T03:04:60", "2024-01-02T03:04.5",
+    "2024-01-02T03:04:05.120z", "2024-01-02 03:04:10.000", "2024-01-02T03:04:05.123456789-07:00",
+    "2024-01-02T03:04:05.1234567890", "2024-01-02 03:04Z", "2024-01-02T03:04-00:00", "2024-01-02T03:04+18:00",
+    "2024-01-02T03:04+18:01", "2024-01-02T03:04+05:60", "2024-01-02T00:00:00-00:30", "2024-01-02Z",
 ]
 CODES = {
     "MATERIAL": [
-        *(("PVC", "PVC"), (" pvc", "PVC"), ("LINED", "LN"), ("Lined ", "CIP"), ("Béton", "CP"), ("brick", None)),
-        *(("BRICK", "BR"), ("UNKNOWN", None), ("blank", ""), (None, "XXX"), (" ", "Z")),
+        ("PVC", "PVC"), (" pvc", "PVC"), ("LINED", "LN"), ("Lined ", "CIP"), ("Béton", "CP"), ("brick", None),
+        ("BRICK", "BR"), ("UNKNOWN", None), ("blank", ""), (None, "XXX"), (" ", "Z"),
     ],
     "SHAPE": [("ARCH", "A"), ("arch", "B"), *[("Round", "C")] * 2, ("egg", None), ("egg", "ZZ"), ("long", "L" * 25)],
     "WALL": [("LINED", "LN"), ("lined", "EP"), ("brick", "BR"), ("brick", None), ("PVC", "PL")],
