@@ -19,8 +19,8 @@ from drainfeed.sources.folders import materialize
 # A pass joins this many times with the same table, and so reaches four times as far as the last.
 _JOINS_PER_PASS = 3
 
-# Up to this many edges, listing which junction reaches which is cheaper than reducing them further.
-_FEW_EDGES = 2000
+# A shortcut that pairs nodes up is taken only if its join makes at most this many rows per node of the graph.
+_ROWS_PER_NODE = 16
 
 _HASH_DIGITS = 16
 
@@ -33,11 +33,13 @@ class Forest(NamedTuple):
         paths: `node`, the `root` where its single exits end, and the `hops` to it. A root is a sink, a
             fork, or the smallest node of a circle without exit, in which case `hops` is null.
         exits: the edges `src` to `dst` that leave a root, with the `dst_root` and `dst_hops` of their end.
+        size: the number of nodes.
     """
 
     nodes: DataFrame
     paths: DataFrame
     exits: DataFrame
+    size: int
 
 
 def _stored(rows: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
@@ -47,6 +49,12 @@ def _stored(rows: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
     return stored, observation.get["rows"]
 
 
+def _join_size(left: DataFrame, right: DataFrame) -> float:
+    """The number of rows in a join of two single columns, found without making them."""
+    sides = union_all([left.toDF("key").selectExpr("key", "1D AS l"), right.toDF("key").selectExpr("key", "1D AS r")])
+    return sides.groupBy("key").agg(F.expr("sum(l) * sum(r) AS rows")).agg(F.sum("rows")).first()[0] or 0
+
+
 def _successors(edges: DataFrame) -> DataFrame:
     """Every end of an edge, in the shape of `Forest.nodes`. An edge from a node to itself is no way out."""
     ends = edges.selectExpr("stack(2, src, nullif(dst, src), dst, NULL) AS (node, next)")
@@ -119,11 +127,11 @@ def _sums(values: Sequence[str]) -> list:
 
 
 def split_into_trees(edges: DataFrame) -> Forest:
-    nodes = materialize(_successors(edges))
+    nodes, size = _stored(_successors(edges))
     paths = follow(nodes)
     roots = paths.where("node = root").selectExpr("node AS src")
     leaving = edges.where("src <> dst").join(roots, "src", "left_semi").select("src", "dst").distinct()
-    return Forest(nodes, paths, materialize(leaving.join(paths.toDF("dst", "dst_root", "dst_hops"), "dst")))
+    return Forest(nodes, paths, materialize(leaving.join(paths.toDF("dst", "dst_root", "dst_hops"), "dst")), size)
 
 
 def _scrambled(edges: DataFrame) -> DataFrame:
@@ -179,7 +187,7 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
             "best IS DISTINCT FROM earlier",
         )
         if improved and passes % 4 == 0:
-            steps = _doubled_if_sparse(steps, limit=8 * forest.exits.count())
+            steps = _doubled_if_sparse(steps, _ROWS_PER_NODE * forest.size)
     reached = forest.paths.join(sinks.unionByName(best.select("root", "best")), "root", "left")
     return reached.selectExpr("node", "best.sink AS sink", "hops + best.hops AS hops")
 
@@ -194,9 +202,7 @@ def _doubled_if_sparse(steps: DataFrame, limit: int) -> DataFrame:
 
     Long chains of forks are then crossed in few passes, while a dense mesh keeps its size.
     """
-    degrees = steps.selectExpr("stack(2, src, 1L, 0L, root, 0L, 1L) AS (node, leaving, arriving)").groupBy("node")
-    rows = degrees.agg(F.expr("double(sum(leaving)) * sum(arriving) AS rows")).agg(F.sum("rows")).first()[0]
-    if rows is None or rows > limit:
+    if _join_size(steps.select("root"), steps.select("src")) > limit:
         return steps
     doubled = steps.join(steps.selectExpr("src AS root", "root AS beyond", "hops AS more"), "root")
     return materialize(doubled.groupBy("src", F.expr("beyond AS root")).agg(F.expr("min(hops + more) AS hops")))
@@ -270,83 +276,104 @@ def loop_members(edges: DataFrame) -> DataFrame:
 def upstream_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
     """For each `node` of `weights`, its other columns summed over itself and all that reach it, each once.
 
-    `weights` must have one row for every end of an edge.
-    """
-    values = [name for name in weights.columns if name != "node"]
-    loops = loop_members(edges)
-    # The members of a loop all have the same nodes upstream, so they act as one.
-    merged = materialize(weights.join(loops, "node", "left").withColumn("loop", F.coalesce("loop", "node")))
-    acyclic = (
-        edges.join(merged.selectExpr("node AS src", "loop AS src_loop"), "src")
-        .join(merged.selectExpr("node AS dst", "loop AS dst_loop"), "dst")
-        .where("src_loop <> dst_loop")
-        .selectExpr("src_loop AS src", "dst_loop AS dst")
-    )
-    loop_weights = merged.groupBy(F.expr("loop AS node")).agg(*_sums(values))
-    totals = _acyclic_totals(*_stored(acyclic.distinct()), loop_weights, values)
-    return attach(merged.select("node", "loop"), totals.withColumnRenamed("node", "loop"), ["loop"]).drop("loop")
-
-
-def _acyclic_totals(edges: DataFrame, edge_count: int, weights: DataFrame, values: Sequence[str]) -> DataFrame:
-    """`upstream_totals` for distinct edges without circles.
-
-    What reaches a node without passing a fork can simply be added up. What has passed a fork may arrive
-    twice, but only at a junction: a fork, or a node where two such flows meet. So the same problem is
-    solved on the graph of junctions, and the other nodes take over the result of the junction above them.
+    `weights` must have one row for every end of an edge. What reaches a node without passing a fork can
+    simply be added up. What has passed a fork may arrive twice, but only at a junction: a fork, or a node
+    where two such flows meet. So the same problem is solved on the graph of junctions, and the other nodes
+    take over the result of the junction above them.
     """
-    forks = edges.groupBy("src").count().where("count > 1").select("src")
-    below_fork = attach(edges, forks, ["src"], "left_semi").selectExpr("dst AS node", "1L AS splits")
+    values = weights.drop("node").columns
+    forest = split_into_trees(edges)
+    pointers = forest.nodes.join(forest.paths, "node").selectExpr("node", "root", "if(node = root, NULL, next) AS next")
+    marks = forest.exits.selectExpr("stack(2, src, true, 0L, dst, false, 1L) AS (node, is_fork, splits)")
     nodes, fork_count = _stored(
-        union_all([weights, below_fork, edges.selectExpr("src AS node", "dst")])
+        union_all([weights, pointers, marks])
         .groupBy("node")
         .agg(
             *_sums([*values, "splits"]),
-            F.expr("if(count(dst) = 1, min(dst), NULL) AS next"),
-            F.expr("count(dst) > 1 AS is_fork"),
+            F.expr("max(next) AS next"),
+            F.expr("max(root) AS root"),
+            F.expr("any(is_fork) IS TRUE AS is_fork"),
         ),
         "is_fork",
     )
-    unsplit = sum_along(nodes.drop("is_fork"), [*values, "splits"])
+    unsplit = sum_along(nodes.drop("root", "is_fork"), [*values, "splits"])
     if not fork_count:
         return unsplit.drop("splits")
 
-    unsplit = unsplit.join(nodes.select("node", "is_fork"), "node")
-    affected = unsplit.where("is_fork OR splits > 0")
-    split_flows = materialize(edges.join(affected.selectExpr("node AS src"), "src", "left_semi"))
-    only_inflow = _successors(split_flows.selectExpr("dst AS src", "src AS dst"))
-    upward = only_inflow.join(nodes.select("node", "is_fork"), "node")
-    upward = materialize(upward.selectExpr("node", "if(is_fork, NULL, next) AS next"))
-    junction_above = follow(upward).selectExpr("node", "root AS junction")
-
-    junctions = junction_above.where("node = junction").select("node")
-    links, link_count = _stored(
-        split_flows.join(junctions.toDF("dst"), "dst", "left_semi")
+    unsplit = unsplit.join(nodes.select("node", "next", "root", "is_fork"), "node")
+    junction_above, links = _junction_graph(forest, unsplit)
+    forks = f"forks_{len(values)}"  # The number keeps the name apart from those of outer reductions.
+    released = unsplit.join(junction_above.where("node = junction"), "node", "left_semi").selectExpr(
+        "node", *[f"if(is_fork, {value}, 0) AS {value}" for value in values], f"bigint(is_fork) AS {forks}"
+    )
+    arriving = materialize(_junction_totals(links, released, forest.size))
+
+    # A node that has as many forks upstream as the fork it drains to lies on a loop with that fork, whose
+    # weight already includes the node's own.
+    taken_over = junction_above.join(arriving.withColumnRenamed("node", "junction"), "junction")
+    at_fork = arriving.join(nodes.where("is_fork"), "node", "left_semi").selectExpr("node AS root", forks)
+    on_loop = taken_over.join(nodes.select("node", "root"), "node").join(at_fork, ["root", forks], "left_semi")
+    parts = [unsplit.join(on_loop, "node", "left_anti"), taken_over]
+    return union_all(part.select("node", *values) for part in parts).groupBy("node").agg(*_sums(values))
+
+
+def _junction_graph(forest: Forest, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `node` at or below a fork with the nearest `junction` at or above it, and the edges between junctions."""
+    below_forks = nodes.where("splits > 0 AND next IS NOT NULL").selectExpr("node AS src", "next AS dst")
+    flows = materialize(below_forks.unionByName(forest.exits.select("src", "dst")))
+    # A fork gets extra rows without a source, so that following single inflows upstream ends there too.
+    inflows = union_all([flows.selectExpr("dst AS node", "src"), forest.exits.selectExpr("src AS node")])
+    upward = inflows.groupBy("node").agg(F.expr("if(count(*) = 1, max(src), NULL) AS next"))
+    junction_above = follow(materialize(upward)).selectExpr("node", "root AS junction")
+    links = (
+        flows.join(junction_above.where("node = junction").selectExpr("node AS dst"), "dst", "left_semi")
         .join(junction_above.toDF("src", "junction"), "src")
         .selectExpr("junction AS src", "dst")
-        .distinct()
     )
-    released = unsplit.join(junctions, "node", "left_semi").selectExpr(
-        "node", *[f"if(is_fork, {value}, 0) AS {value}" for value in values]
+    return junction_above, links.where("src <> dst").distinct()
+
+
+def _junction_totals(links: DataFrame, weights: DataFrame, graph_size: int) -> DataFrame:
+    """`upstream_totals` on the junctions of a graph of `graph_size` nodes.
+
+    Usually each junction reaches only a few others, and those can be listed. If not, the members of each loop
+    are merged, as they all have the same nodes upstream, and the rest is reduced again while that shrinks it.
+    """
+    links = materialize(links)
+    listed = _totals_by_reach(links, weights, _ROWS_PER_NODE * graph_size)
+    if listed is not None:
+        return listed
+    merged = weights.join(loop_members(links), "node", "left").withColumn("loop", F.coalesce("loop", "node"))
+    merged, junction_count = _stored(merged)
+    acyclic = materialize(
+        links.join(merged.selectExpr("node AS src", "loop AS src_loop"), "src")
+        .join(merged.selectExpr("node AS dst", "loop AS dst_loop"), "dst")
+        .where("src_loop <> dst_loop")
+        .selectExpr("src_loop AS src", "dst_loop AS dst")
+        .distinct()
     )
-    if _FEW_EDGES < link_count < 0.75 * edge_count:
-        arriving = _acyclic_totals(links, link_count, released, values)
+    loop_weights = merged.groupBy(F.expr("loop AS node")).agg(*_sums(weights.drop("node").columns))
+    if junction_count < 0.75 * graph_size:
+        totals = upstream_totals(acyclic, loop_weights)
     else:
-        arriving = _totals_by_reach(links, released, values)
+        totals = _totals_by_reach(acyclic, loop_weights)
+    return attach(merged.select("node", "loop"), totals.withColumnRenamed("node", "loop"), ["loop"]).drop("loop")
 
-    taken_over = attach(junction_above, arriving.withColumnRenamed("node", "junction"), ["junction"], "inner")
-    parts = [unsplit.where("NOT is_fork"), taken_over]
-    return union_all(part.select("node", *values) for part in parts).groupBy("node").agg(*_sums(values))
 
+def _totals_by_reach(edges: DataFrame, weights: DataFrame, limit: int | None = None) -> DataFrame | None:
+    """Add each node's weight to every node that it reaches, doubling the distance covered in each pass.
 
-def _totals_by_reach(edges: DataFrame, weights: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Add each node's weight to every node that it reaches, doubling the distance covered in each pass."""
-    reach = edges.selectExpr("src", "dst", "1L AS hops")
-    for doublings in count():
-        farthest = reach.where(f"hops = {2**doublings}").selectExpr("src", "dst AS via")
-        onward = farthest.join(reach.toDF("via", "dst", "hops"), "via")
-        onward = onward.selectExpr("src", "dst", f"hops + {2**doublings} AS hops")
+    Returns None as soon as a pass would take more than `limit` rows.
+    """
+    values, reach = weights.drop("node").columns, edges.selectExpr("src", "dst", "1L AS hops")
+    for covered in (2**doublings for doublings in count()):
+        farthest = reach.where(f"hops = {covered}").selectExpr("src", "dst AS via")
+        if limit is not None and _join_size(farthest.select("via"), reach.select("src")) > limit:
+            return None
+        onward = farthest.join(reach.toDF("via", "dst", "hops"), "via").where("src <> dst")
+        onward = onward.selectExpr("src", "dst", f"hops + {covered} AS hops")
         shortest = reach.unionByName(onward).groupBy("src", "dst").agg(F.expr("min(hops) AS hops"))
-        reach, unfinished = _stored(shortest, f"hops = {2 ** (doublings + 1)}")
+        reach, unfinished = _stored(shortest, f"hops = {2 * covered}")
         if not unfinished:
             break
     received = reach.join(weights.withColumnRenamed("node", "src"), "src").selectExpr("dst AS node", *values)

@@ -135,10 +135,9 @@ def test_upstream_totals(spark, edges):
     assert_upstream_totals(spark, edges)
 
 
-def test_forks_that_rejoin_are_reduced_without_listing_pairs(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_FEW_EDGES", 0)
-    monkeypatch.setattr(graph, "_totals_by_reach", None)
-    assert_upstream_totals(spark, side_by_side(diamonds(100)))
+def test_long_ladders_and_large_loops_are_reduced_without_listing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_totals_by_reach", lambda *arguments: None)
+    assert_upstream_totals(spark, side_by_side(diamonds(30), diamonds(30) + [(90, 3), (45, 100)]))
 
 
 def test_passes_grow_with_the_logarithm_of_the_depth(spark, passes):
