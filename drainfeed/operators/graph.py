@@ -176,7 +176,8 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
     forest = split_into_trees(edges)
     sinks = forest.nodes.where("ways_out = 0").selectExpr("node AS root", "struct(0L AS hops, node AS sink) AS best")
     steps = forest.exits.where("dst_hops IS NOT NULL").selectExpr("src", "dst_root AS root", "dst_hops + 1 AS hops")
-    best, improved = _stored(_through(steps, sinks).groupBy("root").agg(F.expr("min(best) AS best")))
+    direct = _through(steps, sinks).groupBy("root").agg(F.expr("min(best) AS best"))
+    best, improved = _stored(sinks.unionByName(direct), "best.hops > 0")
     steps = steps.join(sinks, "root", "left_anti")
     for passes in count(1):
         if not improved:
@@ -188,7 +189,7 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
         )
         if improved and passes % 4 == 0:
             steps = _doubled_if_sparse(steps, _ROWS_PER_NODE * forest.size)
-    reached = forest.paths.join(sinks.unionByName(best.select("root", "best")), "root", "left")
+    reached = forest.paths.join(best, "root", "left")
     return reached.selectExpr("node", "best.sink AS sink", "hops + best.hops AS hops")
 
 

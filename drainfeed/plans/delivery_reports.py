@@ -20,13 +20,14 @@ METRES_PER_FOOT = 0.3048
 def eligible_counts_per_project(spark: SparkSession, source: Source) -> DataFrame:
     """The number of inspections ready for delivery in each project, in total and by kind."""
     tables = Tables(spark, source)
-    eligible = delivery.eligible_rows(tables["inspection_feed"], tables["task_staging"]).select(
-        normalize_space("project_sid").alias("project_sid"), normalize_space("inspection_type").alias("kind")
-    )
-    return eligible.groupBy("project_sid").agg(
-        F.count("*").alias("inspection_count"),
-        *[F.count_if(F.col("kind") == kind).alias(f"{kind.lower()}_count") for kind in KINDS],
-        F.count_if(~F.col("kind").isin(*KINDS)).alias("unknown_count"),
+    # Eligibility depends on these three columns alone, so rows are counted before the join.
+    groups = tables["inspection_feed"].groupBy("project_sid", "inspection_type", "feed_status").count()
+    eligible = delivery.eligible_rows(groups, tables["task_staging"])
+    kind, rows = normalize_space("inspection_type"), F.col("count")
+    return eligible.groupBy(normalize_space("project_sid").alias("project_sid")).agg(
+        F.sum(rows).alias("inspection_count"),
+        *[F.sum(F.when(kind == name, rows).otherwise(0)).alias(f"{name.lower()}_count") for name in KINDS],
+        F.sum(F.when(kind.isin(*KINDS), 0).otherwise(rows)).alias("unknown_count"),
     )
 
 
