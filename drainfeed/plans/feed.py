@@ -49,6 +49,14 @@ def flag_tasks(run: Run, planned: DataFrame) -> DataFrame:
     return flagged
 
 
+def flag_outstanding_tasks(run: Run) -> DataFrame:
+    """`flag_tasks` for this run's merge and for every earlier one whose tasks have not been flagged yet."""
+    labels = [version.label for version in run.stored("task_staging").versions()]
+    flagging_runs = [label.partition(".")[0] for label in labels if label.endswith(".flip")]
+    last = max((name for name in flagging_runs if name < run.name), default="")
+    return flag_tasks(run, run.recorded_since(last, FEED_CHANGES, "project_sid string, merge_action string"))
+
+
 def feed_source_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that the site's history gives the feed today, one per inspection."""
     origin = feed.FeedSource(Tables(spark, source), settings)
@@ -76,10 +84,13 @@ def feed_upsert_all_sites(
 def task_status_flip(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge the site's history, then flag the staged tasks that gained an inspection for sending again."""
+    """Merge the site's history, then flag the staged tasks that gained an inspection for sending again.
+
+    Inspections that an earlier `feed_upsert` inserted count too, once.
+    """
     with open_run(spark, source, output_dir, "task_status_flip") as run:
-        flagged = flag_tasks(run, merge_into_feed(run, feed.FeedSource(run.tables, settings)))
-        return flagged.select("staging_id", "task_uuid", "old_status", "feed_status", "flipped")
+        merge_into_feed(run, feed.FeedSource(run.tables, settings))
+        return flag_outstanding_tasks(run).select("staging_id", "task_uuid", "old_status", "feed_status", "flipped")
 
 
 def unfed_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +113,7 @@ def feed_catch_up(
         stored = run.stored("inspection_feed").read(before=run.label("merge"))
         unfed = feed.unfed_records(run.tables["work_history"], stored).select(*TABLES["work_history"])
         planned = merge_into_feed(run, feed.FeedSource(run.tables, settings), only_history=unfed)
-        flag_tasks(run, planned)
+        flag_outstanding_tasks(run)
         return planned.select("inspectionid", "project_sid", "inspection_type", "lastupdate_dttm", "merge_action")
 
 

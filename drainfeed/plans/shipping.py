@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.operators import delivery, feed, payloads
-from drainfeed.plans.feed import flag_tasks, merge_into_feed
+from drainfeed.plans.feed import flag_outstanding_tasks, merge_into_feed
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.runs import Run, open_run
@@ -123,7 +123,7 @@ def feed_full_cycle(
     """Merge the history, flag the tasks, and send projects and inspections. Returns each feed row's fate."""
     with open_run(spark, source, output_dir, "feed_full_cycle") as run:
         planned = merge_into_feed(run, feed.FeedSource(run.tables, settings))
-        flag_tasks(run, planned)
+        flag_outstanding_tasks(run)
         _, inspections = _ship(run, settings)
         merged = feed.accepted_changes(planned).select("inspectionid", "merge_action")
         return (

@@ -7,11 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Joins leave hot keys to adaptive execution, which splits an oversized partition over many
-# tasks. These make it do so early, and also where the split costs a later shuffle.
+# tasks. These make it do so also where the split costs a later shuffle, and at a small size,
+# because the rows of a hot key compress well and grow tenfold in the joins.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 STARTUP_SETTINGS = {

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from drainfeed.operators.keyed import union_all
 from drainfeed.session import side_by_side
 from drainfeed.sources.folders import Folder, scratch_folder
 from drainfeed.sources.keyed_table import KeyedTable
@@ -61,6 +62,12 @@ class Run:
         self.save(dataset, rows)
         return self.folder(dataset).read(rows.schema)
 
+    def recorded_since(self, earlier_run: str, dataset: str, schema: str) -> DataFrame:
+        """The given columns of what batch runs recorded after the one named `earlier_run`, this one included."""
+        runs = self.output / dataset
+        later = [name for name in runs.names() if earlier_run < name.removeprefix("run=") <= self.name]
+        return union_all((runs / name).read(schema) for name in later)
+
     def recorded_by_stream(self, dataset: str, schema: StructType | str) -> DataFrame:
         """The given columns of what this job's micro-batches have recorded up to now."""
         batches = self.output / dataset / f"run={self.job}"

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from drainfeed.plans import feed
+from drainfeed.plans.shipping import ship_projects
 from drainfeed.settings import Settings
 from drainfeed.sources.runs import current_state
 from drainfeed.sources.schemas import FEED, TABLES
@@ -102,6 +103,13 @@ def test_stop_between_feed_and_staging_loses_no_flip(spark, source, output):
     assert_same_rows(staging, [(1, "UPDATED", "Flush"), (2, "SENT", None)])
 
 
+def test_inserts_of_an_earlier_upsert_flag_their_tasks_once(spark, source, output):
+    feed.feed_upsert(spark, source, output)
+    assert feed.task_status_flip(spark, source, output).where("flipped").select("staging_id").collect() == [(1,)]
+    ship_projects(spark, source, output)
+    assert feed.task_status_flip(spark, source, output).where("flipped").isEmpty()
+
+
 def test_catch_up_leaves_delivered_rows_alone_and_a_snapshot_keeps_its_changes(spark, source, output):
     feed.feed_catch_up(spark, source, output)
     assert summary(feed.feed_snapshot(spark, source, output)) == MERGED | {uuid(1): (PROJECT, "OLD", None, "SENT")}
