@@ -65,7 +65,12 @@ def request_field_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stuck_inspections(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Why each NEW feed row has not been delivered, and how many days it has waited by the run time."""
+    """Why each NEW feed row has not been delivered, and how many days it has waited by the run time.
+
+    NO_TYPE and UNKNOWN_TYPE: it cannot be routed. NOT_STAGED: its task is not queued. ID_SPELLING: its project
+    id is not spelled as projects are sent. DUE: the next run takes it. TASK_NOT_POLLED: its task is SENT and
+    will not be looked at again; see `requeue_stranded_tasks`. TASK_HELD: its task has some other status.
+    """
     tables = Tables(spark, source)
     tasks = tables["task_staging"].groupBy(match_key("task_uuid").alias("task_key"))
     tasks = tasks.agg(

@@ -58,7 +58,11 @@ def flag_outstanding_tasks(run: Run) -> DataFrame:
 
 
 def feed_source_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows that the site's history gives the feed today, one per inspection."""
+    """The rows that the site's history gives the feed today, one per inspection.
+
+    Ids are canonical, references are cut to the feed's widths and the description is plain text. Of several
+    records with one uuid, the last updated wins, and then the one with the highest id.
+    """
     origin = feed.FeedSource(Tables(spark, source), settings)
     return origin.rows(origin.winners())
 
@@ -66,7 +70,11 @@ def feed_source_rows(spark: SparkSession, source: Source, settings: Settings = D
 def feed_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge the site's history into the feed, marking merged rows NEW. Returns the feed."""
+    """Merge the site's history into the feed, marking merged rows NEW. Returns the feed.
+
+    A stored row with the same project and inspection id is replaced, but keeps its kind. An id that is stored
+    under another project is left as it is, and the change goes to `quarantine/id_conflicts`.
+    """
     with open_run(spark, source, output_dir, "feed_upsert") as run:
         merge_into_feed(run, feed.FeedSource(run.tables, settings))
         return run.stored("inspection_feed").read()
@@ -120,7 +128,11 @@ def feed_catch_up(
 def feed_insert_absent(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The older load: add a 17-column row for each inspection that the feed lacks. Returns those rows."""
+    """The older load: add a 17-column row for each inspection that the feed lacks. Returns those rows.
+
+    It stores ids as upper-case hex and descriptions uncleaned, and never updates. Records whose ids are not
+    16 bytes of hex go to `quarantine/malformed_ids`.
+    """
     with open_run(spark, source, output_dir, "feed_insert_absent") as run:
         table, label = run.stored("inspection_feed"), run.label("insert")
         candidates = legacy.candidates(run.tables, settings.site)
@@ -138,7 +150,11 @@ def feed_insert_absent(
 def feed_backfill(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the site's whole history into an empty feed, within its byte limits. Returns a manifest."""
+    """Load the site's whole history into an empty feed, within its byte limits. Returns a manifest.
+
+    Rows over a limit go to `quarantine/oversized_rows`. The manifest counts what was really stored, by month
+    and kind.
+    """
     with open_run(spark, source, output_dir, "feed_backfill") as run:
         table, label = run.stored("inspection_feed", start_empty=True), run.label("backfill")
         if not table.read(before=label).isEmpty():

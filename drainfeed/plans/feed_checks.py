@@ -39,7 +39,11 @@ def feed_duplicate_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def task_uuid_match_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """Each staged task's feed rows under the four uuid comparisons in use, to show where the steps disagree."""
+    """Each staged task's feed rows under the four uuid comparisons in use, to show where the steps disagree.
+
+    `exact_rows` only drops the feed's hyphens. `caseless_rows` is the rule by which tasks are flagged,
+    `normalized_rows` that by which inspections become eligible, and `decoded_rows` that by which they are sent.
+    """
     tables = Tables(spark, source)
     # For each rule, the form that it gives the staged uuid and the form that it gives the feed's.
     rules = {
@@ -118,7 +122,11 @@ def truncation_collisions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def history_feed_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per month, how many history records reach the feed and at which stage the others drop out."""
+    """Per month, how many history records reach the feed and at which stage the others drop out.
+
+    The stages are, in order: NO_TASK, NO_FACILITY, NO_KIND, NO_WORK_ORDER, OTHER_SITE, NO_UUID, SUPERSEDED by a
+    later record with the same uuid, and FED.
+    """
     tables = Tables(spark, source)
     facilities = tables["facilities"].select("facilityoi", assets.first_kind().alias("kind"))
     tasks = task_profiles(tables).select(
@@ -155,7 +163,11 @@ def history_feed_funnel(spark: SparkSession, source: Source, settings: Settings
 
 
 def feed_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The inspections that are missing from the feed, orphaned in it, misfiled or outdated."""
+    """The inspections that are missing from the feed, orphaned in it, misfiled or outdated.
+
+    `finding` is MISSING or ORPHAN if only the sources or only the feed have the id. Otherwise it names the first
+    thing that differs: PROJECT, KIND, FACILITY, or OUTDATED for the update time. No upsert mends the first two.
+    """
     tables = Tables(spark, source)
     expected = FeedSource(tables, settings).winners().alias("source")
     stored = tables["inspection_feed"].alias("feed")

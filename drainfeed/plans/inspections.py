@@ -24,7 +24,11 @@ _KIND_COLUMNS = {
 def inspections_view(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, view_name: str = "inspections_view"
 ) -> DataFrame:
-    """All inspections, coded and cleaned, in one 45-column schema; also published as a SQL view."""
+    """All inspections, coded and cleaned, in one 45-column schema; also published as a SQL view.
+
+    A record gives several rows if its facility is of two kinds, has differing detail records, or has a value
+    with two codes. The view shows them all; `feed_source_rows` picks one.
+    """
     rows = inspections(Tables(spark, source), settings.view_cleaner)
     rows.createOrReplaceTempView(view_name)
     return rows

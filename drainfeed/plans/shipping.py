@@ -112,7 +112,11 @@ def ship_inspections(
 def ship_run(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Send the due projects and then their inspections. Returns a log of everything attempted."""
+    """Send the due projects and then their inspections. Returns a log of everything attempted.
+
+    The receiver must know a project before it takes its inspections, so only those of projects sent in this
+    run go out. A call counts as delivered unless its last reply is a refusal or a fault.
+    """
     with open_run(spark, source, output_dir, "ship_run") as run:
         return delivery.delivery_log(*_ship(run, settings))
 

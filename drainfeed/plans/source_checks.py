@@ -106,7 +106,10 @@ def _repeated_details(records: DataFrame, kind: str, record_id: str) -> DataFram
 
 
 def detail_fanout(spark: SparkSession, source: Source) -> DataFrame:
-    """The structures and connections with several detail records, and the field work that these multiply."""
+    """The structures and connections with several detail records, and the field work that these multiply.
+
+    A `variant_count` of 1 means mere repeats, which do no harm; more means that the records disagree.
+    """
     tables = Tables(spark, source)
     repeated = _repeated_details(tables["access_structures"], "structure_kind", "structureid").unionByName(
         _repeated_details(tables["service_connections"], "'SERVICE'", "connectionid")

@@ -35,7 +35,11 @@ def _pending(run: Run, settings: Settings) -> DataFrame:
 def wr_change_sync(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Send each pending change and store SUCCESS or FAILED for it. Returns the change table."""
+    """Send each pending change and store SUCCESS or FAILED for it. Returns the change table.
+
+    The portal's last reply decides. Without a verdict the call is a fault: it is stored as FAILED, has the
+    `outcome_source` FAULT, and raises an alert.
+    """
     with open_run(spark, source, output_dir, "wr_change_sync") as run:
         table = run.stored("wr_changes")
         calls = send_changes(run, _pending(run, settings), F.lit(True), settings)

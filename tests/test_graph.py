@@ -32,6 +32,12 @@ def scattered(nodes, edges, seed):
     return [(chance.randrange(nodes), chance.randrange(nodes)) for _ in range(edges)]
 
 
+def drainage(nodes, cross_links, seed):
+    """A deep tree with a few links in any direction."""
+    chance = random.Random(seed)
+    return [(n, chance.randrange(max(0, n - 6), n)) for n in range(1, nodes)] + scattered(nodes, cross_links, seed)
+
+
 def side_by_side(*shapes):
     """The shapes as separate parts of one graph, under names that say nothing about a node's place."""
     chance = random.Random(0)
@@ -51,6 +57,7 @@ GRAPHS = {
         diamonds(5),
     ),
     "tangles": side_by_side(*[scattered(30, edges, seed) for seed in range(8) for edges in (25, 35, 50, 90)]),
+    "trees with cross links": side_by_side(*[drainage(50, seed % 8, seed) for seed in range(80)]),
     "braid": side_by_side(braid(40)),
 }
 
