@@ -64,6 +64,8 @@ def approx_heavy_tasks(
     Every task with `report_share` of the rows is reported and none with less than `ignore_share`. The
     frequent-items sketch is sized so that its worst error is under half the gap between the two.
     """
+    if not 0 < ignore_share < report_share:
+        raise ValueError("ignore_share must lie between 0 and report_share")
     tracked = math.ceil(8 / (report_share - ignore_share))
     most = min(tracked, math.ceil(1 / ignore_share))
     return (

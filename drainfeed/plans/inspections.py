@@ -6,7 +6,7 @@ from drainfeed.operators import legacy
 from drainfeed.operators.facilities import facility_profiles
 from drainfeed.operators.inspections import classified_history, inspections, join_history
 from drainfeed.settings import DEFAULTS, Settings
-from drainfeed.sources.tables import Source, Tables
+from drainfeed.sources.tables import Source, Tables, publish_view
 
 _KIND_COLUMNS = {
     "MACP": """
@@ -29,9 +29,7 @@ def inspections_view(
     A record gives several rows if its facility is of two kinds, has differing detail records, or has a value
     with two codes. The view shows them all; `feed_source_rows` picks one.
     """
-    rows = inspections(Tables(spark, source), settings.view_cleaner)
-    rows.createOrReplaceTempView(view_name)
-    return rows
+    return publish_view(inspections(Tables(spark, source), settings.view_cleaner), view_name)
 
 
 def inspection_context(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from drainfeed.plans.feed import flag_outstanding_tasks, merge_into_feed
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.runs import Run, open_run
-from drainfeed.sources.tables import Source, Tables
+from drainfeed.sources.tables import Source, Tables, publish_view
 
 PROJECT_CALLS = "journal/project_calls"
 INSPECTION_CALLS = "journal/inspection_calls"
@@ -82,9 +82,7 @@ def inspections_to_send(
     """The feed rows that are new, typed, and under a task that has been sent; also published as a SQL view."""
     tables = Tables(spark, source)
     eligible = delivery.eligible_rows(tables["inspection_feed"], tables["task_staging"])
-    rows = delivery.as_sendable(eligible, settings.city)
-    rows.createOrReplaceTempView(view_name)
-    return rows
+    return publish_view(delivery.as_sendable(eligible, settings.city), view_name)
 
 
 def ship_projects(

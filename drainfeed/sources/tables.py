@@ -89,3 +89,10 @@ def checked(rows: DataFrame, name: str) -> DataFrame:
     if problems:
         raise SourceError(f"table {name}: {'; '.join(problems)}")
     return rows.selectExpr(*TABLES[name])
+
+
+def publish_view(rows: DataFrame, name: str) -> DataFrame:
+    """Let SQL read `rows` as `name` in this session, and as `global_temp.name` in the application's others."""
+    rows.createOrReplaceTempView(name)
+    rows.createOrReplaceGlobalTempView(name)
+    return rows

@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from drainfeed.plans.inspections import inspections_view
+from drainfeed.plans.shipping import inspections_to_send
 from drainfeed.plans.source_checks import load_sources
 from drainfeed.sources.folders import Folder, scratch_folder
 from drainfeed.sources.keyed_table import KeyedTable
@@ -28,6 +30,13 @@ def test_extra_columns_are_ignored(spark):
     assert Tables(spark, {"code_maps": codes})["code_maps"].collect() == [("SHAPE", "round", "C")]
 
 
+@pytest.mark.parametrize("job", [inspections_view, inspections_to_send], ids=lambda job: job.__name__)
+def test_views_can_be_queried_by_name(spark, small_source, job):
+    columns = job(spark, small_source).columns
+    assert spark.table(job.__name__).columns == columns
+    assert not spark.newSession().table(f"global_temp.{job.__name__}").isEmpty()
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "test").path.startswith(shared)
