@@ -89,7 +89,10 @@ def drain(run: Run, stream: DataFrame, handle: Callable[[Run, DataFrame], None],
     one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _unless_set(spark, _STATE_SETTINGS | one_partition_per_core):
         query = writer.option("checkpointLocation", progress.path).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def result_table(run: Run, key: Sequence[str], schema: Schema) -> KeyedTable:

@@ -15,6 +15,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     bare,
+    stopped_after,
     stopped_before,
     uuid,
     write_rows,
@@ -148,6 +149,14 @@ def test_migration_keeps_the_dropped_rows_and_settles(spark, tmp_path, output):
     assert_same_rows(feed.feed_id_migration(spark, source, output).drop("merged_rows"), migrated.drop("merged_rows"))
 
 
+def test_stream_survives_a_stop_and_the_folding_of_its_changes(spark, small_source, output, monkeypatch):
+    monkeypatch.setattr("drainfeed.sources.keyed_table.MAX_LAYERS", 2)
+    with stopped_after(r"inspection_feed/.*\.2\.merge"):
+        stream_feed_upsert(spark, small_source, output, batches=4)
+    result = stream_feed_upsert(spark, small_source, output, batches=4)
+    assert_matches_sql(result, statement("feed_upsert"), small_source)
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["winners last", "winners first"])
 def test_stream_ends_with_the_winners_in_either_order(spark, tmp_path, output, order):
     deliveries = [

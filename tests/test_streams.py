@@ -71,6 +71,15 @@ def test_change_stays_unanswered_only_until_its_reply_arrives(spark, tmp_path, o
     assert matches(service_replies=[fault(1, -1), fault(2, 60), fault(3, 61)]) == [(1, 2, 3_600_000)]
 
 
+def test_reply_may_arrive_batches_before_its_change(spark, tmp_path, output):
+    write_rows(tmp_path / "service_replies.parquet" / "0.parquet", "service_replies", [fault(7, 1)] * 3)
+    for changeid in (2, 1):
+        change = {"changeid": changeid, "created_dt": NOON}
+        write_rows(tmp_path / "wr_changes.parquet" / f"{changeid}.parquet", "wr_changes", [change] * 2)
+        result = monitors.stream_change_reply_match(spark, write_source(tmp_path), output)
+    assert sorted(result.select("changeid", "reply_id").collect()) == [(1, 7), (2, None)]
+
+
 def test_records_without_uuid_are_kept_apart_once(spark, tmp_path, output):
     records = [{"workhistoryoi": 1}, {"workhistoryoi": 2, "dr_uuid": "-"}, {"workhistoryoi": 1}]
     assert history.stream_history_latest(spark, write_source(tmp_path, work_history=records), output).isEmpty()
