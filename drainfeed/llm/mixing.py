@@ -20,9 +20,12 @@ CONSTRAINTS = 2
 # So many documents move together. A step settles one of them and costs as much as their number.
 _IN_FLIGHT = 128
 
-# So many documents of a source are left for the landing, which alone does not keep their expectations.
+# So many documents of a source are left for the landing, which gives up their expectations for the target.
 _LANDING = 8
 
+# A source's last block flies again, up to so many times, while it misses its words by more than this share.
+_ATTEMPTS, _CLOSE_ENOUGH = 8, 0.002
+
 _SETTLED = 1e-9
 
 
@@ -79,11 +82,21 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return chances
 
 
+def _finish(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fly and land. A document that dwarfs the others may stay open to the end, so the best of a few tries counts."""
+    wanted, landings = chances @ sizes, []
+    for _ in range(_ATTEMPTS):
+        landings.append(land(fly(chances, sizes, random, _LANDING), sizes))
+        if abs(landings[-1] @ sizes - wanted) <= _CLOSE_ENOUGH * wanted:
+            break
+    return min(landings, key=lambda taken: abs(taken @ sizes - wanted))
+
+
 def _settle_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("draw", "ascending"), ("size", "ascending")])
     sizes, blocks = rows["size"].to_numpy().astype(float), rows["blocks"][0].as_py()
     chances, random = rows["chance"].to_numpy(), np.random.default_rng([rows["draw"][0].as_py() % 2**64, blocks])
-    chances = fly(chances, sizes, random) if blocks > 1 else land(fly(chances, sizes, random, _LANDING), sizes)
+    chances = fly(chances, sizes, random) if blocks > 1 else _finish(chances, sizes, random)
     return rows.set_column(rows.schema.get_field_index("chance"), "chance", pa.array(chances))
 
 
@@ -120,7 +133,7 @@ def mix_sources(
 
     A null source is a source like any other, a null size is 0, and a null `doc_id` is returned as it is. A source
     without a positive weight is not taken, and one with several has their sum. Repeated rows are separate
-    documents, and of equally good landings the one that takes least wins. No rows give no rows. Other columns
+    documents, and of equally good landings the first in a fixed order wins. No rows give no rows. Other columns
     are ignored.
     """
     if block_rows < 2 * CONSTRAINTS:

@@ -55,8 +55,8 @@ def test_packing_equals_best_fit_by_search(lengths):
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.text("   \n\t 　ast'1.é漢\U0001f600"), min_size=1, max_size=5))
 def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
-    found = tokenizer.encode([text.encode() for text in texts])
-    assert [ids.tolist() for ids in found] == [[*tokenizer.encoding.encode_ordinary(t), tokenizer.end_id] for t in texts]
+    found = [ids.tolist() for ids in tokenizer.encode([text.encode() for text in texts])]
+    assert found == [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id] for text in texts]
 
 
 def test_written_rows_hold_every_document_with_positions_that_restart(spark, small_source, output, tokenizer):
@@ -73,10 +73,8 @@ def test_written_rows_hold_every_document_with_positions_that_restart(spark, sma
 
 def test_many_packs_do_not_depend_on_partitioning(spark, tokenizer):
     texts = [prose(n % 50, n % 40) for n in range(300)] + ["<|endoftext|>"]
-    first, second = (
-        pack_tokens(texts_frame(spark, texts).repartition(parts), 32, pack_bytes=2000).sort("pack", "sequence").toArrow()
-        for parts in (1, 5)
-    )
+    dealt = (texts_frame(spark, texts).repartition(parts) for parts in (1, 5))
+    first, second = (pack_tokens(rows, 32, pack_bytes=2000).sort("pack", "sequence").toArrow() for rows in dealt)
     assert first == second and len(first["pack"].unique()) > 10
     assert decoded(first, tokenizer) == dict(enumerate(texts))
 
