@@ -34,9 +34,9 @@ def text_bytes(rows: pa.RecordBatch) -> pa.Array:
     return rows["text"].cast(pa.large_binary()).fill_null(b"")
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text_limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices_by_weight(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), BATCH_BYTES):
+        for part in slices_by_weight(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), text_limit):
             yield batch[part]
 
 

@@ -9,7 +9,6 @@ import base64
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -37,7 +36,11 @@ COLUMNS = (
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
-_CACHED_WORDS, _LONGEST_CACHED = 1 << 18, 64
+# The more text is encoded at once, the more of its words are repeats.
+_ENCODED_AT_ONCE = 1 << 23
+
+# Parts the words in one call of the tokenizer. No word holds it, as a text is cut before that space.
+_WORD_BREAK = "| |"
 
 
 class Segment(NamedTuple):
@@ -48,6 +51,24 @@ class Segment(NamedTuple):
     tokens: np.ndarray
 
 
+def _word_cuts(text: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The `bounds`, and places between them at which the split pattern is sure to cut `text`.
+
+    It always cuts before a space that has a visible character on either side.
+    """
+    data = np.frombuffer(text, np.uint8)
+    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    for long_word in np.flatnonzero(np.diff(cuts) > LONGEST_RUN):
+        start, end = cuts[long_word : long_word + 2]
+        runs = regex.findall(SPLIT_PATTERN, text[start:end].decode(errors="surrogateescape"))
+        parts = (run[at : at + LONGEST_RUN] for run in runs for at in range(0, len(run), LONGEST_RUN))
+        is_cut[start + np.cumsum([len(part.encode(errors="surrogateescape")) for part in parts])] = True
+    return np.flatnonzero(is_cut)
+
+
 class Tokenizer:
     """Byte-level BPE from the contents of a rank file. The id after the last rank ends each document."""
 
@@ -55,39 +76,26 @@ class Tokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.end_id = max(ranks.values()) + 1
         self.id_type = np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._cached_ids = lru_cache(_CACHED_WORDS)(self._ids)
-
-    def _ids(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if len(text) <= LONGEST_RUN:
-            return np.array(self.encoding.encode_ordinary(text), self.id_type).tobytes()
-        runs = regex.findall(SPLIT_PATTERN, text)
-        parts = (run[at : at + LONGEST_RUN] for run in runs for at in range(0, len(run), LONGEST_RUN))
-        return b"".join(self._ids(part.encode()) for part in parts)
+        special = {_WORD_BREAK: self.end_id}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        joined = _WORD_BREAK.encode().join([b"", *words.to_numpy(zero_copy_only=False), b""])
+        ids = self.encoding.encode_to_numpy(joined.decode("utf-8", "replace"), allowed_special="all")
+        breaks = np.flatnonzero(ids == self.end_id)
+        offsets = breaks - np.arange(len(breaks))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, breaks).astype(self.id_type))
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each text, followed by `end_id`.
-
-        The split pattern always cuts before a space that has a visible character on either side. Texts are
-        therefore cut there first, and each distinct word is merged only once.
-        """
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        bounds = np.cumsum([0, *map(len, texts)])
-        visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-        is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        """The ids of each text, followed by `end_id`. Each distinct word is merged only once."""
+        text, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = _word_cuts(text, bounds)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = [
-            self._cached_ids(word) if len(word) <= _LONGEST_CACHED else self._ids(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(words.indices).buffers()
-        ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds[1:])] // self.id_type.itemsize
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        text_starts = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])]
         end = np.array([self.end_id], self.id_type)
-        return [np.append(part, end) for part in np.split(np.frombuffer(ids, self.id_type, ends[-1]), ends[:-1])]
+        return [np.concatenate([part, end]) for part in np.split(ids.values.to_numpy(), text_starts)]
 
 
 class OpenRows:
@@ -136,7 +144,7 @@ def _segment_groups(
 ) -> Iterator[tuple[int, list[Segment]]]:
     """The segments of each `pack` of the sorted `batches`; in several portions if it exceeds `max_tokens`."""
     current, segments, held = None, [], 0
-    for rows in small_batches(batches):
+    for rows in small_batches(batches, _ENCODED_AT_ONCE):
         encoded = tokenizer.encode(text_bytes(rows).to_pylist())
         for pack, doc_id, tokens in zip(rows["pack"].to_pylist(), rows["doc_id"].to_pylist(), encoded):
             if segments and (pack != current or held >= max_tokens):
