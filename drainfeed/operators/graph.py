@@ -1,4 +1,4 @@
-"""Connectivity, distances and upstream totals on a directed graph, given as edges `src` to `dst`.
+"""Connectivity, distances and loops on a directed graph, given as edges `src` to `dst`.
 
 A drainage network is nearly a forest: all but a few nodes have exactly one way out. Every algorithm
 here first follows those single exits by pointer jumping, in a number of passes that is logarithmic in
@@ -115,14 +115,14 @@ def sum_along(pointers: DataFrame, values: Sequence[str]) -> DataFrame:
             passed_on.where("node IS NOT NULL")
             .unionByName(totals.where("next IS NULL").select("node", *values, "next"))
             .groupBy("node")
-            .agg(F.expr("max(next) AS next"), *_sums(values))
+            .agg(F.expr("max(next) AS next"), *sums(values))
         )
         totals, unfinished = _stored(summed, "next IS NOT NULL")
         if not unfinished:
             return totals.drop("next")
 
 
-def _sums(values: Sequence[str]) -> list:
+def sums(values: Sequence[str]) -> list:
     return [F.expr(f"sum({value}) AS {value}") for value in values]
 
 
@@ -272,110 +272,3 @@ def loop_members(edges: DataFrame) -> DataFrame:
     marked = materialize(marked)
     on_loop = sum_along(marked.drop("loop"), ["entries"]).where("entries > 0")
     return marked.join(on_loop, "node", "left_semi").select("node", "loop")
-
-
-def upstream_totals(edges: DataFrame, weights: DataFrame) -> DataFrame:
-    """For each `node` of `weights`, its other columns summed over itself and all that reach it, each once.
-
-    `weights` must have one row for every end of an edge. What reaches a node without passing a fork can
-    simply be added up. What has passed a fork may arrive twice, but only at a junction: a fork, or a node
-    where two such flows meet. So the same problem is solved on the graph of junctions, and the other nodes
-    take over the result of the junction above them.
-    """
-    values = weights.drop("node").columns
-    forest = split_into_trees(edges)
-    pointers = forest.nodes.join(forest.paths, "node").selectExpr("node", "root", "if(node = root, NULL, next) AS next")
-    marks = forest.exits.selectExpr("stack(2, src, true, 0L, dst, false, 1L) AS (node, is_fork, splits)")
-    nodes, fork_count = _stored(
-        union_all([weights, pointers, marks])
-        .groupBy("node")
-        .agg(
-            *_sums([*values, "splits"]),
-            F.expr("max(next) AS next"),
-            F.expr("max(root) AS root"),
-            F.expr("any(is_fork) IS TRUE AS is_fork"),
-        ),
-        "is_fork",
-    )
-    unsplit = sum_along(nodes.drop("root", "is_fork"), [*values, "splits"])
-    if not fork_count:
-        return unsplit.drop("splits")
-
-    unsplit = unsplit.join(nodes.select("node", "next", "root", "is_fork"), "node")
-    junction_above, links = _junction_graph(forest, unsplit)
-    forks = f"forks_{len(values)}"  # The number keeps the name apart from those of outer reductions.
-    released = unsplit.join(junction_above.where("node = junction"), "node", "left_semi").selectExpr(
-        "node", *[f"if(is_fork, {value}, 0) AS {value}" for value in values], f"bigint(is_fork) AS {forks}"
-    )
-    arriving = materialize(_junction_totals(links, released, forest.size))
-
-    # A node that has as many forks upstream as the fork it drains to lies on a loop with that fork, whose
-    # weight already includes the node's own.
-    taken_over = junction_above.join(arriving.withColumnRenamed("node", "junction"), "junction")
-    at_fork = arriving.join(nodes.where("is_fork"), "node", "left_semi").selectExpr("node AS root", forks)
-    on_loop = taken_over.join(nodes.select("node", "root"), "node").join(at_fork, ["root", forks], "left_semi")
-    parts = [unsplit.join(on_loop, "node", "left_anti"), taken_over]
-    return union_all(part.select("node", *values) for part in parts).groupBy("node").agg(*_sums(values))
-
-
-def _junction_graph(forest: Forest, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each `node` at or below a fork with the nearest `junction` at or above it, and the edges between junctions."""
-    below_forks = nodes.where("splits > 0 AND next IS NOT NULL").selectExpr("node AS src", "next AS dst")
-    flows = materialize(below_forks.unionByName(forest.exits.select("src", "dst")))
-    # A fork gets extra rows without a source, so that following single inflows upstream ends there too.
-    inflows = union_all([flows.selectExpr("dst AS node", "src"), forest.exits.selectExpr("src AS node")])
-    upward = inflows.groupBy("node").agg(F.expr("if(count(*) = 1, max(src), NULL) AS next"))
-    junction_above = follow(materialize(upward)).selectExpr("node", "root AS junction")
-    links = (
-        flows.join(junction_above.where("node = junction").selectExpr("node AS dst"), "dst", "left_semi")
-        .join(junction_above.toDF("src", "junction"), "src")
-        .selectExpr("junction AS src", "dst")
-    )
-    return junction_above, links.where("src <> dst").distinct()
-
-
-def _junction_totals(links: DataFrame, weights: DataFrame, graph_size: int) -> DataFrame:
-    """`upstream_totals` on the junctions of a graph of `graph_size` nodes.
-
-    Usually each junction reaches only a few others, and those can be listed. If not, the members of each loop
-    are merged, as they all have the same nodes upstream, and the rest is reduced again while that shrinks it.
-    """
-    links = materialize(links)
-    listed = _totals_by_reach(links, weights, _ROWS_PER_NODE * graph_size)
-    if listed is not None:
-        return listed
-    merged = weights.join(loop_members(links), "node", "left").withColumn("loop", F.coalesce("loop", "node"))
-    merged, junction_count = _stored(merged)
-    acyclic = materialize(
-        links.join(merged.selectExpr("node AS src", "loop AS src_loop"), "src")
-        .join(merged.selectExpr("node AS dst", "loop AS dst_loop"), "dst")
-        .where("src_loop <> dst_loop")
-        .selectExpr("src_loop AS src", "dst_loop AS dst")
-        .distinct()
-    )
-    loop_weights = merged.groupBy(F.expr("loop AS node")).agg(*_sums(weights.drop("node").columns))
-    if junction_count < 0.75 * graph_size:
-        totals = upstream_totals(acyclic, loop_weights)
-    else:
-        totals = _totals_by_reach(acyclic, loop_weights)
-    return attach(merged.select("node", "loop"), totals.withColumnRenamed("node", "loop"), ["loop"]).drop("loop")
-
-
-def _totals_by_reach(edges: DataFrame, weights: DataFrame, limit: int | None = None) -> DataFrame | None:
-    """Add each node's weight to every node that it reaches, doubling the distance covered in each pass.
-
-    Returns None as soon as a pass would take more than `limit` rows.
-    """
-    values, reach = weights.drop("node").columns, edges.selectExpr("src", "dst", "1L AS hops")
-    for covered in (2**doublings for doublings in count()):
-        farthest = reach.where(f"hops = {covered}").selectExpr("src", "dst AS via")
-        if limit is not None and _join_size(farthest.select("via"), reach.select("src")) > limit:
-            return None
-        onward = farthest.join(reach.toDF("via", "dst", "hops"), "via").where("src <> dst")
-        onward = onward.selectExpr("src", "dst", f"hops + {covered} AS hops")
-        shortest = reach.unionByName(onward).groupBy("src", "dst").agg(F.expr("min(hops) AS hops"))
-        reach, unfinished = _stored(shortest, f"hops = {2 * covered}")
-        if not unfinished:
-            break
-    received = reach.join(weights.withColumnRenamed("node", "src"), "src").selectExpr("dst AS node", *values)
-    return weights.unionByName(received).groupBy("node").agg(*_sums(values))

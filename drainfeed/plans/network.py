@@ -7,6 +7,7 @@ from drainfeed.functions.assets import usable_length
 from drainfeed.operators import graph
 from drainfeed.operators.inspections import with_inspected_flag
 from drainfeed.operators.keyed import attach
+from drainfeed.operators.upstream import upstream_totals
 from drainfeed.sources.folders import materialize
 from drainfeed.sources.tables import Source, Tables
 
@@ -70,4 +71,4 @@ def pipe_upstream_coverage(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("length").alias("upstream_length"),
         F.sum("uninspected").alias("uninspected_pipes"),
     )
-    return graph.upstream_totals(links, arriving).withColumnRenamed("node", "node_id")
+    return upstream_totals(links, arriving).withColumnRenamed("node", "node_id")

@@ -3,10 +3,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from drainfeed.operators import graph
+from drainfeed.operators import graph, upstream
 from drainfeed.sources.folders import materialize
 from tests.support import assert_same_rows
 
@@ -96,15 +97,16 @@ def edges(request):
 
 @pytest.fixture(autouse=True)
 def passes(monkeypatch):
-    """Counts the passes over the data, and stops an algorithm that does not come to an end."""
+    """Keeps what each pass over the data has stored, and stops an algorithm that does not come to an end."""
     made = []
 
     def counted(rows):
-        made.append(rows)
+        made.append(materialize(rows))
         assert len(made) < 150
-        return materialize(rows)
+        return made[-1]
 
     monkeypatch.setattr(graph, "materialize", counted)
+    monkeypatch.setattr(upstream, "materialize", counted)
     return made
 
 
@@ -128,23 +130,40 @@ def test_loops(spark, edges):
     assert groups(graph.loop_members(frame(spark, edges))) == {loop for loop in mutual if len(loop) > 1}
 
 
-def assert_upstream_totals(spark, edges):
+def assert_upstream_totals(spark, edges, **options):
     reach = distances(edges)
     expected = defaultdict(int)
     for node, hops in reach.items():
         for reached in hops:
             expected[reached] += int(node)
     weights = frame(spark, [(node, int(node)) for node in reach], ("node", "weight"))
-    assert_same_rows(graph.upstream_totals(frame(spark, edges), weights), expected.items())
+    assert_same_rows(upstream.upstream_totals(frame(spark, edges), weights, **options), expected.items())
 
 
 def test_upstream_totals(spark, edges):
     assert_upstream_totals(spark, edges)
 
 
-def test_long_ladders_and_large_loops_are_reduced_without_listing_pairs(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_totals_by_reach", lambda *arguments: None)
-    assert_upstream_totals(spark, side_by_side(diamonds(30), diamonds(30) + [(90, 3), (45, 100)]))
+def test_long_ladders_and_large_loops_with_their_forks_shared_among_tasks(spark):
+    shapes = diamonds(30), diamonds(30) + [(90, 3), (45, 100)], braid(20), scattered(80, 110, seed=1)
+    assert_upstream_totals(spark, side_by_side(*shapes), forks_per_task=3)
+
+
+def test_a_ladder_is_cut_wherever_its_flows_rejoin(spark, passes):
+    assert_upstream_totals(spark, side_by_side(diamonds(100)))
+    assert passes[-1].groupBy("block").count().selectExpr("max(count)").first()[0] == 2
+
+
+def test_a_mesh_stores_nothing_larger_than_itself(spark, passes):
+    cells = [(row, column) for row in range(100) for column in range(100)]
+    steps = [((r, c), end) for r, c in cells for end in ((r + 1, c), (r, c + 1)) if max(end) < 100]
+    edges = frame(spark, [(str(src), str(dst)) for src, dst in steps])
+    own = np.random.default_rng(0).integers(0, 1000, (100, 100))
+    weights = frame(spark, [(str(cell), own[cell]) for cell in cells], ("node", "weight"))
+    above_and_left = own.cumsum(axis=0).cumsum(axis=1)
+    totals = upstream.upstream_totals(edges, weights, forks_per_task=2500)
+    assert_same_rows(totals, [(str(cell), int(above_and_left[cell])) for cell in cells])
+    assert max(stored.count() for stored in passes) <= len(cells) + len(steps)
 
 
 def test_passes_grow_with_the_logarithm_of_the_depth(spark, passes):
