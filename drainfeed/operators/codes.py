@@ -74,24 +74,50 @@ def values_in_use(tables: Tables) -> DataFrame:
     return values.groupBy(*values.columns).agg(F.count("lookup_key").alias("row_count")).where("row_count > 0")
 
 
-def with_closest_entry(values: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
-    """Add to distinct `values` the `suggested_value`, `suggested_code` and `edit_distance` of the closest entry.
+def _with_segments(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each row once per `segment` of a text of its `length` cut in `max_distance + 1`, with `start` and `size`."""
+    count = max_distance + 1
+    return (
+        rows.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+        .withColumn("start", F.expr(f"int(segment * length div {count})"))
+        .withColumn("size", F.expr(f"int((segment + 1) * length div {count}) - start"))
+    )
+
 
-    Texts within `max_distance` edits differ in length by no more than that, so a value meets only the
-    few entries of its map that are about as long.
+def close_candidates(values: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
+    """Pair each `lookup_key` of `values` with every `entry` of its map that may be within `max_distance` edits.
+
+    An entry is cut into one segment more than there are edits. Some segment then survives whole, with no more
+    edits before it than segments, and likewise after it. A value is joined on its few pieces that could be it.
     """
-    length = F.length("lookup_key")
-    lengths = F.explode(F.sequence(length - max_distance, length + max_distance))
-    nearby = entries.select("map_name", F.col("lookup_key").alias("entry"), "code", lengths.alias("length"))
-    return (
-        attach(values.withColumn("length", length), nearby, ["map_name", "length"])
-        .withColumn("distance", F.levenshtein("lookup_key", "entry"))
-        .groupBy(*values.columns)
-        .agg(F.expr(f"min(struct(distance, entry, code)) FILTER (WHERE distance <= {max_distance:d}) AS closest"))
-        .selectExpr(
-            *values.columns,
-            "closest.entry AS suggested_value",
-            "closest.code AS suggested_code",
-            "closest.distance AS edit_distance",
-        )
+    cut = _with_segments(entries.withColumn("length", F.length("lookup_key")), max_distance).selectExpr(
+        "map_name", "length", "segment", "code",
+        "substring(lookup_key, start + 1, size) AS piece",
+        "lookup_key AS entry",
+    )
+    lengths = values.withColumn("grown", F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))))
+    pieces = (
+        _with_segments(lengths.withColumn("length", F.expr("length(lookup_key) - grown")), max_distance)
+        .withColumn("shift", F.expr("explode(sequence(-segment, segment))"))
+        .where(f"length > 0 AND start + shift >= 0 AND abs(grown - shift) <= {max_distance} - segment")
+        .withColumn("piece", F.expr("substring(lookup_key, start + shift + 1, size)"))
+    )
+    sharing = pieces.join(cut, ["map_name", "length", "segment", "piece"])
+    return sharing.select("map_name", "lookup_key", "entry", "code")
+
+
+def with_closest_entry(values: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
+    """Add to distinct `values` the `suggested_value`, `suggested_code` and `edit_distance` of the closest entry."""
+    closest = (
+        close_candidates(values, entries, max_distance)
+        .withColumn("distance", F.levenshtein("lookup_key", "entry", max_distance))
+        .where("distance >= 0")
+        .groupBy("map_name", "lookup_key")
+        .agg(F.expr("min(struct(distance, entry, code)) AS closest"))
+    )
+    return values.join(closest, ["map_name", "lookup_key"], "left").selectExpr(
+        *values.columns,
+        "closest.entry AS suggested_value",
+        "closest.code AS suggested_code",
+        "closest.distance AS edit_distance",
     )

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from drainfeed.operators.codes import close_candidates, with_closest_entry
 from drainfeed.operators.keyed import attach, first_per_key, left_join_many
 from drainfeed.operators.sequences import call_histories
 from drainfeed.plans.feed import feed_source_rows
@@ -90,6 +91,33 @@ def test_code_maps_too_large_to_inline_are_joined(spark, tmp_path, monkeypatch,
     assert_matches_sql(job(spark, source), statement(job.__name__), source)
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_suggestions_from_a_large_lookup_equal_brute_force_with_few_comparisons(spark, max_distance):
+    chance, letters = random.Random(5), "ABCDEFGHIKLMNOPRSTUÉ\U0001f600"
+    known = sorted({"".join(chance.choices(letters, k=chance.randint(1, 20))) for _ in range(11_000)})
+
+    def misspelt(text):
+        for _ in range(chance.randint(1, 4)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(["", chance.choice(letters)]) + text[at + chance.randint(0, 1) :]
+        return text or "A"
+
+    typed = {misspelt(text) for text in chance.sample(known, 300)}
+    values = spark.createDataFrame([("SHAPE", text) for text in typed], ["map_name", "lookup_key"])
+    entries = spark.createDataFrame([("SHAPE", text, "X") for text in known], ["map_name", "lookup_key", "code"])
+    closest = f"min(struct(distance, entry)) FILTER (WHERE distance <= {max_distance}) AS closest"
+    expected = (
+        values.join(F.broadcast(entries.withColumnRenamed("lookup_key", "entry")), "map_name")
+        .withColumn("distance", F.levenshtein("lookup_key", "entry"))
+        .groupBy("lookup_key")
+        .agg(F.expr(closest))
+    )
+    found = with_closest_entry(values, entries, max_distance).select("lookup_key", "edit_distance", "suggested_value")
+    assert len(known) >= 10_000
+    assert_same_rows(found, expected.select("lookup_key", "closest.*"))
+    assert close_candidates(values, entries, max_distance).count() < len(typed) * len(known) * 0.005 * 4**max_distance
+
+
 def test_feed_rows_filter_at_the_scan_stay_in_the_jvm_and_force_no_broadcast(spark, small_source, capsys):
     with session_settings(spark, AS_IF_LARGE):
         explained = plan(feed_source_rows(spark, small_source), capsys)
