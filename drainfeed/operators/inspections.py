@@ -1,12 +1,12 @@
 """Inspections: field-work records seen together with their task and their facility."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.functions import ColumnOrName
 from drainfeed.functions.identifiers import canonical_spelling, without_hyphens
 from drainfeed.functions.markup import VIEW_CLEANERS
-from drainfeed.functions.text import empty_to_null, join_parts
+from drainfeed.functions.text import empty_to_null, join_parts, truncate
 from drainfeed.operators.facilities import facility_profiles, with_each_kind
 from drainfeed.operators.keyed import select_cut
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, VIEW
@@ -23,6 +23,11 @@ VIEW_WIDTHS = {
 }
 
 
+def view_text(column: str) -> Column:
+    """A text column as the view shows it."""
+    return truncate(column, VIEW_WIDTHS[column])
+
+
 def task_profiles(tables: Tables) -> DataFrame:
     """One row per task, keyed by `wotask_oi`, with its work order's values or nulls."""
     tasks = tables["work_tasks"].join(tables["work_orders"], F.expr("workorder_oi = workordersoi"), "left")

@@ -10,8 +10,8 @@ from drainfeed.operators import legacy
 from drainfeed.operators.delivery import has_status
 from drainfeed.operators.facilities import facility_references
 from drainfeed.operators.feed import REFERENCE_WIDTH, REFERENCES, FeedSource, oversized_columns
-from drainfeed.operators.inspections import join_history, task_profiles, with_inspection_id
-from drainfeed.operators.keyed import attach
+from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, view_text, with_inspection_id
+from drainfeed.operators.keyed import attach, select_cut
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.schemas import CONTEXT_TABLES, FEED, FEED_BYTE_LIMITS
 from drainfeed.sources.tables import Source, Tables
@@ -104,10 +104,11 @@ def branch_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def truncation_collisions(spark: SparkSession, source: Source) -> DataFrame:
-    """The work-order numbers and references that differ, but not in the 15 characters that the feed keeps."""
+    """The work-order numbers and references that differ in the view, but not in the feed's 15 characters."""
     tables, columns = Tables(spark, source).open_together(*CONTEXT_TABLES), ["work_orders_number", *REFERENCES]
+    records = join_history(tables["work_history"], task_profiles(tables), facility_references(tables))
     return (
-        join_history(tables["work_history"], task_profiles(tables), facility_references(tables))
+        select_cut(records, ["workhistoryoi", *columns], VIEW_WIDTHS)
         .unpivot("workhistoryoi", columns, "column_name", "value")
         .where(F.length("value") >= REFERENCE_WIDTH)
         .groupBy("column_name", F.substring("value", 1, REFERENCE_WIDTH).alias("cut_value"))
@@ -125,13 +126,12 @@ def history_feed_funnel(spark: SparkSession, source: Source, settings: Settings
     """Per month, how many history records reach the feed and at which stage the others drop out.
 
     The stages are, in order: NO_TASK, NO_FACILITY, NO_KIND, NO_WORK_ORDER, OTHER_SITE, NO_UUID, SUPERSEDED by a
-    later record with the same uuid, and FED.
+    later record with the same uuid, and FED. Uuids are compared as the view cuts them.
     """
     tables = Tables(spark, source)
     facilities = tables["facilities"].select("facilityoi", assets.first_kind().alias("kind"))
-    tasks = task_profiles(tables).select(
-        "wotask_oi", "workordersoi", "site_oi", identifiers.bare_uuid("work_order_task_uuid").isNull().alias("no_uuid")
-    )
+    task_uuid, record_uuid = (identifiers.bare_uuid(view_text(name)) for name in ("work_order_task_uuid", "dr_uuid"))
+    tasks = task_profiles(tables).select("wotask_oi", "workordersoi", "site_oi", task_uuid.isNull().alias("no_uuid"))
     dropped_at = (
         F.when(F.isnull("no_uuid"), "NO_TASK")
         .when(F.isnull("facilityoi"), "NO_FACILITY")
@@ -143,7 +143,7 @@ def history_feed_funnel(spark: SparkSession, source: Source, settings: Settings
     records = (
         tables["work_history"]
         .distinct()
-        .withColumns({"uuid": identifiers.bare_uuid("dr_uuid"), "created_month": month_label("createdate_dttm")})
+        .withColumns({"uuid": record_uuid, "created_month": month_label("createdate_dttm")})
         .join(facilities, F.expr("facility_oi = facilityoi"), "left")
         .join(tasks, "wotask_oi", "left")
         .withColumn("stage", dropped_at.otherwise("SUPERSEDED"))

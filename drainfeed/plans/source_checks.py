@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.functions import assets
-from drainfeed.operators.codes import code_entries, smallest_codes, values_in_use, with_closest_entry
+from drainfeed.functions.text import normalized
+from drainfeed.operators.codes import smallest_codes, values_in_use, with_closest_entry
 from drainfeed.operators.inspections import with_inspection_id
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, TABLES
@@ -59,10 +60,13 @@ def history_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def code_map_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """The values that a lookup lists more than once, with their codes and how often the sources use them."""
+    """The values that a lookup lists more than once, with their codes and how often the sources use them.
+
+    An empty code counts as a code here, as it is something that the lookup's keeper has to settle.
+    """
     tables, key = Tables(spark, source), ["map_name", "lookup_key"]
-    entries = code_entries(tables["code_maps"]).groupBy(*key)
-    repeated = entries.agg(F.count("*").alias("entry_count"), F.collect_set("code").alias("codes"))
+    entries = tables["code_maps"].withColumn("lookup_key", normalized("source_value")).where("lookup_key IS NOT NULL")
+    repeated = entries.groupBy(*key).agg(F.count("*").alias("entry_count"), F.collect_set("target_code").alias("codes"))
     uses = values_in_use(tables).groupBy(*key).agg(F.sum("row_count").alias("uses"))
     return (
         repeated.where("entry_count > 1")

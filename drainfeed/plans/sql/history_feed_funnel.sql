@@ -1,14 +1,16 @@
--- uses: history_records, inspection_context
-WITH staged AS (
+-- uses: inspection_context
+WITH records AS (
+    SELECT DISTINCT *, nullif(lower(replace(dr_uuid[:100], '-', '')), '') AS inspectionid FROM work_history
+), staged AS (
     SELECT h.*,
            CASE WHEN workordertaskoi IS NULL THEN 'NO_TASK'
                 WHEN facilityoi IS NULL THEN 'NO_FACILITY'
                 WHEN workhistoryoi NOT IN (SELECT workhistoryoi FROM inspection_context) THEN 'NO_KIND'
                 WHEN workordersoi IS NULL THEN 'NO_WORK_ORDER'
                 WHEN site_oi IS DISTINCT FROM 58 THEN 'OTHER_SITE'
-                WHEN inspectionid IS NULL OR coalesce(replace(task_uuid, '-', ''), '') = '' THEN 'NO_UUID'
+                WHEN inspectionid IS NULL OR coalesce(replace(task_uuid[:100], '-', ''), '') = '' THEN 'NO_UUID'
            END AS dropped
-    FROM history_records h
+    FROM records h
     LEFT JOIN work_tasks ON workordertaskoi = wotask_oi
     LEFT JOIN work_orders ON workordersoi = workorder_oi
     LEFT JOIN facilities ON facilityoi = facility_oi
