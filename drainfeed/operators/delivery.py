@@ -27,9 +27,9 @@ SENDABLE_COLUMNS = """
 """.split()
 
 
-def has_status(*statuses: str) -> Column:
-    """Whether `feed_status` is one of `statuses`, ignoring case and outer spaces."""
-    return normalized("feed_status").isin(*[status.strip().upper() for status in statuses])
+def has_status(*statuses: str, column: str = "feed_status") -> Column:
+    """Whether `column` is one of `statuses`, ignoring case and outer spaces."""
+    return normalized(column).isin(*[status.strip().upper() for status in statuses])
 
 
 def last_replies(replies: DataFrame, endpoint: str, key: str, named: str) -> DataFrame:
@@ -53,6 +53,22 @@ def poll_tasks(staging: DataFrame, due_statuses: Sequence[str]) -> DataFrame:
     return with_project_sid(staging.where(has_status(*due_statuses)))
 
 
+def with_revisions(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The `stored` staging rows; but where the `source` now has other values under the same id, its row and status."""
+    values = F.struct(*stored.drop("staging_id", "feed_status").columns)
+    old, new = (rows.select("staging_id", "feed_status", values.alias("task")) for rows in (stored, source))
+    return (
+        old.alias("old")
+        .join(new.alias("new"), "staging_id", "left")
+        .selectExpr(
+            "staging_id",
+            "if(new.task <> old.task, new.feed_status, old.feed_status) AS feed_status",
+            "coalesce(new.task, old.task) AS task",
+        )
+        .select("staging_id", "feed_status", "task.*")
+    )
+
+
 def rejected_tasks(polled: DataFrame) -> DataFrame:
     reason = F.concat(F.lit("task_uuid is "), F.lower(staged_uuid_form("task_uuid")))
     return polled.where("project_sid IS NULL").drop("project_sid").withColumn("reason", reason)
@@ -143,6 +159,13 @@ def stranded_tasks(feed: DataFrame, staging: DataFrame) -> DataFrame:
     return attach(sent, waiting, ["project_sid", "task_key"], "inner").drop("project_sid", "task_key")
 
 
+def tasks_with_eligible_rows(feed: DataFrame, staging: DataFrame) -> DataFrame:
+    """The SENT staging rows, however their uuid is spelt, of the projects that have `eligible_rows`."""
+    groups = feed.select("project_sid", "inspection_type", "feed_status").distinct()
+    waiting = eligible_rows(groups, staging).select(trim_space("project_sid").alias("project_sid")).distinct()
+    return attach(with_project_sid(staging.where(has_status("SENT"))), waiting, ["project_sid"], "left_semi")
+
+
 def as_sendable(feed_rows: DataFrame, city: str) -> DataFrame:
     """Feed rows in the 41 columns from which documents and requests are built."""
     renamed = feed_rows.withColumnRenamed("additional_information", "additional_info")

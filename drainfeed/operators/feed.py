@@ -15,7 +15,7 @@ from drainfeed.functions.identifiers import bare_uuid, canonical_uuid
 from drainfeed.functions.markup import VIEW_CLEANERS, clean_decode_first
 from drainfeed.functions.text import truncate
 from drainfeed.operators.facilities import RECORD_KEY, detail_records, with_first_kind, with_references
-from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, with_inspection_id
+from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, view_text, with_inspection_id
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
 from drainfeed.settings import Settings
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS
@@ -25,51 +25,46 @@ REFERENCE_WIDTH = 15
 REFERENCES = ("pipe_segment_reference", "lateral_segment_reference", "manhole_number", "upstream_mh", "downstream_mh")
 
 
-def _view_text(column: str) -> Column:
-    return truncate(column, VIEW_WIDTHS[column])
-
-
 def _site_tasks(tables: Tables, site: int | None) -> DataFrame:
     """The tasks of `site` that have a uuid, with their feed columns and their raw description.
 
     With `site` None every task counts, and its work order's uuid is stored in canonical form.
     """
-    tasks, order_uuid = task_profiles(tables), _view_text("work_order_uuid")
+    tasks, order_uuid = task_profiles(tables), view_text("work_order_uuid")
     if site is None:
         order_uuid = canonical_uuid(order_uuid)
     else:
         tasks = tasks.where(F.col("site_oi") == site)
     return tasks.select(
         "wotask_oi",
-        canonical_uuid(_view_text("work_order_task_uuid")).alias("project_sid"),
+        canonical_uuid(view_text("work_order_task_uuid")).alias("project_sid"),
         order_uuid.alias("work_order_uuid"),
         truncate("work_orders_number", FEED_BYTE_LIMITS["workorder"]).alias("workorder"),
-        _view_text("work_order_task_title").alias("project"),
+        view_text("work_order_task_title").alias("project"),
         truncate("asset_number", FEED_BYTE_LIMITS["po_number"]).alias("po_number"),
         "longdescript",
     ).where("project_sid IS NOT NULL")
 
 
-def _feed_facilities(tables: Tables, kind_priority: Sequence[str]) -> DataFrame:
-    """The feed columns that come from the facility, one row per facility that has a kind.
+def _feed_facilities(kinds: DataFrame, records: DataFrame) -> DataFrame:
+    """The feed columns that come from the facility, for each of `kinds`, given the coded detail `records`.
 
     Of several descriptions the smallest counts, by its columns in alphabetical order. It is chosen
     before any join, so doubled detail records and ambiguous codes never multiply rows.
     """
-    records = detail_records(tables, KINDS).fillna({"cover_shape": "Z"})
+    records = records.fillna({"cover_shape": "Z"})
     attributes = sorted(set(records.columns) & set(FEED))
     smallest = first_per_key(
         select_cut(records, records.columns, VIEW_WIDTHS), RECORD_KEY, [F.asc_nulls_last(name) for name in attributes]
     )
-    described = attach(with_first_kind(tables["facilities"], kind_priority), smallest, RECORD_KEY)
-    described = with_references(described).fillna({"cover_shape": "Z"})
+    described = with_references(attach(kinds, smallest, RECORD_KEY)).fillna({"cover_shape": "Z"})
     widths = VIEW_WIDTHS | dict.fromkeys(REFERENCES, REFERENCE_WIDTH)
     return select_cut(described, [name for name in described.columns if name in FEED], widths)
 
 
 def identified(history: DataFrame) -> DataFrame:
     """The history rows that have a uuid, with the `inspectionid` under which they are fed."""
-    return with_inspection_id(history, _view_text("dr_uuid"))
+    return with_inspection_id(history, view_text("dr_uuid"))
 
 
 def winning_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -98,26 +93,36 @@ class FeedSource:
         self._tables = tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
         self._settings = settings
         self._tasks = _site_tasks(tables, None if all_sites else settings.site)
+        self._kinds = with_first_kind(tables["facilities"], settings.kind_priority)
 
     @cached_property
-    def tasks(self) -> DataFrame:
-        """The feed columns that come from the task, by `wotask_oi`."""
+    def _details(self) -> DataFrame:
+        return detail_records(self._tables, KINDS)
+
+    def _cleaned(self, tasks: DataFrame) -> DataFrame:
         description = clean_decode_first(VIEW_CLEANERS[self._settings.view_cleaner]("longdescript"))
-        tasks = self._tables.on_all_cores("work_tasks", self._tasks)
+        tasks = self._tables.on_all_cores("work_tasks", tasks)
         return tasks.withColumn("additional_information", description).drop("longdescript")
 
     @cached_property
     def facilities(self) -> DataFrame:
         """The feed columns that come from the facility, by `facilityoi`."""
-        return _feed_facilities(self._tables, self._settings.kind_priority)
+        return _feed_facilities(self._kinds, self._details)
 
     def winners(self, history: DataFrame | None = None) -> DataFrame:
         """The `winning_records` among `history`, by default the whole of it."""
-        kinds = with_first_kind(self._tables["facilities"], self._settings.kind_priority)
-        return winning_records(self._tables["work_history"] if history is None else history, self._tasks, kinds)
+        return winning_records(self._tables["work_history"] if history is None else history, self._tasks, self._kinds)
 
     def rows(self, records: DataFrame, *extra: str) -> DataFrame:
-        return feed_rows(records, self.tasks, self.facilities, *extra)
+        """The `feed_rows` of `records` that cover much of the history."""
+        return feed_rows(records, self._cleaned(self._tasks), self.facilities, *extra)
+
+    def rows_of_few(self, records: DataFrame) -> DataFrame:
+        """The `feed_rows` of stored `records`. Only their own tasks are cleaned and their own facilities described."""
+        tasks = self._tasks.join(records.select("wotask_oi").distinct(), "wotask_oi", "left_semi")
+        kinds = self._kinds.join(records.select("facilityoi").distinct(), "facilityoi", "left_semi")
+        details = attach(self._details, kinds.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
+        return feed_rows(records, self._cleaned(tasks), _feed_facilities(kinds, details))
 
 
 def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -136,6 +141,27 @@ def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def unabsorbed(winners: DataFrame, feed: DataFrame, merged_before: DataFrame) -> DataFrame:
+    """The `winners` that the feed lacks, or that beat the record from which its row was made.
+
+    The feed keeps a record's update time but not its id. On equal times the id is therefore looked up among the
+    changes `merged_before`. A row that was loaded elsewhere gives way if it has another facility or creation time.
+    """
+    version = F.struct("lastupdate_dttm", "workhistoryoi")
+    absorbed = accepted_changes(merged_before).groupBy("inspectionid").agg(F.max(version).alias("absorbed"))
+    stored = feed.select("inspectionid", F.struct("lastupdate_dttm", "facilityoi", "createdate_dttm").alias("stored"))
+    is_ahead = """
+        CASE WHEN stored IS NULL THEN true
+             WHEN stored.lastupdate_dttm IS DISTINCT FROM lastupdate_dttm
+                 THEN stored.lastupdate_dttm IS NULL OR stored.lastupdate_dttm < lastupdate_dttm
+             WHEN absorbed IS NOT NULL AND absorbed.lastupdate_dttm <=> lastupdate_dttm
+                 THEN absorbed.workhistoryoi < workhistoryoi
+             ELSE stored.facilityoi <> facilityoi OR stored.createdate_dttm <> createdate_dttm
+        END"""
+    compared = winners.join(stored, "inspectionid", "left").join(absorbed, "inspectionid", "left")
+    return compared.where(is_ahead).drop("stored", "absorbed")
+
+
 def plan_merge(changes: DataFrame, feed: DataFrame) -> DataFrame:
     """Give each change its `merge_action`: INSERTED, UPDATED or CONFLICT.
 

@@ -20,30 +20,34 @@ class ConstraintError(RunRefusedError):
     """A load would break a rule of the feed table."""
 
 
-def merge_into_feed(run: Run, origin: feed.FeedSource, only_history: DataFrame | None = None) -> DataFrame:
+def merge_into_feed(run: Run, origin: feed.FeedSource, only_new: bool = False) -> DataFrame:
     """Merge the history into the stored feed, and return the winning records with their `merge_action`.
 
-    These are recorded first: they tell later steps which rows were inserted, which the merged feed no
-    longer shows. Merging all history rewrites the table; with `only_history`, just the changes are written.
+    These are recorded first: they tell later steps which rows were inserted, which the merged feed no longer
+    shows. Merging all history rewrites the table. With `only_new`, records that the feed has absorbed are left
+    out and just the changes are written.
     """
     table, label = run.stored("inspection_feed"), run.label("merge")
-    before = table.read(before=label)
-    planned = run.record(FEED_CHANGES, feed.plan_merge(origin.winners(only_history), before))
+    before, winners = table.read(before=label), origin.winners()
+    if only_new:
+        merged = "inspectionid string, lastupdate_dttm timestamp_ntz, workhistoryoi bigint, merge_action string"
+        winners = feed.unabsorbed(winners, before, run.recorded_by_all(FEED_CHANGES, merged))
+    planned = run.record(FEED_CHANGES, feed.plan_merge(winners, before))
     accepted = feed.accepted_changes(planned)
 
     def write_feed() -> None:
-        if only_history is None:
-            table.replace(before.join(accepted, "inspectionid", "left_anti").unionByName(origin.rows(accepted)), label)
+        if only_new:
+            table.upsert(origin.rows_of_few(accepted), label)
         else:
-            table.upsert(origin.rows(accepted), label)
+            table.replace(before.join(accepted, "inspectionid", "left_anti").unionByName(origin.rows(accepted)), label)
 
     run.side_by_side(write_feed, lambda: run.save(ID_CONFLICTS, feed.conflicting_changes(planned)))
     return planned
 
 
-def flag_tasks(run: Run, planned: DataFrame) -> DataFrame:
+def flag_tasks(run: Run, planned: DataFrame, step: str = "flip") -> DataFrame:
     """Set the staged tasks of inserted inspections to UPDATED; returns all staging rows with `flipped`."""
-    table, label = run.stored("task_staging"), run.label("flip")
+    table, label = run.stored("task_staging"), run.label(step)
     flagged = feed.flip_tasks(table.read(before=label), planned.where("merge_action = 'INSERTED'"))
     table.upsert(flagged.where("flipped"), label)
     return flagged
@@ -114,13 +118,12 @@ def feed_catch_up(
 ) -> DataFrame:
     """Merge only the history that the feed has not absorbed, and flag its tasks. Returns what was done.
 
-    Unlike `feed_upsert`, this leaves delivered inspections alone unless their record is newer, and it
-    writes only the rows that change.
+    Unlike `feed_upsert`, this leaves a delivered inspection alone unless a record beats the one that it was made
+    from, by update time and then by id. It writes only the rows that change. However the history is split over
+    runs, the same records win, and a repeated run inserts and updates nothing.
     """
     with open_run(spark, source, output_dir, "feed_catch_up") as run:
-        stored = run.stored("inspection_feed").read(before=run.label("merge"))
-        unfed = feed.unfed_records(run.tables["work_history"], stored).select(*TABLES["work_history"])
-        planned = merge_into_feed(run, feed.FeedSource(run.tables, settings), only_history=unfed)
+        planned = merge_into_feed(run, feed.FeedSource(run.tables, settings), only_new=True)
         flag_outstanding_tasks(run)
         return planned.select("inspectionid", "project_sid", "inspection_type", "lastupdate_dttm", "merge_action")
 

@@ -20,16 +20,18 @@ PROJECT_REQUESTS = "outbox/project_requests"
 INSPECTION_DOCUMENTS = "outbox/inspection_documents"
 INSPECTION_REQUESTS = "outbox/inspection_requests"
 FAILURE_NOTICES = "alerts/project_failures"
+REJECTED_TASKS = "quarantine/staged_tasks"
 
 
 def send_projects(run: Run, polled: DataFrame, projects: DataFrame, settings: Settings) -> DataFrame:
-    """Write the outboxes for `projects` and the rejects among `polled`; returns the recorded calls."""
+    """Write the outboxes for `projects` and the new rejects among `polled`; returns the recorded calls."""
     calls = run.record(PROJECT_CALLS, delivery.project_calls(projects, run.tables["service_replies"]))
+    set_aside = run.recorded_by_all(REJECTED_TASKS, "staging_id bigint")
     run.side_by_side(
         lambda: run.save(PROJECT_DOCUMENTS, payloads.project_documents(calls, settings).select("document"), "text"),
         lambda: run.save(PROJECT_REQUESTS, payloads.project_requests(calls, settings).select("request"), "text"),
         lambda: run.save(FAILURE_NOTICES, delivery.failure_notices(calls)),
-        lambda: run.save("quarantine/staged_tasks", delivery.rejected_tasks(polled)),
+        lambda: run.save(REJECTED_TASKS, delivery.rejected_tasks(polled).join(set_aside, "staging_id", "left_anti")),
     )
     return calls
 
@@ -138,6 +140,37 @@ def feed_full_cycle(
         )
 
 
+def feed_incremental_cycle(
+    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The daily run: merge only new history, requeue the tasks that have inspections waiting, and send.
+
+    An inspection that was delivered goes out again only if a new record updated it. Returns the log of `ship_run`
+    with a `cause`. That of an inspection is INSERTED or UPDATED in this run, or else WAITING. That of a project is
+    WAITING if it was due already, FLAGGED by an insert, or REQUEUED for an updated or failed inspection.
+    """
+    with open_run(spark, source, output_dir, "feed_incremental_cycle") as run:
+        planned = merge_into_feed(run, feed.FeedSource(run.tables, settings), only_new=True)
+        flagged = flag_outstanding_tasks(run)
+        staging, label = run.stored("task_staging"), run.label("requeue")
+        waiting = delivery.tasks_with_eligible_rows(_before_sending(run, "inspection_feed"), staging.read(before=label))
+        staging.upsert(waiting.withColumn("feed_status", F.lit("UPDATED")), label)
+        log = delivery.delivery_log(*_ship(run, settings))
+
+        was_due = delivery.has_status(*settings.due_statuses, column="old_status")
+        project_causes = (
+            delivery.poll_tasks(flagged, settings.due_statuses)
+            .groupBy(F.lit("PROJECT").alias("item_kind"), F.col("project_sid").alias("sid"))
+            .agg(F.when(F.bool_or(was_due), "WAITING").otherwise("FLAGGED").alias("cause"))
+        )
+        inspection_causes = feed.accepted_changes(planned).selectExpr(
+            "'INSPECTION' AS item_kind", "inspectionid AS sid", "merge_action AS cause"
+        )
+        return log.join(project_causes.unionByName(inspection_causes), ["item_kind", "sid"], "left").withColumn(
+            "cause", F.expr("coalesce(cause, if(item_kind = 'PROJECT', 'REQUEUED', 'WAITING'))")
+        )
+
+
 def requeue_stranded_tasks(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Set SENT tasks that still have waiting inspections to UPDATED. Returns those staging rows.
 

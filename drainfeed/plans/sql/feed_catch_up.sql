@@ -4,3 +4,4 @@ SELECT s.inspectionid, s.project_sid, if(s.project_sid = f.project_sid, f.inspec
        CASE WHEN f.inspectionid IS NULL THEN 'INSERTED' WHEN s.project_sid = f.project_sid THEN 'UPDATED' ELSE 'CONFLICT' END AS merge_action
 FROM feed_source_rows s LEFT JOIN inspection_feed f ON f.inspectionid = s.inspectionid
 WHERE f.inspectionid IS NULL OR s.lastupdate_dttm > coalesce(f.lastupdate_dttm, '-infinity')
+   OR s.lastupdate_dttm IS NOT DISTINCT FROM f.lastupdate_dttm AND (s.facilityoi <> f.facilityoi OR s.createdate_dttm <> f.createdate_dttm)

@@ -44,7 +44,7 @@ def wr_change_sync(
         table = run.stored("wr_changes")
         calls = send_changes(run, _pending(run, settings), F.lit(True), settings)
         table.upsert(calls, run.label("outcomes"))
-        untouched = table.read(before=run.label("outcomes")).distinct().join(calls, "changeid", "left_anti")
+        untouched = table.read(before=run.label("outcomes")).join(calls, "changeid", "left_anti")
         return calls.select(*TABLES["wr_changes"], "outcome_source").unionByName(untouched, allowMissingColumns=True)
 
 

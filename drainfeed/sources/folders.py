@@ -64,8 +64,10 @@ class Folder:
         if file_system.exists(target) or not file_system.rename(draft._hadoop()[1], target):
             raise OSError(f"could not publish {self.path}; is another job writing to it?")
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
+    def read(self, schema: StructType | str, only: Sequence[str] | None = None) -> DataFrame:
+        """The rows in this folder at any depth, or in `only` some of its entries."""
+        paths = [self.path] if only is None else [(self / name).path for name in only]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.operators.keyed import first_per_key, union_all
@@ -16,21 +16,29 @@ SNAPSHOT = "snapshot"
 CHANGES = "changes"
 FOLDED = "folded"
 
-# A read merges at most this many folders of changes; the next write folds them into one.
+# A read merges at most this many folders of changes; the next write folds the newest of them into one.
 MAX_LAYERS = 16
 
+# A folder of a bucketed table gets a bucket per so many rows, but no more than so many buckets.
+ROWS_PER_BUCKET, MAX_BUCKETS = 500_000, 1 << 14
+
 
 class Version(NamedTuple):
     number: str
     content: str
     label: str
 
+    def span(self) -> range:
+        """The numbers of the writes that it holds. A folded one is numbered `last-first`."""
+        last, _, first = self.number.partition("-")
+        return range(int(first or last), int(last) + 1)
+
 
 class KeyedTable:
     """A table with a unique key, kept as its starting rows plus numbered Parquet folders.
 
-    A folder holds a `snapshot` of the whole table, the `changes` of one write, or all changes since
-    the last snapshot `folded` together. A status update thus costs what it changes, not the size of
+    A folder holds a `snapshot` of the whole table, the `changes` of one write, or those of several
+    writes `folded` together. A status update thus costs what it changes, not the size of
     the table. Folders appear atomically and are never altered. Each write carries a label, and a
     write whose label is already there does nothing, which makes retries safe.
     """
@@ -49,40 +57,54 @@ class KeyedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the first write whose label starts with `before`."""
-        versions = list(takewhile(lambda v: not (before and v.label.startswith(before)), self.versions()))
+        versions = self._versions_before(before)
         snapshots = [version for version in versions if version.content == SNAPSHOT]
         base = self._rows(snapshots[-1]) if snapshots else self._start()
-        layers = self._layers(versions)
+        layers = [self._rows(version) for version in _in_force(versions)]
         if not layers:
             return base
         changed_keys = union_all(layers).select(self.key)
         return base.join(changed_keys, self.key, "left_anti").unionByName(self._newest(layers))
 
+    def keys_written(self, where: Callable[[str], bool]) -> DataFrame:
+        """The keys in the folders `where` the label fits, each as often as it is there."""
+        names = [".".join(version) for version in self.versions() if where(version.label)]
+        return self.folder.read(ddl(self.schema), names).select(self.key)
+
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert `rows`, which must be unique by key, in place of any stored rows with their keys."""
+        """Insert `rows`, which must be unique by key, in place of any stored rows with their keys.
+
+        A fold stops at a layer that holds more writes than all the newer ones, so old rows are seldom rewritten.
+        """
         rows = rows.selectExpr(*self.schema)
-        versions = self.versions()
-        if len(_in_force(versions)) < MAX_LAYERS:
+        layers = _in_force(self.versions())
+        if len(layers) < MAX_LAYERS:
             self._write(rows, CHANGES, label)
-        else:
-            self._write(self._newest([*self._layers(versions), rows]), FOLDED, label)
+            return
+        folded = [layers.pop()]
+        while layers and len(layers[-1].span()) <= 1 + sum(len(layer.span()) for layer in folded):
+            folded.insert(0, layers.pop())
+        self._write(self._newest([*map(self._rows, folded), rows]), FOLDED, label, f"-{folded[0].span().start}")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, in one folder that any Parquet reader can open."""
         self._write(rows.selectExpr(*self.schema), SNAPSHOT, label)
 
-    def _write(self, rows: DataFrame, content: str, label: str) -> None:
+    def _versions_before(self, label: str | None) -> list[Version]:
+        return list(takewhile(lambda version: not (label and version.label.startswith(label)), self.versions()))
+
+    def _write(self, rows: DataFrame, content: str, label: str, since: str = "") -> None:
         versions = self.versions()
         if all(version.label != label for version in versions):
-            number = int(versions[-1].number) + 1 if versions else 1
-            (self.folder / f"{number:09d}.{content}.{label}").publish(rows)
+            number = versions[-1].span().stop if versions else 1
+            self._publish(self.folder / f"{number:09d}{since}.{content}.{label}", rows)
+
+    def _publish(self, folder: Folder, rows: DataFrame) -> None:
+        folder.publish(rows)
 
     def _rows(self, version: Version) -> DataFrame:
         return (self.folder / ".".join(version)).read(ddl(self.schema))
 
-    def _layers(self, versions: list[Version]) -> list[DataFrame]:
-        return [self._rows(version) for version in _in_force(versions)]
-
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]
@@ -90,12 +112,37 @@ class KeyedTable:
         return first_per_key(numbered, self.key, [F.desc("_layer")]).drop("_layer")
 
 
+class BucketedTable(KeyedTable):
+    """A keyed table without starting rows, in which a few keys can be looked up without reading it all.
+
+    Each folder is split by a hash of the key into a power of two of buckets, as many as its size calls for.
+    Of n buckets, the first has the number n.
+    """
+
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows of `read` that have one of the distinct `keys`, from only the buckets in which those fall."""
+        slots = [slot for (slot,) in keys.select(self._slot(MAX_BUCKETS)).distinct().collect()]
+        counts = [1 << bits for bits in range(MAX_BUCKETS.bit_length())]
+        wanted = {f"bucket={count + slot % count}" for slot in slots for count in counts}
+        versions = self._versions_before(before)
+        snapshots = [version for version in versions if version.content == SNAPSHOT]
+        folders = [self.folder / ".".join(version) for version in snapshots[-1:] + _in_force(versions)]
+        layers = [folder.read(ddl(self.schema), sorted(wanted.intersection(folder.names()))) for folder in folders]
+        return self._newest([layer.join(keys, self.key, "left_semi") for layer in layers] or [self._start()])
+
+    def _slot(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(count))
+
+    def _publish(self, folder: Folder, rows: DataFrame) -> None:
+        count = min(1 << (rows.count() // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
+        bucketed = rows.withColumn("bucket", count + self._slot(count))
+        folder.publish(bucketed.hint("rebalance", "bucket"), partition_by=["bucket"])
+
+
 def _in_force(versions: list[Version]) -> list[Version]:
-    """The versions that lie on top of the last snapshot, oldest first."""
+    """The versions that lie on top of the last snapshot and have not been folded away, oldest first."""
     layers: list[Version] = []
     for version in versions:
-        if version.content != CHANGES:
-            layers = []
-        if version.content != SNAPSHOT:
-            layers.append(version)
+        below = [layer for layer in layers if layer.span().stop <= version.span().start]
+        layers = [] if version.content == SNAPSHOT else [*below, version]
     return layers

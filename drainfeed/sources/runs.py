@@ -7,11 +7,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from drainfeed.operators.keyed import union_all
 from drainfeed.session import side_by_side
 from drainfeed.sources.folders import Folder, scratch_folder
 from drainfeed.sources.keyed_table import KeyedTable
-from drainfeed.sources.schemas import TABLE_KEYS, TABLES
+from drainfeed.sources.schemas import POLLED_TABLES, TABLE_KEYS, TABLES
 from drainfeed.sources.tables import Source, Tables
 
 
@@ -38,8 +37,9 @@ class Run:
     name: str
     batch: int = 0
 
-    def for_batch(self, batch: int) -> "Run":
-        """A micro-batch. Its name leaves out the run number, as batch ids go on across restarts."""
+    def begin_batch(self, batch: int) -> "Run":
+        """A micro-batch of this run. Its name leaves out the run number, as batch ids go on from run to run."""
+        (self.output / "runs" / self.name / "batches" / f"batch={batch}").create()
         return replace(self, name=self.job, batch=batch)
 
     def label(self, step: str) -> str:
@@ -62,17 +62,27 @@ class Run:
         self.save(dataset, rows)
         return self.folder(dataset).read(rows.schema)
 
+    def recorded_by_all(self, dataset: str, schema: str, where: Callable[[str], bool] = lambda run: True) -> DataFrame:
+        """The given columns of what all runs and streams have recorded up to now, or those `where` the name fits."""
+        runs = self.output / dataset
+        return runs.read(schema, [name for name in runs.names() if where(name.removeprefix("run="))])
+
     def recorded_since(self, earlier_run: str, dataset: str, schema: str) -> DataFrame:
         """The given columns of what batch runs recorded after the one named `earlier_run`, this one included."""
-        runs = self.output / dataset
-        later = [name for name in runs.names() if earlier_run < name.removeprefix("run=") <= self.name]
-        return union_all((runs / name).read(schema) for name in later)
+        return self.recorded_by_all(dataset, schema, lambda run: earlier_run < run <= self.name)
 
     def recorded_by_stream(self, dataset: str, schema: StructType | str) -> DataFrame:
         """The given columns of what this job's micro-batches have recorded up to now."""
-        batches = self.output / dataset / f"run={self.job}"
-        batches.create()
-        return batches.read(schema)
+        return self.recorded_by_all(dataset, schema, lambda run: run == self.job)
+
+    def batches(self) -> list[str]:
+        """The micro-batches that this run of a stream has begun, in any of its attempts."""
+        return (self.output / "runs" / self.name / "batches").names()
+
+    def recorded_by_batches(self, dataset: str, schema: str) -> DataFrame:
+        """The given columns of what this run's own `batches` have recorded up to now."""
+        recorded = self.output / dataset / f"run={self.job}"
+        return recorded.read(schema, [batch for batch in self.batches() if (recorded / batch).exists()])
 
     def side_by_side(self, *writes: Callable[[], object]) -> list:
         return side_by_side(self.tables.spark, *writes)
@@ -80,8 +90,11 @@ class Run:
 
 def stored_table(tables: Tables, output: Folder, table: str, start_empty: bool = False) -> KeyedTable:
     """A table as the jobs have left it in `output`. Until they write to it, it is the source table."""
-    start = None if start_empty else lambda: tables[table]
-    return KeyedTable(output / "tables" / table, [TABLE_KEYS[table]], TABLES[table], start)
+
+    def start() -> DataFrame:
+        return tables[table].distinct() if table in POLLED_TABLES else tables[table]
+
+    return KeyedTable(output / "tables" / table, [TABLE_KEYS[table]], TABLES[table], None if start_empty else start)
 
 
 def current_state(spark: SparkSession, source: Source, output_dir: str) -> Source:

@@ -99,6 +99,9 @@ DETAIL_TABLES = ("access_structures", "drain_pipes", "service_connections")
 # The tables that jobs write to, each with the column that identifies a row.
 TABLE_KEYS = {"inspection_feed": "inspectionid", "task_staging": "staging_id", "wr_changes": "changeid"}
 
+# Those of them whose source may hold a row more than once, because it was polled again.
+POLLED_TABLES = ("wr_changes",)
+
 # The most UTF-8 bytes that each text column of the feed holds; the description has no limit.
 FEED_BYTE_LIMITS = {
     column: limit

@@ -7,27 +7,45 @@ from drainfeed.functions.identifiers import canonical_uuid
 from drainfeed.operators import feed
 from drainfeed.operators.facilities import with_each_kind
 from drainfeed.operators.inspections import join_history, task_profiles
+from drainfeed.operators.keyed import union_all
 from drainfeed.plans.feed import FEED_CHANGES, ID_CONFLICTS, flag_tasks
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.folders import materialize
+from drainfeed.sources.keyed_table import BucketedTable
 from drainfeed.sources.runs import Run, open_run
 from drainfeed.sources.schemas import CONTEXT_TABLES
-from drainfeed.sources.tables import Source
+from drainfeed.sources.tables import Source, no_rows
 from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, result_table, without_redeliveries
 
-
-def _ahead_of_earlier_batches(batch: Run, winners: DataFrame, ids: DataFrame) -> DataFrame:
-    """The batch's `winners` that also beat every version of their inspection that came before."""
-    schema = "inspectionid string, lastupdate_dttm timestamp_ntz, workhistoryoi bigint, merge_action string"
-    version = F.struct("lastupdate_dttm", "workhistoryoi")
-    earlier = (
-        batch.recorded_by_stream(FEED_CHANGES, schema)
-        .join(ids, "inspectionid", "left_semi")
-        .groupBy("inspectionid")
-        .agg(F.max(version).alias("best"), F.expr("any(merge_action = 'UPDATED') AS was_updated"))
+# What the stream knows of an inspection: how the starting feed held it, its best record so far, and whether a
+# record has replaced the starting row.
+_STANDING = {
+    "inspectionid": "string",
+    "was_stored": "boolean",
+    "project_sid": "string",
+    "inspection_type": "string",
+    "best": "struct<lastupdate_dttm: timestamp_ntz, workhistoryoi: bigint>",
+    "was_updated": "boolean",
+}
+
+
+def _plan_batch(winners: DataFrame, standing: DataFrame) -> DataFrame:
+    """The batch's `winners` that also beat every version that came before, with their `merge_action`."""
+    earlier = standing.selectExpr("inspectionid", "best", "was_updated", "inspection_type AS starting_type")
+    ahead = winners.join(earlier, "inspectionid", "left")
+    ahead = ahead.where(F.isnull("best") | (F.struct("lastupdate_dttm", "workhistoryoi") > F.col("best")))
+    return feed.plan_merge(ahead.drop("best"), standing.where("was_stored"))
+
+
+def _new_standing(planned: DataFrame) -> DataFrame:
+    return planned.selectExpr(
+        "inspectionid",
+        "merge_action <> 'INSERTED' AS was_stored",
+        "stored_project_sid AS project_sid",
+        "starting_type AS inspection_type",
+        "struct(lastupdate_dttm, workhistoryoi) AS best",
+        "merge_action = 'UPDATED' AS was_updated",
     )
-    compared = winners.join(earlier, "inspectionid", "left")
-    return compared.where(F.isnull("best") | (version > F.col("best"))).drop("best")
 
 
 def stream_feed_upsert(
@@ -42,34 +60,36 @@ def stream_feed_upsert(
     The result is that of `feed_upsert` in whatever order the rows come: a version is applied only if it
     beats the earlier ones, and is always judged against the feed as it was when the stream began. If the
     winner turns out to be an id conflict, the row that a losing version replaced is put back.
+
+    A batch looks its inspections up in a narrow, bucketed table instead of the feed, and cleans only its own
+    tasks. The staging table is read once per run, and a run without new input does nothing.
     """
     with open_run(spark, source, output_dir, "stream_feed_upsert") as run:
         table, origin = run.stored("inspection_feed"), feed.FeedSource(run.tables, settings)
         starting_feed = table.read(before=f"{run.job}.")
-        # Text is cleaned and facilities are coded once per run, not once per batch.
-        tasks, facilities, stream = run.side_by_side(
-            lambda: materialize(origin.tasks),
-            lambda: materialize(origin.facilities),
-            lambda: read_stream(run, "work_history", batches),
-        )
+        standing = BucketedTable(run.output / "tables" / run.job, ["inspectionid"], _STANDING)
 
         def merge(batch: Run, history: DataFrame) -> None:
-            # Narrowing the stored rows to the batch's ids first keeps them out of the shuffles.
-            ids = feed.identified(history).select("inspectionid").distinct()
-            winners = _ahead_of_earlier_batches(batch, feed.winning_records(history, tasks, facilities), ids)
-            stored = starting_feed.join(ids, "inspectionid", "left_semi")
-            planned = batch.record(FEED_CHANGES, feed.plan_merge(winners, stored))
-            batch.side_by_side(lambda: apply(batch, planned), lambda: flag_tasks(batch, planned))
+            winners, label = materialize(origin.winners(history)), batch.label("merge")
+            earlier = standing.lookup(winners.select("inspectionid"), before=label)
+            planned = batch.record(FEED_CHANGES, _plan_batch(winners, earlier))
+            batch.side_by_side(lambda: apply(batch, planned), lambda: standing.upsert(_new_standing(planned), label))
 
         def apply(batch: Run, planned: DataFrame) -> None:
-            rows = feed.feed_rows(feed.accepted_changes(planned), tasks, facilities)
+            rows = origin.rows_of_few(feed.accepted_changes(planned))
             undone = batch.record(ID_CONFLICTS, feed.conflicting_changes(planned)).where("was_updated")
             # This is rare, and the only reason to read whole rows of the feed.
             if not undone.isEmpty():
                 rows = rows.unionByName(starting_feed.join(undone, "inspectionid", "left_semi"))
             table.upsert(rows, batch.label("merge"))
 
+        at_start = union_all([no_rows(spark, _STANDING), starting_feed.withColumn("was_stored", F.lit(True))])
+        stream, _ = run.side_by_side(
+            lambda: read_stream(run, "work_history", batches), lambda: standing.replace(at_start, "start")
+        )
         drain(run, stream, merge)
+        if run.batches():
+            flag_tasks(run, run.recorded_by_batches(FEED_CHANGES, "project_sid string, merge_action string"), "flag")
         return table.read()
 
 

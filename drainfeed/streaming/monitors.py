@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.functions.text import normalized
-from drainfeed.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
+from drainfeed.functions.times import MICROS_PER_SECOND, epoch_micros
 from drainfeed.operators.keyed import left_join_many
 from drainfeed.operators.sequences import bursts, time_slots
 from drainfeed.sources.runs import open_run
 from drainfeed.sources.tables import Source
 from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, keep_current, read_stream, without_redeliveries
 
+# Over so many keys the replies to one change are dealt. The join's saved state depends on this number.
+_REPLY_SALTS = 16
+
 
 def stream_wr_latest_state(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
@@ -58,13 +61,11 @@ def stream_change_reply_match(
         replies = read_stream(run, "service_replies", batches).where("endpoint = 'CHANGE'")
         replies = replies.select("changeid", "reply_id", "success", epoch_micros(F.col("replied_at")).alias("replied"))
         replies = without_redeliveries(replies.dropna(subset=["changeid", "replied"]), "reply_id")
-        # A reply falls in its change's time slot or the next. Joining on the slot too spreads out a change
-        # that is called over and over.
-        slot = floor_div(F.col("created"), window + 1)
+        # Spark cannot split a hot key in a join of streams, so a salt spreads a change that is called over and over.
         pairs = (
             without_redeliveries(changes, "changeid")
-            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-            .join(replies.withColumn("slot", floor_div(F.col("replied"), window + 1)), ["changeid", "slot"])
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_REPLY_SALTS - 1))))
+            .join(replies.withColumn("salt", F.pmod(F.hash("reply_id"), F.lit(_REPLY_SALTS))), ["changeid", "salt"])
             .where(F.expr("replied - created").between(0, window))
             .selectExpr("changeid", "reply_id", "requestid", "success", "(replied - created) div 1000 AS delay_ms")
         )

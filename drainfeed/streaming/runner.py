@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.keyed_table import KeyedTable
@@ -27,19 +28,30 @@ _STATE_SETTINGS = {
 }
 
 
+def _deliver(rows: DataFrame, inbox: Folder, pieces: int) -> Folder:
+    """Add `rows` to `inbox` in so many files, unless its last delivery has the same content. Returns the last."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, digest = rows.select(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+    deliveries, content = inbox.names(), f"{count}_{digest}"
+    if not deliveries or deliveries[-1].partition("_")[2] != content:
+        deliveries.append(f"{len(deliveries):09d}_{content}")
+        (inbox / deliveries[-1]).publish(rows, maxRecordsPerFile=math.ceil(count / pieces))
+    return inbox / deliveries[-1]
+
+
 def read_stream(run: Run, table: str, batches: int) -> DataFrame:
     """The rows of `table` as a stream that takes about `batches` micro-batches to catch up.
 
-    A folder of Parquet files is read in place, and each run takes the files that are new. A single file or
-    a DataFrame cannot be taken in parts, so each run copies it to an inbox in pieces, as a redelivery.
+    Each run takes what is new, so a run on unchanged input has no batch. In a folder, that is the new files. A
+    single file or a DataFrame is new as a whole when its content has changed, and passes through an inbox
+    folder, as Spark cannot take it in parts.
     """
     spark, rows, location = run.tables.spark, run.tables[table], run.tables.location(table)
     # By default Spark would pass over a file that is a week older than the newest.
     reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
     if isinstance(location, DataFrame) or run.tables.is_single_file(table):
         folder = run.output / "inbox" / run.job / table
-        (folder / run.name).publish(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-        files, reader = (folder / run.name).count_files(), reader.option("recursiveFileLookup", True)
+        files, reader = _deliver(rows, folder, batches).count_files(), reader.option("recursiveFileLookup", True)
     else:
         folder = Folder(spark, location)
         files = folder.count_files()
@@ -83,7 +95,7 @@ def drain(run: Run, stream: DataFrame, handle: Callable[[Run, DataFrame], None],
         if str(batch) in begun_before:
             # `handle` skips what it wrote before the stop, but the stream's state needs the batch computed.
             rows.write.format("noop").mode("append").save()
-        handle(run.for_batch(batch), rows)
+        handle(run.begin_batch(batch), rows)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(availableNow=True)
     one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -3,21 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drainfeed.operators import delivery, work_requests
+from drainfeed.operators.keyed import attach
 from drainfeed.plans import shipping
 from drainfeed.plans.work_requests import CHANGE_CALLS, send_changes
 from drainfeed.settings import DEFAULTS, Settings
+from drainfeed.sources.folders import materialize
 from drainfeed.sources.runs import Run, open_run
 from drainfeed.sources.tables import Source
-from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream
+from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, without_redeliveries
 
 
 def _project_calls(run: Run) -> DataFrame:
-    return run.recorded_by_stream(shipping.PROJECT_CALLS, "project_sid string, outcome string")
+    return run.recorded_by_batches(shipping.PROJECT_CALLS, "project_sid string, outcome string")
 
 
 def _inspection_calls(run: Run) -> DataFrame:
     schema = "inspectionid string, sent_sid string, outcome string, message string"
-    return run.recorded_by_stream(shipping.INSPECTION_CALLS, schema)
+    return run.recorded_by_batches(shipping.INSPECTION_CALLS, schema)
+
+
+def _backlog(batch: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The stored staging rows that are due before `batch`, and the feed rows that their projects would release."""
+    label = batch.label("sent")
+    staging = delivery.with_revisions(batch.stored("task_staging").read(before=label), batch.tables["task_staging"])
+    due = materialize(delivery.poll_tasks(staging, settings.due_statuses))
+    if_all_sent = due.selectExpr("project_sid", "'SENT' AS outcome").distinct()
+    staging = staging.unionByName(delivery.tasks_marked_sent(due, if_all_sent))
+    feed = batch.stored("inspection_feed").read(before=label)
+    return due, materialize(delivery.released_rows(feed, staging, if_all_sent))
 
 
 def stream_ship_run(
@@ -27,24 +40,28 @@ def stream_ship_run(
     settings: Settings = DEFAULTS,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Send projects and their inspections as staged tasks arrive, each once. Returns the delivery log.
+    """Send projects and their inspections as staged tasks arrive. Returns the delivery log of this run.
 
-    The stream follows the staging rows that arrive in the source. Tasks that another job flags later, and
-    calls that failed, are sent again by `ship_run`.
+    An arriving row is due by its stored status, so nothing that any job has marked SENT goes out again, unless
+    the row arrives with other values than were sent. Its project is then sent with all its due rows, once per run.
+    Tasks that another job flags later, and calls that failed, are sent again by `ship_run`.
+
+    Only a run's first batch reads the stored tables. All batches work from the backlog that it finds.
     """
+    with open_run(spark, source, output_dir, "stream_ship_run") as run:
+        backlog = None
 
-    def ship(batch: Run, staged: DataFrame) -> None:
-        polled = delivery.poll_tasks(staged, settings.due_statuses)
-        unsent = delivery.due_projects(polled).join(_project_calls(batch), "project_sid", "left_anti")
-        shipping.send_projects(batch, polled, unsent, settings)
-        # A project sent earlier under a base64 uuid releases its inspections only once a row in hex is SENT,
-        # so the calls of all batches count here.
-        projects = _project_calls(batch)
-        staging = shipping.mark_tasks_sent(batch, polled, projects)
-        released = delivery.released_rows(batch.stored("inspection_feed").read(), staging, projects)
-        shipping.send_inspections(batch, released.join(_inspection_calls(batch), "inspectionid", "left_anti"), settings)
+        def ship(batch: Run, arrived: DataFrame) -> None:
+            nonlocal backlog
+            due, releasable = backlog = backlog or _backlog(batch, settings)
+            named = due.join(arrived, "staging_id", "left_semi")
+            untried = named.select("project_sid").distinct().join(_project_calls(run), "project_sid", "left_anti")
+            projects = delivery.due_projects(attach(due, untried, ["project_sid"], "left_semi"))
+            calls = shipping.send_projects(batch, named, projects, settings)
+            shipping.mark_tasks_sent(batch, due, calls)
+            sent = delivery.sent_projects(calls).toDF("sent_sid")
+            shipping.send_inspections(batch, releasable.join(sent, "sent_sid", "left_semi"), settings)
 
-    with open_run(spark, source, output_dir, "stream_ship_run") as run:
         drain(run, read_stream(run, "task_staging", batches), ship)
         return delivery.delivery_log(_project_calls(run), _inspection_calls(run))
 
@@ -56,17 +73,19 @@ def stream_wr_change_sync(
     settings: Settings = DEFAULTS,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Send work-request changes as they arrive, each once, and store their outcomes. Returns the change table."""
+    """Send work-request changes as they arrive, each once, and store their outcomes. Returns the change table.
+
+    The ids that the stream has seen are in its state, so a batch reads nothing that earlier ones wrote.
+    """
     with open_run(spark, source, output_dir, "stream_wr_change_sync") as run:
         table = run.stored("wr_changes", start_empty=True)
+        settled_by_others = table.keys_written(where=lambda label: not label.startswith(f"{run.job}."))
 
         def sync(batch: Run, changes: DataFrame) -> None:
-            label = batch.label("outcomes")
-            known = table.read(before=label).join(changes.select("changeid").distinct(), "changeid", "left_semi")
-            unseen = changes.distinct().join(known, "changeid", "left_anti")
-            calls = send_changes(batch, unseen, work_requests.is_pending(settings.pending_statuses), settings)
-            table.upsert(calls, label)
+            unsettled = changes.join(settled_by_others, "changeid", "left_anti")
+            calls = send_changes(batch, unsettled, work_requests.is_pending(settings.pending_statuses), settings)
+            table.upsert(calls, batch.label("outcomes"))
 
-        drain(run, read_stream(run, "wr_changes", batches), sync)
+        drain(run, without_redeliveries(read_stream(run, "wr_changes", batches), "changeid"), sync)
         sources = run.recorded_by_stream(CHANGE_CALLS, "changeid bigint, outcome_source string")
         return table.read().join(sources, "changeid", "left")

@@ -1,11 +1,14 @@
 """What the feed loads write, and that they can be stopped and run again."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from drainfeed.functions.markup import VIEW_CLEANERS
 from drainfeed.plans import feed
-from drainfeed.plans.shipping import ship_projects
+from drainfeed.plans.shipping import INSPECTION_DOCUMENTS, feed_incremental_cycle, ship_projects
 from drainfeed.settings import Settings
 from drainfeed.sources.runs import current_state
 from drainfeed.sources.schemas import FEED, TABLES
@@ -116,6 +119,57 @@ def test_catch_up_leaves_delivered_rows_alone_and_a_snapshot_keeps_its_changes(s
     assert summary(feed.feed_snapshot(spark, source, output)) == MERGED | {uuid(1): (PROJECT, "OLD", None, "SENT")}
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [("workhistoryoi % 2 = 0", "workhistoryoi % 2 = 1"), ("workhistoryoi % 2 = 1", "true")],
+    ids=["each run sees its own part", "the second sees all"],
+)
+def test_catch_up_ends_with_the_same_winners_however_the_history_is_split(spark, tmp_path, output, parts):
+    facilities = [{"facilityoi": n, "facilitytype": 1, "facilityid": f"MH{n}"} for n in range(12)]
+    history = [record(n, n // 3, facility=n) for n in range(9)]
+    history += [record(n, 9, facility=n) | {"lastupdate_dttm": None, "dr_uuid": "a" * 119 + f"{n}"} for n in (10, 11)]
+    source = town(tmp_path, work_history=history, facilities=facilities, inspection_feed=[])
+    tables = {table: f"{source}/{table}.parquet" for table in TABLES}
+    for part in parts:
+        arrived = spark.read.parquet(tables["work_history"]).where(part)
+        feed.feed_catch_up(spark, tables | {"work_history": arrived}, output)
+    stored_feed = current_state(spark, source, output)["inspection_feed"]
+    assert sorted(row.facilityoi for row in stored_feed.collect()) == [2, 5, 8, 11]
+    assert_same_rows(stored_feed, feed.feed_source_rows(spark, source))
+    assert feed.feed_catch_up(spark, source, output).isEmpty()
+
+
+def test_on_equal_times_a_row_loaded_elsewhere_gives_way_only_to_another_record(spark, tmp_path):
+    rows = [stored(1) | {"facilityoi": 1}, stored(2) | {"facilityoi": 2}]
+    source = town(tmp_path, work_history=[record(1, 1), record(2, 2)], inspection_feed=rows)
+    assert feed.feed_catch_up(spark, source).select("inspectionid", "merge_action").collect() == [(uuid(2), "UPDATED")]
+
+
+def test_daily_cycle_delivers_each_day_only_what_is_new_also_across_stops(spark, tmp_path, output):
+    def attempts(log):
+        return {row.sid: (row.outcome, row.cause) for row in log.collect()}
+
+    first_day = [record(1, 1), record(4, 4), record(5, 5)]
+    fault = {"reply_id": 1, "endpoint": "INSPECTION", "sid": uuid(5)}
+    source = town(tmp_path, work_history=first_day, service_replies=[fault])
+    assert attempts(feed_incremental_cycle(spark, source, output)) == {
+        PROJECT: ("SENT", "FLAGGED"), uuid(4): ("SENT", "INSERTED"), uuid(5): ("ERROR", "INSERTED"),
+    }
+
+    second_day = [record(6, 1, day=2), record(7, 7, task=2, day=2)]
+    replies = [fault, fault | {"reply_id": 2, "success": True}]
+    town(tmp_path, work_history=first_day + second_day, service_replies=replies)
+    for stop in ("task_staging/.*flip", "inspection_feed/.*sent"):
+        with stopped_before(stop):
+            feed_incremental_cycle(spark, source, output)
+    assert attempts(feed_incremental_cycle(spark, source, output)) == {
+        PROJECT: ("SENT", "REQUEUED"), uuid(1): ("ERROR", "UPDATED"), uuid(5): ("SENT", "WAITING"),
+        OTHER_PROJECT: ("SENT", "FLAGGED"), uuid(7): ("SENT", "INSERTED"),
+    }
+    archived = written(spark, output, INSPECTION_DOCUMENTS).select("inspectionid")
+    assert_same_rows(archived, [[uuid(number)] for number in (4, 5, 1, 5, 7)])
+
+
 def test_older_load_adds_no_row_twice_and_quarantines_bad_ids(spark, tmp_path, output):
     source = town(tmp_path, work_history=[record(1, 1), record(4, 4), record(5, 5) | {"dr_uuid": "short"}])
     with stopped_before("tables/inspection_feed"):
@@ -172,3 +226,15 @@ def test_stream_ends_with_the_winners_in_either_order(spark, tmp_path, output, o
     assert_matches_sql(result, statement("feed_upsert"), source)
     staging = current_state(spark, source, output)["task_staging"]
     assert staging.where("staging_id = 2").first().feed_status == "UPDATED"
+
+
+def test_stream_cleans_only_the_tasks_of_its_batch_and_none_when_idle(spark, source, output, monkeypatch):
+    def cleaner_for(task):
+        return lambda text: F.when(F.col("wotask_oi") == task, F.col(text)).otherwise(F.raise_error("needless work"))
+
+    monkeypatch.setitem(VIEW_CLEANERS, "tags_first", cleaner_for(task=1))
+    assert summary(stream_feed_upsert(spark, source, output, batches=1)) == MERGED
+    files = set(Path(output).rglob("part-*"))
+    monkeypatch.setitem(VIEW_CLEANERS, "tags_first", cleaner_for(task=0))
+    assert summary(stream_feed_upsert(spark, source, output)) == MERGED
+    assert set(Path(output).rglob("part-*")) == files

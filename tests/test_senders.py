@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
@@ -17,6 +18,7 @@ from tests.support import (
     bare,
     stopped_before,
     uuid,
+    write_rows,
     write_source,
     written,
     written_lines,
@@ -86,6 +88,78 @@ def test_project_sent_in_base64_releases_its_inspections_when_its_hex_row_arrive
     assert written(spark, output, "quarantine/staged_tasks").select("reason").collect() == [("task_uuid is invalid",)]
 
 
+def files_in(output, *folders):
+    return {path for folder in folders for path in Path(output, folder).rglob("part-*")}
+
+
+def test_stream_repeats_no_project_that_the_batch_sender_has_sent(spark, small_source, output):
+    failed = shipping.ship_run(spark, small_source, output).where("item_kind = 'PROJECT' AND outcome = 'ERROR'")
+    rejects = written(spark, output, shipping.REJECTED_TASKS).collect()
+    assert_same_rows(stream_ship_run(spark, small_source, output, batches=2), failed)
+    assert_same_rows(written(spark, output, shipping.REJECTED_TASKS), rejects)
+
+
+@pytest.mark.parametrize("arrival", ["new file", "rewritten file", "rewritten row"])
+def test_stream_sends_a_later_update_and_nothing_for_unchanged_input(spark, tmp_path, output, arrival):
+    first = {"staging_id": 1, "task_uuid": bare(0), "feed_status": "NEW", "wotasktitle": "Flush"}
+    junk = {"staging_id": 2, "task_uuid": "?", "feed_status": "NEW"}
+    update = first | {"feed_status": "UPDATED", "wotasktitle": "Jet"}
+    update["staging_id"] = 1 if arrival == "rewritten row" else 3
+    path = tmp_path / "task_staging.parquet"
+    write_rows(path / "0.parquet" if arrival == "new file" else path, "task_staging", [first, junk])
+    source = write_source(tmp_path)
+    assert stream_ship_run(spark, source, output, batches=1).count() == 1
+
+    before = files_in(output, "outbox", "quarantine", "inbox")
+    assert stream_ship_run(spark, source, output).isEmpty()
+    assert files_in(output, "outbox", "quarantine", "inbox") == before
+
+    later = {"new file": [update], "rewritten file": [first, junk, update], "rewritten row": [update, junk]}[arrival]
+    write_rows(path / "1.parquet" if arrival == "new file" else path, "task_staging", later)
+    stream_ship_run(spark, source, output, batches=1)
+    requests = map(json.loads, written_lines(spark, output, shipping.PROJECT_REQUESTS))
+    assert sorted(request["name"] for request in requests) == ["Flush", "Jet"]
+    assert written(spark, output, shipping.REJECTED_TASKS).select("staging_id").collect() == [(2,)]
+
+
+def test_stream_sends_a_project_with_its_latest_row_however_they_are_split(spark, tmp_path, output):
+    rows = [{"staging_id": n, "task_uuid": bare(0), "feed_status": "NEW", "wotasktitle": f"Take {n}"} for n in (1, 2)]
+    stream_ship_run(spark, write_source(tmp_path, task_staging=rows), output, batches=2)
+    (request,) = map(json.loads, written_lines(spark, output, shipping.PROJECT_REQUESTS))
+    assert request["name"] == "Take 2"
+
+
+def test_change_stream_repeats_nothing_that_the_batch_sender_has_sent(spark, tmp_path, output):
+    work_requests.wr_change_sync(spark, write_source(tmp_path, wr_changes=[{"changeid": 1}]), output)
+    source = write_source(tmp_path, wr_changes=[{"changeid": 1}, {"changeid": 2}, {"changeid": 2}])
+    assert stream_wr_change_sync(spark, source, output, batches=1).count() == 2
+    assert_same_rows(written(spark, output, work_requests.CHANGE_MESSAGES).select("changeid"), [[1], [2]])
+
+
+@pytest.mark.parametrize(
+    "job, dataset, column",
+    [
+        (shipping.project_documents, shipping.PROJECT_DOCUMENTS, "document"),
+        (shipping.project_requests, shipping.PROJECT_REQUESTS, "request"),
+        (shipping.lacp_requests, shipping.INSPECTION_REQUESTS, "request"),
+        (shipping.macp_requests, shipping.INSPECTION_REQUESTS, "request"),
+        (shipping.pacp_requests, shipping.INSPECTION_REQUESTS, "request"),
+        (shipping.inspection_documents, shipping.INSPECTION_DOCUMENTS, None),
+        (shipping.ship_failure_notices, shipping.FAILURE_NOTICES, None),
+        (work_requests.wr_update_messages, work_requests.CHANGE_MESSAGES, None),
+        (work_requests.wr_fault_alerts, work_requests.FAULT_ALERTS, None),
+    ],
+)
+def test_a_writer_leaves_in_its_folder_what_it_returns(spark, data_dir, output, job, dataset, column):
+    result = job(spark, str(data_dir / "sf0.01"), output)
+    assert not result.isEmpty()
+    if column:
+        assert written_lines(spark, output, dataset) == sorted(row[column] for row in result.collect())
+    else:
+        shared = result.drop("document_base64")
+        assert_same_rows(written(spark, output, dataset).select(shared.columns), shared)
+
+
 def test_requeueing_gets_a_failed_inspection_sent(spark, tmp_path, one_project, output):
     fault = {"reply_id": 1, "endpoint": "INSPECTION", "sid": uuid(1)}
     shipping.ship_run(spark, write_source(tmp_path, service_replies=[fault]), output)
@@ -128,7 +202,7 @@ def test_stopped_change_sync_leaves_one_message_and_alert_per_change(spark, smal
     result = job(spark, small_source, output)
     assert_matches_sql(result, statement("wr_change_sync"), small_source)
     job(spark, small_source, output)
-    assert_same_rows(current_state(spark, small_source, output)["wr_changes"].distinct(), result.drop("outcome_source"))
+    assert_same_rows(current_state(spark, small_source, output)["wr_changes"], result.drop("outcome_source"))
     outboxes = {work_requests.CHANGE_MESSAGES: "wr_update_messages", work_requests.FAULT_ALERTS: "wr_fault_alerts"}
     for dataset, name in outboxes.items():
         assert_matches_sql(written(spark, output, dataset), statement(name), small_source)

@@ -9,7 +9,7 @@ from drainfeed.plans.inspections import inspections_view
 from drainfeed.plans.shipping import inspections_to_send
 from drainfeed.plans.source_checks import load_sources
 from drainfeed.sources.folders import Folder, scratch_folder
-from drainfeed.sources.keyed_table import KeyedTable
+from drainfeed.sources.keyed_table import BucketedTable, KeyedTable
 from drainfeed.sources.runs import UnfinishedRunError, open_run
 from drainfeed.sources.tables import SourceError, Tables
 
@@ -67,6 +67,24 @@ def test_upserts_layer_fold_and_can_be_looked_back_on(table, rows):
     assert sorted(table.read(before="write-1").collect()) == [("a", 1), ("b", 0), ("c", 1)]
 
 
+def test_a_fold_leaves_a_larger_older_layer_alone(spark, table, rows, output):
+    for number, key in enumerate("cdecf"):
+        table.upsert(rows(**{key: number}), f"write-{number}")
+    assert sorted(spark.read.parquet(f"{output}/*write-4").collect()) == [("c", 3), ("f", 4)]
+    assert sorted(table.read().collect()) == [("a", 0), ("b", 0), ("c", 3), ("d", 1), ("e", 2), ("f", 4)]
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, output, rows, monkeypatch):
+    monkeypatch.setattr("drainfeed.sources.keyed_table.ROWS_PER_BUCKET", 50)
+    table = BucketedTable(Folder(spark, output), ["key"], {"key": "string", "value": "int"})
+    assert table.lookup(rows(k1=0).select("key")).isEmpty()
+    table.replace(spark.range(1000).selectExpr("'k' || id AS key", "0 AS value"), "start")
+    table.upsert(rows(k1=1, k2=2), "change")
+    found = table.lookup(rows(k1=0, k7=0, absent=0).select("key"))
+    assert sorted(found.collect()) == [("k1", 1), ("k7", 0)]
+    assert len(found.inputFiles()) <= 4 < 32 < len(table.read().inputFiles())
+
+
 def test_snapshot_replaces_everything_and_a_label_is_written_once(table, rows):
     table.upsert(rows(a=1), "first")
     table.replace(rows(z=2), "second")

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from drainfeed.sources.runs import open_run
 from drainfeed.statements import statement
@@ -80,6 +81,16 @@ def test_reply_may_arrive_batches_before_its_change(spark, tmp_path, output):
     assert sorted(result.select("changeid", "reply_id").collect()) == [(1, 7), (2, None)]
 
 
+def test_a_storm_of_replies_to_one_change_is_spread_over_tasks(spark, tmp_path, output):
+    changes = [{"changeid": number, "created_dt": NOON} for number in range(3000)]
+    replies = [fault(number, 1) | {"changeid": number if number % 3 else 1} for number in range(3000)]
+    source = write_source(tmp_path, wr_changes=changes, service_replies=replies)
+    result = monitors.stream_change_reply_match(spark, source, output, batches=1)
+    assert result.where("changeid = 1").count() == 1001
+    storm = written(spark, output, "journal/change_replies").where("changeid = 1 AND reply_id IS NOT NULL")
+    assert max(row["count"] for row in storm.groupBy(F.input_file_name()).count().collect()) < 400
+
+
 def test_records_without_uuid_are_kept_apart_once(spark, tmp_path, output):
     records = [{"workhistoryoi": 1}, {"workhistoryoi": 2, "dr_uuid": "-"}, {"workhistoryoi": 1}]
     assert history.stream_history_latest(spark, write_source(tmp_path, work_history=records), output).isEmpty()
