@@ -182,3 +182,44 @@ def bursts(slots: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame
         )
         .drop("burst")
     )
+
+
+def daily_backlog(items: DataFrame, key: str) -> DataFrame:
+    """From `items` with `opened_on` and `closed_on` (null while open), the backlog of each `key` day by day.
+
+    Returns `key`, `day`, `opened`, `closed`, `backlog` and `oldest_days`, for every day from the first event of any
+    key to the last. Items are reduced to one row per key and day first, and all else works on those.
+    """
+    events = items.selectExpr(key, "closed_on", "stack(2, opened_on, true, closed_on, false) AS (day, opens)")
+    days = materialize(
+        events.where("day IS NOT NULL")
+        .groupBy(key, "day")
+        .agg(
+            F.expr("count_if(opens) AS opened"),
+            F.expr("count_if(NOT opens) AS closed"),
+            F.expr("max(if(opens, closed_on, NULL)) AS last_closed"),
+            F.expr("any(closed_on IS NULL) AS stays_open"),
+        )
+    )
+    first, last = (F.lit(day).cast("date") for day in days.selectExpr("string(min(day))", "string(max(day))").first())
+    calendar = days.select(key).distinct().withColumn("day", F.explode(F.sequence(first, last)))
+    # The items of a day are the oldest from when all earlier ones have closed until they have closed themselves.
+    by_day = Window.partitionBy(key).orderBy("day")
+    earlier_cleared = F.max("cleared").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    oldest = (
+        days.where("opened > 0")
+        .withColumn("cleared", F.when(F.col("stays_open"), F.date_add(last, 1)).otherwise(F.col("last_closed")))
+        .withColumn("oldest_from", F.greatest("day", earlier_cleared))
+        .where("oldest_from < cleared")
+        .selectExpr(key, "day AS opened_on", "explode(sequence(oldest_from, cleared - 1)) AS day")
+    )
+    return (
+        calendar.join(days.select(key, "day", "opened", "closed"), [key, "day"], "left")
+        .join(oldest, [key, "day"], "left")
+        .fillna(0, ["opened", "closed"])
+        .select(
+            key, "day", "opened", "closed",
+            F.sum(F.col("opened") - F.col("closed")).over(by_day).alias("backlog"),
+            F.datediff("day", "opened_on").alias("oldest_days"),
+        )
+    )

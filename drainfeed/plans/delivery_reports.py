@@ -9,7 +9,7 @@ from drainfeed.functions.text import normalize_space
 from drainfeed.operators import delivery, work_requests
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.operators.payloads import DESCRIPTIVE_FIELDS
-from drainfeed.operators.sequences import MESSAGE_KEY, call_histories
+from drainfeed.operators.sequences import MESSAGE_KEY, call_histories, daily_backlog
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.schemas import FEED
 from drainfeed.sources.tables import Source, Tables
@@ -44,7 +44,7 @@ def project_expected_totals(spark: SparkSession, source: Source, settings: Setti
     by_task = tables["inspection_feed"].groupBy(match_key("project_sid").alias("task_key"))
     totals = by_task.agg(*[figure.alias(name) for name, figure in figures.items()])
     projects = delivery.due_projects(delivery.poll_tasks(tables["task_staging"], settings.due_statuses))
-    joined = attach(projects.withColumn("task_key", match_key("project_sid")), totals, ["task_key"])
+    joined = projects.withColumn("task_key", match_key("project_sid")).join(totals, "task_key", "left")
     return joined.select("project_sid", *figures).fillna(0)
 
 
@@ -67,9 +67,9 @@ def request_field_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def stuck_inspections(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Why each NEW feed row has not been delivered, and how many days it has waited by the run time.
 
-    NO_TYPE and UNKNOWN_TYPE: it cannot be routed. NOT_STAGED: its task is not queued. ID_SPELLING: its project
-    id is not spelled as projects are sent. DUE: the next run takes it. TASK_NOT_POLLED: its task is SENT and
-    will not be looked at again; see `requeue_stranded_tasks`. TASK_HELD: its task has some other status.
+    NO_TYPE and UNKNOWN_TYPE: it cannot be routed. NOT_STAGED: its task is not queued; see `stage_missing_tasks`.
+    ID_SPELLING: its project id is not spelled as projects are sent. DUE: the next run takes it. TASK_NOT_POLLED: its
+    task is SENT and will not be looked at again; see `requeue_stranded_tasks`. TASK_HELD: it has some other status.
     """
     tables = Tables(spark, source)
     tasks = tables["task_staging"].groupBy(match_key("task_uuid").alias("task_key"))
@@ -94,10 +94,28 @@ def stuck_inspections(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
+def inspection_backlog_daily(spark: SparkSession, source: Source) -> DataFrame:
+    """For every day and kind, the inspections `opened` and `closed`, and the size and age of the `backlog` left.
+
+    An inspection opens on the day of its creation and closes on the day on which the receiver first accepted it,
+    though not before it opened. Kinds that cannot be routed count as OTHER.
+    """
+    tables = Tables(spark, source)
+    accepting = tables["service_replies"].where("endpoint = 'INSPECTION' AND success")
+    accepted = accepting.groupBy(F.col("sid").alias("inspectionid")).agg(F.min("replied_at").alias("accepted_at"))
+    dated, kind = tables["inspection_feed"].where("createdate_dttm IS NOT NULL"), F.trim("inspection_type")
+    lives = dated.join(accepted, "inspectionid", "left").select(
+        F.when(kind.isin(*KINDS), kind).otherwise("OTHER").alias("kind"),
+        F.expr("date(createdate_dttm) AS opened_on"),
+        F.expr("date(if(accepted_at < createdate_dttm, createdate_dttm, accepted_at)) AS closed_on"),
+    )
+    return daily_backlog(lives, "kind").withColumnRenamed("day", "backlog_day")
+
+
 def unconfirmed_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The feed rows marked SENT that the receiver's last reply does not confirm: REFUSED, FAULT or NO_REPLY.
 
-    The sender counts silence as success and never looks back, so a refusal that comes late shows only here.
+    The sender counts silence as success and never looks back. `store_late_replies` requeues the first two.
     """
     tables = Tables(spark, source)
     replies = delivery.last_replies(tables["service_replies"], "INSPECTION", "sid", "inspectionid")
