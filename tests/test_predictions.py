@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out rows, and cope with tables that teach them little."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,23 +25,34 @@ ONE_EXAMPLE = {
 }
 
 
-def quality(spark, job, data_dir, output):
-    job(spark, str(data_dir / "sf0.01"), output)
-    return written(spark, output, predictions.MODEL_QUALITY).first()
+def outcome(spark, job, data_dir, output):
+    """The job's training rows, its held-out rows, and its own report on them."""
+    rows = job(spark, str(data_dir / "sf0.01"), output).toPandas()
+    report = written(spark, output, predictions.MODEL_QUALITY).first()
+    return rows[rows.data_split == "TRAIN"], rows[rows.data_split == "TEST"], (report.model, report.baseline)
 
 
 def test_material_accuracy(spark, data_dir, output):
-    report = quality(spark, predictions.predict_pipe_material, data_dir, output)
-    assert report.model >= report.baseline + 0.2
+    train, test, reported = outcome(spark, predictions.predict_pipe_material, data_dir, output)
+    model, baseline = ((test.known_code == guess).mean() for guess in (test.predicted_code, train.known_code.mode()[0]))
+    assert model >= baseline + 0.2
+    assert reported == pytest.approx((model, baseline))
 
 
 def test_year_error(spark, data_dir, output):
-    report = quality(spark, predictions.predict_year_constructed, data_dir, output)
-    assert report.model <= 0.7 * report.baseline
+    train, test, reported = outcome(spark, predictions.predict_year_constructed, data_dir, output)
+    guesses = test.predicted_year, train.known_year.median()
+    model, baseline = ((test.known_year - guess).abs().mean() for guess in guesses)
+    assert model <= 0.7 * baseline
+    assert reported == pytest.approx((model, baseline))
 
 
 def test_refusal_ranking(spark, data_dir, output):
-    assert quality(spark, predictions.predict_inspection_refusal, data_dir, output).model >= 0.7
+    _, test, reported = outcome(spark, predictions.predict_inspection_refusal, data_dir, output)
+    refused, accepted = (test.refusal_risk[test.refused == verdict].to_numpy() for verdict in (True, False))
+    rightly_ordered = (np.sign(refused[:, None] - accepted).mean() + 1) / 2
+    assert rightly_ordered >= 0.7
+    assert reported == pytest.approx((rightly_ordered, 0.5), abs=0.01)
 
 
 def test_held_out_years_do_not_reach_the_model(spark, small_source):
