@@ -33,6 +33,14 @@ def join_on(rows: DataFrame, other: DataFrame, key: str, how: str = "inner", als
     return rows.join(other.withColumnRenamed(key, twin), F.col(key).eqNullSafe(F.col(twin)) & also, how).drop(twin)
 
 
+def join_verdicts(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Join `documents` to `verdicts` on a fixed share of them, which grow with the corpus and are never broadcast.
+
+    Each task hashes its part of the narrow verdicts, which spares the texts a sort.
+    """
+    return join_on(documents, verdicts.hint("shuffle_hash"), "doc_id", how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup`, dealing the rows of each hot `key` over many tasks by their `spread_by`.
 

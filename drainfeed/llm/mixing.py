@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drainfeed.llm.frames import join_on, salted_join, unused_name
+from drainfeed.llm.frames import join_on, join_verdicts, salted_join, unused_name
 from drainfeed.operators.keyed import union_all
 from drainfeed.sources.folders import materialize
 
@@ -172,6 +172,6 @@ def mix_sources(
 def take_copies(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """Each row of `documents`, with all its columns, as often as `mix` has `copies` of its `doc_id`."""
     copies, copy = unused_name(documents, "copies"), unused_name(documents, "copy")
-    taken = materialize(mix.where("copies > 0").select("doc_id", F.col("copies").alias(copies)))
-    repeated = join_on(documents, taken, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
+    taken = mix.where("copies > 0").select("doc_id", F.col("copies").alias(copies))
+    repeated = join_verdicts(documents, taken, "inner").withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
     return repeated.drop(copies, copy)

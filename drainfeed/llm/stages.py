@@ -1,16 +1,15 @@
 """The steps from raw documents to training sequences. Each takes what the last one kept, and acts on its verdicts.
 
-A step decides on narrow rows and stores its decisions. Knowing their size, Spark broadcasts them if they are few
-and shuffles the documents to meet them if not. All steps but packing return every column that they were given,
-whatever its name. No documents give no rows, and a null `doc_id` is an id like any other. What the operators
-make of null, empty and very long texts and of ties holds here too.
+A step decides on narrow rows, and shuffles the texts at most once, to meet its decisions. All steps but packing
+return every column that they were given, whatever its name. No documents give no rows, and a null `doc_id` is an
+id like any other. What the operators make of null, empty and very long texts and of ties holds here too.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drainfeed.llm.decontamination import benchmark_matches
-from drainfeed.llm.frames import join_on, unused_name
+from drainfeed.llm.frames import join_on, join_verdicts, unused_name
 from drainfeed.llm.mixing import take_copies, word_count
 from drainfeed.llm.packing import pack_tokens
 from drainfeed.llm.quality import score_quality
@@ -20,14 +19,10 @@ from drainfeed.sources.folders import materialize
 from drainfeed.sources.tables import Source
 
 
-def _without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return join_on(documents, materialize(unwanted.select("doc_id").distinct()), "doc_id", "left_anti")
-
-
 def drop_low_quality(spark: SparkSession, documents: DataFrame, source: Source) -> DataFrame:
     """Keep what the quality classifier accepts; everything, if no labels apply. Rows with one id go together."""
     scores = score_quality(documents, corpus_table(spark, source, "labels"), site_address())
-    return _without(documents, scores.where("NOT keep"))
+    return join_verdicts(documents, scores.where("NOT keep").select("doc_id").distinct(), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source: Source) -> DataFrame:
@@ -35,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source: Sour
     verdicts = near_duplicate_groups(documents).groupBy("doc_id")
     verdicts = verdicts.agg(F.expr("any(doc_id <=> component_id) AS stays"), F.count("*").alias("row_count"))
     affected = materialize(verdicts.where("NOT stays OR row_count > 1"))
-    untouched = join_on(documents, affected.select("doc_id"), "doc_id", "left_anti")
+    untouched = join_verdicts(documents, affected.select("doc_id"), "left_anti")
     repeated = affected.where("stays").select("doc_id")
     if repeated.isEmpty():
         return untouched
@@ -50,7 +45,9 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source: Sour
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, source: Source) -> DataFrame:
     """Keep the documents that hold no copy of a benchmark item. Rows with one id go together."""
-    return _without(documents, benchmark_matches(documents, corpus_table(spark, source, "benchmark")))
+    matches = benchmark_matches(documents, corpus_table(spark, source, "benchmark"))
+    # Leaks are often few. Once they are stored Spark knows their size, and shuffles the texts only if it must.
+    return join_on(documents, materialize(matches.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, source: Source) -> DataFrame:
