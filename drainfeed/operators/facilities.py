@@ -21,22 +21,33 @@ RECORD_KEY = ["record_kind", "record_id"]
 _SELF_NAMED_PIPES = (4, 5)
 
 
+def _keyed_details(tables: Tables, kind: str) -> DataFrame:
+    """The raw detail records for inspections of `kind`, with their `RECORD_KEY`.
+
+    A manhole record comes twice, as it also serves, without its walls, facilities that only seem manholes.
+    """
+    roles = """
+        explode(CASE structure_kind
+            WHEN 'MANHOLE' THEN array('MANHOLE', 'PRESUMED_MANHOLE')
+            WHEN 'CATCHBASIN' THEN array('CATCHBASIN')
+        END)"""
+    table, record_kind, record_id = {
+        "MACP": ("access_structures", roles, "structureid"),
+        "PACP": ("drain_pipes", "'PIPE'", "CAST(pipeoi AS string)"),
+        "LACP": ("service_connections", "'SERVICE'", "connectionid"),
+    }[kind]
+    keyed = tables[table].selectExpr("*", f"{record_kind} AS record_kind", f"{record_id} AS record_id")
+    return keyed.where("record_id <> ''")
+
+
 def _structure_records(structures: DataFrame, codes: CodeLookup) -> DataFrame:
-    """A manhole record comes twice: whole, and without walls for facilities that only seem manholes."""
     coded = codes.add(structures, "SHAPE", "shape", "cover_shape")
     for part in ("cone", "bench", "channel"):
         coded = codes.add(coded, "WALL", part, f"{part}_code")
-    roles = F.expr("""
-        CASE structure_kind
-            WHEN 'MANHOLE' THEN array('MANHOLE', 'PRESUMED_MANHOLE')
-            WHEN 'CATCHBASIN' THEN array('CATCHBASIN')
-        END""")
     return (
         coded.withColumn("mh_use", assets.use_code("wwtype", assets.STRUCTURE_USES))
-        .withColumn("record_kind", F.explode(roles))
         .selectExpr(
-            "record_kind",
-            "structureid AS record_id",
+            *RECORD_KEY,
             "CAST(NULL AS string) AS record_reference",
             "mh_use",
             "cover_shape",
@@ -59,8 +70,7 @@ def _pipe_records(pipes: DataFrame, codes: CodeLookup) -> DataFrame:
     return coded.withColumns(
         {"record_reference": assets.pipe_reference("pipeid"), "pipe_use": assets.use_code("wwtype", assets.PIPE_USES)}
     ).selectExpr(
-        "'PIPE' AS record_kind",
-        "CAST(pipeoi AS string) AS record_id",
+        *RECORD_KEY,
         "record_reference",
         "pipe_use",
         "coalesce(material_code, nullif(material, '')) AS material",
@@ -87,8 +97,7 @@ def _connection_records(connections: DataFrame, codes: CodeLookup) -> DataFrame:
             "pipe_use": assets.use_code("recordtype", assets.LATERAL_USES),
         }
     ).selectExpr(
-        "'SERVICE' AS record_kind",
-        "connectionid AS record_id",
+        *RECORD_KEY,
         "record_reference",
         "pipe_use",
         "coalesce(material_code, nullif(pipetype, '')) AS material",
@@ -102,13 +111,8 @@ def _connection_records(connections: DataFrame, codes: CodeLookup) -> DataFrame:
 def detail_records(tables: Tables, kinds: Sequence[str]) -> DataFrame:
     """The coded detail records for `kinds`, with one row for each combination of matching codes."""
     codes = CodeLookup(tables["code_maps"])
-    builders = {
-        "MACP": (_structure_records, "access_structures"),
-        "PACP": (_pipe_records, "drain_pipes"),
-        "LACP": (_connection_records, "service_connections"),
-    }
-    records = union_all(build(tables[table], codes) for kind, (build, table) in builders.items() if kind in kinds)
-    return records.where("record_id <> ''")
+    builders = {"MACP": _structure_records, "PACP": _pipe_records, "LACP": _connection_records}
+    return union_all(build(_keyed_details(tables, kind), codes) for kind, build in builders.items() if kind in kinds)
 
 
 def with_each_kind(facilities: DataFrame, kinds: Sequence[str] = assets.KINDS) -> DataFrame:
@@ -165,8 +169,9 @@ def with_references(described: DataFrame) -> DataFrame:
 
 def facility_profiles(tables: Tables, kinds: Sequence[str] = assets.KINDS) -> DataFrame:
     """Every distinct description of each facility under each of its `kinds`; nulls without a record."""
-    records = detail_records(tables, kinds).distinct()
-    return with_references(left_join_many(with_each_kind(tables["facilities"], kinds), records, RECORD_KEY))
+    facilities, records = with_each_kind(tables["facilities"], kinds), detail_records(tables, kinds).distinct()
+    keys = union_all(_keyed_details(tables, kind).select(RECORD_KEY) for kind in kinds)
+    return with_references(left_join_many(facilities, records, RECORD_KEY, keys))
 
 
 def facility_references(tables: Tables) -> DataFrame:

@@ -117,12 +117,15 @@ class FeedSource:
         """The `feed_rows` of `records` that cover much of the history."""
         return feed_rows(records, self._cleaned(self._tasks), self.facilities, *extra)
 
-    def rows_of_few(self, records: DataFrame) -> DataFrame:
-        """The `feed_rows` of stored `records`. Only their own tasks are cleaned and their own facilities described."""
-        tasks = self._tasks.join(records.select("wotask_oi").distinct(), "wotask_oi", "left_semi")
-        kinds = self._kinds.join(records.select("facilityoi").distinct(), "facilityoi", "left_semi")
+    def tasks_of(self, ids: DataFrame) -> DataFrame:
+        """The feed columns of only the tasks in the single column `ids`. No other description is cleaned."""
+        return self._cleaned(self._tasks.join(ids.toDF("wotask_oi").distinct(), "wotask_oi", "left_semi"))
+
+    def facilities_of(self, ids: DataFrame) -> DataFrame:
+        """The feed columns of only the facilities in the single column `ids`."""
+        kinds = self._kinds.join(ids.toDF("facilityoi").distinct(), "facilityoi", "left_semi")
         details = attach(self._details, kinds.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
-        return feed_rows(records, self._cleaned(tasks), _feed_facilities(kinds, details))
+        return _feed_facilities(kinds, details)
 
 
 def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -162,26 +165,31 @@ def unabsorbed(winners: DataFrame, feed: DataFrame, merged_before: DataFrame) ->
     return compared.where(is_ahead).drop("stored", "absorbed")
 
 
-def plan_merge(changes: DataFrame, feed: DataFrame) -> DataFrame:
-    """Give each change its `merge_action`: INSERTED, UPDATED or CONFLICT.
-
-    An updated row keeps the stored `inspection_type`. A conflict is an id that the feed holds under
-    another project, which is returned as `stored_project_sid`. Only three columns of the feed are read.
-    """
-    stored = feed.selectExpr(
+def stored_identities(feed: DataFrame) -> DataFrame:
+    """The three columns of the feed that decide what a change does to it."""
+    return feed.selectExpr(
         "inspectionid", "project_sid AS stored_project_sid", "inspection_type AS stored_type", "true AS is_stored"
     )
+
+
+def with_merge_action(compared: DataFrame) -> DataFrame:
+    """Give changes that were left-joined to `stored_identities` their `merge_action`: INSERTED, UPDATED or CONFLICT.
+
+    An updated row keeps the stored `inspection_type`. A conflict is an id that the feed holds under another project.
+    """
     action = F.expr("""
         CASE WHEN is_stored IS NULL THEN 'INSERTED'
              WHEN stored_project_sid = project_sid THEN 'UPDATED'
              ELSE 'CONFLICT'
         END""")
-    return (
-        changes.join(stored, "inspectionid", "left")
-        .withColumn("merge_action", action)
-        .withColumn("inspection_type", F.expr("if(merge_action = 'UPDATED', stored_type, inspection_type)"))
-        .drop("stored_type", "is_stored")
-    )
+    kind = F.expr("if(merge_action = 'UPDATED', stored_type, inspection_type)")
+    return compared.withColumn("merge_action", action).withColumn("inspection_type", kind)
+
+
+def plan_merge(changes: DataFrame, feed: DataFrame) -> DataFrame:
+    """The `changes` with the `merge_action` that each has on `feed`, and with the `stored_project_sid`."""
+    compared = changes.join(stored_identities(feed), "inspectionid", "left")
+    return with_merge_action(compared).drop("stored_type", "is_stored")
 
 
 def accepted_changes(planned: DataFrame) -> DataFrame:

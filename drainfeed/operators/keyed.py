@@ -32,12 +32,15 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
-def left_join_many(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join_many(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], match_keys: DataFrame | None = None
+) -> DataFrame:
     """A left join in which one key may have very many `matches`.
 
-    Spark cannot split the right side of an outer join, so this is an inner join plus the rest.
+    Spark cannot split the right side of an outer join, so this is an inner join plus the rest. `match_keys` is a
+    cheaper source of the keys in `matches`, which spares computing those twice.
     """
-    unmatched = attach(rows, matches.select(*keys).distinct(), keys, "left_anti")
+    unmatched = attach(rows, (match_keys or matches).select(*keys).distinct(), keys, "left_anti")
     return union_all([rows.join(matches, list(keys)), unmatched])
 
 

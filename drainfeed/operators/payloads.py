@@ -163,9 +163,10 @@ def inspection_documents(sendable: DataFrame) -> DataFrame:
 def archive_rows(sendable: DataFrame) -> DataFrame:
     """The documents in `ARCHIVE_SCHEMA`, ordered so that a search for one project reads few files.
 
-    The inspection id is part of the order so that a very large project spreads over many files.
+    Rebalancing spreads a very large project over many files. Unlike a sort, it does not compute its input twice.
     """
-    return inspection_documents(sendable.orderBy("project_sid", "inspectionid"))
+    by_project = sendable.hint("rebalance", "project_sid").sortWithinPartitions("project_sid", "inspectionid")
+    return inspection_documents(by_project)
 
 
 def _request_values(sendable: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def merge_into_feed(run: Run, origin: feed.FeedSource, only_new: bool = False) -
 
     def write_feed() -> None:
         if only_new:
-            table.upsert(origin.rows_of_few(accepted), label)
+            tasks = origin.tasks_of(accepted.select("wotask_oi"))
+            table.upsert(feed.feed_rows(accepted, tasks, origin.facilities_of(accepted.select("facilityoi"))), label)
         else:
             table.replace(before.join(accepted, "inspectionid", "left_anti").unionByName(origin.rows(accepted)), label)
 

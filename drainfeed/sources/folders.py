@@ -67,7 +67,9 @@ class Folder:
     def read(self, schema: StructType | str, only: Sequence[str] | None = None) -> DataFrame:
         """The rows in this folder at any depth, or in `only` some of its entries."""
         paths = [self.path] if only is None else [(self / name).path for name in only]
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        # The limit lets the optimizer drop joins with nothing.
+        return rows if paths else rows.limit(0)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:

@@ -21,9 +21,9 @@ from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, resu
 # record has replaced the starting row.
 _STANDING = {
     "inspectionid": "string",
-    "was_stored": "boolean",
-    "project_sid": "string",
-    "inspection_type": "string",
+    "is_stored": "boolean",
+    "stored_project_sid": "string",
+    "stored_type": "string",
     "best": "struct<lastupdate_dttm: timestamp_ntz, workhistoryoi: bigint>",
     "was_updated": "boolean",
 }
@@ -31,20 +31,14 @@ _STANDING = {
 
 def _plan_batch(winners: DataFrame, standing: DataFrame) -> DataFrame:
     """The batch's `winners` that also beat every version that came before, with their `merge_action`."""
-    earlier = standing.selectExpr("inspectionid", "best", "was_updated", "inspection_type AS starting_type")
-    ahead = winners.join(earlier, "inspectionid", "left")
-    ahead = ahead.where(F.isnull("best") | (F.struct("lastupdate_dttm", "workhistoryoi") > F.col("best")))
-    return feed.plan_merge(ahead.drop("best"), standing.where("was_stored"))
+    compared = winners.join(standing, "inspectionid", "left")
+    ahead = compared.where(F.isnull("best") | (F.struct("lastupdate_dttm", "workhistoryoi") > F.col("best")))
+    return feed.with_merge_action(ahead.drop("best"))
 
 
 def _new_standing(planned: DataFrame) -> DataFrame:
-    return planned.selectExpr(
-        "inspectionid",
-        "merge_action <> 'INSERTED' AS was_stored",
-        "stored_project_sid AS project_sid",
-        "starting_type AS inspection_type",
-        "struct(lastupdate_dttm, workhistoryoi) AS best",
-        "merge_action = 'UPDATED' AS was_updated",
+    return planned.withColumns(
+        {"best": F.struct("lastupdate_dttm", "workhistoryoi"), "was_updated": F.expr("merge_action = 'UPDATED'")}
     )
 
 
@@ -69,21 +63,32 @@ def stream_feed_upsert(
         starting_feed = table.read(before=f"{run.job}.")
         standing = BucketedTable(run.output / "tables" / run.job, ["inspectionid"], _STANDING)
 
-        def merge(batch: Run, history: DataFrame) -> None:
-            winners, label = materialize(origin.winners(history)), batch.label("merge")
-            earlier = standing.lookup(winners.select("inspectionid"), before=label)
-            planned = batch.record(FEED_CHANGES, _plan_batch(winners, earlier))
-            batch.side_by_side(lambda: apply(batch, planned), lambda: standing.upsert(_new_standing(planned), label))
-
-        def apply(batch: Run, planned: DataFrame) -> None:
-            rows = origin.rows_of_few(feed.accepted_changes(planned))
-            undone = batch.record(ID_CONFLICTS, feed.conflicting_changes(planned)).where("was_updated")
+        def decide(batch: Run, history: DataFrame) -> DataFrame:
+            ids = feed.identified(history).select("inspectionid").distinct()
+            earlier = standing.lookup(ids, before=batch.label("merge"))
+            return batch.record(FEED_CHANGES, _plan_batch(origin.winners(history), earlier))
+
+        def apply(batch: Run, planned: DataFrame, tasks: DataFrame, facilities: DataFrame) -> None:
+            rows = feed.feed_rows(feed.accepted_changes(planned), tasks, facilities)
+            undone = feed.conflicting_changes(planned).where("was_updated")
             # This is rare, and the only reason to read whole rows of the feed.
             if not undone.isEmpty():
                 rows = rows.unionByName(starting_feed.join(undone, "inspectionid", "left_semi"))
             table.upsert(rows, batch.label("merge"))
 
-        at_start = union_all([no_rows(spark, _STANDING), starting_feed.withColumn("was_stored", F.lit(True))])
+        def merge(batch: Run, history: DataFrame) -> None:
+            planned, tasks, facilities = batch.side_by_side(
+                lambda: decide(batch, history),
+                lambda: materialize(origin.tasks_of(history.select("wotask_oi"))),
+                lambda: materialize(origin.facilities_of(history.select("facility_oi"))),
+            )
+            batch.side_by_side(
+                lambda: apply(batch, planned, tasks, facilities),
+                lambda: standing.upsert(_new_standing(planned), batch.label("merge")),
+                lambda: batch.save(ID_CONFLICTS, feed.conflicting_changes(planned)),
+            )
+
+        at_start = union_all([no_rows(spark, _STANDING), feed.stored_identities(starting_feed)])
         stream, _ = run.side_by_side(
             lambda: read_stream(run, "work_history", batches), lambda: standing.replace(at_start, "start")
         )
