@@ -9,11 +9,13 @@ passed a fork may arrive twice, so each node carries a bitmap of the forks that
 and one range of its forks, and turns each bitmap into sums at once.
 """
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from drainfeed.operators.graph import connected_components, follow, sum_along, s
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.sources.folders import materialize
 
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FORKS_PER_TASK = 16_384
 
 # A chord adds this 95-bit hash at its start and subtracts it at its end. A subtree's stamps thus cancel just if
