@@ -53,7 +53,7 @@ def test_packing_equals_best_fit_by_search(lengths):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.text(" |\n\t\xa0　ast'1.é漢\U0001f600"), min_size=1, max_size=5))
+@given(st.lists(st.text(" |\n\t\xa0\u3000ast'1.é漢\U0001f600"), min_size=1, max_size=5))
 def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
     found = [ids.tolist() for ids in tokenizer.encode([text.encode() for text in texts])]
     assert found == [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id] for text in texts]

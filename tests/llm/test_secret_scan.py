@@ -51,8 +51,8 @@ def test_forward_backward_equals_the_sum_over_all_paths():
 def test_strict_spans_equal_the_plain_rules(spark):
     random = Random(0)
     pieces = [
-        "Password", "passwd=", "TOKEN: ", "api_key", "apiKey = '", "ſecret=", "toKen=", "AKIA", "ABCDEFGH2345",
-        "0123456789ab", "deadbeefdead", "abc", *"\"'=: \né\U0001f600",
+        "Password", "passwd=", "TOKEN: ", "api_key", "apiKey = '", "\u017fecret=", "to\u212aen=", "AKIA",
+        "ABCDEFGH2345", "0123456789ab", "deadbeefdead", "abc", *"\"'=: \né\U0001f600",
     ]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 14))) for _ in range(3000)]
     found = by_id(secrets_report(spark, {"documents": texts_frame(spark, texts)}))

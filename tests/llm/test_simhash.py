@@ -62,7 +62,7 @@ def test_groups_match_brute_force(spark):
     for step in range(60):
         words[step * 6] = f"edit{step}"
         texts.append(" ".join(words))
-    texts += [prose(n % 20) for n in range(60)] + ["Ab", "aB \x0b", "É b", "é b", "a b", "a b", "a\tb", "a b c d"]
+    texts += [prose(n % 20) for n in range(60)] + ["Ab", "aB \x0b", "É b", "é b", "a\u00a0b", "a b", "a\tb", "a b c d"]
     prints = [plain_fingerprint(text) for text in texts]
     near = [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 3]
     groups = smallest_reachable(range(len(texts)), near)
