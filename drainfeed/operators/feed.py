@@ -18,6 +18,7 @@ from drainfeed.operators.facilities import RECORD_KEY, detail_records, with_firs
 from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, view_text, with_inspection_id
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
 from drainfeed.settings import Settings
+from drainfeed.sources.folders import materialize
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS
 from drainfeed.sources.tables import Tables
 
@@ -123,7 +124,7 @@ class FeedSource:
 
     def facilities_of(self, ids: DataFrame) -> DataFrame:
         """The feed columns of only the facilities in the single column `ids`."""
-        kinds = self._kinds.join(ids.toDF("facilityoi").distinct(), "facilityoi", "left_semi")
+        kinds = materialize(self._kinds.join(ids.toDF("facilityoi").distinct(), "facilityoi", "left_semi"))
         details = attach(self._details, kinds.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
         return _feed_facilities(kinds, details)
 

@@ -464,6 +464,21 @@ EXPECTED = {
     "stream_fault_bursts": table(
         "endpoint first_fault_at last_fault_at fault_count", ("CHANGE", at(1, 10, 0, 1), at(1, 10, 0, 5), 3)
     ),
+    "approx_facilities_inspected": table(
+        "site_oi time_period facility_estimate",
+        *[
+            (site, period, count)
+            for site, count in ((58, 4), (7, 1), (None, 1))
+            for period in ("2025-01", "2025", "all")
+        ],
+    ),
+    "approx_reply_latency": table(
+        "endpoint sent_month call_count p50_ms p99_ms",
+        ("INSPECTION", "2025-01", 2, 1000, 1000), ("CHANGE", "2025-01", 3, 1000, 1000),
+    ),
+    "approx_heavy_tasks": table(
+        "wotask_oi row_estimate total_rows", (1, 5, 9), *[(task, 1, 9) for task in (2, 3, 4, 99)]
+    ),
     "pipe_network_components": table(
         "node_id component_id node_count pipe_count",
         *[(node, "CB2", 3, 2) for node in ("CB2", "MH1", "OUT")], *[(node, "L1", 2, 2) for node in ("L1", "L2")],
