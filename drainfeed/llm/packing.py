@@ -36,8 +36,8 @@ COLUMNS = (
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODED_AT_ONCE = 1 << 23
+# The more text is encoded at once, the more of its words are repeats, and the more memory it takes.
+_ENCODED_AT_ONCE = 1 << 22
 
 # Parts the words in one call of the tokenizer. No word holds it, as a text is cut before that space.
 _WORD_BREAK = "| |"
@@ -193,7 +193,7 @@ def pack_tokens(
 
     Null and empty texts are a single end id. Long texts are cut at multiples of `row_length` and lose nothing.
     Segments of equal length are placed in the order of their documents' hashes. Repeated rows are packed as often
-    as they occur, and a null `doc_id` is kept. No documents give no rows. Other columns are ignored.
+    as they occur, in one pack, and a null `doc_id` is kept. No documents give no rows. Other columns are ignored.
     """
     if not 0 < row_length <= 1 << 16:
         raise ValueError("row_length must be from 1 to 65,536")
@@ -211,6 +211,8 @@ def pack_tokens(
             ]
             rows_done[pack] += len(rows)
             yield pa.RecordBatch.from_pylist(rows, schema)
+            # The worker outlives this task, and would otherwise keep all the memory that Arrow has ever used.
+            pa.default_memory_pool().release_unused()
 
     dealt = texts.withColumn("draw", F.xxhash64("doc_id", "text")).withColumn("pack", F.pmod("draw", F.lit(packs)))
     return dealt.repartition("pack").sortWithinPartitions("pack", "draw").mapInArrow(pack_partition, COLUMNS)
