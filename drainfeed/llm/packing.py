@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from drainfeed.llm.batches import arrow_schema, small_batches, text_bytes
 from drainfeed.llm.frames import id_and_text
-from drainfeed.sources.folders import Folder
+from drainfeed.sources.folders import Folder, materialize
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -39,6 +39,9 @@ COLUMNS = (
 # The more text is encoded at once, the more of its words are repeats, and the more memory it takes.
 _ENCODED_AT_ONCE = 1 << 22
 
+# The copies of a row are a flood if they fill more than a pack and more than one part in this many of the corpus.
+_MAX_FLOODS = 1 << 14
+
 # Parts the words in one call of the tokenizer. No word holds it, as a text is cut before that space.
 _WORD_BREAK = "| |"
 
@@ -139,21 +142,59 @@ def best_fit_decreasing(lengths: Sequence[int], row_length: int) -> list[list[in
     return list(rows.values())
 
 
+def _dealt(texts: DataFrame, pack_bytes: int) -> DataFrame:
+    """`texts` with their `pack`, a `draw` that orders them in it, and the number of `copies` that each stands for.
+
+    Equal rows draw the same pack. A flood of them is therefore merged before the shuffle, and dealt out in portions.
+    """
+    texts, size = texts.withColumn("draw", F.xxhash64("doc_id", "text")), F.expr("coalesce(octet_length(text), 0) + 1L")
+    sizes = materialize(texts.select("draw", size.alias("bytes")))
+    total = sizes.selectExpr("coalesce(sum(bytes), 0)").first()[0]
+    portion_bytes = max(pack_bytes, total // _MAX_FLOODS)
+    groups = sizes.groupBy("draw").agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes"))
+    floods = [row.draw for row in groups.where(f"copies > 1 AND bytes > {portion_bytes}").select("draw").collect()]
+    portions = (
+        texts.where(F.col("draw").isin(floods))
+        .groupBy("doc_id", "text", "draw")
+        .count()
+        .withColumn("parts", F.least("count", F.ceil(F.col("count") * size / portion_bytes)))
+        .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+        .selectExpr("doc_id", "text", "draw ^ part AS draw", "(count + part) div parts AS copies")
+    )
+    dealt = texts.where(~F.col("draw").isin(floods)).withColumn("copies", F.lit(1)).unionByName(portions)
+    return dealt.withColumn("pack", F.pmod("draw", F.lit(total // pack_bytes + 1)))
+
+
+def _segmented(
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, row_length: int
+) -> Iterator[tuple[int, int, list[Segment]]]:
+    """For every copy of a document in the sorted `batches`: its pack, how many copies came before, and its segments."""
+    last_draw, earlier = None, 0
+    for rows in small_batches(batches, _ENCODED_AT_ONCE):
+        columns = [rows[name].to_pylist() for name in ("pack", "draw", "copies", "doc_id")]
+        for pack, draw, copies, doc_id, tokens in zip(*columns, tokenizer.encode(text_bytes(rows).to_pylist())):
+            segments = [Segment(doc_id, at, tokens[at : at + row_length]) for at in range(0, len(tokens), row_length)]
+            first = earlier if draw == last_draw else 0
+            last_draw, earlier = draw, first + copies
+            for copy in range(first, earlier):
+                yield pack, copy, segments
+
+
 def _segment_groups(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, row_length: int, max_tokens: int
+    documents: Iterable[tuple[int, int, list[Segment]]], max_tokens: int
 ) -> Iterator[tuple[int, list[Segment]]]:
-    """The segments of each `pack` of the sorted `batches`; in several portions if it exceeds `max_tokens`."""
-    current, segments, held = None, [], 0
-    for rows in small_batches(batches, _ENCODED_AT_ONCE):
-        encoded = tokenizer.encode(text_bytes(rows).to_pylist())
-        for pack, doc_id, tokens in zip(rows["pack"].to_pylist(), rows["doc_id"].to_pylist(), encoded):
-            if segments and (pack != current or held >= max_tokens):
-                yield current, segments
-                segments, held = [], 0
-            segments += [Segment(doc_id, at, tokens[at : at + row_length]) for at in range(0, len(tokens), row_length)]
-            current, held = pack, held + len(tokens)
-    if segments:
-        yield current, segments
+    """Each pack with the segments to lay out together, at most about `max_tokens` at a time.
+
+    The copies of a document take turns between two layouts. Being equally long, they would otherwise share a row.
+    """
+    current, layouts, held = None, ([], []), 0
+    for pack, copy, segments in documents:
+        if pack != current or held >= max_tokens:
+            yield from ((current, layout) for layout in layouts if layout)
+            current, layouts, held = pack, ([], []), 0
+        layouts[copy % 2].extend(segments)
+        held += sum(len(segment.tokens) for segment in segments)
+    yield from ((current, layout) for layout in layouts if layout)
 
 
 def _packed_row(segments: Iterable[Segment], tokenizer: Tokenizer, row_length: int) -> dict:
@@ -193,17 +234,16 @@ def pack_tokens(
 
     Null and empty texts are a single end id. Long texts are cut at multiples of `row_length` and lose nothing.
     Segments of equal length are placed in the order of their documents' hashes. Repeated rows are packed as often
-    as they occur, in one pack, and a null `doc_id` is kept. No documents give no rows. Other columns are ignored.
+    as they occur, and a document that occurs twice is not packed beside itself. A null `doc_id` is kept. No documents
+    give no rows. Other columns are ignored.
     """
     if not 0 < row_length <= 1 << 16:
         raise ValueError("row_length must be from 1 to 65,536")
     ranks, schema = Path(rank_file or default_rank_file()).read_bytes(), arrow_schema(COLUMNS)
-    texts = id_and_text(documents)
-    packs = (texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1L)").first()[0] or 0) // pack_bytes + 1
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, rows_done = Tokenizer(ranks), defaultdict(int)
-        for pack, segments in _segment_groups(batches, tokenizer, row_length, pack_bytes):
+        for pack, segments in _segment_groups(_segmented(batches, tokenizer, row_length), pack_bytes):
             layout = best_fit_decreasing([len(segment.tokens) for segment in segments], row_length)
             rows = [
                 {"pack": pack, "sequence": number, **_packed_row((segments[at] for at in row), tokenizer, row_length)}
@@ -214,7 +254,7 @@ def pack_tokens(
             # The worker outlives this task, and would otherwise keep all the memory that Arrow has ever used.
             pa.default_memory_pool().release_unused()
 
-    dealt = texts.withColumn("draw", F.xxhash64("doc_id", "text")).withColumn("pack", F.pmod("draw", F.lit(packs)))
+    dealt = _dealt(id_and_text(documents), pack_bytes)
     return dealt.repartition("pack").sortWithinPartitions("pack", "draw").mapInArrow(pack_partition, COLUMNS)
 
 

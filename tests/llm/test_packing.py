@@ -1,7 +1,7 @@
 """Packed rows decode back to the documents, and are as full as plain best fit makes them."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -79,11 +79,23 @@ def test_many_packs_do_not_depend_on_partitioning(spark, tokenizer):
     assert decoded(first, tokenizer) == dict(enumerate(texts))
 
 
-def test_a_flood_of_one_row_is_packed_in_portions(spark):
-    flood = spark.range(2000).selectExpr("1L AS doc_id", "'a b c' AS text")
-    packed = pack_tokens(flood, 8, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), 400).toArrow()
+def test_a_flood_of_one_row_is_spread_over_the_packs(spark):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    floods = (spark.range(2000, numPartitions=n).selectExpr("1L AS doc_id", "'a b c' AS text") for n in (1, 7))
+    packed, again = (pack_tokens(flood, 8, rank_file, 400).sort("pack", "sequence").toArrow() for flood in floods)
+    assert packed == again
     assert segments_of(packed) == {(1, 0): [[64, 275, 269, 50256]] * 2000}
-    assert sorted(packed["sequence"].to_pylist()) == list(range(1000))
+    pack_sizes = Counter(packed["pack"].to_pylist()).values()
+    assert max(pack_sizes) < 110 and sum(pack_sizes) < 1040
+    assert packed["sequence"].to_pylist() == [number for size in pack_sizes for number in range(size)]
+
+
+def test_a_document_taken_twice_is_not_packed_beside_itself(spark):
+    documents = texts_frame(spark, [prose(n, n % 70) for n in range(200)])
+    packed = pack_tokens(documents.union(documents.where("doc_id % 3 > 0")), 128, pack_bytes=20_000).toArrow()
+    assert all(len(set(doc_ids)) == len(doc_ids) for doc_ids in packed["doc_ids"].to_pylist())
+    taken = {(doc_id, len(copies)) for (doc_id, _), copies in segments_of(packed).items()}
+    assert taken == {(n, 2 if n % 3 else 1) for n in range(200)}
 
 
 def test_odd_rows(spark, tokenizer):
