@@ -70,12 +70,13 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> pa.Table:
     return thinned(rows, 2 * size, *keys).orderBy("draw").limit(size).drop("draw").toArrow()
 
 
-def ranked(rows: DataFrame, order: Column) -> DataFrame:
-    """Number `rows` from 0 in `order` as `rank`. Only one count per task passes through a single task.
+def ranked(rows: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
+    """Number `rows` from 0 in `order` as column `name`. Only one count per task passes through a single task.
 
     The ranges are stored, because their bounds come from a sample and would differ if computed twice.
     """
-    ranges = materialize(rows.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
-    offsets = ranges.groupBy("part").count().selectExpr("part", "sum(count) OVER (ORDER BY part) - count AS earlier")
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
-    return ranges.join(F.broadcast(offsets), "part").withColumn("rank", rank).drop("part", "earlier")
+    part, earlier = unused_name(rows, "part"), unused_name(rows, "earlier")
+    ranges = materialize(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    offsets = ranges.groupBy(part).count().selectExpr(part, f"sum(count) OVER (ORDER BY {part}) - count AS {earlier}")
+    rank = F.col(earlier) + F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
+    return ranges.join(F.broadcast(offsets), part).withColumn(name, rank).drop(part, earlier)

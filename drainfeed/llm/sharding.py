@@ -9,7 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drainfeed.llm.frames import task_count, unused_name
+from drainfeed.llm.frames import ranked, task_count, unused_name
+from drainfeed.sources.folders import materialize
 
 ROUNDS = 6
 
@@ -20,6 +21,9 @@ _LONGEST_WALK = 64
 # Bounds the table of range offsets, which is summed in one task and broadcast, to 262,144 rows.
 _MAX_RANGE_BITS = 18
 
+# A range is crowded if it has so many times the rows of an even one, and so many more.
+_CROWDED_FACTOR, _CROWDED_MARGIN = 16, 100
+
 
 def _quotient(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
@@ -49,20 +53,36 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     return F.aggregate(round_keys, number.cast("long"), one_round, walk)
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*["`" + name.replace("`", "``") + "`" for name in hashable])
+
+
 def with_row_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number `rows` from 0 as column `name`, in the order of their `key`'s hash, however they are partitioned.
 
     The hash's leading bits cut that order into even ranges without sampling. A first pass over the keys
-    counts the ranges, and then each is numbered on its own.
+    counts the ranges, and then each is numbered on its own. Ranges that a hot key crowds are numbered in the
+    same order by a sort over all tasks, which parts even rows that are equal throughout.
     """
-    part, before = unused_name(rows, "part"), unused_name(rows, "rows_before")
+    part, before, tie = (unused_name(rows, stem) for stem in ("part", "rows_before", "tie"))
     bits = min((16 * task_count(rows)).bit_length(), _MAX_RANGE_BITS)
     ranged = rows.withColumn(part, F.shiftright(F.xxhash64(key), 64 - bits))
-    offsets = ranged.groupBy(part).count().selectExpr(part, f"sum(count) OVER (ORDER BY {part}) - count AS {before}")
-    content = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind and "variant" not in kind]
-    in_range = Window.partitionBy(part).orderBy(F.xxhash64(key), F.xxhash64(*content))
-    number = F.col(before) + F.row_number().over(in_range) - 1
-    return ranged.join(F.broadcast(offsets), part).withColumn(name, number).drop(part, before)
+    limit = f"{_CROWDED_FACTOR} * sum(count) OVER () / {1 << bits} + {_CROWDED_MARGIN}"
+    ranges = materialize(ranged.groupBy(part).count().withColumn("crowded", F.expr(f"count > {limit}")))
+
+    def offset_by(counted: str, among: str) -> DataFrame:
+        offsets = ranges.withColumn(before, F.expr(f"sum({counted}) OVER (ORDER BY {part}) - {counted}"))
+        return ranged.join(F.broadcast(offsets.where(among).select(part, before)), part)
+
+    order = F.xxhash64(key), _content_hash(rows)
+    in_range = F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
+    numbered = offset_by("count", "NOT crowded").withColumn(name, in_range)
+    if not ranges.where("crowded").isEmpty():
+        # The sort itself counts the rows of earlier crowded ranges.
+        crowd = offset_by("if(crowded, 0, count)", "crowded").withColumn(tie, F.monotonically_increasing_id())
+        numbered = numbered.unionByName(ranked(materialize(crowd), *order, F.col(tie), name=name).drop(tie))
+    return numbered.withColumn(name, F.col(before) + F.col(name)).drop(part, before)
 
 
 def assign_shards(rows: DataFrame, shard_count: int, key: str = "doc_id", seed: int = 0) -> DataFrame:

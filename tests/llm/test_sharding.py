@@ -8,9 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from drainfeed.llm.queries import shard_assignments
-from drainfeed.llm.sharding import assign_shards, permuted, write_shards
+from drainfeed.llm.sharding import assign_shards, permuted, with_row_numbers, write_shards
 from drainfeed.llm.statements import DOCUMENT_SIZES_SQL, SHARD_SLOTS_SQL
-from tests.llm.support import ODD_ROWS, assert_matches_statement, no_documents, odd_documents, runs_python
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_matches_statement,
+    no_documents,
+    odd_documents,
+    runs_python,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, session_settings
 
 
@@ -36,6 +43,22 @@ def test_places_depend_on_the_seed_and_not_on_partitioning(spark):
     assert places(2, seed=1) == places(11, seed=1) != places(2, seed=2)
 
 
+def test_hot_keys_and_floods_are_numbered_in_order_by_many_tasks(spark):
+    # A third of the rows are copies of one, and another third have a null key.
+    rows = spark.range(9000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS doc_id", "if(id % 3 = 0, '', string(id)) AS text"
+    )
+    rows = with_clashing_columns(rows).withColumns({"tie": F.lit(1), "earlier": F.lit(2), "odd.name": F.lit(3)})
+    many_tasks = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        numbered = with_row_numbers(rows, "doc_id", "number")
+        found = sorted(numbered.select("number", F.spark_partition_id().alias("task"), "doc_id", "text").collect())
+    in_order = rows.orderBy(F.xxhash64("doc_id"), F.xxhash64(*[f"`{name}`" for name in rows.columns])).collect()
+    assert numbered.columns == [*rows.columns, "number"] and not runs_python(numbered)
+    assert [(row.number, row.doc_id, row.text) for row in found] == [(n, *row[:2]) for n, row in enumerate(in_order)]
+    assert np.bincount([row.task for row in found]).max() < 900
+
+
 def test_query_fills_even_gapless_shards_without_python(spark, small_source):
     result = shard_assignments(spark, small_source)
     assert_matches_statement(result, SHARD_SLOTS_SQL, small_source)
