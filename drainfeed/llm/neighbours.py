@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with a forest of random-projection trees.
 
 The trees' planes are fitted on a bounded sample, and every vector is filed under one leaf of each tree. A query
-walks all trees through one priority queue, nearest leaves first. Queries and vectors then meet leaf by leaf, in
-blocks of bounded size, where the candidates are scored exactly.
+walks all trees through one priority queue, nearest leaves first. Queries and vectors then meet branch by branch,
+a branch being a few neighbouring leaves, in blocks of bounded size. There the candidates are scored exactly.
 
 How many leaves a query visits is not guessed: it is measured, against brute force for a sample of the queries.
 """
@@ -10,6 +10,7 @@ How many leaves a query visits is not guessed: it is measured, against brute for
 import heapq
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from drainfeed.llm.batches import arrow_schema
 from drainfeed.llm.frames import bounded_sample
 from drainfeed.sources.folders import materialize
 from drainfeed.sources.tables import no_rows
@@ -25,7 +27,19 @@ log = logging.getLogger(__name__)
 
 COLUMNS = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
 
-_SAMPLE_ROWS_PER_LEAF = 8
+# The sample has so many rows, or so many per leaf if that is more.
+_LEAST_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LEAF = 16_384, 8
+
+# However wide the vectors are, this bounds the sample to 128 MB, and so each tree to about 16 MB.
+_MAX_SAMPLE_VALUES = 1 << 24
+
+# A tree has at least so many branches, so that even a small table is shared among tasks.
+_LEAST_BRANCHES = 16
+
+_PAIRS_AT_ONCE = 1 << 20
+
+# Row numbers of some queries and of some vectors, each of which is a candidate for each of those queries.
+Meeting = tuple[np.ndarray, np.ndarray]
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -102,27 +116,60 @@ class Forest:
         return visited
 
 
-def _best_pairs(queries: pa.Table, vectors: pa.Table, width: int, k: int) -> pa.Table:
-    """For each of `queries` its `k` best `vectors` but itself, as `query_id`, the vector's columns and `score`.
+def forest_shape(count: int, width: int, sample_size: int) -> tuple[int, int]:
+    """The rows to sample of `count` vectors, and the depth that gives about as many leaves as rows per leaf."""
+    depth = (count.bit_length() - 1) // 2
+    wanted = max(_LEAST_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LEAF << depth)
+    rows = min(wanted, count, sample_size, _MAX_SAMPLE_VALUES // width)
+    return rows, max(1, min(depth, (rows // _SAMPLE_ROWS_PER_LEAF).bit_length() - 1))
 
-    A matrix product makes a shortlist, with room for its rounding. Scores are then summed from left to right,
-    so that a pair scores the same to the last bit in whichever block it meets.
-    """
-    left, right = _matrix(queries, width), _matrix(vectors, width)
-    query_ids, vec_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    listed = query_ids[:, None] != vec_ids
-    if len(vec_ids) > k:
-        rough = np.where(listed, left @ right.T, -np.inf)
-        slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
-        listed &= rough >= (np.partition(rough, -k, axis=1)[:, -k] - slack)[:, None]
-    query, vector = np.nonzero(listed)
+
+def _exact_scores(left: np.ndarray, right: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Inner products summed from left to right, so that a pair scores the same to the last bit wherever it meets."""
     scores = np.zeros(len(query))
     for query_values, vector_values in zip(left.T, right.T):
         scores += query_values[query] * vector_values[vector]
-    order = np.lexsort((vec_ids[vector], -scores, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    found = vectors.drop_columns("embedding").take(vector[best])
-    return found.add_column(0, "query_id", [query_ids[query[best]]]).append_column("score", [scores[best]])
+    return scores
+
+
+def _tiles(meetings: Iterable[Meeting]) -> Iterator[Meeting]:
+    for asking, filed in meetings:
+        step = max(1, _PAIRS_AT_ONCE // len(filed))
+        yield from ((asking[first : first + step], filed) for first in range(0, len(asking), step))
+
+
+def _best_pairs(queries: pa.Table, vectors: pa.Table, meetings: Iterable[Meeting], width: int, k: int) -> pa.Table:
+    """Each query's `k` best of the other vectors that it meets, as `query_id`, the vector's columns and `score`.
+
+    A matrix product, with room for its rounding, tells which candidates could displace one of the best so far.
+    Only those are scored exactly.
+    """
+    left, right = _matrix(queries, width), _matrix(vectors, width)
+    query_ids, vec_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
+    slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max(initial=0)
+    best, best_scores = np.full((len(left), k), -1), np.full((len(left), k), -np.inf)
+    for asking, filed in _tiles(meetings):
+        is_other = query_ids[asking, None] != vec_ids[filed]
+        rough = np.where(is_other, left[asking] @ right[filed].T, -np.inf)
+        bar = np.partition(np.hstack([best_scores[asking], rough]), -k, axis=1)[:, -k] - slack[asking]
+        line, column = np.nonzero(is_other & (rough >= bar[:, None]))
+        query, vector, challenged = asking[line], filed[column], np.unique(asking[line])
+        scores = np.append(best_scores[challenged], _exact_scores(left, right, query, vector))
+        query, vector = np.append(np.repeat(challenged, k), query), np.append(best[challenged], vector)
+        order = np.lexsort((vec_ids[vector], -scores, query))
+        winners = order[np.searchsorted(query[order], challenged)[:, None] + np.arange(k)]
+        best[challenged], best_scores[challenged] = vector[winners], scores[winners]
+    query, place = np.nonzero(best >= 0)
+    found = vectors.drop_columns("embedding").take(best[query, place])
+    return found.add_column(0, "query_id", [query_ids[query]]).append_column("score", [best_scores[query, place]])
+
+
+def _leaf_meetings(queries: pa.Table, vectors: pa.Table) -> Iterator[Meeting]:
+    """For each `leaf` of `vectors`, the `queries` that have it among their `leaves`."""
+    asked, filed_under = pc.list_flatten(queries["leaves"]).to_numpy(), vectors["leaf"].to_numpy()
+    askers = pc.list_parent_indices(queries["leaves"].combine_chunks()).to_numpy()
+    for leaf in np.intersect1d(asked, filed_under):
+        yield askers[asked == leaf], np.flatnonzero(filed_under == leaf)
 
 
 def _ranked_pairs(pairs: DataFrame, k: int) -> DataFrame:
@@ -143,14 +190,15 @@ def _returnable(vectors: DataFrame, k: int) -> DataFrame:
     return _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").distinct()
 
 
-def _with_leaves(rows: DataFrame, leaves_of: Callable[[np.ndarray], Iterable], width: int) -> DataFrame:
-    """`rows` with the array `leaves` that `leaves_of` gives for each line of their matrix."""
+def _extended(rows: DataFrame, column: str, values_of: Callable[[np.ndarray], Iterable], width: int) -> DataFrame:
+    """`rows` with one more `column`, given by name and type, that `values_of` works out from their matrix."""
+    field = arrow_schema(column).field(0)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("leaves", pa.array(list(leaves_of(_matrix(batch, width))), pa.list_(pa.int64())))
+            yield batch.append_column(field, pa.array(list(values_of(_matrix(batch, width))), field.type))
 
-    return rows.mapInArrow(add, f"{rows.schema.toNullable().toDDL()}, leaves array<long>")
+    return rows.mapInArrow(add, f"{rows.schema.toNullable().toDDL()}, {column}")
 
 
 def _leaves_for_recall(forest: Forest, index: DataFrame, trial: pa.Table, k: int, recall: float) -> int:
@@ -159,7 +207,8 @@ def _leaves_for_recall(forest: Forest, index: DataFrame, trial: pa.Table, k: int
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_pairs(trial, pa.table(batch), width, k).to_batches()
+            everyone = np.arange(len(trial)), np.arange(len(batch))
+            yield from _best_pairs(trial, pa.table(batch), [everyone], width, k).to_batches()
 
     pairs = index.mapInArrow(brute_force, "query_id long, vec_id long, leaves array<long>, score double")
     truth = _ranked_pairs(pairs, k).select("query_id", "leaves").collect()
@@ -173,26 +222,44 @@ def _leaves_for_recall(forest: Forest, index: DataFrame, trial: pa.Table, k: int
     return count
 
 
-def _meet_in_blocks(searches: DataFrame, index: DataFrame, width: int, k: int, block_rows: int) -> DataFrame:
-    """Score the queries of each leaf against its vectors. Both sides of a crowded leaf are cut into blocks."""
-    asking, filed = (rows.selectExpr("vec_id", "embedding", "explode(leaves) AS leaf") for rows in (searches, index))
+def _branch_height(depth: int, count: int, block_rows: int) -> int:
+    """How many levels of a tree over `count` vectors form a branch: as many as fit in a block."""
+    leaves = min((block_rows << depth) // count, (1 << depth) // _LEAST_BRANCHES)
+    return max(leaves, 1).bit_length() - 1
+
+
+def _branch_visits(queries: DataFrame, forest: Forest, leaf_count: int, k: int, height: int) -> DataFrame:
+    """Each query once for every `branch` that it visits, with the `leaves` that it searches there."""
+
+    def visits(matrix: np.ndarray) -> Iterator[list[list[int]]]:
+        for query in matrix:
+            leaves = sorted(forest.search(query, leaf_count, k + 1))
+            yield [list(visit) for _, visit in groupby(leaves, lambda leaf: leaf >> height)]
+
+    searches = materialize(_extended(queries, "visits array<array<long>>", visits, forest.width))
+    asking = searches.selectExpr("vec_id", "embedding", "explode(visits) AS leaves")
+    return asking.withColumn("branch", F.shiftright(F.col("leaves")[0], height))
+
+
+def _meet_in_blocks(asking: DataFrame, filed: DataFrame, width: int, k: int, block_rows: int) -> DataFrame:
+    """Score the queries of each branch against its vectors. Both sides of a crowded branch are cut into blocks."""
 
     def block_counts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
+        return rows.groupBy("branch").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
 
-    # One row per leaf at most, and the forest's sample bounds the leaves.
-    grid = block_counts(asking, "query").join(block_counts(filed, "vector"), "leaf")
+    # One row per branch at most, and the forest's sample bounds the branches.
+    grid = block_counts(asking, "query").join(block_counts(filed, "vector"), "branch")
 
     def in_blocks(rows: DataFrame, side: str, other: str) -> GroupedData:
-        dealt = rows.join(F.broadcast(grid), "leaf").selectExpr(
-            "leaf", "vec_id", "embedding",
+        dealt = rows.join(F.broadcast(grid), "branch").selectExpr(
+            *rows.columns,
             f"pmod(xxhash64(vec_id), {side}_blocks) AS {side}_block",
             f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
         )
-        return dealt.groupBy("leaf", "query_block", "vector_block")
+        return dealt.groupBy("branch", "query_block", "vector_block")
 
     def rerank(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        return _best_pairs(queries, vectors.select(["vec_id", "embedding"]), width, k)
+        return _best_pairs(queries, vectors.select(["vec_id", "embedding"]), _leaf_meetings(queries, vectors), width, k)
 
     blocks = in_blocks(asking, "query", "vector").cogroup(in_blocks(filed, "vector", "query"))
     return blocks.applyInArrow(rerank, "query_id long, vec_id long, score double")
@@ -208,9 +275,9 @@ def nearest_neighbours(
     k: int = 20,
     recall: float = 0.96,
     trees: int = 4,
-    sample_size: int = 16_384,
+    sample_size: int = 262_144,
     trial_queries: int = 200,
-    block_rows: int = 2048,
+    block_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """For each of `queries`, the `k` `vectors` with the largest inner product found. Both have `vec_id`, `embedding`.
@@ -233,11 +300,13 @@ def nearest_neighbours(
         return no_rows(vectors.sparkSession, COLUMNS)
 
     width = max(width, query_width)
-    sample = _matrix(bounded_sample(vectors, sample_size, "vec_id"), width)
-    depth = max(1, min((count.bit_length() - 1) // 2, (len(sample) // _SAMPLE_ROWS_PER_LEAF).bit_length() - 1))
-    forest = Forest(sample, max_norm, trees, depth, seed)
-    index = materialize(_with_leaves(vectors, forest.leaves, width))
+    sample_rows, depth = forest_shape(count, width, sample_size)
+    forest = Forest(_matrix(bounded_sample(vectors, sample_rows, "vec_id"), width), max_norm, trees, depth, seed)
+    index = materialize(_extended(vectors, "leaves array<long>", forest.leaves, width))
     leaf_count = _leaves_for_recall(forest, index, bounded_sample(queries, trial_queries, "vec_id"), k, recall)
-    searches = _with_leaves(queries, lambda batch: (forest.search(query, leaf_count, k + 1) for query in batch), width)
-    pairs = _meet_in_blocks(materialize(searches), index, width, k, block_rows)
+
+    height = _branch_height(depth, count, block_rows)
+    filed = index.selectExpr("vec_id", "embedding", "explode(leaves) AS leaf")
+    filed = filed.withColumn("branch", F.shiftright("leaf", height))
+    pairs = _meet_in_blocks(_branch_visits(queries, forest, leaf_count, k, height), filed, width, k, block_rows)
     return _ranked_pairs(pairs, k).select(*COLUMNS)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from drainfeed.llm.neighbours import Forest, nearest_neighbours
+from drainfeed.llm.neighbours import Forest, forest_shape, nearest_neighbours
 from drainfeed.llm.queries import embedding_neighbours
 from tests.llm.support import frame, with_clashing_columns
 
@@ -58,6 +58,24 @@ def test_the_queue_reaches_neighbours_within_a_small_part_of_the_leaves():
     assert sorted(forest.nearest_leaves(matrix[0])) == list(range(256))
 
 
+def test_trees_deepen_with_the_table_while_the_sample_stays_bounded():
+    assert [forest_shape(count, 64, 262_144)[1] for count in (1, 2**10, 2**20, 2**30, 2**40)] == [1, 5, 10, 15, 15]
+    assert forest_shape(2**30, 64, 500) == (500, 5)
+    assert forest_shape(2**30, 4096, 262_144) == (4096, 9)
+
+
+def test_ties_between_different_vectors_go_to_the_smaller_id_across_leaves(spark):
+    matrix = np.random.default_rng(1).permutation(np.arange(1, 512))[:, None] >> np.arange(9) & 1
+    vectors = frame(spark, list(enumerate(matrix.astype(float).tolist())), VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=5, recall=1).collect()
+    expected = []
+    for query in range(0, len(matrix), 20):
+        scores = matrix @ matrix[query]
+        nearest = [other for other in np.argsort(-scores, kind="stable") if other != query][:5]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(nearest, 1)]
+    assert sorted(found) == expected
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [nan, 1.0]), (10, [-inf]), (None, [1.0])]
