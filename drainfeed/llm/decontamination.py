@@ -9,11 +9,12 @@ leaked into very many documents would look common, and be missed.
 
 import math
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drainfeed.llm.batches import Texts, lower_code, map_batches, ngram_hashes, span_hashes, token_spans
@@ -103,7 +104,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, end - _best_cell(item[:item_end][::-1], passage[:end][::-1])[2], end
 
 
-def _reach(item_words: int) -> int:
+def _reach(item_words: int | Column) -> int | Column:
     """No alignment with an item spans more words than this, as its gaps would outweigh all its matches."""
     return item_words * (1 + MATCH // -GAP)
 
@@ -150,36 +151,60 @@ def _rare_seeds(items: DataFrame, corpus: DataFrame, seed_words: int, max_seed_c
     )
 
 
+def _hit_groups(places: np.ndarray, owners: np.ndarray, span: int) -> Iterator[slice]:
+    """Slices of the ascending `places`, each of one owner and within `span` words of its first."""
+    stops = np.minimum(np.searchsorted(places, places + span, "right"), np.searchsorted(owners, owners, "right"))
+    first = 0
+    while first < len(places):
+        yield slice(first, stops[first])
+        first = stops[first]
+
+
 def _seeded_passages(corpus: DataFrame, seeds: BloomFilter, seed_words: int, reach: int) -> DataFrame:
-    """The stretches of text within `reach` words of a seed, with their `origin` and the `seeds` at word `places`."""
+    """The stretches of text within `reach` words of a seed, with their `origin` and the `seeds` at word `places`.
+
+    A passage has at most four times `reach` words, even in a text that holds a whole benchmark. Such a text gives
+    passages that overlap, so that every seed has its full reach in one of them.
+    """
 
     def cut(rows: pa.RecordBatch) -> list:
-        texts, doc_ids = Texts.of(rows), rows["doc_id"].to_pylist()
+        texts, ids = Texts.of(rows), list(zip(rows["text_id"].to_pylist(), rows["doc_id"].to_pylist()))
         words = split_words(texts)
         firsts, ngrams = ngram_hashes(words.hashes, words.owners, seed_words)
         hits = seeds.admitted(ngrams)
-        apart = (np.diff(firsts[hits]) > 2 * reach) | (np.diff(words.owners[firsts[hits]]) > 0)
         passages = []
-        for cluster in filter(len, np.split(hits, np.flatnonzero(apart) + 1)):
-            places = firsts[cluster]
+        for group in _hit_groups(firsts[hits], words.owners[firsts[hits]], 2 * reach):
+            places = firsts[hits[group]]
             owner = words.owners[places[0]]
             first, stop = max(places[0] - reach, words.bounds[owner]), min(places[-1] + reach, words.bounds[owner + 1])
-            text = texts.strings[owner][words.starts[first] : words.ends[stop - 1]]
-            passages.append((doc_ids[owner], words.starts[first], text, ngrams[cluster], places - first))
+            origin, end = words.starts[first], words.ends[stop - 1]
+            text, cuts = texts.strings[owner][origin:end], np.append(words.starts[first:stop], end) - origin
+            passages.append((*ids[owner], origin, text, cuts.astype(np.int32), ngrams[hits[group]], places - first))
         return list(zip(*passages))
 
-    return map_batches(corpus, cut, "doc_id long, origin long, text string, seeds array<long>, places array<long>")
+    return map_batches(
+        corpus.withColumn("text_id", F.monotonically_increasing_id()),
+        cut,
+        "text_id long, doc_id long, origin long, text string, cuts array<int>, seeds array<long>, places array<long>",
+    )
+
+
+def _within_reach(candidates: DataFrame) -> DataFrame:
+    """Each candidate with only that part of its passage which its own item can reach from the seeds."""
+    reach, cuts = _reach(F.size("words")), F.col("cuts")
+    start = F.get(cuts, F.greatest(F.col("first_hit") - reach, F.lit(0)).cast("int"))
+    end = F.get(cuts, F.least(F.col("last_hit") + reach, F.size(cuts) - 1).cast("int"))
+    narrowed = {"text": F.substring("text", start + 1, end - start), "origin": F.col("origin") + start}
+    return candidates.withColumns(narrowed).select("text_id", "doc_id", "item_id", "words", "origin", "text")
 
 
 def _align_candidates(rows: pa.RecordBatch) -> list:
     words = split_words(Texts.of(rows))
     found = []
-    for row, low, high in zip(rows.drop_columns("text").to_pylist(), words.bounds, words.bounds[1:]):
-        reach = _reach(len(row["words"]))
-        first, stop = max(low + row["first_hit"] - reach, low), min(low + row["last_hit"] + reach, high)
+    for row, first, stop in zip(rows.drop_columns("text").to_pylist(), words.bounds, words.bounds[1:]):
         score, start, end = align(np.array(row["words"]), words.hashes[first:stop])
         span = row["origin"] + words.starts[first + start], row["origin"] + words.ends[first + end - 1]
-        found.append((row["doc_id"], row["item_id"], score, score / (MATCH * len(row["words"])), *span))
+        found.append((row["text_id"], row["doc_id"], row["item_id"], score, score / (MATCH * len(row["words"])), *span))
     return list(zip(*found))
 
 
@@ -217,12 +242,13 @@ def benchmark_matches(
     pairs = materialize(pairs.agg(F.min("place").alias("first_hit"), F.max("place").alias("last_hit")))
     candidates = salted_join(pairs, items.drop("ngrams"), "item", spread_by="passage")
     aligned = map_batches(
-        candidates.join(passages.drop("seeds", "places"), "passage"),
+        _within_reach(candidates.join(passages, "passage")),
         _align_candidates,
-        "doc_id long, item_id long, score int, similarity double, start long, end long",
+        "text_id long, doc_id long, item_id long, score int, similarity double, start long, end long",
     )
     convincing = (F.col("similarity") >= min_similarity) | (F.col("score") >= MATCH * sure_words)
-    return aligned.where(convincing & (F.col("score") >= MATCH * min_words))
+    # A copy that lies where two passages overlap is found in both.
+    return aligned.where(convincing & (F.col("score") >= MATCH * min_words)).distinct().drop("text_id")
 
 
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:

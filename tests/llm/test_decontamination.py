@@ -2,10 +2,12 @@
 
 import re
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from drainfeed.llm import decontamination
 from drainfeed.llm.decontamination import BloomFilter, align, benchmark_matches
 from drainfeed.llm.queries import benchmark_contamination
 from tests.llm.support import frame, no_documents, odd_documents, odd_results, prose, texts_frame
@@ -76,6 +78,22 @@ def test_an_item_is_found_however_often_it_has_leaked(spark):
     assert benchmark_matches(documents, frame(spark, [(1, item)], ITEMS)).count() == 3000
 
 
+def test_a_text_that_holds_the_whole_benchmark_is_aligned_piece_by_piece(spark):
+    items = [prose(n, 300 if n == 0 else 20).rstrip(",.") for n in range(1000)]
+    dump = "\n\u00e9\U0001f600 ".join(items)
+    with mock.patch.object(decontamination, "_within_reach", wraps=decontamination._within_reach) as narrow:
+        found = benchmark_matches(texts_frame(spark, [dump]), frame(spark, list(enumerate(items)), ITEMS))
+    assert sorted((row.item_id, dump[row.start : row.end]) for row in found.collect()) == list(enumerate(items))
+    candidates = narrow.call_args.args[0]
+    assert candidates.selectExpr("max(length(text))").first()[0] < len(dump) / 5
+    assert narrow(candidates).selectExpr("sum(length(text))").first()[0] < 20 * len(dump)
+
+
+def test_repeated_documents_repeat_their_matches(spark):
+    documents = frame(spark, [(1, prose(1))] * 2, "doc_id long, text string")
+    assert benchmark_matches(documents, frame(spark, [(1, prose(1))], ITEMS)).count() == 2
+
+
 def test_odd_rows(spark):
     last_words = " ".join(prose(8, 40_000).split()[-20:])
     items = [(1, None), (2, ""), (3, "ka lo"), (None, last_words), (6, prose(5)), (5, prose(5)), (5, prose(5))]
