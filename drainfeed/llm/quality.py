@@ -171,11 +171,12 @@ def score_quality(
     `path_quality`, the posterior `quality_score`, and `keep`, which is true from `threshold` on.
 
     A null text is scored as an empty one, and a long one whole. Documents without an address form one site.
-    Repeated rows each count and get equal results. Labels with a null, and a null `doc_id`, teach nothing; with
-    no labels every score is one half. No documents give no rows. Other columns are ignored.
+    Repeated rows each count and get equal results; repeated labels count once. Labels with a null, and a null
+    `doc_id`, teach nothing; with no labels every score is one half. No documents give no rows. Other columns are
+    ignored.
     """
     described = materialize(_described(documents, address))
-    known = labels.where("quality IS NOT NULL").selectExpr("doc_id", "double(int(quality) > 0) AS good")
+    known = labels.where("quality IS NOT NULL").selectExpr("doc_id", "double(int(quality) > 0) AS good").distinct()
     sample = bounded_sample(described.join(known, "doc_id"), max_labels, "doc_id", "good", *FEATURES)
     features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     classifier = fit_classifier(features, sample["good"].to_numpy())
