@@ -1,8 +1,11 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Spark counts the character n-grams of all labelled texts and derives the continuation counts, discounts and
-context totals. The models travel to the tasks as sorted arrays of hashes. A text gets the language under which
-its cross-entropy per character is lowest, unless texts of that language hardly ever score so badly.
+context totals. A text gets the language under which its cross-entropy per character is lowest, unless texts of
+that language hardly ever score so badly.
+
+The models are never pruned, and grow with the corpus. Their most used entries travel to every task as sorted
+arrays of hashes. N-grams that need any others are scored by a join to the stored models, with the same result.
 
 An n-gram is one 64-bit number of 16 bits per symbol, the newest lowest. No symbol is zero, so the number also
 tells the n-gram's length, and shifts and masks give its context and its shorter ending.
@@ -14,11 +17,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.llm.batches import Texts, lower_code, map_batches, scrambled
-from drainfeed.llm.frames import id_and_text
+from drainfeed.llm.frames import id_and_text, salted_join, task_count
 from drainfeed.operators.keyed import union_all
 from drainfeed.sources.folders import materialize
 
@@ -29,6 +32,12 @@ MAX_LANGUAGES = 1000
 _SYMBOL_BITS = 16
 _BETWEEN_WORDS = ord(" ")
 
+# Surprise is summed in whole ticks, so that a text's total does not depend on the order of its terms.
+_TICKS_PER_NAT = 1 << 24
+
+# About the most entries of the stored models that a task fetches at a time.
+_ENTRIES_PER_LOT = 1 << 21
+
 # One labelled text in this many is held back to calibrate on; a language needs so many of them to get a limit.
 _CALIBRATION_FOLDS, _LEAST_CALIBRATION_TEXTS = 10, 20
 
@@ -48,27 +57,42 @@ class HashTable:
         self.hashes, self.values = hashes[order], values[order].astype(np.float32)
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default, np.float32)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
-class CharacterModel:
+class CharacterModel(NamedTuple):
     """Each n-gram's discounted share of its context, and per context the rest, which goes to the shorter model."""
 
-    def __init__(self, ngrams: np.ndarray, shares: np.ndarray):
-        contexts, context_of = np.unique(_contexts(ngrams), return_inverse=True)
-        self.shares = HashTable(ngrams, shares)
-        self.rests = HashTable(contexts, np.maximum(1 - np.bincount(context_of, shares), 1e-15))
+    shares: HashTable
+    rests: HashTable
 
 
-class LanguageModels(NamedTuple):
-    """The `models` by language, the `limits` above which a text is rejected, and the `sharpness` of evidence."""
+class Estimate(NamedTuple):
+    """The `models` that tasks hold, by language. If those are only the most used part, all entries are `stored`."""
 
     models: dict[str, CharacterModel]
+    stored: DataFrame | None
+
+
+class LanguageModels(NamedTuple):
+    """The `estimate`, each language's limit above which a text is rejected, and the `sharpness` of evidence."""
+
+    estimate: Estimate
     limits: dict[str, float]
     sharpness: float
 
 
+def _models_of(entries: pa.Table, languages: list[str]) -> list[CharacterModel]:
+    """One model per language, from `entries` (`lang`, `is_rest`, `key`, `value`)."""
+    is_rest, keys, values = (entries[name].to_numpy() for name in ("is_rest", "key", "value"))
+    table_of = 2 * pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy() + is_rest
+    tables = [HashTable(keys[table_of == at], values[table_of == at]) for at in range(2 * len(languages))]
+    return list(map(CharacterModel, tables[::2], tables[1::2]))
+
+
 def _contexts(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams.view(np.uint64) >> np.uint64(_SYMBOL_BITS)).view(np.int64)
 
@@ -106,25 +130,84 @@ def probabilities(models: list[CharacterModel], ngrams: np.ndarray) -> list[np.n
     return chances
 
 
-def cross_entropies(models: list[CharacterModel], texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Nats per symbol for each text and model, and each text's number of symbols."""
+def _ticks(chances: np.ndarray) -> np.ndarray:
+    nats = -np.log(np.maximum(chances, np.finfo(np.float32).tiny), dtype=float)
+    return np.rint(nats * _TICKS_PER_NAT).astype(np.int64)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _score_texts(models: list[CharacterModel], is_whole: bool, texts: Texts) -> list:
+    """Per text: its number of symbols, its ticks under each model, and the n-grams that the models leave open."""
     ngrams, bounds = text_ngrams(texts)
     coded, lengths = pa.array(ngrams).dictionary_encode(), np.diff(bounds)
-    distinct_of, filled = coded.indices.to_numpy().astype(np.intp), np.flatnonzero(lengths)
-    entropies = np.zeros((len(lengths), len(models)))
-    for at, chance in enumerate(probabilities(models, coded.dictionary.to_numpy())):
-        surprise = -np.log(np.maximum(chance, np.finfo(np.float32).tiny), dtype=float)
-        entropies[filled, at] = np.add.reduceat(surprise.take(distinct_of), bounds[filled]) / lengths[filled]
-    return entropies, lengths
+    distinct, distinct_of = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    is_held = is_whole or np.any([model.shares.get(scrambled(distinct), 0) > 0 for model in models], axis=0)
+    ticks, filled = np.zeros((len(lengths), len(models)), np.int64), np.flatnonzero(lengths)
+    for at, chances in enumerate(probabilities(models, distinct)):
+        ticks[filled, at] = np.add.reduceat((_ticks(chances) * is_held).take(distinct_of), bounds[filled])
+    left = np.zeros(0, np.intp) if is_whole else np.flatnonzero(~is_held[distinct_of])
+    return [lengths, _as_lists(ticks), pa.ListArray.from_arrays(np.searchsorted(left, bounds), ngrams[left])]
+
+
+def _stored_ticks(ngrams: DataFrame, estimate: Estimate) -> DataFrame:
+    """The `ticks` per language of each distinct `ngram`. Each lot of them fetches the stored entries that it needs."""
+    ngrams, languages = materialize(ngrams.select("ngram").distinct()), list(estimate.models)
+    most_entries = ngrams.count() * 4 * ORDER * len(languages)
+    lots = max(most_entries // _ENTRIES_PER_LOT, task_count(ngrams))
+    ngrams = ngrams.withColumn("lot", F.pmod(F.xxhash64("ngram"), F.lit(lots)))
+    endings = [F.col("ngram").bitwiseAND(_ending_mask(length)) for length in range(1, ORDER + 1)]
+    keys = F.array(*endings, *[F.shiftrightunsigned(ending, _SYMBOL_BITS) for ending in endings])
+    wanted = materialize(ngrams.select("lot", F.explode(keys).alias("key")).distinct())
+    fetched = salted_join(wanted, estimate.stored, "key", spread_by="lot")
+
+    def score(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        chances = probabilities(_models_of(entries, languages), asked["ngram"].to_numpy())
+        return pa.table({"ngram": asked["ngram"], "ticks": _as_lists(_ticks(np.column_stack(chances)))})
+
+    return ngrams.groupBy("lot").cogroup(fetched.groupBy("lot")).applyInArrow(score, "ngram long, ticks array<long>")
+
+
+def text_surprises(rows: DataFrame, estimate: Estimate, passed: str) -> DataFrame:
+    """Score each `text` of `rows` under the one or more languages of `estimate`.
+
+    Returns column `passed`, whether the text `has_letter`, its `length` in symbols, its `surprises` in nats under
+    each language, and the `least` of them.
+    """
+    models, is_whole = list(estimate.models.values()), estimate.stored is None
+
+    def score(batch: pa.RecordBatch) -> list:
+        texts = Texts.of(batch)
+        has_letter = [any(map(str.isalpha, text)) for text in texts.strings]
+        return [batch[passed], has_letter, *_score_texts(models, is_whole, texts)]
+
+    columns = "has_letter boolean, length long, ticks array<long>, open array<long>"
+    scored = map_batches(rows.select(passed, "text"), score, f"{passed} {dict(rows.dtypes)[passed]}, {columns}")
+    if not is_whole:
+        scored = materialize(scored.withColumn("text_id", F.monotonically_increasing_id()))
+        uses = scored.select("text_id", F.explode("open").alias("ngram"))
+        looked_up = salted_join(uses, _stored_ticks(uses, estimate), "ngram", spread_by="text_id")
+        sums = F.array(*[F.sum(F.col("ticks")[at]) for at in range(len(models))])
+        scored = scored.join(looked_up.groupBy("text_id").agg(sums.alias("more")), "text_id", "left")
+        scored = scored.withColumn("ticks", F.expr("coalesce(zip_with(ticks, more, (a, b) -> a + b), ticks)"))
+    surprises = F.transform("ticks", lambda ticks: ticks / _TICKS_PER_NAT).alias("surprises")
+    return scored.select(passed, "has_letter", "length", surprises).withColumn("least", F.array_min("surprises"))
+
 
+def _log_posterior(surprise: Column, sharpness: float) -> Column:
+    """How likely, among all learnt languages, the one is under which a text has this `surprise`."""
 
-def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    evidence = -sharpness * lengths[:, None] * entropies
-    return evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
+    def evidence(each: Column) -> Column:
+        return sharpness * (F.col("least") - each)
 
+    total = F.aggregate("surprises", F.lit(0.0), lambda so_far, each: so_far + F.exp(evidence(each)))
+    return evidence(surprise) - F.log(total)
 
-def _strangeness(entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return entropies - _ALLOWANCE / np.sqrt(np.maximum(lengths, 1))
+
+def _strangeness(surprise: Column) -> Column:
+    return F.try_divide(surprise - _ALLOWANCE * F.sqrt("length"), "length")
 
 
 def _count_batch(rows: pa.RecordBatch) -> list:
@@ -137,77 +220,76 @@ def _count_batch(rows: pa.RecordBatch) -> list:
     return [*[pa.array(keys).take(group_of) for keys in zip(*groups)], np.concatenate(distinct), np.concatenate(uses)]
 
 
-def estimate_models(counts: DataFrame, ngrams_per_language: int) -> dict[str, CharacterModel]:
+def _model_entries(counts: DataFrame) -> DataFrame:
     """Kneser-Ney models from `counts` (`lang`, `ngram`, `uses`) of the longest n-grams.
 
-    A shorter n-gram counts once for each symbol seen before it. A model holds the most used n-grams that fit in
-    `ngrams_per_language`. The share of the others goes to the shorter model, so chances still add up to one.
+    A shorter n-gram counts once for each symbol seen before it. An entry's `key` is an n-gram and its `value` a
+    share, or, if it `is_rest`, a context and what that leaves to the shorter model.
     """
     levels = [counts.selectExpr("lang", f"{ORDER} AS length", "ngram", "uses", "uses AS count")]
     for length in range(ORDER - 1, 0, -1):
         shorter = levels[-1].groupBy("lang", F.expr(f"ngram & {_ending_mask(length)}L AS ngram"))
         shorter = shorter.agg(F.expr("sum(uses) AS uses"), F.expr("count(*) AS count"))
         levels.append(shorter.withColumn("length", F.lit(length)))
-    # Uses are graded in quarters of a doubling, so a language has at most 256 grades per length.
-    ngrams = materialize(union_all(levels).withColumn("grade", F.expr("int(4 * log2(uses))")))
-    grades = ngrams.groupBy("lang", "length", "grade").agg(
-        F.expr("count(*) AS size"), F.expr("count_if(count = 1) AS once"), F.expr("count_if(count = 2) AS twice")
-    )
-    of_length = "OVER (PARTITION BY lang, length)"
-    kept = grades.selectExpr(
-        "lang", "length", "grade",
-        f"(sum(once) {of_length} + 1) / (sum(once + 2 * twice) {of_length} + 2) AS discount",
-        "sum(size) OVER (PARTITION BY lang ORDER BY grade DESC) AS model_size",
-    ).where(F.col("model_size") <= ngrams_per_language)
-    # A context has at most one row per symbol.
-    context_total = F.sum("count").over(Window.partitionBy("lang", F.shiftrightunsigned("ngram", _SYMBOL_BITS)))
-    shares = (
-        ngrams.withColumn("total", context_total)
-        .join(F.broadcast(kept), ["lang", "length", "grade"])
-        .selectExpr("lang", "ngram", "(count - discount) / total AS share")
-        .toArrow()
-        .sort_by("ngram")
+    ngrams = materialize(union_all(levels)).withColumn("context", F.shiftrightunsigned("ngram", _SYMBOL_BITS))
+    discount = F.expr("(count_if(count = 1) + 1) / (count_if(count = 1) + 2 * count_if(count = 2) + 2) AS discount")
+    # There are at most `MAX_LANGUAGES` times `ORDER` discounts, and a context has at most one row per symbol.
+    ngrams = ngrams.join(F.broadcast(ngrams.groupBy("lang", "length").agg(discount)), ["lang", "length"])
+    share = "(count - discount) / sum(count) OVER (PARTITION BY lang, context) AS value"
+    rests = ngrams.groupBy("lang", F.expr("true AS is_rest"), F.expr("context AS key")).agg(
+        F.expr("max(discount) * count(*) / sum(count) AS value"), F.expr("sum(uses) AS uses")
     )
-    languages = sorted(shares["lang"].unique().to_pylist())
-    parts = (shares.filter(pc.equal(shares["lang"], lang)) for lang in languages)
-    return {
-        lang: CharacterModel(part["ngram"].to_numpy(), part["share"].to_numpy()) for lang, part in zip(languages, parts)
-    }
+    return ngrams.selectExpr("lang", "false AS is_rest", "ngram AS key", share, "uses").unionByName(rests)
 
 
-def _calibrate(
-    models: dict[str, CharacterModel], held_back: DataFrame, false_rejections: float
-) -> tuple[dict[str, float], float]:
+def estimate_models(counts: DataFrame, held_entries: int) -> Estimate:
+    """The models of `counts`, of which tasks hold at most the `held_entries` that all languages together use most.
+
+    An n-gram's endings and their contexts are used at least as often as it is. So if it is held for any language,
+    then so is everything that any language needs to score it.
+    """
+    # Uses are graded in quarters of a doubling, so there are at most 256 grades.
+    grade = "int(4 * log2(sum(uses) OVER (PARTITION BY is_rest, key))) AS grade"
+    entries = materialize(_model_entries(counts).selectExpr("lang", "is_rest", "key", "float(value) AS value", grade))
+    sizes = entries.groupBy("lang", "grade").count().toPandas()
+    down_to = sizes.groupby("grade")["count"].sum().sort_index(ascending=False).cumsum()
+    grades, languages = down_to.index[down_to <= held_entries].tolist(), sorted(set(sizes["lang"]))
+    models = _models_of(entries.where(F.col("grade").isin(grades)).drop("grade").toArrow(), languages)
+    return Estimate(dict(zip(languages, models)), None if len(grades) == len(down_to) else entries.drop("grade"))
+
+
+def _quantile(nats: Column, share: float) -> Column:
+    """The exact quantile, in hundredths. Rounding leaves it only a few thousand values to keep."""
+    return F.percentile(F.ceil(nats * 100) / 100, share)
+
+
+def _calibrate(trial: Estimate, held_back: DataFrame, false_rejections: float) -> tuple[dict[str, float], float]:
     """The limits that reject the share `false_rejections` of unseen texts, and the sharpness with the least loss."""
-    languages = list(models)
-
-    def judge(rows: pa.RecordBatch) -> list:
-        entropies, lengths = cross_entropies(list(models.values()), Texts.of(rows))
-        own = np.arange(len(lengths)), pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
-        losses = [-_log_posteriors(entropies, lengths, sharpness)[own] for sharpness in _SHARPNESS]
-        return [rows["lang"], lengths, _strangeness(entropies[own], lengths), *losses]
-
-    losses = [f"loss_{step}" for step in range(len(_SHARPNESS))]
-    columns = ", ".join(["lang string", "length long", *[f"{name} double" for name in ("strangeness", *losses)]])
-    judged = map_batches(held_back.where(F.col("lang").isin(languages)), judge, columns).where("length > 0")
-    # Rounding leaves the exact percentile a few thousand values to keep. A loss is capped, as some labels are wrong.
+    if not (languages := list(trial.models)):
+        return {}, _SHARPNESS[0]
+    judged = text_surprises(held_back.where(F.col("lang").isin(languages)), trial, "lang").where("length > 0")
+    own = F.element_at("surprises", F.array_position(F.lit(languages), F.col("lang")).cast("int"))
+    # The limit is never below a usual cross-entropy, or it would reject texts too long to get much allowance.
+    limit = F.greatest(_quantile(_strangeness(own), 1 - false_rejections), _quantile(own / F.col("length"), 0.75))
+    # A loss is capped, as some labels are wrong.
     summary = judged.groupBy("lang").agg(
         F.count("*").alias("texts"),
-        F.percentile(F.ceil(F.col("strangeness") * 100) / 100, 1 - false_rejections).alias("limit"),
-        F.array(*[F.sum(F.least(name, F.lit(10.0))) for name in losses]).alias("losses"),
+        limit.alias("limit"),
+        F.array(*[F.sum(F.least(-_log_posterior(own, each), F.lit(10.0))) for each in _SHARPNESS]).alias("losses"),
     ).collect()
     limits = {row.lang: row.limit for row in summary if row.texts >= _LEAST_CALIBRATION_TEXTS}
     return limits, _SHARPNESS[np.argmin(np.sum([row.losses for row in summary], axis=0).round(6))]
 
 
 def train_language_models(
-    labelled: DataFrame, max_ngrams: int = 2_000_000, false_rejections: float = 0.005
+    labelled: DataFrame, held_entries: int = 4_000_000, false_rejections: float = 0.005
 ) -> LanguageModels:
     """Learn from every row of `labelled` (`text`, `lang`) that has a language and a letter.
 
-    All of them are counted, repeated rows as often as they occur. The models together keep at most `max_ngrams`
-    n-grams, which bounds what is sent to the tasks at 24 bytes each. Limits and sharpness come from a tenth of
-    the texts, scored by models of the other nine tenths. More than `MAX_LANGUAGES` languages are an error.
+    All of them are counted, repeated rows as often as they occur, and every n-gram is kept. `held_entries` bounds
+    what is collected and sent to the tasks, at 12 bytes each, and has no effect on any result. Limits and sharpness
+    come from a tenth of the texts, scored by models of the other nine tenths. More than `MAX_LANGUAGES` languages
+    are an error.
     """
     texts = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").where("lang IS NOT NULL")
     texts = texts.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
@@ -219,9 +301,9 @@ def train_language_models(
     language_count = counts.select("lang").distinct().count()
     if language_count > MAX_LANGUAGES:
         raise ValueError(f"lang has {language_count} values; at most {MAX_LANGUAGES} can be learnt")
-    room = max_ngrams // max(language_count, 1)
-    trial = estimate_models(counts.selectExpr("lang", "ngram", "trial_uses AS uses").where("uses > 0"), room)
-    return LanguageModels(estimate_models(counts, room), *_calibrate(trial, texts.where("held_back"), false_rejections))
+    trial = estimate_models(counts.selectExpr("lang", "ngram", "trial_uses AS uses").where("uses > 0"), held_entries)
+    limits, sharpness = _calibrate(trial, texts.where("held_back"), false_rejections)
+    return LanguageModels(estimate_models(counts, held_entries), limits, sharpness)
 
 
 def identify_languages(documents: DataFrame, trained: LanguageModels) -> DataFrame:
@@ -235,23 +317,20 @@ def identify_languages(documents: DataFrame, trained: LanguageModels) -> DataFra
     cross-entropy. Long texts are scored whole. Ties go to the first language by code point. Repeated rows get equal
     results, and a null `doc_id` is returned as it is. No documents give no rows. Other columns are ignored.
     """
-    names = pa.array([*trained.models, UNDETERMINED])
-    limits = np.array([trained.limits.get(lang, np.inf) for lang in trained.models])
-
-    def identify(rows: pa.RecordBatch) -> list:
-        if not trained.models:
-            return [rows["doc_id"], *[[value] * len(rows) for value in (UNDETERMINED, UNDETERMINED, 0.0, None)]]
-        texts = Texts.of(rows)
-        entropies, lengths = cross_entropies(list(trained.models.values()), texts)
-        has_letter = np.array([any(map(str.isalpha, text)) for text in texts.strings])
-        best, entropy = entropies.argmin(axis=1), entropies.min(axis=1)
-        accepted = has_letter & (_strangeness(entropy, lengths) <= limits[best])
-        return [
-            rows["doc_id"],
-            *[names.take(np.where(is_named, best, len(limits))) for is_named in (accepted, has_letter)],
-            has_letter * np.exp(_log_posteriors(entropies, lengths, trained.sharpness).max(axis=1)),
-            pa.array(entropy, mask=~has_letter),
-        ]
-
-    columns = "doc_id long, language string, nearest string, score double, cross_entropy double"
-    return map_batches(id_and_text(documents), identify, columns)
+    texts, languages = id_and_text(documents), list(trained.estimate.models)
+    unknown = {"language": UNDETERMINED, "nearest": UNDETERMINED, "score": 0.0, "cross_entropy": F.expr("double(NULL)")}
+    if not languages:
+        return texts.select("doc_id", *[F.lit(value).alias(name) for name, value in unknown.items()])
+
+    least = F.col("least")
+    best = F.array_position("surprises", least).cast("int")
+    nearest = F.element_at(F.lit(languages), best)
+    limit = F.element_at(F.lit([trained.limits.get(lang, np.inf) for lang in languages]), best)
+    known = {
+        "language": F.when(_strangeness(least) <= limit, nearest).otherwise(UNDETERMINED),
+        "nearest": nearest,
+        "score": F.exp(_log_posterior(least, trained.sharpness)),
+        "cross_entropy": F.try_divide(least, "length"),
+    }
+    verdicts = [F.when(F.col("has_letter"), known[name]).otherwise(unknown[name]).alias(name) for name in known]
+    return text_surprises(texts, trained.estimate, "doc_id").select("doc_id", *verdicts)

@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from drainfeed.llm.batches import Texts
-from drainfeed.llm.language import cross_entropies, identify_languages, probabilities, train_language_models
+from drainfeed.llm.language import identify_languages, probabilities, train_language_models
 from drainfeed.llm.queries import document_languages
 from tests.llm.support import SYLLABLES, by_id, frame, no_documents, odd_documents, odd_results, prose, texts_frame
 
@@ -40,35 +39,55 @@ def plain_cross_entropy(training: list[str], text: str) -> float:
     return -np.mean([math.log(chance(ngram)) for ngram in ngrams(text)])
 
 
-def test_cross_entropy_equals_the_textbook_formula(spark):
+@pytest.mark.parametrize("held_entries", [10_000, 0])
+def test_cross_entropy_equals_the_textbook_formula(spark, held_entries):
     training, texts = ["the cat sat on the mat", "that hat", "the cat sat on the mat", "ｚｚ"], ["the rat", "ｚq", "a"]
-    trained = train_language_models(frame(spark, [(text, "en") for text in training], LABELLED))
-    entropies, _ = cross_entropies([trained.models["en"]], Texts([text.upper() for text in texts]))
-    assert entropies[:, 0] == pytest.approx([plain_cross_entropy(training, text) for text in texts], rel=1e-5)
+    trained = train_language_models(frame(spark, [(text, "en") for text in training], LABELLED), held_entries)
+    found = by_id(identify_languages(texts_frame(spark, [text.upper() for text in texts]), trained))
+    expected = [plain_cross_entropy(training, text) for text in texts]
+    assert [found[n].cross_entropy for n in range(3)] == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.fixture(scope="module")
-def pruned(spark):
+def two_languages(spark):
     rows = [(prose(n, 40, made_of), lang) for n in range(700) for lang, made_of in (("a", SYLLABLES), ("b", HARSH))]
-    return train_language_models(frame(spark, rows, LABELLED), max_ngrams=1600)
+    return frame(spark, rows, LABELLED)
 
 
-def test_pruned_models_keep_their_bound_and_add_up_to_one(pruned):
-    model = pruned.models["a"]
-    assert 300 < len(model.shares.hashes) <= 800
+@pytest.fixture(scope="module")
+def trained(two_languages):
+    return train_language_models(two_languages)
+
+
+def test_chances_add_up_to_one(trained):
     for context in ("   ", " ka", "alo", "qqq"):
         ngrams = int.from_bytes(context.encode("utf-16-be"), "big") << 16 | np.arange(1, 65536)
-        assert probabilities([model], ngrams)[0].sum() == pytest.approx(1, abs=1e-4)
+        assert probabilities([trained.estimate.models["a"]], ngrams)[0].sum() == pytest.approx(1, abs=1e-4)
+
 
+def test_models_too_large_for_a_task_give_the_very_same_results(spark, two_languages, trained):
+    partial = train_language_models(two_languages, held_entries=1600)
+    assert trained.estimate.stored is None and partial.estimate.stored.count() > 3200
+    assert 600 < sum(len(table.hashes) for model in partial.estimate.models.values() for table in model) <= 1600
+    assert (partial.limits, partial.sharpness) == (trained.limits, trained.sharpness)
+    blends = [prose(n, 1 + n % 9, SYLLABLES + HARSH) for n in range(100)]
+    documents = texts_frame(spark, [*blends, None, "", "Это", "x" * 5000])
+    assert by_id(identify_languages(documents, partial)) == by_id(identify_languages(documents, trained))
 
-def test_foreign_texts_are_rejected_and_own_ones_hardly_ever(spark, pruned):
+
+def test_foreign_texts_are_rejected_and_own_ones_hardly_ever(spark, trained):
     own = [prose(n, 5 + n % 60) for n in range(1000, 1200)]
     foreign = ["This sentence was written in a language that nobody taught it.", "Это предложение на другом языке"]
-    found = by_id(identify_languages(texts_frame(spark, foreign + own), pruned))
+    found = by_id(identify_languages(texts_frame(spark, foreign + own), trained))
     assert [(found[n].language, found[n].nearest in "ab") for n in (0, 1)] == [("und", True)] * 2
     assert sum(row.language == "a" for row in found.values()) >= 190
 
 
+def test_texts_far_longer_than_any_calibrated_on_are_accepted(spark, trained):
+    found = identify_languages(texts_frame(spark, [prose(n, 5000) for n in range(10)]), trained).collect()
+    assert [row.language for row in found] == ["a"] * 10
+
+
 def test_held_out_documents_are_told_rightly_whatever_their_labels(spark, data_dir):
     documents = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     hidden = documents.withColumn("lang", F.expr("if(crc32(binary(string(doc_id))) % 5 = 0, 'hidden', lang)"))
