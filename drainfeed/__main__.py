@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from drainfeed.catalog import jobs
 from drainfeed.session import build_session
 from drainfeed.settings import DEFAULTS, Settings
+from drainfeed.sources.folders import scratch_scope
 from drainfeed.sources.runs import current_state
 
 _NOT_OPTIONS = ("spark", "source", "output_dir", "settings")
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    form = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+    form = {tuple: {"nargs": "+"}, bool: {"action": "store_true"}}.get(type(default), {"type": type(default)})
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **form)
 
 
@@ -42,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig()

@@ -53,22 +53,6 @@ def poll_tasks(staging: DataFrame, due_statuses: Sequence[str]) -> DataFrame:
     return with_project_sid(staging.where(has_status(*due_statuses)))
 
 
-def with_revisions(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The `stored` staging rows; but where the `source` now has other values under the same id, its row and status."""
-    values = F.struct(*stored.drop("staging_id", "feed_status").columns)
-    old, new = (rows.select("staging_id", "feed_status", values.alias("task")) for rows in (stored, source))
-    return (
-        old.alias("old")
-        .join(new.alias("new"), "staging_id", "left")
-        .selectExpr(
-            "staging_id",
-            "if(new.task <> old.task, new.feed_status, old.feed_status) AS feed_status",
-            "coalesce(new.task, old.task) AS task",
-        )
-        .select("staging_id", "feed_status", "task.*")
-    )
-
-
 def rejected_tasks(polled: DataFrame) -> DataFrame:
     reason = F.concat(F.lit("task_uuid is "), F.lower(staged_uuid_form("task_uuid")))
     return polled.where("project_sid IS NULL").drop("project_sid").withColumn("reason", reason)
@@ -190,6 +174,10 @@ def inspection_calls(feed_rows: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def undelivered(feed_rows: DataFrame, calls: DataFrame) -> DataFrame:
+    return feed_rows.join(calls.where("outcome = 'SENT'"), "inspectionid", "left_anti")
+
+
 def delivery_log(projects: DataFrame, inspections: DataFrame) -> DataFrame:
     """One row for each project call and each inspection call."""
     counts = inspections.groupBy(F.col("sent_sid").alias("project_sid")).agg(F.count("*").alias("attempted"))

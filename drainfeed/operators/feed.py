@@ -68,13 +68,17 @@ def identified(history: DataFrame) -> DataFrame:
     return with_inspection_id(history, view_text("dr_uuid"))
 
 
+def last_records(records: DataFrame) -> DataFrame:
+    return first_per_key(records, ["inspectionid"], [F.desc_nulls_last("lastupdate_dttm"), F.desc("workhistoryoi")])
+
+
 def winning_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each inspection, the last updated of its history records that has one of `tasks` and `facilities`."""
     candidates = join_history(identified(history), tasks, facilities).selectExpr(
         "inspectionid", "project_sid", "inspection_type", "facilityoi", "createdate_dttm", "lastupdate_dttm",
         "workhistoryoi", "wotask_oi",
     )
-    return first_per_key(candidates, ["inspectionid"], [F.desc_nulls_last("lastupdate_dttm"), F.desc("workhistoryoi")])
+    return last_records(candidates)
 
 
 def feed_rows(records: DataFrame, tasks: DataFrame, facilities: DataFrame, *extra: str) -> DataFrame:
@@ -88,19 +92,26 @@ def feed_rows(records: DataFrame, tasks: DataFrame, facilities: DataFrame, *extr
 
 
 class FeedSource:
-    """What the source tables say the feed should hold, for the site in `settings` or for all sites."""
+    """What the source tables say the feed should hold, for the site in `settings` or for all sites.
+
+    Attributes:
+        tasks: the feed columns that come from the task, by `wotask_oi`, with its description still raw.
+    """
 
-    def __init__(self, tables: Tables, settings: Settings, all_sites: bool = False):
-        self._tables = tables.open_together(*CONTEXT_TABLES, *DETAIL_TABLES, "code_maps")
+    def __init__(self, tables: Tables, settings: Settings, all_sites: bool = False, whole_history: bool = True):
+        """Without `whole_history` the caller brings the history rows, and that table is not opened."""
+        context = [name for name in CONTEXT_TABLES if whole_history or name != "work_history"]
+        self._tables = tables.open_together(*context, *DETAIL_TABLES, "code_maps")
         self._settings = settings
-        self._tasks = _site_tasks(tables, None if all_sites else settings.site)
         self._kinds = with_first_kind(tables["facilities"], settings.kind_priority)
+        self.tasks = _site_tasks(tables, None if all_sites else settings.site)
 
     @cached_property
     def _details(self) -> DataFrame:
         return detail_records(self._tables, KINDS)
 
-    def _cleaned(self, tasks: DataFrame) -> DataFrame:
+    def cleaned(self, tasks: DataFrame) -> DataFrame:
+        """Some of `tasks` with their description as plain text."""
         description = clean_decode_first(VIEW_CLEANERS[self._settings.view_cleaner]("longdescript"))
         tasks = self._tables.on_all_cores("work_tasks", tasks)
         return tasks.withColumn("additional_information", description).drop("longdescript")
@@ -112,21 +123,27 @@ class FeedSource:
 
     def winners(self, history: DataFrame | None = None) -> DataFrame:
         """The `winning_records` among `history`, by default the whole of it."""
-        return winning_records(self._tables["work_history"] if history is None else history, self._tasks, self._kinds)
+        return winning_records(self._tables["work_history"] if history is None else history, self.tasks, self._kinds)
 
     def rows(self, records: DataFrame, *extra: str) -> DataFrame:
         """The `feed_rows` of `records` that cover much of the history."""
-        return feed_rows(records, self._cleaned(self._tasks), self.facilities, *extra)
+        return feed_rows(records, self.cleaned(self.tasks), self.facilities, *extra)
 
-    def tasks_of(self, ids: DataFrame) -> DataFrame:
-        """The feed columns of only the tasks in the single column `ids`. No other description is cleaned."""
-        return self._cleaned(self._tasks.join(ids.toDF("wotask_oi").distinct(), "wotask_oi", "left_semi"))
-
-    def facilities_of(self, ids: DataFrame) -> DataFrame:
-        """The feed columns of only the facilities in the single column `ids`."""
-        kinds = materialize(self._kinds.join(ids.toDF("facilityoi").distinct(), "facilityoi", "left_semi"))
+    def rows_of_few(self, records: DataFrame) -> DataFrame:
+        """The `feed_rows` of stored `records`, for which no other task is cleaned and no other facility described."""
+        tasks = self.tasks.join(records.select("wotask_oi").distinct(), "wotask_oi", "left_semi")
+        kinds = materialize(self._kinds.join(records.select("facilityoi").distinct(), "facilityoi", "left_semi"))
         details = attach(self._details, kinds.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
-        return _feed_facilities(kinds, details)
+        return feed_rows(records, self.cleaned(tasks), _feed_facilities(kinds, details))
+
+
+def early_records(history: DataFrame, tables: Tables) -> DataFrame:
+    """The distinct history rows that name a task, or through it a work order, or a facility that has not arrived."""
+    tasks = task_profiles(tables).where("workordersoi IS NOT NULL").selectExpr("wotask_oi", "true AS has_task")
+    facilities = tables["facilities"].selectExpr("facilityoi AS facility_oi", "true AS has_facility")
+    named = history.dropna(subset=["wotask_oi", "facility_oi", "dr_uuid"])
+    found = named.join(tasks, "wotask_oi", "left").join(facilities, "facility_oi", "left")
+    return found.where("has_task IS NULL OR has_facility IS NULL").select(history.columns).distinct()
 
 
 def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -145,25 +162,22 @@ def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def unabsorbed(winners: DataFrame, feed: DataFrame, merged_before: DataFrame) -> DataFrame:
-    """The `winners` that the feed lacks, or that beat the record from which its row was made.
+def unabsorbed(compared: DataFrame) -> DataFrame:
+    """The winners that have no `stored` feed row, or that beat the record from which it was made.
 
-    The feed keeps a record's update time but not its id. On equal times the id is therefore looked up among the
-    changes `merged_before`. A row that was loaded elsewhere gives way if it has another facility or creation time.
+    The feed keeps a record's update time but not its id. On equal times the id is therefore that of the record last
+    `absorbed`. A row that was loaded elsewhere gives way if it has another facility or creation time, null
+    differing from everything but null.
     """
-    version = F.struct("lastupdate_dttm", "workhistoryoi")
-    absorbed = accepted_changes(merged_before).groupBy("inspectionid").agg(F.max(version).alias("absorbed"))
-    stored = feed.select("inspectionid", F.struct("lastupdate_dttm", "facilityoi", "createdate_dttm").alias("stored"))
     is_ahead = """
         CASE WHEN stored IS NULL THEN true
              WHEN stored.lastupdate_dttm IS DISTINCT FROM lastupdate_dttm
                  THEN stored.lastupdate_dttm IS NULL OR stored.lastupdate_dttm < lastupdate_dttm
              WHEN absorbed IS NOT NULL AND absorbed.lastupdate_dttm <=> lastupdate_dttm
                  THEN absorbed.workhistoryoi < workhistoryoi
-             ELSE stored.facilityoi <> facilityoi OR stored.createdate_dttm <> createdate_dttm
+             ELSE NOT (stored.facilityoi <=> facilityoi AND stored.createdate_dttm <=> createdate_dttm)
         END"""
-    compared = winners.join(stored, "inspectionid", "left").join(absorbed, "inspectionid", "left")
-    return compared.where(is_ahead).drop("stored", "absorbed")
+    return compared.where(is_ahead).drop("absorbed")
 
 
 def stored_identities(feed: DataFrame) -> DataFrame:
@@ -187,10 +201,14 @@ def with_merge_action(compared: DataFrame) -> DataFrame:
     return compared.withColumn("merge_action", action).withColumn("inspection_type", kind)
 
 
-def plan_merge(changes: DataFrame, feed: DataFrame) -> DataFrame:
-    """The `changes` with the `merge_action` that each has on `feed`, and with the `stored_project_sid`."""
-    compared = changes.join(stored_identities(feed), "inspectionid", "left")
-    return with_merge_action(compared).drop("stored_type", "is_stored")
+def plan_merge(compared: DataFrame) -> DataFrame:
+    """Give changes that come with their `stored` feed row the `merge_action` and the `stored_project_sid`."""
+    identities = {
+        "stored_project_sid": F.col("stored.project_sid"),
+        "stored_type": F.col("stored.inspection_type"),
+        "is_stored": F.when(F.isnotnull("stored"), True),
+    }
+    return with_merge_action(compared.withColumns(identities)).drop("stored", "stored_type", "is_stored")
 
 
 def accepted_changes(planned: DataFrame) -> DataFrame:

@@ -8,11 +8,17 @@ from drainfeed.functions.times import month_label
 from drainfeed.operators import feed, legacy
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.settings import DEFAULTS, Settings
+from drainfeed.sources.bucketed import BucketedTable
+from drainfeed.sources.files import FILES, paths_of, read_files
+from drainfeed.sources.folders import materialize
 from drainfeed.sources.runs import Run, RunRefusedError, open_run
-from drainfeed.sources.schemas import FEED, TABLES
+from drainfeed.sources.schemas import FEED, TABLES, ddl
 from drainfeed.sources.tables import Source, Tables, no_rows
 
 FEED_CHANGES = "journal/feed_changes"
+CONSUMED_FILES = "journal/consumed_files"
+EARLY_RECORDS = "journal/early_records"
+DELIVERY_LEDGER = "journal/delivery_ledger"
 ID_CONFLICTS = "quarantine/id_conflicts"
 
 
@@ -20,35 +26,84 @@ class ConstraintError(RunRefusedError):
     """A load would break a rule of the feed table."""
 
 
-def merge_into_feed(run: Run, origin: feed.FeedSource, only_new: bool = False) -> DataFrame:
-    """Merge the history into the stored feed, and return the winning records with their `merge_action`.
+def winners_table(run: Run) -> BucketedTable:
+    """For each merged inspection, the history record from which its feed row was made."""
+    schema = {"inspectionid": "string", "lastupdate_dttm": "timestamp_ntz", "workhistoryoi": "bigint"}
+    return BucketedTable(run.output / "tables" / "feed_winners", ["inspectionid"], schema)
+
+
+def _store_merge(run: Run, origin: feed.FeedSource, planned: DataFrame, as_snapshot: bool) -> None:
+    """Write the recorded changes to the feed and its winners, and quarantine the conflicts not yet there."""
+    accepted, label = feed.accepted_changes(planned), run.label("merge")
+    quarantined = run.recorded_by_all(ID_CONFLICTS, "workhistoryoi bigint")
+
+    def store(table: BucketedTable, rows: DataFrame) -> None:
+        if as_snapshot:
+            table.merge(rows, accepted, label)
+        else:
+            table.upsert(rows, label)
+
+    run.side_by_side(
+        lambda: store(run.feed(), origin.rows(accepted) if as_snapshot else origin.rows_of_few(accepted)),
+        lambda: store(winners_table(run), accepted),
+        lambda: run.save(ID_CONFLICTS, feed.conflicting_changes(planned).join(quarantined, "workhistoryoi", "anti")),
+    )
+
+
+def merge_into_feed(run: Run, origin: feed.FeedSource) -> DataFrame:
+    """Merge all history into the stored feed, and return the winning records with their `merge_action`.
 
     These are recorded first: they tell later steps which rows were inserted, which the merged feed no longer
-    shows. Merging all history rewrites the table. With `only_new`, records that the feed has absorbed are left
-    out and just the changes are written.
+    shows. The table is rewritten bucket by bucket, so only the changes are shuffled once it has a snapshot.
     """
-    table, label = run.stored("inspection_feed"), run.label("merge")
-    before, winners = table.read(before=label), origin.winners()
-    if only_new:
-        merged = "inspectionid string, lastupdate_dttm timestamp_ntz, workhistoryoi bigint, merge_action string"
-        winners = feed.unabsorbed(winners, before, run.recorded_by_all(FEED_CHANGES, merged))
-    planned = run.record(FEED_CHANGES, feed.plan_merge(winners, before))
-    accepted = feed.accepted_changes(planned)
-
-    def write_feed() -> None:
-        if only_new:
-            tasks = origin.tasks_of(accepted.select("wotask_oi"))
-            table.upsert(feed.feed_rows(accepted, tasks, origin.facilities_of(accepted.select("facilityoi"))), label)
-        else:
-            table.replace(before.join(accepted, "inspectionid", "left_anti").unionByName(origin.rows(accepted)), label)
+    compared = run.feed().with_stored(origin.winners(), ["project_sid", "inspection_type"], run.label("merge"))
+    planned = run.record(FEED_CHANGES, feed.plan_merge(compared))
+    _store_merge(run, origin, planned, as_snapshot=True)
+    return planned
+
+
+def consume_history_files(run: Run, settings: Settings) -> DataFrame:
+    """The history files that no earlier run has consumed for the site. A second attempt gets the same ones."""
+    manifest = f"{CONSUMED_FILES}/site={settings.site}"
+    if not run.folder(manifest).exists():
+        run.save(manifest, run.new_files("work_history", manifest))
+    return run.folder(manifest).read(FILES)
+
 
-    run.side_by_side(write_feed, lambda: run.save(ID_CONFLICTS, feed.conflicting_changes(planned)))
+def new_history(run: Run, settings: Settings) -> DataFrame:
+    """The rows of `consume_history_files`, each with its `path`. History given as a DataFrame is new as a whole."""
+    if not run.tables.is_on_disk("work_history"):
+        return run.tables["work_history"]
+    paths = paths_of(consume_history_files(run, settings))
+    return read_files(run.tables.folder("work_history"), paths, TABLES["work_history"])
+
+
+def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
+    """Like `merge_into_feed`, for those of the `arrived` history rows that the feed has not absorbed.
+
+    Records that came before their task or facility are kept, and tried again with every later arrival. The first
+    merge takes the feed over from the source as a snapshot. Later ones write just their changes.
+    """
+    table, label, columns = run.feed(), run.label("merge"), TABLES["work_history"]
+    origin, early = feed.FeedSource(run.tables, settings, whole_history=False), f"{EARLY_RECORDS}/site={settings.site}"
+    history = arrived.select(*columns).unionByName(run.recorded_last(early, ddl(columns)))
+
+    def decide() -> DataFrame:
+        winners = materialize(origin.winners(history))
+        telling = ["project_sid", "inspection_type", "lastupdate_dttm", "facilityoi", "createdate_dttm"]
+        compared, version = table.with_stored(winners, telling, label, winners), ["lastupdate_dttm", "workhistoryoi"]
+        compared = winners_table(run).with_stored(compared, version, label, winners, name="absorbed")
+        return run.record(FEED_CHANGES, feed.plan_merge(feed.unabsorbed(compared)))
+
+    planned, _ = run.side_by_side(decide, lambda: run.save(early, feed.early_records(history, run.tables)))
+    if not planned.isEmpty():
+        _store_merge(run, origin, planned, as_snapshot=not table.snapshot(before=label))
     return planned
 
 
 def flag_tasks(run: Run, planned: DataFrame, step: str = "flip") -> DataFrame:
     """Set the staged tasks of inserted inspections to UPDATED; returns all staging rows with `flipped`."""
-    table, label = run.stored("task_staging"), run.label(step)
+    table, label = run.staging(), run.label(step)
     flagged = feed.flip_tasks(table.read(before=label), planned.where("merge_action = 'INSERTED'"))
     table.upsert(flagged.where("flipped"), label)
     return flagged
@@ -115,20 +170,55 @@ def unfed_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def feed_catch_up(
-    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    reread: bool = False,
 ) -> DataFrame:
     """Merge only the history that the feed has not absorbed, and flag its tasks. Returns what was done.
 
+    Only files that no earlier run has consumed are opened. Ask to `reread` all of them after older work has become
+    eligible, because its order moved to this site or its facility was reclassified.
+
     Unlike `feed_upsert`, this leaves a delivered inspection alone unless a record beats the one that it was made
-    from, by update time and then by id. It writes only the rows that change. However the history is split over
-    runs, the same records win, and a repeated run inserts and updates nothing.
+    from, by update time and then by id. However the history is split over runs, the same records win. Once stored,
+    though, an inspection keeps its project and its kind, as in any merge; see `feed_refile`.
     """
     with open_run(spark, source, output_dir, "feed_catch_up") as run:
-        planned = merge_into_feed(run, feed.FeedSource(run.tables, settings), only_new=True)
+        planned = catch_up(run, settings, run.tables["work_history"] if reread else new_history(run, settings))
         flag_outstanding_tasks(run)
         return planned.select("inspectionid", "project_sid", "inspection_type", "lastupdate_dttm", "merge_action")
 
 
+def load_history_files(
+    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`feed_catch_up` on the folder in which `work_history` lands. Returns the ledger of all its runs.
+
+    A delivery is a file, or a folder of files, directly in the landing folder. For each run and delivery consumed
+    in it, the ledger counts the rows, and how many of the run's inserts, updates and conflicts have their record
+    there. A repeated delivery inserts and updates nothing. Its conflicts count again, but are quarantined once.
+    """
+    with open_run(spark, source, output_dir, "load_history_files") as run:
+        files, arrived = consume_history_files(run, settings), new_history(run, settings)
+        planned = catch_up(run, settings, arrived)
+        if not files.isEmpty():
+            flag_outstanding_tasks(run)
+            below = F.substr("path", F.lit(len(run.tables.folder("work_history").qualified_path()) + 2))
+            delivery = F.substring_index(below, "/", 1).alias("delivery")
+            records = arrived.groupBy(delivery, "workhistoryoi").count().join(planned, "workhistoryoi", "left")
+            ledger = union_all([records, files.select(delivery)]).groupBy("delivery").agg(
+                F.expr("coalesce(sum(count), 0) AS row_count"),
+                F.expr("count_if(merge_action = 'INSERTED') AS inserted_rows"),
+                F.expr("count_if(merge_action = 'UPDATED') AS updated_rows"),
+                F.expr("count_if(merge_action = 'CONFLICT') AS conflict_rows"),
+            )
+            run.save(DELIVERY_LEDGER, ledger.withColumn("run_no", F.lit(run.number)))
+        counts = "row_count bigint, inserted_rows bigint, updated_rows bigint, conflict_rows bigint"
+        return run.recorded_by_all(DELIVERY_LEDGER, f"run_no int, delivery string, {counts}")
+
+
 def feed_insert_absent(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -212,8 +302,8 @@ def feed_id_migration(spark: SparkSession, source: Source, output_dir: str | Non
 
 
 def feed_snapshot(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the stored feed with all its changes as one plain Parquet folder. Returns the feed."""
+    """Rewrite the stored feed with all its changes as one Parquet folder, partitioned by status. Returns the feed."""
     with open_run(spark, source, output_dir, "feed_snapshot") as run:
-        table = run.stored("inspection_feed")
-        table.replace(table.read(), run.label("snapshot"))
+        table, nothing = run.feed(), no_rows(spark, FEED)
+        table.merge(nothing, nothing, run.label("snapshot"))
         return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from drainfeed.functions.identifiers import canonical_uuid, is_canonical, without_hyphens
 from drainfeed.operators.delivery import has_status, last_replies, with_project_sid
 from drainfeed.operators.keyed import attach, first_per_key, union_all
+from drainfeed.operators.revisions import FIRST_OWN_STAGING_ID
 from drainfeed.plans.delivery_reports import stuck_inspections
 from drainfeed.sources.folders import materialize
 from drainfeed.sources.runs import open_run
@@ -15,9 +16,6 @@ from drainfeed.sources.tables import Source
 LATE_REPLIES = "journal/late_replies"
 UNKNOWN_PROJECTS = "quarantine/unknown_projects"
 
-# Staging rows that are added here get ids from this one on, which the source's own counter never reaches.
-FIRST_OWN_STAGING_ID = 1 << 60
-
 _TABLE_OF_KIND = {"INSPECTION": "inspection_feed", "PROJECT": "task_staging", "CHANGE": "wr_changes"}
 
 
@@ -71,7 +69,8 @@ def store_late_replies(spark: SparkSession, source: Source, output_dir: str | No
     """
     with open_run(spark, source, output_dir, "store_late_replies") as run:
         label = run.label("replies")
-        stored = {kind: run.stored(table).read(before=label) for kind, table in _TABLE_OF_KIND.items()}
+        tables = {"INSPECTION": run.feed(), "PROJECT": run.staging(), "CHANGE": run.stored("wr_changes")}
+        stored = {kind: table.read(before=label) for kind, table in tables.items()}
         acted = run.recorded_by_all(LATE_REPLIES, "reply_id bigint")
         changed = run.record(LATE_REPLIES, _late_changes(stored, run.tables["service_replies"], acted))
         # Each table takes those of these columns that it has.
@@ -84,7 +83,7 @@ def store_late_replies(spark: SparkSession, source: Source, output_dir: str | No
             key = TABLE_KEYS[table]
             own = changed.where(F.col("item_kind") == kind)
             own = own.withColumn(key, F.col("item_id").try_cast(TABLES[table][key]))
-            run.stored(table).upsert(stored[kind].join(own, key).withColumns(new_values), label)
+            tables[kind].upsert(stored[kind].join(own, key).withColumns(new_values), label)
         return changed
 
 
@@ -112,11 +111,12 @@ def stage_missing_tasks(spark: SparkSession, source: Source, output_dir: str | N
 
     The new staging row takes its values from the latest row that names the project in a spelling such as base64
     (`origin` STAGING), or else from the work task (TASK). A project with neither (NONE) goes to
-    `quarantine/unknown_projects`. Existing rows never change.
+    `quarantine/unknown_projects`. Existing rows never change. When the source later stages or edits the project
+    itself, the added row takes on those values.
     """
     with open_run(spark, source, output_dir, "stage_missing_tasks") as run:
-        table, label = run.stored("task_staging"), run.label("stage")
-        staging, feed = table.read(before=label), run.stored("inspection_feed").read()
+        table, label = run.staging(), run.label("stage")
+        staging, feed = table.read(before=label), run.feed().waiting()
         stuck = stuck_inspections(spark, {"inspection_feed": feed, "task_staging": staging})
         unstaged = stuck.where("reason = 'NOT_STAGED'").where(is_canonical(F.col("project_sid")))
         waiting = materialize(unstaged.groupBy("project_sid").agg(F.count("*").alias("waiting_rows")))

@@ -1,16 +1,21 @@
 """The sender: staged tasks go out as projects, and then the inspections that this releases.
 
-Documents and requests are always written before the statuses that say they were sent.
+Documents and requests are always written before the statuses that say they were sent. Every poll first takes over
+what the source has edited in the staging table, and looks only at the feed rows that wait.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.operators import delivery, feed, payloads
-from drainfeed.plans.feed import flag_outstanding_tasks, merge_into_feed
+from drainfeed.operators.keyed import attach
+from drainfeed.plans.feed import catch_up, flag_outstanding_tasks, merge_into_feed, new_history
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.folders import Folder
-from drainfeed.sources.runs import Run, open_run
+from drainfeed.sources.runs import Run, open_run, staging_now
 from drainfeed.sources.tables import Source, Tables, publish_view
 
 PROJECT_CALLS = "journal/project_calls"
@@ -43,8 +48,13 @@ def mark_tasks_sent(run: Run, polled: DataFrame, calls: DataFrame) -> DataFrame:
     return staging.read()
 
 
-def send_inspections(run: Run, feed_rows: DataFrame, settings: Settings) -> DataFrame:
-    """Write the outboxes for `feed_rows`, then store SENT for those delivered; returns the recorded calls."""
+def send_inspections(
+    run: Run, feed_rows: DataFrame, settings: Settings, *meanwhile: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Write the outboxes for `feed_rows`, then store SENT for those delivered; returns the recorded calls.
+
+    Whatever is to be done `meanwhile` gets those calls, and runs beside the outboxes.
+    """
     calls = run.record(INSPECTION_CALLS, delivery.inspection_calls(feed_rows, run.tables["service_replies"]))
     sendable = delivery.as_sendable(calls, settings.city)
     failed = calls.where("outcome = 'ERROR'").select("inspectionid", "project_sid", "kind", "message")
@@ -52,30 +62,39 @@ def send_inspections(run: Run, feed_rows: DataFrame, settings: Settings) -> Data
         lambda: run.save(INSPECTION_DOCUMENTS, payloads.archive_rows(sendable)),
         lambda: run.save(INSPECTION_REQUESTS, payloads.routed_requests(sendable), "text", ["kind"]),
         lambda: run.save("quarantine/undelivered_inspections", failed),
+        *[partial(step, calls) for step in meanwhile],
     )
     delivered = calls.where("outcome = 'SENT'").withColumn("feed_status", F.lit("SENT"))
-    run.stored("inspection_feed").upsert(delivered, run.label("sent"))
+    run.feed().upsert(delivered, run.label("sent"))
     return calls
 
 
-def _before_sending(run: Run, table: str) -> DataFrame:
-    return run.stored(table).read(before=run.label("sent"))
+def _send_waiting(run: Run, choose: Callable[[DataFrame], DataFrame], settings: Settings) -> DataFrame:
+    """Send what `choose` picks from the waiting feed rows, and list the rest for the next sender."""
+    table, label = run.feed(), run.label("sent")
+    waiting = table.waiting(before=label)
+    return send_inspections(
+        run, choose(waiting), settings, lambda calls: table.note_waiting(delivery.undelivered(waiting, calls), label)
+    )
+
 
+def _before_poll(run: Run) -> DataFrame:
+    return run.staging().read(before=run.label("sent"))
 
-def _polled(run: Run, settings: Settings) -> DataFrame:
-    return delivery.poll_tasks(_before_sending(run, "task_staging"), settings.due_statuses)
+
+def _due_projects(run: Run, settings: Settings) -> DataFrame:
+    return delivery.due_projects(delivery.poll_tasks(staging_now(run.tables, run.output), settings.due_statuses))
 
 
 def _eligible(run: Run) -> DataFrame:
-    return delivery.eligible_rows(_before_sending(run, "inspection_feed"), run.stored("task_staging").read())
+    return delivery.eligible_rows(run.feed().waiting(), staging_now(run.tables, run.output))
 
 
 def _ship(run: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    polled = _polled(run, settings)
+    polled = delivery.poll_tasks(_before_poll(run), settings.due_statuses)
     projects = send_projects(run, polled, delivery.due_projects(polled), settings)
     staging = mark_tasks_sent(run, polled, projects)
-    released = delivery.released_rows(_before_sending(run, "inspection_feed"), staging, projects)
-    return projects, send_inspections(run, released, settings)
+    return projects, _send_waiting(run, lambda waiting: delivery.released_rows(waiting, staging, projects), settings)
 
 
 def inspections_to_send(
@@ -92,10 +111,11 @@ def ship_projects(
 ) -> DataFrame:
     """Send the due staged tasks as projects and mark them SENT. Returns the outcome of each staging row."""
     with open_run(spark, source, output_dir, "ship_projects") as run:
-        polled = _polled(run, settings)
+        staging = _before_poll(run)
+        polled = delivery.poll_tasks(staging, settings.due_statuses)
         calls = send_projects(run, polled, delivery.due_projects(polled), settings)
         mark_tasks_sent(run, polled, calls)
-        return delivery.task_outcomes(_before_sending(run, "task_staging"), calls, settings.due_statuses)
+        return delivery.task_outcomes(staging, calls, settings.due_statuses)
 
 
 def ship_inspections(
@@ -103,7 +123,8 @@ def ship_inspections(
 ) -> DataFrame:
     """Send every eligible inspection by its kind and mark it SENT; failed ones stay eligible."""
     with open_run(spark, source, output_dir, "ship_inspections") as run:
-        return send_inspections(run, _eligible(run), settings).selectExpr(
+        staging = staging_now(run.tables, run.output)
+        return _send_waiting(run, lambda waiting: delivery.eligible_rows(waiting, staging), settings).selectExpr(
             "inspectionid", "project_sid", "kind", "outcome", "message",
             "if(outcome = 'SENT', 'SENT', feed_status) AS feed_status",
         )
@@ -121,6 +142,29 @@ def ship_run(
         return delivery.delivery_log(*_ship(run, settings))
 
 
+def ship_poll(
+    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One `ship_run` on the source as it is now, reported by staging row instead of by call.
+
+    A row is `edited` if the source has added it, or changed any of its values, since it was last seen. It then
+    replaces the stored row, status included, so a task that was sent goes out once more if that makes it due.
+    `outcome` and `feed_status` are those of `ship_projects`. `date_due` and `inspection_count` are what was sent
+    for the row's project, whichever of its rows was polled.
+    """
+    with open_run(spark, source, output_dir, "ship_poll") as run:
+        projects, inspections = _ship(run, settings)
+        logged = delivery.delivery_log(projects, inspections).where("item_kind = 'PROJECT'")
+        sent = payloads.project_requests(projects, settings).join(logged, "project_sid")
+        outcomes = delivery.task_outcomes(_before_poll(run), projects, settings.due_statuses)
+        return (
+            attach(outcomes, sent.select("project_sid", "date_due", "inspection_count"), ["project_sid"])
+            .join(run.source_edits.selectExpr("staging_id", "true AS edited"), "staging_id", "left")
+            .fillna({"edited": False})
+            .select("staging_id", "project_sid", "edited", "outcome", "feed_status", "date_due", "inspection_count")
+        )
+
+
 def feed_full_cycle(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -143,17 +187,17 @@ def feed_full_cycle(
 def feed_incremental_cycle(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The daily run: merge only new history, requeue the tasks that have inspections waiting, and send.
+    """The daily run: merge only new history files, requeue the tasks that have inspections waiting, and send.
 
     An inspection that was delivered goes out again only if a new record updated it. Returns the log of `ship_run`
     with a `cause`. That of an inspection is INSERTED or UPDATED in this run, or else WAITING. That of a project is
     WAITING if it was due already, FLAGGED by an insert, or REQUEUED for an updated or failed inspection.
     """
     with open_run(spark, source, output_dir, "feed_incremental_cycle") as run:
-        planned = merge_into_feed(run, feed.FeedSource(run.tables, settings), only_new=True)
+        planned = catch_up(run, settings, new_history(run, settings))
         flagged = flag_outstanding_tasks(run)
         staging, label = run.stored("task_staging"), run.label("requeue")
-        waiting = delivery.tasks_with_eligible_rows(_before_sending(run, "inspection_feed"), staging.read(before=label))
+        waiting = delivery.tasks_with_eligible_rows(run.feed().waiting(run.label("sent")), staging.read(before=label))
         staging.upsert(waiting.withColumn("feed_status", F.lit("UPDATED")), label)
         log = delivery.delivery_log(*_ship(run, settings))
 
@@ -190,7 +234,7 @@ def project_documents(
 ) -> DataFrame:
     """Write the JSON document of each project that is due, one per line. No status changes."""
     with open_run(spark, source, output_dir, "project_documents") as run:
-        documents = payloads.project_documents(delivery.due_projects(_polled(run, settings)), settings)
+        documents = payloads.project_documents(_due_projects(run, settings), settings)
         run.save(PROJECT_DOCUMENTS, documents.select("document"), "text")
         return documents
 
@@ -200,7 +244,7 @@ def project_requests(
 ) -> DataFrame:
     """Write the create-project request of each project that is due, as JSON lines. No status changes."""
     with open_run(spark, source, output_dir, "project_requests") as run:
-        requests = payloads.project_requests(delivery.due_projects(_polled(run, settings)), settings)
+        requests = payloads.project_requests(_due_projects(run, settings), settings)
         run.save(PROJECT_REQUESTS, requests.select("request"), "text")
         return requests
 
@@ -250,7 +294,7 @@ def ship_failure_notices(
 ) -> DataFrame:
     """Write a notice for each due project whose call failed. No status changes."""
     with open_run(spark, source, output_dir, "ship_failure_notices") as run:
-        calls = delivery.project_calls(delivery.due_projects(_polled(run, settings)), run.tables["service_replies"])
+        calls = delivery.project_calls(_due_projects(run, settings), run.tables["service_replies"])
         return run.record(FAILURE_NOTICES, delivery.failure_notices(calls))
 
 

@@ -1,5 +1,7 @@
 """Checks of the source tables, for faults that would multiply, lose or miscode inspections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from drainfeed.functions.text import normalized
 from drainfeed.operators.codes import smallest_codes, values_in_use, with_closest_entry
 from drainfeed.operators.inspections import with_inspection_id
 from drainfeed.operators.keyed import attach, union_all
-from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, TABLES
+from drainfeed.session import side_by_side
+from drainfeed.sources import files
+from drainfeed.sources.folders import materialize
+from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, REQUIRED_COLUMNS, TABLES
 from drainfeed.sources.tables import Source, Tables
 
 # For each facility type, the link by which it finds its details.
@@ -29,7 +34,7 @@ def _column_profile(column: str, kind: str) -> str:
 
 
 def load_sources(spark: SparkSession, source: Source) -> DataFrame:
-    """Check all tables against their schemas; per column, count rows, nulls and blanks and find the longest value."""
+    """Check all files against their schemas; per column, count rows, nulls and blanks and find the longest value."""
     tables = Tables(spark, source).open_together(*TABLES)
     return union_all(
         tables[name]
@@ -39,6 +44,24 @@ def load_sources(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def source_file_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Judge every file of every source table, where the jobs would stop at the first table with a bad one.
+
+    `file_status` is UNREADABLE for a damaged footer or page, MISSING_COLUMN, WRONG_TYPE, NULL_KEY for a null where
+    the jobs rely on a value, or else LOADED. `bad_column` and `reason` say more. All rows are read.
+    """
+    tables = Tables(spark, source)
+
+    def audit(name: str) -> DataFrame:
+        folder = tables.folder(name)
+        footers = materialize(files.judge_footers(folder, tables.files(name), TABLES[name]))
+        promising = files.paths_of(footers.where(F.col("file_status") == files.SOUND))
+        rows = files.read_files(folder, promising, TABLES[name], tolerant=True)
+        return files.with_row_check(footers, rows, REQUIRED_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(side_by_side(spark, *[partial(audit, name) for name in TABLES])).drop("modified")
+
+
 def history_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The inspection ids that several history records claim, and whether they differ in task or facility."""
     records = with_inspection_id(Tables(spark, source)["work_history"])
@@ -92,14 +115,17 @@ def unmapped_codes(spark: SparkSession, source: Source) -> DataFrame:
     return _unmapped(Tables(spark, source))
 
 
-def unmapped_code_suggestions(spark: SparkSession, source: Source, max_distance: int = 2) -> DataFrame:
-    """For each value without a code, the closest coded entry of its lookup within `max_distance` edits."""
-    tables = Tables(spark, source)
+def code_suggestions(tables: Tables, max_distance: int = 2) -> DataFrame:
     values = _unmapped(tables).groupBy("map_name", "lookup_key").agg(F.sum("row_count").alias("row_count"))
     entries = smallest_codes(tables["code_maps"]).where("code IS NOT NULL")
     return with_closest_entry(values, entries, max_distance)
 
 
+def unmapped_code_suggestions(spark: SparkSession, source: Source, max_distance: int = 2) -> DataFrame:
+    """For each value without a code, the closest coded entry of its lookup within `max_distance` edits."""
+    return code_suggestions(Tables(spark, source), max_distance)
+
+
 def _repeated_details(records: DataFrame, kind: str, record_id: str) -> DataFrame:
     variants = records.where(f"{record_id} <> ''").groupBy(*records.columns).count()
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -44,8 +45,13 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or one per core if it has set none."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that small ones leave no executors idle."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

@@ -1,12 +1,40 @@
 """Folders on the cluster's shared file system."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_BUCKET_MARKER = "_buckets-"
+
+# The folders that `materialize` has made in the innermost `scratch_scope`.
+_made_in_scope: ContextVar[list["Folder"]] = ContextVar("made_in_scope")
+
+
+class Buckets(NamedTuple):
+    key: Sequence[str]
+    count: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """`rows` with one partition per bucket. Spark leaves the shuffle out where they lie like that already."""
+        return rows.repartition(self.count, *self.key)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, as only its catalog tells Spark of buckets. The files outlast it."""
+    name = f"spark_catalog.default.drainfeed_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 class Folder:
     """A path on any Hadoop file system that renames folders atomically."""
@@ -28,20 +56,30 @@ class Folder:
 
     def is_file(self) -> bool:
         file_system, path = self._hadoop()
-        return file_system.getFileStatus(path).isFile()
+        return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+    def qualified_path(self) -> str:
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
+    def size_and_time(self) -> tuple[int, int]:
+        """The bytes and the modification time of a file."""
+        file_system, path = self._hadoop()
+        status = file_system.getFileStatus(path)
+        return status.getLen(), status.getModificationTime()
 
     def count_files(self) -> int:
         """The number of files at any depth, not counting the marker that Spark leaves after a write."""
         file_system, path = self._hadoop()
         return file_system.getContentSummary(path).getFileCount() - (self / "_SUCCESS").exists()
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries that Spark does not treat as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names of the entries. Those that Spark treats as `hidden` are left out unless asked for."""
         file_system, path = self._hadoop()
         if not file_system.exists(path):
             return []
         names = (entry.getPath().getName() for entry in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def create(self) -> None:
         file_system, path = self._hadoop()
@@ -49,17 +87,32 @@ class Folder:
             raise OSError(f"could not create {self.path}")
 
     def publish(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: object
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        marker: str | None = None,
+        **options: object,
     ) -> None:
         """Write `rows` here all at once, unless an earlier attempt has done so.
 
         The rows go to a hidden sibling that is then renamed, so the folder is complete whenever
-        it exists, and nothing is ever overwritten.
+        it exists, and nothing is ever overwritten. A `marker` is an empty entry that appears with it.
         """
         if self.exists():
             return
         draft = Folder(self.spark, self.path.rpartition("/")[0]) / f"_draft-{uuid4().hex}"
-        rows.write.save(draft.path, format=file_format, partitionBy=list(partition_by) or None, **options)
+        options |= {"format": file_format, "partitionBy": list(partition_by) or None}
+        if buckets:
+            with _catalog_entry(rows.sparkSession) as name:
+                writer = rows.write.bucketBy(buckets.count, *buckets.key)
+                writer.saveAsTable(name, path=draft.qualified_path(), **options)
+            (draft / f"{_BUCKET_MARKER}{buckets.count}").create()
+        else:
+            rows.write.save(draft.path, **options)
+        if marker:
+            (draft / marker).create()
         file_system, target = self._hadoop()
         if file_system.exists(target) or not file_system.rename(draft._hadoop()[1], target):
             raise OSError(f"could not publish {self.path}; is another job writing to it?")
@@ -71,6 +124,21 @@ class Folder:
         # The limit lets the optimizer drop joins with nothing.
         return rows if paths else rows.limit(0)
 
+    def bucket_count(self) -> int | None:
+        """Into how many buckets the folder was published, if any."""
+        markers = [name for name in self.names(hidden=True) if name.startswith(_BUCKET_MARKER)]
+        return int(markers[0].removeprefix(_BUCKET_MARKER)) if markers else None
+
+    def read_bucketed(self, schema: str, buckets: Buckets) -> DataFrame:
+        """The rows at any depth, which Spark then joins and groups by their bucket key without a shuffle."""
+        with _catalog_entry(self.spark) as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({schema}) USING parquet OPTIONS (recursiveFileLookup true)
+                    CLUSTERED BY ({", ".join(buckets.key)}) INTO {buckets.count} BUCKETS LOCATION :path""",
+                {"path": self.qualified_path()},
+            )
+            return self.spark.table(name)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under `spark.checkpoint.dir`, which every executor can reach."""
@@ -88,8 +156,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared scratch space and return them from there.
 
     This cuts the lineage, outlives any executor, and gives the planner a true size by which to
-    decide whether the rows may be broadcast.
+    decide whether the rows may be broadcast. They last as long as the `scratch_scope` around the call, if any.
     """
     folder = scratch_folder(rows.sparkSession, "step")
+    _made_in_scope.get([]).append(folder)
     rows.write.parquet(folder.path)
     return folder.read(rows.schema)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end the folders that `materialize` has made inside, and nothing else."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = folder._hadoop()
+            file_system.delete(path, True)
+
+
+def frees_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function in a `scratch_scope`. The folders that its result still reads pass to the scope around it."""
+
+    @wraps(compute)
+    def scoped(*args: object, **kwargs: object) -> DataFrame:
+        outer = _made_in_scope.get([])
+        with scratch_scope():
+            result, made = compute(*args, **kwargs), _made_in_scope.get()
+            in_use = {file.split("/")[-2] for file in result.inputFiles()}
+            for folder in [folder for folder in made if folder.path.rpartition("/")[2] in in_use]:
+                made.remove(folder)
+                outer.append(folder)
+        return result
+
+    return scoped

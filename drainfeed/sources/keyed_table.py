@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.operators.keyed import first_per_key, union_all
@@ -19,9 +19,6 @@ FOLDED = "folded"
 # A read merges at most this many folders of changes; the next write folds the newest of them into one.
 MAX_LAYERS = 16
 
-# A folder of a bucketed table gets a bucket per so many rows, but no more than so many buckets.
-ROWS_PER_BUCKET, MAX_BUCKETS = 500_000, 1 << 14
-
 
 class Version(NamedTuple):
     number: str
@@ -55,16 +52,13 @@ class KeyedTable:
     def versions(self) -> list[Version]:
         return [Version(*name.split(".", 2)) for name in self.folder.names()]
 
+    def snapshot(self, before: str | None = None) -> Version | None:
+        """The snapshot on which `read` builds, if any."""
+        return next((version for version in self._versions_before(before)[::-1] if version.content == SNAPSHOT), None)
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the first write whose label starts with `before`."""
-        versions = self._versions_before(before)
-        snapshots = [version for version in versions if version.content == SNAPSHOT]
-        base = self._rows(snapshots[-1]) if snapshots else self._start()
-        layers = [self._rows(version) for version in _in_force(versions)]
-        if not layers:
-            return base
-        changed_keys = union_all(layers).select(self.key)
-        return base.join(changed_keys, self.key, "left_anti").unionByName(self._newest(layers))
+        return self._overlaid(self._base(before), self._versions_before(before))
 
     def keys_written(self, where: Callable[[str], bool]) -> DataFrame:
         """The keys in the folders `where` the label fits, each as often as it is there."""
@@ -97,13 +91,33 @@ class KeyedTable:
         versions = self.versions()
         if all(version.label != label for version in versions):
             number = versions[-1].span().stop if versions else 1
-            self._publish(self.folder / f"{number:09d}{since}.{content}.{label}", rows)
+            folder = self.folder / f"{number:09d}{since}.{content}.{label}"
+            if content == SNAPSHOT:
+                self._publish_snapshot(folder, rows)
+            else:
+                folder.publish(rows)
 
-    def _publish(self, folder: Folder, rows: DataFrame) -> None:
+    def _publish_snapshot(self, folder: Folder, rows: DataFrame) -> None:
         folder.publish(rows)
 
+    def _folder_of(self, version: Version) -> Folder:
+        return self.folder / ".".join(version)
+
     def _rows(self, version: Version) -> DataFrame:
-        return (self.folder / ".".join(version)).read(ddl(self.schema))
+        return self._folder_of(version).read(ddl(self.schema))
+
+    def _base(self, before: str | None) -> DataFrame:
+        snapshot = self.snapshot(before)
+        return self._rows(snapshot) if snapshot else self._start()
+
+    def _layers(self, versions: list[Version]) -> list[DataFrame]:
+        return [self._rows(version) for version in _in_force(versions)]
+
+    def _overlaid(self, base: DataFrame, versions: list[Version]) -> DataFrame:
+        if not (layers := self._layers(versions)):
+            return base
+        changed_keys = union_all(layers).select(self.key)
+        return base.join(changed_keys, self.key, "left_anti").unionByName(self._newest(layers))
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
@@ -112,33 +126,6 @@ class KeyedTable:
         return first_per_key(numbered, self.key, [F.desc("_layer")]).drop("_layer")
 
 
-class BucketedTable(KeyedTable):
-    """A keyed table without starting rows, in which a few keys can be looked up without reading it all.
-
-    Each folder is split by a hash of the key into a power of two of buckets, as many as its size calls for.
-    Of n buckets, the first has the number n.
-    """
-
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows of `read` that have one of the distinct `keys`, from only the buckets in which those fall."""
-        slots = [slot for (slot,) in keys.select(self._slot(MAX_BUCKETS)).distinct().collect()]
-        counts = [1 << bits for bits in range(MAX_BUCKETS.bit_length())]
-        wanted = {f"bucket={count + slot % count}" for slot in slots for count in counts}
-        versions = self._versions_before(before)
-        snapshots = [version for version in versions if version.content == SNAPSHOT]
-        folders = [self.folder / ".".join(version) for version in snapshots[-1:] + _in_force(versions)]
-        layers = [folder.read(ddl(self.schema), sorted(wanted.intersection(folder.names()))) for folder in folders]
-        return self._newest([layer.join(keys, self.key, "left_semi") for layer in layers] or [self._start()])
-
-    def _slot(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(count))
-
-    def _publish(self, folder: Folder, rows: DataFrame) -> None:
-        count = min(1 << (rows.count() // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
-        bucketed = rows.withColumn("bucket", count + self._slot(count))
-        folder.publish(bucketed.hint("rebalance", "bucket"), partition_by=["bucket"])
-
-
 def _in_force(versions: list[Version]) -> list[Version]:
     """The versions that lie on top of the last snapshot and have not been folded away, oldest first."""
     layers: list[Version] = []

@@ -3,15 +3,25 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from drainfeed.functions.text import normalized
+from drainfeed.operators import revisions
+from drainfeed.operators.keyed import first_per_key
 from drainfeed.session import side_by_side
-from drainfeed.sources.folders import Folder, scratch_folder
+from drainfeed.sources.bucketed import FeedTable
+from drainfeed.sources.files import FILE_KEY, FILES, file_key
+from drainfeed.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 from drainfeed.sources.keyed_table import KeyedTable
 from drainfeed.sources.schemas import POLLED_TABLES, TABLE_KEYS, TABLES
-from drainfeed.sources.tables import Source, Tables
+from drainfeed.sources.tables import Source, Tables, no_rows
+
+SOURCE_EDITS = "journal/source_edits"
+FILE_LEDGERS = "journal/file_ledger"
 
 
 class UnfinishedRunError(RuntimeError):
@@ -37,6 +47,11 @@ class Run:
     name: str
     batch: int = 0
 
+    @property
+    def number(self) -> int:
+        """The place of a run, though not of a micro-batch, among those of its output folder."""
+        return int(self.name.partition("-")[0])
+
     def begin_batch(self, batch: int) -> "Run":
         """A micro-batch of this run. Its name leaves out the run number, as batch ids go on from run to run."""
         (self.output / "runs" / self.name / "batches" / f"batch={batch}").create()
@@ -49,6 +64,36 @@ class Run:
     def stored(self, table: str, start_empty: bool = False) -> KeyedTable:
         return stored_table(self.tables, self.output, table, start_empty)
 
+    def feed(self) -> FeedTable:
+        return stored_feed(self.tables, self.output)
+
+    def staging(self) -> KeyedTable:
+        """The stored staging table, with this run's `source_edits` taken over. A job that writes to it starts here."""
+        table, seen, label = self.stored("task_staging"), seen_staging(self.tables, self.output), self.label("edits")
+        edits = self.source_edits
+        if seen.versions()[-1].label != label and not edits.isEmpty():
+            table.upsert(revisions.replacements(edits, table.read(before=label), seen.read()), label)
+            seen.upsert(edits, label)
+        return table
+
+    @cached_property
+    def source_edits(self) -> DataFrame:
+        """The staging rows that the source has added or edited since it was last seen; none on its first sight.
+
+        They are settled once per run. What is edited while a run is stopped waits for the next one.
+        """
+        seen, label, source = seen_staging(self.tables, self.output), self.label("edits"), _source_staging(self.tables)
+        if not seen.snapshot(before=label):
+            seen.replace(source, label)
+            return no_rows(self.tables.spark, TABLES["task_staging"])
+        return self.record(SOURCE_EDITS, revisions.edited_rows(source, seen.read(before=label)))
+
+    def new_files(self, table: str, manifest: str) -> DataFrame:
+        """The files of `table` that no run has saved to the dataset `manifest`. Only their footers are checked."""
+        new = materialize(self.tables.files(table).join(self.recorded_by_all(manifest, FILES), FILE_KEY, "left_anti"))
+        self.tables.require_sound(table, new)
+        return new
+
     def folder(self, dataset: str) -> Folder:
         return self.output / dataset / f"run={self.name}" / f"batch={self.batch}"
 
@@ -71,47 +116,119 @@ class Run:
         """The given columns of what batch runs recorded after the one named `earlier_run`, this one included."""
         return self.recorded_by_all(dataset, schema, lambda run: earlier_run < run <= self.name)
 
+    def recorded_last(self, dataset: str, schema: str) -> DataFrame:
+        """The given columns of what the last batch run before this one to record `dataset` has put there."""
+        runs = [name.removeprefix("run=") for name in (self.output / dataset).names()]
+        last = max((run for run in runs if run < self.name), default=None)
+        return self.recorded_by_all(dataset, schema, lambda run: run == last)
+
     def recorded_by_stream(self, dataset: str, schema: StructType | str) -> DataFrame:
         """The given columns of what this job's micro-batches have recorded up to now."""
         return self.recorded_by_all(dataset, schema, lambda run: run == self.job)
 
-    def batches(self) -> list[str]:
-        """The micro-batches that this run of a stream has begun, in any of its attempts."""
-        return (self.output / "runs" / self.name / "batches").names()
+    def batches(self) -> list["Run"]:
+        """The micro-batches that this run of a stream has begun, in any of its attempts, in order."""
+        numbers = (int(name.removeprefix("batch=")) for name in (self.output / "runs" / self.name / "batches").names())
+        return [replace(self, name=self.job, batch=number) for number in sorted(numbers)]
 
     def recorded_by_batches(self, dataset: str, schema: str) -> DataFrame:
         """The given columns of what this run's own `batches` have recorded up to now."""
-        recorded = self.output / dataset / f"run={self.job}"
-        return recorded.read(schema, [batch for batch in self.batches() if (recorded / batch).exists()])
+        names = [f"batch={batch.batch}" for batch in self.batches() if batch.folder(dataset).exists()]
+        return (self.output / dataset / f"run={self.job}").read(schema, names)
 
     def side_by_side(self, *writes: Callable[[], object]) -> list:
         return side_by_side(self.tables.spark, *writes)
 
 
+def _source_staging(tables: Tables) -> DataFrame:
+    """The source's staging rows. Where several files of a folder have one id, the newest file counts."""
+    rows = tables["task_staging"]
+    if not tables.is_on_disk("task_staging") or tables.is_single_file("task_staging"):
+        return rows
+    newest_first = [F.desc("modified"), F.desc("path")]
+    return first_per_key(rows.select("*", *file_key()), ["staging_id"], newest_first).drop(*FILE_KEY)
+
+
+def seen_staging(tables: Tables, output: Folder) -> KeyedTable:
+    """The source's staging rows as the jobs last saw them, without any status of their own."""
+    folder = output / "tables" / "task_staging_as_seen"
+    return KeyedTable(folder, ["staging_id"], TABLES["task_staging"], lambda: _source_staging(tables))
+
+
+def staging_now(tables: Tables, output: Folder) -> DataFrame:
+    """The staging rows as the next poll will find them, for jobs that only read them."""
+    stored, seen = stored_table(tables, output, "task_staging").read(), seen_staging(tables, output)
+    return revisions.merged_staging(_source_staging(tables), stored, seen.read()) if seen.snapshot() else stored
+
+
+def stored_feed(tables: Tables, output: Folder, start_empty: bool = False) -> FeedTable:
+    @cache
+    def fingerprint() -> str | None:
+        return tables.fingerprint("inspection_feed") if tables.is_on_disk("inspection_feed") else None
+
+    start = None if start_empty else lambda: tables["inspection_feed"]
+    return FeedTable(output / "tables" / "inspection_feed", output / "backlog", start, fingerprint)
+
+
+def stored_code_maps(tables: Tables, output: Folder) -> KeyedTable:
+    """The source's code maps, in which each correction stands in place of the entries with its `lookup_key`."""
+
+    def start() -> DataFrame:
+        return tables["code_maps"].withColumn("lookup_key", normalized("source_value"))
+
+    schema = TABLES["code_maps"] | {"lookup_key": "string"}
+    return KeyedTable(output / "tables" / "code_maps", ["map_name", "lookup_key"], schema, start)
+
+
 def stored_table(tables: Tables, output: Folder, table: str, start_empty: bool = False) -> KeyedTable:
     """A table as the jobs have left it in `output`. Until they write to it, it is the source table."""
+    if table == "inspection_feed":
+        return stored_feed(tables, output, start_empty)
 
     def start() -> DataFrame:
+        if table == "task_staging":
+            return seen_staging(tables, output).read()
         return tables[table].distinct() if table in POLLED_TABLES else tables[table]
 
     return KeyedTable(output / "tables" / table, [TABLE_KEYS[table]], TABLES[table], None if start_empty else start)
 
 
+class _CorrectedTables(Tables):
+    """The source tables, with the corrections to the code maps that are stored in `output`."""
+
+    def __init__(self, spark: SparkSession, source: Source, output: Folder):
+        super().__init__(spark, source)
+        self._codes = stored_code_maps(Tables(spark, source), output)
+
+    def location(self, name: str) -> str | DataFrame:
+        if name == "code_maps" and self._codes.versions():
+            return self._codes.read().select(*TABLES[name])
+        return super().location(name)
+
+
 def current_state(spark: SparkSession, source: Source, output_dir: str) -> Source:
     """A source in which the tables that jobs have written to stand as they are now, for use in reports."""
-    tables, output = Tables(spark, source), Folder(spark, output_dir)
-    written = set((output / "tables").names()) & set(TABLE_KEYS)
-    return {
-        name: stored_table(tables, output, name).read() if name in written else tables.location(name)
-        for name in (source if isinstance(source, Mapping) else TABLES)
-    }
+    output = Folder(spark, output_dir)
+    tables, written = _CorrectedTables(spark, source, output), set((output / "tables").names()) & set(TABLE_KEYS)
+    # A landing folder that is taken in file by file may hold damaged ones, and all its sound rows are stored.
+    taken_in = set((output / FILE_LEDGERS).names())
+
+    def current(name: str) -> str | DataFrame:
+        if name not in written:
+            return tables.location(name)
+        if name == "task_staging":
+            return staging_now(tables, output)
+        return stored_table(tables, output, name, start_empty=name in taken_in).read()
+
+    return {name: current(name) for name in (source if isinstance(source, Mapping) else TABLES)}
 
 
 @contextmanager
 def open_run(spark: SparkSession, source: Source, output_dir: str | None, job: str) -> Iterator[Run]:
     """Begin the next run in `output_dir`, or resume the last one if it did not finish.
 
-    Without `output_dir` the run writes to a new scratch folder, as a rehearsal.
+    Without `output_dir` the run writes to a new scratch folder, as a rehearsal. Its intermediate results are
+    removed when it ends, so what it returns must be read from what it has recorded or stored.
     """
     output = Folder(spark, output_dir) if output_dir else scratch_folder(spark, job)
     ledger = output / "runs"
@@ -125,7 +242,8 @@ def open_run(spark: SparkSession, source: Source, output_dir: str | None, job: s
     (ledger / name).create()
     finished = ledger / name / "finished"
     try:
-        yield Run(Tables(spark, source), output, job, name)
+        with scratch_scope():
+            yield Run(_CorrectedTables(spark, source, output), output, job, name)
     except RunRefusedError:
         finished.create()
         raise

@@ -92,6 +92,22 @@ TABLES: dict[str, Schema] = {
     """),
 }
 
+# The columns that are never null. Jobs rely on that; the audits of files check it.
+REQUIRED_COLUMNS = {
+    "work_history": ["workhistoryoi"],
+    "work_tasks": ["workordertaskoi"],
+    "work_orders": ["workordersoi"],
+    "facilities": ["facilityoi"],
+    "access_structures": ["structure_kind"],
+    "drain_pipes": ["pipeoi"],
+    "service_connections": [],
+    "code_maps": ["map_name"],
+    "task_staging": ["staging_id"],
+    "inspection_feed": ["inspectionid"],
+    "wr_changes": ["changeid"],
+    "service_replies": ["reply_id", "endpoint"],
+}
+
 # The tables that say what an inspection is, and those that describe its facility.
 CONTEXT_TABLES = ("work_history", "work_tasks", "work_orders", "facilities")
 DETAIL_TABLES = ("access_structures", "drain_pipes", "service_connections")

@@ -1,24 +1,31 @@
 """Reading the source tables against their declared schemas."""
 
+import copy
+import hashlib
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drainfeed.session import enable_skew_splitting, side_by_side
+from drainfeed.sources.files import SOUND, judge_footers, list_files
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.schemas import TABLES, Schema
 
 Source = str | Mapping[str, str | DataFrame]
 
+# An error names so many bad files. `source_file_audit` lists them all.
+_NAMED_FILES = 5
+
 
 class SourceError(ValueError):
     """A source table is missing or does not have its declared columns."""
 
 
 class Tables:
-    """The source tables by name, each checked when it is first asked for.
+    """The source tables by name, each checked, file by file, when it is first asked for.
 
     `source` is a folder that holds `NAME.parquet` for each table, or a mapping from table name to
     a Parquet location or to a DataFrame, such as one read over JDBC or from a catalog.
@@ -47,9 +54,44 @@ class Tables:
         side_by_side(self.spark, *[partial(self.__getitem__, name) for name in names if name not in self._opened])
         return self
 
+    def with_table(self, name: str, rows: DataFrame) -> "Tables":
+        """The same tables, but with `rows` as table `name`."""
+        other = copy.copy(self)
+        other._opened = self._opened | {name: checked(rows, name)}
+        return other
+
+    def is_on_disk(self, name: str) -> bool:
+        return not isinstance(self.location(name), DataFrame)
+
+    def folder(self, name: str) -> Folder:
+        if not self.is_on_disk(name):
+            raise SourceError(f"table {name} must be given as a location, since this job works on its files")
+        return Folder(self.spark, self.location(name))
+
+    def files(self, name: str) -> DataFrame:
+        try:
+            return list_files(self.folder(name))
+        except AnalysisException as error:
+            raise SourceError(f"table {name} is missing: nothing at {self.location(name)}") from error
+
+    def require_sound(self, name: str, files: DataFrame) -> None:
+        """Stop unless the footer of every one of `files` has the declared columns of table `name`."""
+        verdicts = judge_footers(self.folder(name), files, TABLES[name])
+        if bad := verdicts.where(F.col("file_status") != SOUND).orderBy("path").take(_NAMED_FILES):
+            raise SourceError("\n".join(f"table {name}, file {file.path}: {file.reason}" for file in bad))
+
+    def fingerprint(self, *names: str, parameters: object = None) -> str:
+        """A short text that changes with these tables or the `parameters`. Files are listed, and DataFrames read."""
+
+        def state(name: str) -> object:
+            if self.is_single_file(name):
+                return self.folder(name).qualified_path(), self.folder(name).size_and_time()
+            return content_digest(self.files(name) if self.is_on_disk(name) else self.location(name))
+
+        return hashlib.sha256(repr([*map(state, names), parameters]).encode()).hexdigest()[:24]
+
     def is_single_file(self, name: str) -> bool:
-        location = self.location(name)
-        return not isinstance(location, DataFrame) and Folder(self.spark, location).is_file()
+        return self.is_on_disk(name) and self.folder(name).is_file()
 
     def on_all_cores(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """A table, or `rows` derived from it, ready for costly work per row.
@@ -63,6 +105,8 @@ class Tables:
         location = self.location(name)
         if isinstance(location, DataFrame):
             return location
+        if not self.is_single_file(name):
+            self.require_sound(name, self.files(name))
         try:
             return self.spark.read.parquet(location)
         except AnalysisException as error:
@@ -74,6 +118,15 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).limit(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items()])
 
 
+def content_digest(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and a hash of them that does not depend on their order."""
+    columns = [rows["`" + name.replace("`", "``") + "`"] for name in rows.columns]
+    values = [column.cast("string") if "map<" in kind else column for column, (_, kind) in zip(columns, rows.dtypes)]
+    row_hash = F.xxhash64(*values, *map(F.isnull, columns))
+    count, digest = rows.select(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+    return count, int(digest or 0)
+
+
 def checked(rows: DataFrame, name: str) -> DataFrame:
     """Narrow `rows` to the declared columns of table `name`, or say what is wrong with them.
 

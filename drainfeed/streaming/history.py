@@ -1,5 +1,7 @@
 """Streams over the inserts into the field-work history."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,16 @@ from drainfeed.operators import feed
 from drainfeed.operators.facilities import with_each_kind
 from drainfeed.operators.inspections import join_history, task_profiles
 from drainfeed.operators.keyed import union_all
-from drainfeed.plans.feed import FEED_CHANGES, ID_CONFLICTS, flag_tasks
+from drainfeed.plans.feed import FEED_CHANGES, ID_CONFLICTS, flag_tasks, winners_table
 from drainfeed.settings import DEFAULTS, Settings
-from drainfeed.sources.folders import materialize
-from drainfeed.sources.keyed_table import BucketedTable
+from drainfeed.sources.bucketed import BucketedTable
+from drainfeed.sources.folders import materialize, scratch_scope
+from drainfeed.sources.prepared import PreparedTable
 from drainfeed.sources.runs import Run, open_run
-from drainfeed.sources.schemas import CONTEXT_TABLES
+from drainfeed.sources.schemas import DETAIL_TABLES, ddl
 from drainfeed.sources.tables import Source, no_rows
-from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, result_table, without_redeliveries
+from drainfeed.streaming.redelivery import without_redeliveries
+from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, result_table
 
 # What the stream knows of an inspection: how the starting feed held it, its best record so far, and whether a
 # record has replaced the starting row.
@@ -29,9 +33,9 @@ _STANDING = {
 }
 
 
-def _plan_batch(winners: DataFrame, standing: DataFrame) -> DataFrame:
-    """The batch's `winners` that also beat every version that came before, with their `merge_action`."""
-    compared = winners.join(standing, "inspectionid", "left")
+def _plan_batch(winners: DataFrame) -> DataFrame:
+    """The batch's `winners` that also beat the best version in their `stored` standing, with their `merge_action`."""
+    compared = winners.selectExpr("* EXCEPT (stored)", "stored.*")
     ahead = compared.where(F.isnull("best") | (F.struct("lastupdate_dttm", "workhistoryoi") > F.col("best")))
     return feed.with_merge_action(ahead.drop("best"))
 
@@ -42,6 +46,20 @@ def _new_standing(planned: DataFrame) -> DataFrame:
     )
 
 
+def _prepared_lookups(run: Run, origin: feed.FeedSource, settings: Settings) -> list[PreparedTable]:
+    """The site's tasks and the described facilities, each in a folder named after all that it is made from."""
+
+    def prepare(key: str, rows: DataFrame, setting: object, table: str, *joined: str) -> PreparedTable:
+        folder = run.output / "prepared" / table / run.tables.fingerprint(table, *joined, parameters=setting)
+        return PreparedTable(folder, key, rows, run.tables[table].count)
+
+    details = [*DETAIL_TABLES, "code_maps"]
+    return run.side_by_side(
+        lambda: prepare("wotask_oi", origin.tasks, settings.site, "work_tasks", "work_orders"),
+        lambda: prepare("facilityoi", origin.facilities, settings.kind_priority, "facilities", *details),
+    )
+
+
 def stream_feed_upsert(
     spark: SparkSession,
     source: Source,
@@ -55,18 +73,22 @@ def stream_feed_upsert(
     beats the earlier ones, and is always judged against the feed as it was when the stream began. If the
     winner turns out to be an id conflict, the row that a losing version replaced is put back.
 
-    A batch looks its inspections up in a narrow, bucketed table instead of the feed, and cleans only its own
-    tasks. The staging table is read once per run, and a run without new input does nothing.
+    Tasks and facilities are joined and coded once, and again only when their sources or the settings change. A
+    batch opens just the slices of them that it names, cleans only its own tasks, and looks its inspections up in a
+    narrow, bucketed table instead of the feed. The staging table is read once per run, and a run without new input
+    does nothing.
     """
     with open_run(spark, source, output_dir, "stream_feed_upsert") as run:
-        table, origin = run.stored("inspection_feed"), feed.FeedSource(run.tables, settings)
+        table, origin = run.feed(), feed.FeedSource(run.tables, settings, whole_history=False)
         starting_feed = table.read(before=f"{run.job}.")
         standing = BucketedTable(run.output / "tables" / run.job, ["inspectionid"], _STANDING)
+        lookups = cache(lambda: _prepared_lookups(run, origin, settings))
 
-        def decide(batch: Run, history: DataFrame) -> DataFrame:
-            ids = feed.identified(history).select("inspectionid").distinct()
-            earlier = standing.lookup(ids, before=batch.label("merge"))
-            return batch.record(FEED_CHANGES, _plan_batch(origin.winners(history), earlier))
+        def decide(batch: Run, history: DataFrame, tasks: PreparedTable, facilities: PreparedTable) -> DataFrame:
+            named = tasks.around(history.select("wotask_oi")), facilities.around(history.select("facility_oi"))
+            winners, known = feed.winning_records(history, *named), list(_STANDING)[1:]
+            compared = standing.with_stored(winners, known, batch.label("merge"), feed.identified(history))
+            return batch.record(FEED_CHANGES, _plan_batch(compared))
 
         def apply(batch: Run, planned: DataFrame, tasks: DataFrame, facilities: DataFrame) -> None:
             rows = feed.feed_rows(feed.accepted_changes(planned), tasks, facilities)
@@ -76,25 +98,31 @@ def stream_feed_upsert(
                 rows = rows.unionByName(starting_feed.join(undone, "inspectionid", "left_semi"))
             table.upsert(rows, batch.label("merge"))
 
+        @scratch_scope()
         def merge(batch: Run, history: DataFrame) -> None:
-            planned, tasks, facilities = batch.side_by_side(
-                lambda: decide(batch, history),
-                lambda: materialize(origin.tasks_of(history.select("wotask_oi"))),
-                lambda: materialize(origin.facilities_of(history.select("facility_oi"))),
+            tasks, facilities = lookups()
+            planned, cleaned = batch.side_by_side(
+                lambda: decide(batch, history, tasks, facilities),
+                lambda: materialize(origin.cleaned(tasks.exactly(history.select("wotask_oi")))),
             )
             batch.side_by_side(
-                lambda: apply(batch, planned, tasks, facilities),
+                lambda: apply(batch, planned, cleaned, facilities.around(planned.select("facilityoi"))),
                 lambda: standing.upsert(_new_standing(planned), batch.label("merge")),
                 lambda: batch.save(ID_CONFLICTS, feed.conflicting_changes(planned)),
             )
 
         at_start = union_all([no_rows(spark, _STANDING), feed.stored_identities(starting_feed)])
-        stream, _ = run.side_by_side(
-            lambda: read_stream(run, "work_history", batches), lambda: standing.replace(at_start, "start")
-        )
+        first_steps = [] if standing.snapshot() else [lambda: standing.replace(at_start, "start"), lookups]
+        stream, *_ = run.side_by_side(lambda: read_stream(run, "work_history", batches), *first_steps)
         drain(run, stream, merge)
         if run.batches():
-            flag_tasks(run, run.recorded_by_batches(FEED_CHANGES, "project_sid string, merge_action string"), "flag")
+            winners = winners_table(run)
+            columns = ddl(winners.schema | {"project_sid": "string", "merge_action": "string"})
+            planned = run.recorded_by_batches(FEED_CHANGES, columns)
+            run.side_by_side(
+                lambda: flag_tasks(run, planned, "flag"),
+                lambda: winners.upsert(feed.last_records(feed.accepted_changes(planned)), run.label("merge")),
+            )
         return table.read()
 
 
@@ -136,7 +164,7 @@ def stream_daily_inspections(
     """Keep running counts of inspections per day, site and kind."""
     key = {"created_day": "date", "site_oi": "int", "inspection_type": "string"}
     with open_run(spark, source, output_dir, "stream_daily_inspections") as run:
-        tables = run.tables.open_together(*CONTEXT_TABLES)
+        tables = run.tables.open_together("work_tasks", "work_orders", "facilities")
         tasks, facilities = task_profiles(tables), with_each_kind(tables["facilities"])
         table = result_table(run, list(key), {**key, "inspection_count": "bigint", "last_created_at": "timestamp_ntz"})
 

@@ -9,7 +9,8 @@ from drainfeed.operators.keyed import left_join_many
 from drainfeed.operators.sequences import bursts, time_slots
 from drainfeed.sources.runs import open_run
 from drainfeed.sources.tables import Source
-from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, keep_current, read_stream, without_redeliveries
+from drainfeed.streaming.redelivery import without_redeliveries
+from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, keep_current, read_stream
 
 # Over so many keys the replies to one change are dealt. The join's saved state depends on this number.
 _REPLY_SALTS = 16

@@ -3,15 +3,16 @@
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.keyed_table import KeyedTable
-from drainfeed.sources.runs import Run
+from drainfeed.sources.runs import SOURCE_EDITS, Run, seen_staging
 from drainfeed.sources.schemas import TABLES, Schema, ddl
+from drainfeed.sources.tables import content_digest
 
 DEFAULT_BATCHES = 3
 
@@ -28,49 +29,60 @@ _STATE_SETTINGS = {
 }
 
 
-def _deliver(rows: DataFrame, inbox: Folder, pieces: int) -> Folder:
-    """Add `rows` to `inbox` in so many files, unless its last delivery has the same content. Returns the last."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    count, digest = rows.select(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
-    deliveries, content = inbox.names(), f"{count}_{digest}"
-    if not deliveries or deliveries[-1].partition("_")[2] != content:
-        deliveries.append(f"{len(deliveries):09d}_{content}")
-        (inbox / deliveries[-1]).publish(rows, maxRecordsPerFile=math.ceil(count / pieces))
-    return inbox / deliveries[-1]
+def file_stream(spark: SparkSession, schema: str, files: int = 1, batches: int = 1) -> DataStreamReader:
+    """A reader of files at any depth that takes about `batches` micro-batches for so many `files`."""
+    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
+    # By default Spark would pass over a file that is a week older than the newest.
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return spark.readStream.schema(schema).options(**options)
 
 
-def read_stream(run: Run, table: str, batches: int) -> DataFrame:
-    """The rows of `table` as a stream that takes about `batches` micro-batches to catch up.
+def _inbox(run: Run, table: str) -> Folder:
+    inbox = run.output / "inbox" / run.job / table
+    inbox.create()
+    return inbox
 
-    Each run takes what is new, so a run on unchanged input has no batch. In a folder, that is the new files. A
-    single file or a DataFrame is new as a whole when its content has changed, and passes through an inbox
-    folder, as Spark cannot take it in parts.
-    """
-    spark, rows, location = run.tables.spark, run.tables[table], run.tables.location(table)
-    # By default Spark would pass over a file that is a week older than the newest.
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", "36500d")
-    if isinstance(location, DataFrame) or run.tables.is_single_file(table):
-        folder = run.output / "inbox" / run.job / table
-        files, reader = _deliver(rows, folder, batches).count_files(), reader.option("recursiveFileLookup", True)
-    else:
-        folder = Folder(spark, location)
-        files = folder.count_files()
-    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path).select(*TABLES[table])
 
+def _deliver(rows: DataFrame, count: int, delivery: Folder, pieces: int) -> None:
+    if count:
+        delivery.publish(rows, maxRecordsPerFile=math.ceil(count / pieces))
 
-def without_redeliveries(stream: DataFrame, row_id: str) -> DataFrame:
-    """Each row of the stream once, by its numeric `row_id`.
 
-    Streaming deduplication has no map-side step, so a row that is delivered over and over would flood
-    one task. Copies within an Arrow batch are therefore dropped ahead of the shuffle.
-    """
+def _inbox_stream(inbox: Folder, table: str, batches: int) -> DataFrame:
+    files = sum((inbox / last).count_files() for last in inbox.names()[-1:])
+    return file_stream(inbox.spark, ddl(TABLES[table]), files, batches).parquet(inbox.path)
 
-    def drop_copies(chunks):
-        for chunk in chunks:
-            yield chunk.take(np.unique(chunk.column(row_id).to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([row_id])
+def read_stream(run: Run, table: str, batches: int) -> DataFrame:
+    """The rows of `table` as a stream that takes about `batches` micro-batches to catch up.
+
+    Each run takes what is new, so a run on unchanged input has no batch. In a folder, that is the new files, whose
+    footers are checked first. A single file or a DataFrame is new as a whole when its content has changed, and
+    passes through an inbox folder, as Spark cannot take it in parts.
+    """
+    if run.tables.is_on_disk(table) and not run.tables.is_single_file(table):
+        manifest = f"journal/checked_files/{run.job}/{table}"
+        new = run.new_files(table, manifest)
+        run.save(manifest, new)
+        reader = file_stream(run.tables.spark, ddl(TABLES[table]), new.count(), batches)
+        return reader.option("recursiveFileLookup", False).parquet(run.tables.location(table)).select(*TABLES[table])
+    rows, inbox = run.tables[table], _inbox(run, table)
+    deliveries, (count, digest) = inbox.names(), content_digest(rows)
+    if not deliveries or deliveries[-1].partition("_")[2] != f"{count}_{digest}":
+        _deliver(rows, count, inbox / f"{len(deliveries):09d}_{count}_{digest}", batches)
+    return _inbox_stream(inbox, table, batches)
+
+
+def read_staging_edits(run: Run, batches: int) -> DataFrame:
+    """The source's staging rows as a stream: at first all, and in later runs those added or edited since the last."""
+    run.staging()
+    inbox = _inbox(run, "task_staging")
+    if deliveries := inbox.names():
+        rows = run.recorded_since(deliveries[-1], SOURCE_EDITS, ddl(TABLES["task_staging"]))
+    else:
+        rows = seen_staging(run.tables, run.output).read()
+    _deliver(rows, rows.count(), inbox / run.name, batches)
+    return _inbox_stream(inbox, "task_staging", batches)
 
 
 @contextmanager
@@ -89,13 +101,13 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 def drain(run: Run, stream: DataFrame, handle: Callable[[Run, DataFrame], None], output_mode: str = "append") -> None:
     """Call `handle` on each micro-batch of the input that is there now, and return when none is left."""
     spark, progress = run.tables.spark, run.output / "progress" / run.job
-    begun_before = set((progress / "offsets").names())
+    begun_before, caller = set((progress / "offsets").names()), copy_context()
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         if str(batch) in begun_before:
             # `handle` skips what it wrote before the stop, but the stream's state needs the batch computed.
             rows.write.format("noop").mode("append").save()
-        handle(run.begin_batch(batch), rows)
+        caller.run(handle, run.begin_batch(batch), rows)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(availableNow=True)
     one_partition_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -7,10 +7,12 @@ from drainfeed.operators.keyed import attach
 from drainfeed.plans import shipping
 from drainfeed.plans.work_requests import CHANGE_CALLS, send_changes
 from drainfeed.settings import DEFAULTS, Settings
+from drainfeed.sources.bucketed import FeedTable
 from drainfeed.sources.folders import materialize
 from drainfeed.sources.runs import Run, open_run
 from drainfeed.sources.tables import Source
-from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, without_redeliveries
+from drainfeed.streaming.redelivery import without_redeliveries
+from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_staging_edits, read_stream
 
 
 def _project_calls(run: Run) -> DataFrame:
@@ -22,15 +24,14 @@ def _inspection_calls(run: Run) -> DataFrame:
     return run.recorded_by_batches(shipping.INSPECTION_CALLS, schema)
 
 
-def _backlog(batch: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _backlog(batch: Run, feed: FeedTable, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The stored staging rows that are due before `batch`, and the feed rows that their projects would release."""
     label = batch.label("sent")
-    staging = delivery.with_revisions(batch.stored("task_staging").read(before=label), batch.tables["task_staging"])
+    staging = batch.stored("task_staging").read(before=label)
     due = materialize(delivery.poll_tasks(staging, settings.due_statuses))
     if_all_sent = due.selectExpr("project_sid", "'SENT' AS outcome").distinct()
     staging = staging.unionByName(delivery.tasks_marked_sent(due, if_all_sent))
-    feed = batch.stored("inspection_feed").read(before=label)
-    return due, materialize(delivery.released_rows(feed, staging, if_all_sent))
+    return due, materialize(delivery.released_rows(feed.waiting(before=label), staging, if_all_sent))
 
 
 def stream_ship_run(
@@ -42,18 +43,18 @@ def stream_ship_run(
 ) -> DataFrame:
     """Send projects and their inspections as staged tasks arrive. Returns the delivery log of this run.
 
-    An arriving row is due by its stored status, so nothing that any job has marked SENT goes out again, unless
-    the row arrives with other values than were sent. Its project is then sent with all its due rows, once per run.
-    Tasks that another job flags later, and calls that failed, are sent again by `ship_run`.
+    A row arrives when the source adds it, and again whenever the source edits it, by the rule of `ship_poll`. It is
+    due by its stored status, so nothing goes out again that any job has sent since. Its project is sent with all its
+    due rows, once per run. Tasks that another job flags later, and calls that failed, are sent again by `ship_run`.
 
     Only a run's first batch reads the stored tables. All batches work from the backlog that it finds.
     """
     with open_run(spark, source, output_dir, "stream_ship_run") as run:
-        backlog = None
+        feed, backlog = run.feed(), None
 
         def ship(batch: Run, arrived: DataFrame) -> None:
             nonlocal backlog
-            due, releasable = backlog = backlog or _backlog(batch, settings)
+            due, releasable = backlog = backlog or _backlog(batch, feed, settings)
             named = due.join(arrived, "staging_id", "left_semi")
             untried = named.select("project_sid").distinct().join(_project_calls(run), "project_sid", "left_anti")
             projects = delivery.due_projects(attach(due, untried, ["project_sid"], "left_semi"))
@@ -62,7 +63,10 @@ def stream_ship_run(
             sent = delivery.sent_projects(calls).toDF("sent_sid")
             shipping.send_inspections(batch, releasable.join(sent, "sent_sid", "left_semi"), settings)
 
-        drain(run, read_stream(run, "task_staging", batches), ship)
+        drain(run, read_staging_edits(run, batches), ship)
+        if done := run.batches():
+            at_start = feed.waiting(before=done[0].label("sent"))
+            feed.note_waiting(delivery.undelivered(at_start, _inspection_calls(run)), done[-1].label("sent"))
         return delivery.delivery_log(_project_calls(run), _inspection_calls(run))
 
 
@@ -75,7 +79,7 @@ def stream_wr_change_sync(
 ) -> DataFrame:
     """Send work-request changes as they arrive, each once, and store their outcomes. Returns the change table.
 
-    The ids that the stream has seen are in its state, so a batch reads nothing that earlier ones wrote.
+    The ids that the stream has seen are bitmaps in its state, so a batch reads nothing that earlier ones wrote.
     """
     with open_run(spark, source, output_dir, "stream_wr_change_sync") as run:
         table = run.stored("wr_changes", start_empty=True)

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 import re
 from contextlib import contextmanager
 from pathlib import Path
@@ -50,6 +51,14 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def spoil(files) -> None:
+    """Make `files` unreadable without changing their size or time, so that only opening them shows it."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _order(row: tuple) -> str:
     return repr([round(value, 4) if isinstance(value, float) else value for value in row])
 

@@ -1,6 +1,5 @@
 """What the feed loads write, and that they can be stopped and run again."""
 
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -22,46 +21,9 @@ from tests.support import (
     stopped_before,
     uuid,
     write_rows,
-    write_source,
     written,
 )
-
-PROJECT, OTHER_PROJECT = uuid(100), uuid(200)
-
-
-def record(number, inspection, task=1, facility=1, day=1):
-    ids = {"workhistoryoi": number, "wotask_oi": task, "facility_oi": facility}
-    return {**ids, "dr_uuid": bare(inspection), "lastupdate_dttm": datetime(2025, 1, day)}
-
-
-def stored(inspection, project=PROJECT):
-    ids = {"inspectionid": uuid(inspection), "project_sid": project}
-    return {**ids, "inspection_type": "OLD", "feed_status": "SENT", "lastupdate_dttm": datetime(2025, 1, 1)}
-
-
-def town(folder, **tables):
-    """Two tasks at site 58, a manhole, a facility that seems both pipe and lateral, and three stored rows."""
-    usual = {
-        "work_orders": [{"workordersoi": 1, "site_oi": 58, "wonumber": "W1"}],
-        "work_tasks": [
-            {"workordertaskoi": 1, "workorder_oi": 1, "task_uuid": PROJECT},
-            {"workordertaskoi": 2, "workorder_oi": 1, "task_uuid": OTHER_PROJECT, "assetnumber": "é" * 26},
-        ],
-        "facilities": [
-            {"facilityoi": 1, "facilitytype": 1, "facilityid": "MH1"},
-            {"facilityoi": 2, "facilitytype": 10, "unknfactype": 6, "facilityid": "U2"},
-        ],
-        "inspection_feed": [stored(1), stored(2, OTHER_PROJECT), stored(3)],
-        "task_staging": [
-            {"staging_id": 1, "task_uuid": bare(100), "feed_status": "SENT", "wotasktitle": "Flush"},
-            {"staging_id": 2, "task_uuid": bare(200), "feed_status": "SENT"},
-        ],
-    }
-    return write_source(folder, **usual | tables)
-
-
-def summary(rows):
-    return {r.inspectionid: (r.project_sid, r.inspection_type, r.facility_id, r.feed_status) for r in rows.collect()}
+from tests.town import OTHER_PROJECT, PROJECT, record, stored, summary, town
 
 
 @pytest.fixture
@@ -79,10 +41,10 @@ MERGED = {
 
 def test_upsert_writes_the_feed_and_the_conflicts_and_can_be_repeated(spark, source, output):
     assert summary(feed.feed_upsert(spark, source, output)) == MERGED
-    assert dict(spark.read.parquet(f"{output}/tables/inspection_feed/*").dtypes) == FEED
+    assert dict(spark.read.parquet(f"{output}/tables/inspection_feed/*").dtypes) == FEED | {"status": "string"}
+    assert summary(feed.feed_upsert(spark, source, output)) == MERGED
     conflicts = written(spark, output, feed.ID_CONFLICTS).select("workhistoryoi", "reason")
     assert conflicts.collect() == [(2, f"inspectionid is stored under project {OTHER_PROJECT}")]
-    assert summary(feed.feed_upsert(spark, source, output)) == MERGED
 
 
 def test_kind_priority_and_site_are_settings(spark, source):
@@ -140,9 +102,10 @@ def test_catch_up_ends_with_the_same_winners_however_the_history_is_split(spark,
 
 
 def test_on_equal_times_a_row_loaded_elsewhere_gives_way_only_to_another_record(spark, tmp_path):
-    rows = [stored(1) | {"facilityoi": 1}, stored(2) | {"facilityoi": 2}]
-    source = town(tmp_path, work_history=[record(1, 1), record(2, 2)], inspection_feed=rows)
-    assert feed.feed_catch_up(spark, source).select("inspectionid", "merge_action").collect() == [(uuid(2), "UPDATED")]
+    rows = [stored(1), stored(2) | {"facilityoi": 2}, stored(3) | {"facilityoi": None}]
+    source = town(tmp_path, work_history=[record(n, n) for n in (1, 2, 3)], inspection_feed=rows)
+    merged = feed.feed_catch_up(spark, source).select("inspectionid", "merge_action")
+    assert_same_rows(merged, [(uuid(2), "UPDATED"), (uuid(3), "UPDATED")])
 
 
 def test_daily_cycle_delivers_each_day_only_what_is_new_also_across_stops(spark, tmp_path, output):

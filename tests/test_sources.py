@@ -8,10 +8,12 @@ import pytest
 from drainfeed.plans.inspections import inspections_view
 from drainfeed.plans.shipping import inspections_to_send
 from drainfeed.plans.source_checks import load_sources
+from drainfeed.sources.bucketed import BucketedTable
 from drainfeed.sources.folders import Folder, scratch_folder
-from drainfeed.sources.keyed_table import BucketedTable, KeyedTable
+from drainfeed.sources.keyed_table import KeyedTable
 from drainfeed.sources.runs import UnfinishedRunError, open_run
 from drainfeed.sources.tables import SourceError, Tables
+from tests.support import session_settings, spoil
 
 
 def test_missing_table_is_named(spark, tmp_path):
@@ -74,15 +76,21 @@ def test_a_fold_leaves_a_larger_older_layer_alone(spark, table, rows, output):
     assert sorted(table.read().collect()) == [("a", 0), ("b", 0), ("c", 3), ("d", 1), ("e", 2), ("f", 4)]
 
 
-def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, output, rows, monkeypatch):
-    monkeypatch.setattr("drainfeed.sources.keyed_table.ROWS_PER_BUCKET", 50)
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, output, rows):
     table = BucketedTable(Folder(spark, output), ["key"], {"key": "string", "value": "int"})
-    assert table.lookup(rows(k1=0).select("key")).isEmpty()
-    table.replace(spark.range(1000).selectExpr("'k' || id AS key", "0 AS value"), "start")
+    keys = rows(k1=0, k7=0, absent=0).select("key")
+    assert table.with_stored(keys, ["value"]).dropna().isEmpty()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        table.replace(spark.range(1000).selectExpr("'k' || id AS key", "0 AS value"), "start")
     table.upsert(rows(k1=1, k2=2), "change")
-    found = table.lookup(rows(k1=0, k7=0, absent=0).select("key"))
-    assert sorted(found.collect()) == [("k1", 1), ("k7", 0)]
-    assert len(found.inputFiles()) <= 4 < 32 < len(table.read().inputFiles())
+    wanted = [f"_{bucket:05d}." for (bucket,) in keys.selectExpr("pmod(hash(key), 32)").collect()]
+    others = [file for file in Path(output).glob("*start/part-*") if not any(part in file.name for part in wanted)]
+    # These are spoilt on purpose, so that opening one fails.
+    spoil(others)
+    assert len(others) >= 29
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.with_stored(keys, ["value"], keys=keys).select("key", "stored.value")
+        assert sorted(found.collect()) == [("absent", None), ("k1", 1), ("k7", 0)]
 
 
 def test_snapshot_replaces_everything_and_a_label_is_written_once(table, rows):
