@@ -2,7 +2,8 @@
 
 They lie in the `sql` folder beside the jobs, one file per result. They make no effort to scale: their
 use is to check the jobs, and to read as a definition. A line `-- uses: a, b` names other results that
-a statement selects from.
+a statement selects from. `{{name}}` stands for another statement with all that it uses, and so reads whichever tables
+are in scope at that place.
 """
 
 import re
@@ -24,6 +25,7 @@ def standalone(text: str) -> str:
     """`text` as one query over the source tables, with all that it uses in front of it."""
     parts: dict[str, str] = {}
     _collect(text, parts)
+    text = re.sub(r"\{\{(\w+)}}", lambda match: statement(match[1]), text)
     if not parts:
         return text
     definitions = ",\n".join(f"{name} AS (\n{used})" for name, used in parts.items())
