@@ -28,11 +28,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FORKS_PER_TASK = 16_384
 
+# A task needs under a kilobyte for each node and edge of its block.
+MAX_BLOCK_ROWS = 1_000_000
+
 # A chord adds this 95-bit hash at its start and subtracts it at its end. A subtree's stamps thus cancel just if
 # every chord has both its ends or neither in it.
 _STAMP = "CAST(CAST(xxhash64(src, dst) AS decimal(19)) * 2147483648 + hash(src, dst) AS decimal(38))"
 
 
+class MeshTooLargeError(RuntimeError):
+    """A block between gates has more nodes and edges than one task may hold."""
+
+
 def _stored_forest(edges: DataFrame, weights: DataFrame, values: Sequence[str]) -> DataFrame:
     """Each `node` with its `values`, its `next` in the forest, its `stamps`, and those of the chords `leaving` it."""
     ways = union_all([weights.select("node"), edges.selectExpr("src AS node", "dst AS next")])
@@ -44,12 +51,14 @@ def _stored_forest(edges: DataFrame, weights: DataFrame, values: Sequence[str])
     return materialize(nodes.agg(*sums([*values, "stamps", "leaving"]), F.expr("max(next) AS next")))
 
 
-def upstream_totals(edges: DataFrame, weights: DataFrame, forks_per_task: int = FORKS_PER_TASK) -> DataFrame:
+def upstream_totals(
+    edges: DataFrame, weights: DataFrame, forks_per_task: int = FORKS_PER_TASK, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
     """For each `node` of `weights`, its other columns summed over itself and all that reach it, each once.
 
     `weights` must have one row for every end of the `edges`, which run from `src` to `dst`. Nothing stored is
     larger than the graph. A task holds the edges of one block, and is one of so many that it follows about
-    `forks_per_task` forks at most.
+    `forks_per_task` forks at most. A block of over `max_block_rows` nodes and edges raises `MeshTooLargeError`.
     """
     values = weights.drop("node").columns
     edges = materialize(edges.where("src <> dst").select("src", "dst").distinct())
@@ -85,7 +94,13 @@ def upstream_totals(edges: DataFrame, weights: DataFrame, forks_per_task: int =
         .join(blocks, "node", "left")
         .selectExpr("* EXCEPT (component)", "coalesce(component, node) AS block")
     )
-    shares = rows.groupBy("block").agg(F.expr(f"count_if(has_chord) div {2 * forks_per_task} + 1 AS shares"))
+    sizes = rows.groupBy("block").agg(F.count("*").alias("size"), F.count_if("has_chord").alias("chords"))
+    if oversized := sizes.where(F.col("size") > max_block_rows).first():
+        raise MeshTooLargeError(
+            f"the mesh around node {oversized.block} has {oversized.size} nodes and edges, and a task may hold "
+            f"{max_block_rows}; give the executors more memory and raise max_block_rows"
+        )
+    shares = sizes.selectExpr("block", f"chords div {2 * forks_per_task} + 1 AS shares")
     tasks = attach(rows, shares, ["block"]).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     gates = nodes.where("is_gate").select("node", *values)
     partial = tasks.groupBy("block", "share").applyInArrow(lambda block: _block_totals(block, values), gates.schema)

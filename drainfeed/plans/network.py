@@ -7,8 +7,8 @@ from drainfeed.functions.assets import usable_length
 from drainfeed.operators import graph
 from drainfeed.operators.inspections import with_inspected_flag
 from drainfeed.operators.keyed import attach
-from drainfeed.operators.upstream import upstream_totals
-from drainfeed.sources.folders import materialize
+from drainfeed.operators.upstream import MAX_BLOCK_ROWS, upstream_totals
+from drainfeed.sources.folders import frees_scratch, materialize
 from drainfeed.sources.tables import Source, Tables
 
 
@@ -18,6 +18,7 @@ def _links(tables: Tables) -> DataFrame:
     return pipes.selectExpr("pipeoi", "usfacilityid AS src", "dsfacilityid AS dst", "length_fl")
 
 
+@frees_scratch
 def pipe_network_components(spark: SparkSession, source: Source) -> DataFrame:
     """The connected system of each node, with its size. Small systems point to missing or wrong pipe ends."""
     links = _links(Tables(spark, source))
@@ -33,12 +34,14 @@ def pipe_network_components(spark: SparkSession, source: Source) -> DataFrame:
     return described.selectExpr("node AS node_id", "component_id", "node_count", "pipe_count")
 
 
+@frees_scratch
 def pipe_outfall_trace(spark: SparkSession, source: Source) -> DataFrame:
     """The outfall that each node reaches over the fewest pipes; null where flow has no way out."""
     traced = graph.nearest_sinks(_links(Tables(spark, source)))
     return traced.selectExpr("node AS node_id", "sink AS outfall_id", "CAST(hops AS int) AS hops")
 
 
+@frees_scratch
 def pipe_flow_loops(spark: SparkSession, source: Source) -> DataFrame:
     """The pipes whose recorded ends make flow run in a circle, each with its loop."""
     links = _links(Tables(spark, source))
@@ -58,8 +61,12 @@ def pipe_flow_loops(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def pipe_upstream_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """For each node, the number and length of the pipes that drain to it, and how many were never inspected."""
+@frees_scratch
+def pipe_upstream_coverage(spark: SparkSession, source: Source, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """For each node, the number and length of the pipes that drain to it, and how many were never inspected.
+
+    The job stops if flows split and do not rejoin over a mesh of more than `max_block_rows` nodes and pipes.
+    """
     tables = Tables(spark, source)
     links = _links(tables)
     flagged = with_inspected_flag(links, tables["facilities"], tables["work_history"])
@@ -71,4 +78,4 @@ def pipe_upstream_coverage(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("length").alias("upstream_length"),
         F.sum("uninspected").alias("uninspected_pipes"),
     )
-    return upstream_totals(links, arriving).withColumnRenamed("node", "node_id")
+    return upstream_totals(links, arriving, max_block_rows=max_block_rows).withColumnRenamed("node", "node_id")

@@ -140,6 +140,11 @@ def assert_upstream_totals(spark, edges, **options):
     assert_same_rows(upstream.upstream_totals(frame(spark, edges), weights, **options), expected.items())
 
 
+def test_a_mesh_too_large_for_a_task_is_refused(spark):
+    with pytest.raises(upstream.MeshTooLargeError, match="a task may hold 1;"):
+        assert_upstream_totals(spark, side_by_side(diamonds(2)), max_block_rows=1)
+
+
 def test_upstream_totals(spark, edges):
     assert_upstream_totals(spark, edges)
 
