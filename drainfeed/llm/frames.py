@@ -1,4 +1,9 @@
-"""Joins, samples and ranks that hold up at any size and when one key has a large share of the rows."""
+"""Joins, samples, ranks and digests that hold up at any size and when one key has a large share of the rows."""
+
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -80,3 +85,28 @@ def ranked(rows: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     offsets = ranges.groupBy(part).count().selectExpr(part, f"sum(count) OVER (ORDER BY {part}) - count AS {earlier}")
     rank = F.col(earlier) + F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
     return ranges.join(F.broadcast(offsets), part).withColumn(name, rank).drop(part, earlier)
+
+
+def id_list_digests(rows: DataFrame, key: str, ids: str) -> DataFrame:
+    """For each binary `key`, the `sha256` in hex of its `ids` in decimal, ascending and joined by commas.
+
+    The list is never held whole. Many tasks spell it in stretches of at most 4,096 ids, which are then hashed in turn.
+    """
+    spelt = F.array_join(F.sort_array(F.collect_list(ids)).cast("array<string>"), ",").cast("binary").alias("spelt")
+    stretches = rows.groupBy(key, F.shiftright(ids, 12).alias("stretch")).agg(spelt)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        in_order = (pair for batch in batches for pair in zip(batch[key].to_pylist(), batch["spelt"].to_pylist()))
+        for value, own in groupby(in_order, itemgetter(0)):
+            digest = hashlib.sha256(next(own)[1])
+            for _, more in own:
+                digest.update(b"," + more)
+            yield {key: value, "sha256": digest.hexdigest()}
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = digests(batches)
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    in_turn = stretches.repartition(key).sortWithinPartitions(key, "stretch")
+    return in_turn.mapInArrow(in_batches, f"{key} binary, sha256 string")

@@ -14,7 +14,7 @@ SYLLABLES = "ka lo mi ne ru sa ti vo be du fa gi ho ju pe zo".split()
 # Names that the operators use for working and result columns.
 CLASHING = (
     "count score keep host path print bucket salt salts spans start end words size weight target copies copy "
-    "draw pack part place rows_before turn held_back pieces other_doc_id component_id"
+    "draw pack part place rows_before turn held_back pieces other_doc_id component_id node depth piece first item"
 ).split()
 
 
@@ -75,9 +75,10 @@ def odd_results(result) -> dict:
 
 
 def assert_matches_statement(result, sql: str, source: str) -> None:
-    """Compare the columns that `sql` returns over the documents in `source` with those of `result`."""
+    """Compare the columns that `sql` returns over the tables in `source` with those of `result`."""
     with duckdb.connect() as database:
-        database.sql(f"CREATE TABLE documents AS FROM '{Path(source, 'documents.parquet')}'")
+        for table in ("documents", "benchmark"):
+            database.sql(f"CREATE TABLE {table} AS FROM '{Path(source, table)}.parquet'")
         expected = database.sql(sql)
         assert_same_rows(result.select(*expected.columns), expected.fetchall())
 
