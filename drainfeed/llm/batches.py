@@ -70,13 +70,17 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return scrambled(at_far_end * np.uint64(pow(_MULTIPLIER, -size, 1 << 64)))
 
 
-def ngram_hashes(words: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The index of the first word, and a hash, of every `length` consecutive `words` that have one owner."""
-    count = max(0, len(words) - length + 1)
+def ngram_hashes(words: np.ndarray, owners: np.ndarray, length: int, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the first word, and a hash, of every `length` consecutive `words` that have one owner.
+
+    Before the last of them, `skip` words are passed over. That does not show in the hash.
+    """
+    steps = [*range(length - 1), length - 1 + skip]
+    count = max(0, len(words) - steps[-1])
     hashes = words[:count]
-    for step in range(1, length):
+    for step in steps[1:]:
         hashes = scrambled(hashes) ^ words[step : step + count]
-    firsts = np.flatnonzero(owners[:count] == owners[length - 1 :])
+    firsts = np.flatnonzero(owners[:count] == owners[steps[-1] :])
     return firsts, hashes[firsts]
 
 

@@ -5,6 +5,9 @@ of its n-grams is, and once to cut out the passages around rare ones. Only those
 
 Rarity is judged from word counts, not from how often the n-gram itself occurs. Otherwise an item that has
 leaked into very many documents would look common, and be missed.
+
+Items and texts give their n-grams twice: plain, and with a word passed over. So a copy is still proposed if as
+much as every third word has been changed, dropped or put in.
 """
 
 import math
@@ -14,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +33,16 @@ _LEAST_SEEDS = 4
 # Added to the corpus's word count, so that a word is not taken for common because the corpus is small.
 _UNSEEN_WORDS = 100_000
 
-# Kana and ideographs, which are written without spaces and count as one word each.
-_UNSPACED = (0x3040, 0x9FFF)
+# Scripts that are written without spaces, and aligned character by character: those that spell with letters, such
+# as Thai, Lao, Khmer and Burmese, and those in which a character is a syllable or a word.
+_UNSPACED_LETTERS = r"\p{Line_Break=Complex_Context}\p{Balinese}\p{Javanese}\p{Buginese}\p{Batak}"
+_UNSPACED_SYLLABLES = r"\p{Ideographic}\p{Script_Extensions=Hiragana}\p{Script_Extensions=Katakana}\p{Bopomofo}\p{Yi}"
+_UNSPACED_LETTER, _UNSPACED = f"[{_UNSPACED_LETTERS}]", f"[{_UNSPACED_LETTERS}{_UNSPACED_SYLLABLES}]"
+
+# Where a number of words is asked for, it takes so many unspaced letters to count as one.
+_LETTERS_PER_WORD = 4
+
+_STANDS_ALONE = 1 << 31
 
 
 class BloomFilter:
@@ -72,12 +84,14 @@ class Words(NamedTuple):
 
 
 def _word_code(character: str) -> int:
-    return lower_code(character) if unicodedata.category(character)[0] in "LMN" else 0
+    if unicodedata.category(character)[0] not in "LMN":
+        return 0
+    return lower_code(character) | (_STANDS_ALONE if regex.match(_UNSPACED, character) else 0)
 
 
 def split_words(texts: Texts) -> Words:
     codes = texts.mapped(_word_code, np.uint32)
-    alone = (codes >= _UNSPACED[0]) & (codes <= _UNSPACED[1])
+    alone = codes >= _STANDS_ALONE
     starts, ends = token_spans((codes > 0) & ~alone, alone)
     owners, bounds = texts.owners(starts), np.append(np.searchsorted(starts, texts.starts), len(starts))
     origins = texts.starts[owners]
@@ -109,24 +123,33 @@ def _reach(item_words: int | Column) -> int | Column:
     return item_words * (1 + MATCH // -GAP)
 
 
-def _prepared_items(benchmark: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    """A key `item`, `item_id`, and the hashes of its `words` and `ngrams`."""
+def _prepared_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+    """A key `item`, `item_id`, and the hashes of its `words` and of its `plain` and `gapped` n-grams.
+
+    An item too short for an n-gram is one itself. `per_word` of its `words` make a real word: more than one if they
+    are single letters.
+    """
 
     def prepare(rows: pa.RecordBatch) -> list:
-        words = split_words(Texts.of(rows))
-        firsts, ngrams = ngram_hashes(words.hashes, words.owners, seed_words)
-        cuts = words.bounds[1:-1]
-        return [rows["item_id"], np.split(words.hashes, cuts), np.split(ngrams, np.searchsorted(firsts, cuts))]
+        texts, prepared = Texts.of(rows), []
+        words = split_words(texts)
+        for text, own in zip(texts.strings, np.split(words.hashes, words.bounds[1:-1])):
+            shapes = (min(seed_words, len(own) or 1), 0), (seed_words, 1)
+            letters = min(len(regex.findall(_UNSPACED_LETTER, text)) / max(len(own), 1), 1)
+            per_word = 1 / (1 - letters + letters / _LETTERS_PER_WORD)
+            prepared.append((own, *[ngram_hashes(own, np.zeros(len(own)), *shape)[1] for shape in shapes], per_word))
+        return [rows["item_id"], *zip(*prepared)]
 
     texts = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
-    items = map_batches(texts, prepare, "item_id long, words array<long>, ngrams array<long>")
-    return items.where(F.size("words") >= min_words).distinct().withColumn("item", F.xxhash64("item_id", "words"))
+    columns = "item_id long, words array<long>, plain array<long>, gapped array<long>, per_word double"
+    items = map_batches(texts, prepare, columns).where(F.size("words") > 0)
+    return items.distinct().withColumn("item", F.xxhash64("item_id", "words"))
 
 
 def _rare_seeds(items: DataFrame, corpus: DataFrame, seed_words: int, max_seed_chance: float) -> DataFrame:
     """Each `item` with every `seed`: an n-gram of it whose words would seldom meet by chance in `corpus`."""
-    placed = items.selectExpr("item", "posexplode(arrays_zip(words, ngrams))")
-    placed = placed.selectExpr("item", "pos", "col.words AS word", "col.ngrams AS seed")
+    placed = items.selectExpr("item", "posexplode(arrays_zip(words, plain, gapped))")
+    placed = placed.selectExpr("item", "pos", "col.words AS word", "col.plain", "col.gapped")
     vocabulary = BloomFilter(placed.select("word"))
 
     def count_words(rows: pa.RecordBatch) -> list:
@@ -139,12 +162,17 @@ def _rare_seeds(items: DataFrame, corpus: DataFrame, seed_words: int, max_seed_c
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
     total = counts.selectExpr("coalesce(sum(uses), 0)").first()[0] + _UNSEEN_WORDS
     in_item = Window.partitionBy("item")
-    log_chance = F.expr(f"sum(ln((coalesce(uses, 0) + 1) / {total}))")
+    along, own = in_item.orderBy("pos"), F.expr(f"ln((coalesce(uses, 0) + 1) / {total})")
+    chances = {
+        "of_plain": F.sum(own).over(along.rowsBetween(0, seed_words - 1)),
+        "of_gapped": F.sum(own).over(along.rowsBetween(0, seed_words)) - F.lead(own, seed_words - 1).over(along),
+    }
     return (
         salted_join(placed, counts, "word", spread_by="item", how="left")
-        .withColumn("log_chance", log_chance.over(in_item.orderBy("pos").rowsBetween(0, seed_words - 1)))
+        .withColumns(chances)
+        .selectExpr("item", "pos", "stack(2, plain, of_plain, 0, gapped, of_gapped, 1) AS (seed, log_chance, skip)")
         .where("seed IS NOT NULL")
-        .withColumn("rank", F.row_number().over(in_item.orderBy("log_chance", "pos")))
+        .withColumn("rank", F.row_number().over(in_item.orderBy("skip", "log_chance", "pos")))
         .where((F.col("log_chance") <= math.log(max_seed_chance)) | (F.col("rank") <= _LEAST_SEEDS))
         .select("item", "seed")
         .distinct()
@@ -160,18 +188,20 @@ def _hit_groups(places: np.ndarray, owners: np.ndarray, span: int) -> Iterator[s
         first = stops[first]
 
 
-def _seeded_passages(corpus: DataFrame, seeds: BloomFilter, seed_words: int, reach: int) -> DataFrame:
+def _seeded_passages(corpus: DataFrame, seeds: BloomFilter, shapes: list[tuple[int, int]], reach: int) -> DataFrame:
     """The stretches of text within `reach` words of a seed, with their `origin` and the `seeds` at word `places`.
 
-    A passage has at most four times `reach` words, even in a text that holds a whole benchmark. Such a text gives
-    passages that overlap, so that every seed has its full reach in one of them.
+    Each of the `shapes` is a seed's length and the words that it skips. A passage has at most four times `reach`
+    words, even in a text that holds a whole benchmark. Such a text gives passages that overlap, so that every seed
+    has its full reach in one of them.
     """
 
     def cut(rows: pa.RecordBatch) -> list:
         texts, ids = Texts.of(rows), list(zip(rows["text_id"].to_pylist(), rows["doc_id"].to_pylist()))
         words = split_words(texts)
-        firsts, ngrams = ngram_hashes(words.hashes, words.owners, seed_words)
-        hits = seeds.admitted(ngrams)
+        shaped = (ngram_hashes(words.hashes, words.owners, *shape) for shape in shapes)
+        firsts, ngrams = np.hstack([np.stack(both)[:, seeds.admitted(both[1])] for both in shaped])
+        hits = np.argsort(firsts, kind="stable")
         passages = []
         for group in _hit_groups(firsts[hits], words.owners[firsts[hits]], 2 * reach):
             places = firsts[hits[group]]
@@ -195,7 +225,7 @@ def _within_reach(candidates: DataFrame) -> DataFrame:
     start = F.get(cuts, F.greatest(F.col("first_hit") - reach, F.lit(0)).cast("int"))
     end = F.get(cuts, F.least(F.col("last_hit") + reach, F.size(cuts) - 1).cast("int"))
     narrowed = {"text": F.substring("text", start + 1, end - start), "origin": F.col("origin") + start}
-    return candidates.withColumns(narrowed).select("text_id", "doc_id", "item_id", "words", "origin", "text")
+    return candidates.withColumns(narrowed).select("text_id", "doc_id", "item_id", "words", "needed", "origin", "text")
 
 
 def _align_candidates(rows: pa.RecordBatch) -> list:
@@ -203,6 +233,8 @@ def _align_candidates(rows: pa.RecordBatch) -> list:
     found = []
     for row, first, stop in zip(rows.drop_columns("text").to_pylist(), words.bounds, words.bounds[1:]):
         score, start, end = align(np.array(row["words"]), words.hashes[first:stop])
+        if score < row["needed"]:
+            continue
         span = row["origin"] + words.starts[first + start], row["origin"] + words.ends[first + end - 1]
         found.append((row["text_id"], row["doc_id"], row["item_id"], score, score / (MATCH * len(row["words"])), *span))
     return list(zip(*found))
@@ -220,35 +252,39 @@ def benchmark_matches(
     """The places where `documents` (`doc_id`, `text`) hold copies, even edited, of `benchmark` (`item_id`, `text`).
 
     Case and punctuation are ignored. An alignment counts if it reaches `min_similarity` times the score of a
-    perfect copy, or the score of `sure_words` unchanged words, but never below that of `min_words`. Every
-    passage that shares a seed with an item is aligned with it.
+    perfect copy, or the score of `sure_words` unchanged words, but never below that of `min_words`. A shorter item
+    must be there whole, and then counts however common its words are. Every passage that shares a seed with an item
+    is aligned with it.
 
     Returns the best alignment per passage and item: `doc_id`, `item_id`, `score`, `similarity`, and its `start`
     and exclusive `end` in code points.
 
-    Null and empty texts, and items shorter than `min_words`, match nothing. Long texts are searched whole. Of
+    Texts and items that are null or have no word match nothing. Long texts are searched whole. Of
     equal alignments the first counts. Repeated items count once, repeated documents repeat their matches, and
     null ids are returned as they are. An empty table gives no rows. Other columns are ignored.
     """
     corpus = id_and_text(documents)
-    items = materialize(_prepared_items(benchmark, seed_words, max(min_words, seed_words)))
-    reach = _reach(items.selectExpr("coalesce(max(size(words)), 0)").first()[0])
+    items = materialize(_prepared_items(benchmark, seed_words))
+    longest, lengths = items.selectExpr("max(size(words))", f"collect_set(least(size(words), {seed_words}))").first()
+    shapes = [(seed_words, 1), *[(length, 0) for length in lengths]]
     seeds = materialize(_rare_seeds(items, corpus, seed_words, max_seed_chance))
-    passages = _seeded_passages(corpus, BloomFilter(seeds.select("seed")), seed_words, reach)
+    passages = _seeded_passages(corpus, BloomFilter(seeds.select("seed")), shapes, _reach(longest or 0))
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
     hits = passages.selectExpr("passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
     pairs = salted_join(hits, seeds, "seed", spread_by="passage").groupBy("passage", "item")
     pairs = materialize(pairs.agg(F.min("place").alias("first_hit"), F.max("place").alias("last_hit")))
-    candidates = salted_join(pairs, items.drop("ngrams"), "item", spread_by="passage")
+    size, per_word = F.size("words"), F.col("per_word")
+    needed = F.greatest(F.least(min_similarity * size, sure_words * per_word), F.least(size, min_words * per_word))
+    demands = items.select("item", "item_id", "words", (MATCH * needed).alias("needed"))
+    candidates = salted_join(pairs, demands, "item", spread_by="passage")
     aligned = map_batches(
         _within_reach(candidates.join(passages, "passage")),
         _align_candidates,
         "text_id long, doc_id long, item_id long, score int, similarity double, start long, end long",
     )
-    convincing = (F.col("similarity") >= min_similarity) | (F.col("score") >= MATCH * sure_words)
     # A copy that lies where two passages overlap is found in both.
-    return aligned.where(convincing & (F.col("score") >= MATCH * min_words)).distinct().drop("text_id")
+    return aligned.distinct().drop("text_id")
 
 
 def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:

@@ -72,6 +72,28 @@ def test_spans_ignore_case_and_punctuation_and_count_code_points(spark):
     ]
 
 
+def test_short_items_match_whole_and_unspaced_scripts_by_character(spark):
+    thai = "เมืองหลวงของอาณาจักรเล็กแห่งนี้ชื่อว่าอะไร จงอธิบายเหตุผลประกอบโดยละเอียด"
+    items = ["Name the smallest kingdom.", "Vexillology quiz", "Zugzwang", thai]
+    texts = [f"{prose(1)} {item.upper()} {prose(2)}" for item in items[:3]]
+    texts += [f"คำถามข้อแรก{thai}แล้วส่งครู", thai.replace("เล็ก", "ใหญ่")]
+    texts += ["Name the smallest county", f"{thai[:16]}งกฤษ"]
+    found = benchmark_matches(texts_frame(spark, texts), frame(spark, list(enumerate(items)), ITEMS)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_copies_are_found_with_up_to_every_third_word_edited(spark):
+    items, edits = [prose(1000 + n, 30) for n in range(20)], ("other", "", "more {}")
+    texts = [
+        " ".join(edit.format(word) if at % step == step - 1 else word for at, word in enumerate(item.split()))
+        for step in (3, 4, 6)
+        for edit in edits
+        for item in items
+    ]
+    found = benchmark_matches(texts_frame(spark, texts), frame(spark, list(enumerate(items)), ITEMS)).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(n, n % len(items)) for n in range(len(texts))}
+
+
 def test_an_item_is_found_however_often_it_has_leaked(spark):
     item = prose(1, 20)
     documents = spark.range(3000).selectExpr("id AS doc_id", f"concat('number ', id, ' {item}') AS text")
