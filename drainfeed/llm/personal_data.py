@@ -5,9 +5,16 @@ identifier, are patterns, which makes a graph of patterns and identifiers. Score
 a pattern is as reliable as what it points to, and an identifier as likely as its reliable patterns make it.
 So "call me on" before international numbers comes to find local ones, and their other contexts find more.
 
-Everything here is a built-in Spark expression. The texts are read twice and never shuffled.
+An identifier of which nothing is known counts neither for a pattern nor against it. Against it count identifiers
+of another kind, those that a check refutes, such as sixteen digits that are no card number, and every use of its
+words with no identifier beside them.
+
+Everything here is a built-in Spark expression. The texts are read twice and never shuffled. What is stored on the
+way holds no text: only positions, and hashes under a key that is drawn anew for each call.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +36,7 @@ KINDS = tuple(SEED_RULES)
 _LOOK_ALIKES = (
     r"[\w.%+-]++(?:@| ?[\[(]at[\])] ?)[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+",
     r"(?:\p{XDigit}{1,4}+::?){2,7}\p{XDigit}{1,4}+",
-    r"(?=[\w-]{0,40}?[0-9])(?=[\w-]{0,40}?[A-Za-z])[\w-]{6,}+",
+    r"(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{6,}+",
     r"[+(]{0,2}[0-9](?:[ ().-]{0,2}+[0-9]){6,}+",
 )
 CANDIDATE = rf"(?<![\p{{L}}\w.%+-])(?:{'|'.join(_LOOK_ALIKES)})"
@@ -38,7 +45,7 @@ CANDIDATE = rf"(?<![\p{{L}}\w.%+-])(?:{'|'.join(_LOOK_ALIKES)})"
 _TELLTALE = r"[0-9@]|[\[(]at"
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_CONTEXT_CHARACTERS = 80
+_TWO_WORDS = r"^(?:[^\p{L}\p{N}]*+[\p{L}\p{N}]++){0,2}+"
 
 # Phrases are counted only if their hash falls in a slot that a pattern uses. This bounds the broadcast slots.
 _PHRASE_SLOTS = 1 << 22
@@ -52,30 +59,39 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit.cast("int")) % 10 == 0
 
 
-def _is_valid(kind: Column, value: Column) -> Column:
+def _verdict(kind: str | None, value: Column) -> Column:
+    """True for a seed or candidate, false for what has the form of a seed but fails its check, and else null."""
     digits = F.regexp_extract_all(value, F.lit("[0-9]"), 0)
-    return (
-        F.when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
-        .when(kind == "card", F.size(digits).between(16, 19) & _passes_luhn(digits))
-        .when(kind == "phone", F.size(digits).between(8, 15))
-        .otherwise(value.isNotNull())
-    )
+    verdicts = {
+        "ip": value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
+        "card": F.when(F.size(digits).between(16, 19), _passes_luhn(digits)),
+        "phone": F.when(F.size(digits).between(8, 15), True),
+    }
+    return verdicts.get(kind, F.when(value.isNotNull(), True))
 
 
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _pieces(kind: str | None, rule: str) -> Column:
-    """The text cut at the matches of `rule`: each match's `value` with the gap before it, and a last gap without."""
+def _pieces(kind: str | None, rule: str, key: Column) -> Column:
+    """The text cut at the matches of `rule`: each match with the gap before it, and a last gap without.
+
+    Only lengths are kept, and hashes under `key`: of the match, and of the gap's first and last two words.
+    """
+
+    def hashes(text: Column) -> Column:
+        return F.transform(_words(text), lambda word: F.xxhash64(key, word))
 
     def piece(gap: Column, value: Column) -> Column:
         return F.struct(
             F.lit(kind).cast("string").alias("kind"),
-            value.alias("value"),
+            _verdict(kind, value).alias("is_valid"),
+            F.xxhash64(key, F.lower(value)).alias("instance"),
+            F.length(value).alias("length"),
             F.length(gap).alias("gap"),
-            F.left(gap, F.lit(_CONTEXT_CHARACTERS)).alias("gap_head"),
-            F.right(gap, F.lit(_CONTEXT_CHARACTERS)).alias("gap_tail"),
+            hashes(F.regexp_extract(gap, _TWO_WORDS, 0)).alias("gap_head"),
+            hashes(F.reverse(F.regexp_extract(F.reverse(gap), _TWO_WORDS, 0))).alias("gap_tail"),
         )
 
     pieces = F.zip_with(F.split("text", rule), F.regexp_extract_all("text", F.lit(rule), 0), piece)
@@ -90,13 +106,13 @@ def _mentions(scanned: DataFrame) -> DataFrame:
         .select("text_id", "pos", "col.*")
         .repartition("text_id")
         .select(
-            "text_id", "kind", "value",
-            F.sum(F.col("gap") + F.length("value")).over(by_rule).alias("end"),
+            "text_id", "kind", "is_valid", "instance", "length",
+            F.sum(F.col("gap") + F.col("length")).over(by_rule).alias("end"),
             F.col("gap_tail").alias("before"),
             F.lead("gap_head").over(by_rule).alias("after"),
         )
-        .where(_is_valid(F.col("kind"), F.col("value")))
-        .withColumn("start", F.col("end") - F.length("value"))
+        .where("is_valid")
+        .withColumn("start", F.col("end") - F.col("length"))
     )
     is_seed, in_text = F.col("kind").isNotNull(), Window.partitionBy("text_id")
     seed_end = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start"))
@@ -104,19 +120,14 @@ def _mentions(scanned: DataFrame) -> DataFrame:
     return (
         located.withColumn("touches", (seed_end > F.col("start")) | (seed_start < F.col("end")))
         .where("kind IS NOT NULL OR touches IS NOT TRUE")
-        .select(
-            "text_id", "kind", "start", "end",
-            F.xxhash64(F.lower("value")).alias("instance"),
-            _words("before").alias("before"),
-            _words("after").alias("after"),
-        )
+        .select("text_id", "kind", "start", "end", "instance", "before", "after")
     )
 
 
 def _pattern_graph(mentions: DataFrame) -> DataFrame:
     """How many `mentions` of each identifier (`instance`) stand beside each `pattern`: a `phrase` on one side."""
     contexts = """stack(3,
-        'before', if(size(before) > 0, xxhash64(element_at(before, -1)), NULL),
+        'before', if(size(before) > 0, element_at(before, -1), NULL),
         'before', if(size(before) > 1, xxhash64(element_at(before, -2), element_at(before, -1)), NULL),
         'after', if(size(after) > 1, xxhash64(after[0], after[1]), NULL)) AS (side, phrase)"""
     return (
@@ -127,11 +138,10 @@ def _pattern_graph(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _pattern_weights(graph: DataFrame, texts: DataFrame, min_support: int) -> DataFrame:
-    """The `weight` that one certain identifier adds to the reliability of each `pattern` with enough of them.
+def _pattern_weights(graph: DataFrame, texts: DataFrame, min_support: int, key: Column) -> DataFrame:
+    """The `weight` of each `pattern` with enough identifiers: the share of its phrase's uses that have one beside them.
 
-    It is the smaller the more identifiers share the pattern, and the more often its phrase occurs in the
-    corpus with none beside it. A phrase such as "of the" is thus worthless, whatever happens to follow it.
+    A phrase such as "of the" is thus worthless, whatever happens to follow it.
     """
     patterns = graph.groupBy("pattern", "phrase").agg(F.count("*").alias("size"), F.sum("mentions").alias("mentions"))
     patterns = materialize(patterns.where(F.col("size") >= min_support))
@@ -139,25 +149,30 @@ def _pattern_weights(graph: DataFrame, texts: DataFrame, min_support: int) -> Da
     uses = (
         texts.select(_words("text").alias("words"))
         .selectExpr("inline_outer(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
-        .selectExpr("stack(2, xxhash64(word), if(next IS NULL, NULL, xxhash64(word, next))) AS phrase")
+        .withColumns({"word": F.xxhash64(key, "word"), "next": F.when(F.isnotnull("next"), F.xxhash64(key, "next"))})
+        .selectExpr("stack(2, word, if(next IS NULL, NULL, xxhash64(word, next))) AS phrase")
         .join(F.broadcast(patterns.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
         .groupBy("phrase")
         .count()
     )
-    return patterns.join(uses, "phrase").selectExpr("pattern", "least(mentions / count, 1) / (size + 1) AS weight")
+    return patterns.join(uses, "phrase").selectExpr("pattern", "least(mentions / count, 1) AS weight")
 
 
 def _discover(
     graph: DataFrame, weights: DataFrame, known: DataFrame, min_support: int, min_reliability: float
 ) -> DataFrame:
-    """One round: the likeliest `kind`, with its `score`, of each `instance` that a reliable pattern points to."""
+    """One round: the likeliest `kind`, with its `score`, of each `instance` that a reliable pattern points to.
+
+    A pattern's reliability for a kind is its weight times that kind's share of the `known` scores beside it, to
+    which one is added for doubt. A known identifier without a kind is a refuted one.
+    """
     reliable = (
         salted_join(graph, known, "instance", spread_by="pattern")
         .groupBy("pattern", "kind")
         .agg(F.count("*").alias("support"), F.sum("score").alias("score"))
         .join(weights, "pattern")
-        .withColumn("reliability", F.round(F.col("score") * F.col("weight"), 9))
-        .where((F.col("support") >= min_support) & (F.col("reliability") >= min_reliability))
+        .withColumn("reliability", F.expr("round(weight * score / (1 + sum(score) OVER (PARTITION BY pattern)), 9)"))
+        .where(F.isnotnull("kind") & (F.col("support") >= min_support) & (F.col("reliability") >= min_reliability))
     )
     return (
         salted_join(graph, materialize(reliable.select("pattern", "kind", "reliability")), "pattern", "instance")
@@ -185,20 +200,22 @@ def find_personal_data(
     in the alphabet wins. Repeated rows get equal spans and add no support. A null `doc_id` is returned as it is.
     No documents give no rows. Other columns are ignored.
     """
-    texts = id_and_text(documents)
-    pieces = F.concat(*[_pieces(kind, rule) for kind, rule in SEED_RULES.items()], _pieces(None, CANDIDATE))
+    texts, key = id_and_text(documents), F.lit(secrets.randbits(63))
+    pieces = F.concat(*[_pieces(kind, rule, key) for kind, rule in [*SEED_RULES.items(), (None, CANDIDATE)]])
     pieces = F.when(F.col("text").rlike(_TELLTALE), pieces).alias("pieces")
     scanned = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), "doc_id", pieces))
     mentions = materialize(_mentions(scanned))
     graph = materialize(_pattern_graph(mentions))
-    weights = materialize(_pattern_weights(graph, texts, min_support))
+    weights = materialize(_pattern_weights(graph, texts, min_support, key))
 
     seeds = mentions.where("kind IS NOT NULL").withColumns({"learned": F.lit(False), "score": F.lit(1.0)})
-    certain = seeds.select("instance", "kind", "score")
+    refuted = scanned.select(F.inline("pieces")).where("NOT is_valid").selectExpr("instance", "NULL", "1D")
+    certain = seeds.select("instance", "kind", "score").union(refuted)
     discovered, found = certain.limit(0), 0
     for _ in range(rounds):
         known = certain.unionByName(discovered).groupBy("instance", "kind").agg(F.max("score").alias("score"))
-        discovered = materialize(_discover(graph, weights, known, min_support, min_reliability))
+        proposed = _discover(graph, weights, known, min_support, min_reliability)
+        discovered = materialize(proposed.join(certain.select("instance").distinct(), "instance", "left_anti"))
         earlier, found = found, discovered.selectExpr("round(coalesce(sum(score), 0), 3)").first()[0]
         if found == earlier:
             break

@@ -1,7 +1,9 @@
 """Seeds against the plain rules, and what bootstrapping adds. All addresses and numbers are made up for the tests."""
 
 import hashlib
+import math
 import re
+from collections import defaultdict
 from random import Random
 from unittest import mock
 
@@ -10,7 +12,8 @@ import pytest
 from drainfeed.llm import frames, personal_data
 from drainfeed.llm.personal_data import KINDS, find_personal_data
 from drainfeed.llm.queries import personal_data_report
-from tests.llm.support import by_id, no_documents, odd_documents, odd_results, prose, runs_python, texts_frame
+from tests.llm.support import by_id, frame, no_documents, odd_documents, odd_results, prose, runs_python, texts_frame
+from tests.support import assert_same_rows
 
 
 def digits_of(value: str) -> list[int]:
@@ -75,6 +78,69 @@ def test_reliable_contexts_find_new_identifiers_step_by_step(spark, rounds, furt
     assert learned == near_seeds | further
 
 
+def learned_in(spark, texts: list[str], **options) -> dict[str, tuple[str, float]]:
+    found = find_personal_data(texts_frame(spark, texts), **options).collect()
+    return {texts[row.doc_id][s.start : s.end]: (s.kind, s.score) for row in found for s in row.spans if s.learned}
+
+
+def test_a_few_seeds_find_many_unseen_identifiers_unless_checks_refute_the_pattern(spark):
+    unseen = [f"020 7946 0{n}" for n in range(100, 200)] + ["x" * 60 + "7"]
+    invoices = [f"Invoice {4111111111111000 + n}" for n in range(100)]
+    texts = [f"Call me on +44 20 7946 000{n}" for n in range(6)] + [f"Call me on{' ' * 90}{value}" for value in unseen]
+    learned = learned_in(spark, texts + invoices)
+    assert {value: kind for value, (kind, _) in learned.items()} == dict.fromkeys(unseen, "phone")
+
+
+def test_bootstrapping_equals_plain_scoring_and_ties_go_to_the_last_kind(spark):
+    random = Random(3)
+    seeds = {f"+44 20 7946 00{n:02}": "phone" for n in range(12)} | {f"user{n}@example.org": "email" for n in range(12)}
+    phones, mails, others = list(seeds)[:12], list(seeds)[12:], [f"55501{n:02}" for n in range(40)]
+    beside = {
+        word: random.sample(others, 9) + random.sample([phones, mails][n % 2], n) for n, word in enumerate("abcdef")
+    }
+    beside |= {"tel": [*phones[:4], "7770000"], "mail": [*mails[:4], "7770000"]}
+    beside["both"] = phones[:3] + mails + others[:2]
+    texts = [f"{word} {value}" for word, values in beside.items() for value in values] + ["e", "e", "f"]
+
+    known = {value: (kind, 1.0) for value, kind in seeds.items()}
+    for _ in range(2):
+        doubts = defaultdict(lambda: defaultdict(list))
+        for word, values in beside.items():
+            scores, weight = [known[v] for v in values if v in known], len(values) / (len(values) + texts.count(word))
+            for kind in ("email", "phone"):
+                own = [score for of_kind, score in scores if of_kind == kind]
+                reliability = weight * sum(own) / (1 + sum(score for _, score in scores))
+                for value in values if len(own) >= 3 and reliability >= 0.4 else []:
+                    doubts[value][kind].append(1 - reliability)
+        learned = {
+            value: max((1 - math.prod(each), kind) for kind, each in doubts[value].items())[::-1]
+            for value in doubts.keys() - seeds
+        }
+        known = learned | {value: (kind, 1.0) for value, kind in seeds.items()}
+    assert len(learned) > 20 and learned["7770000"][0] == "phone"
+    expected = {value: (kind, pytest.approx(score, abs=1e-5)) for value, (kind, score) in learned.items()}
+    assert learned_in(spark, texts, rounds=2) == expected
+
+
+def test_nothing_stored_on_the_way_holds_text(spark):
+    stored = []
+
+    def keep(rows):
+        stored.append(frames.materialize(rows))
+        return stored[-1]
+
+    with mock.patch.object(personal_data, "materialize", keep):
+        find_personal_data(texts_frame(spark, CONTEXTS), rounds=1)
+    assert not re.search("example|hotline|7946 0", str([rows.collect() for rows in stored]))
+
+
+def test_repeated_rows_and_null_ids_keep_their_spans(spark):
+    documents = frame(spark, [(1, "see a@b.org")] * 2 + [(None, "10.0.0.1"), (None, None)], "doc_id long, text string")
+    mail, address = [(4, 11, "email", False, 1.0)], [(0, 8, "ip", False, 1.0)]
+    found = [(row.doc_id, list(map(tuple, row.spans))) for row in find_personal_data(documents).collect()]
+    assert_same_rows(found, [(1, mail), (1, mail), (None, address), (None, [])])
+
+
 def test_long_runs_take_no_long_time_and_no_deep_stack(spark):
     runs = ["1" * 300_000, "1 " * 150_000, "a." * 150_000 + "@", "a-" * 150_000, "+1" + "(" * 300_000, prose(1, 50_000)]
     found = by_id(find_personal_data(texts_frame(spark, [f"{run}; a@b.c" for run in runs] + ["a@b.c " * 20_000])))
