@@ -1,5 +1,8 @@
 """A linear-chain conditional random field that tags tokens as outside, beginning or inside a span."""
 
+import math
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -57,20 +60,40 @@ def fit_chain(features: np.ndarray, tags: np.ndarray, feature_count: int, epochs
     return model
 
 
+def _advanced(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The max-plus product: from the best `scores[tag, ...]` at a token, those of reaching each tag at the next."""
+    steps = transitions.reshape(*transitions.shape, *[1] * (scores.ndim - 1))
+    return reduce(np.maximum, (scores[tag] + steps[tag] for tag in TAGS))
+
+
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The best tags for `emissions[token, tag]`, if all tokens but those from `starts` to `ends` are outside.
 
-    These chains advance together, longest first, so that a step is one array operation over all that still run.
+    The tokens are cut into equal blocks, which advance together, so a long line costs no more than many short ones.
+    A first sweep finds the best score across each block from any tag to any other. That settles the tags between
+    the blocks, and a second sweep those inside them. Of tags that score the same, the lower wins.
     """
-    order = np.argsort(starts - ends, kind="stable")
-    starts, lengths = starts[order], (ends - starts)[order]
-    running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()
-    scores, entering = [], np.tile(transitions[OUTSIDE][:, None], len(starts))
-    for at, count in enumerate(running):
-        scores.append(entering[:, :count] + emissions.take(starts[:count] + at, axis=0).T)
-        entering = (scores[at][:, None, :] + transitions[:, :, None]).max(axis=0)
-    tags, following = np.full(len(emissions), OUTSIDE, np.int8), np.full(len(starts), OUTSIDE)
-    for at, count in reversed(list(enumerate(running))):
-        following[:count] = (scores[at] + transitions.take(following[:count], axis=1)).argmax(axis=0)
-        tags[starts[:count] + at] = following[:count]
-    return tags
+    count, length = len(emissions), math.isqrt(len(emissions)) // 2 + 1
+    blocks = count // length + 1
+    opened = np.bincount(starts, minlength=blocks * length) - np.bincount(ends, minlength=blocks * length)
+    local = np.pad(emissions, ((0, blocks * length - count), (0, 0)))
+    local[np.cumsum(opened) == 0] = np.where(np.array(TAGS) == OUTSIDE, 0, -np.inf)
+    local = np.ascontiguousarray(local.reshape(blocks, length, len(TAGS)).transpose(1, 2, 0), float)
+
+    across = transitions.T[:, :, None] + local[0][:, None]
+    for scores in local[1:]:
+        across = _advanced(across, transitions) + scores[:, None]
+    best, origins = np.where(np.array(TAGS) == OUTSIDE, 0, -np.inf), []
+    for passage in across.transpose(2, 0, 1):
+        origins.append((passage + best).argmax(axis=1))
+        best = (passage + best).max(axis=1)
+    borders = np.array([*accumulate(reversed(origins), lambda tag, origin: origin[tag], initial=OUTSIDE)][::-1])
+
+    local[0] += transitions[borders[:-1]].T
+    for at in range(1, length):
+        local[at] += _advanced(local[at - 1], transitions)
+    tags = np.empty((length, blocks), np.int8)
+    tags[-1] = borders[1:]
+    for at in range(length - 2, -1, -1):
+        tags[at] = (local[at] + transitions[:, tags[at + 1]]).argmax(axis=0)
+    return tags.T.ravel()[:count]

@@ -1,5 +1,6 @@
 """Made-up credentials, and harmless things that resemble them, from which the tagger learns what rules miss."""
 
+import re
 import string
 from random import Random
 
@@ -21,6 +22,17 @@ SETTINGS = ("{}=|", "{} = |", '{} = "|"', "{}='|'", "{}: |", '"{}": "|",', "{} =
 KEY_PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "sk_test_", "xoxb-", "AIza", "hf_", "npm_")
 HEADERS = ("Authorization: Bearer |", "Bearer |", "Authorization: Basic |", "X-Api-Key: |")
 
+# Lines of code and markup. N stands for a name, W for a word, D for a number and R for a rule of symbols.
+CODE = (
+    "def N(N, N=None):", "class N(N):", "N = N.N(N, D)", "self.N = N", "if N is not None and N >= D:", "N = N",
+    "N = N[D:-D] + 'W'", "return N(N) % D == D", 'N = os.environ["N"]', "for N, N in N.items():", "N(N=N, N=N)",
+    "import N.N", "const N = await N({N: N, N: D});", "N->N = (N *) N(D);", "N: N | None = None", "N = D",
+    '<W class="N-N" id="N">W</W>', "&W; W &#D;", "**W** [W](W/N.W) `N`", "# R W R", "R", "R R R", "+R+R+",
+    "/* R */", "SELECT N, N FROM N WHERE N = D;", "N = re.compile(r'^[A-Za-z0-9_]+\\s*(\\d{D})$')", "${N}",
+    "D, D, D, D,", "| W | D | D |", ">>> N('D')",
+    "raise N('W %s: %r' % (N, N))", "'N': 'N',", "'N', 'N', 'N',", "W W N() W N.N, W W.",
+)
+
 
 def _run(random: Random, alphabet: str, shortest: int, longest: int | None = None) -> str:
     return "".join(random.choices(alphabet, k=random.randint(shortest, longest or shortest)))
@@ -81,6 +93,29 @@ def _harmless(random: Random) -> str:
     return random.choice(makers)()
 
 
+def _name(random: Random) -> str:
+    parts = [_word(random) for _ in range(random.choice([1, 1, 2, 2, 3, 4]))]
+    if random.random() < 0.2:
+        parts[-1] = random.choice(SECRET_NAMES)
+    if random.random() < 0.15:
+        parts[random.randrange(len(parts))] += random.choice(["1", "2", "8", "32", "64", "256"])
+    camel = "".join(part.title() for part in parts[1:])
+    snake = "_".join(parts)
+    spellings = [parts[0] + camel, parts[0].title() + camel, parts[0][:4].upper() + camel, snake.upper()]
+    return random.choice([*spellings, snake, snake, snake, f"_{snake}", f"__{snake}__"])
+
+
+def _code(random: Random) -> str:
+    numbers = ("{:d}", "{:#x}", "0x{:08X}", "{:e}", "1.{:d}")
+    makers = {
+        "N": lambda: _name(random),
+        "W": lambda: _word(random),
+        "D": lambda: random.choice(numbers).format(int(10 ** random.uniform(0, 10))),
+        "R": lambda: random.choice("=-*#_~+/.") * random.randint(3, 30),
+    }
+    return re.sub(r"\b[NWDR]\b", lambda mark: makers[mark[0]](), random.choice(CODE))
+
+
 def made_up_line(random: Random) -> tuple[str, str, str]:
     """What stands before a secret, the secret, and what follows. In over half of the lines the secret is empty."""
     spell = random.choice([str.lower, str.lower, str.upper, str.title])
@@ -96,6 +131,7 @@ def made_up_line(random: Random) -> tuple[str, str, str]:
             (f"{secret_name} {random.choice(['', 'is ', 'of the '])}|", _word),
             ("|", _harmless),
             ("|", _harmless),
+            *[("|", _code)] * 4,
         ]
     )
     (before, after), value = form.split("|"), make_value(random)

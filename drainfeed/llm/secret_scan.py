@@ -1,8 +1,8 @@
 """Finding credentials with strict rules and a conditional random field that tags the tokens of every text.
 
 The tagger sees each token's shape, the words and shapes around it, and what kind of file it is in. No corpus
-comes with its secrets labelled, so it learns from excerpts that the rules label, and from the same excerpts
-with made-up credentials and look-alikes put in. The texts are never shuffled.
+comes with its secrets labelled, so it learns from a sample of lines that the rules label, and from made-up
+credentials, look-alikes and code put among their words. The texts are never shuffled.
 """
 
 import math
@@ -15,7 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from drainfeed.llm.batches import Texts, lower_code, map_batches, span_hashes, text_bytes, token_spans
 from drainfeed.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain, viterbi
@@ -42,7 +43,7 @@ _SHAPES, _FILE_KINDS = math.prod(_SHAPE_PARTS), (len(_SHARE_STEPS) + 1) ** 2
 # Where, from a token, its shape and word features look. The margin around each text covers these distances.
 _SHAPE_OFFSETS, _WORD_OFFSETS = (-2, -1, 0, 1, 2), (-4, -3, -2, -1, 0, 1)
 
-_EXCERPT_CHARACTERS, _LEAST_WORD_USES = 200, 10
+_LEAST_WORD_USES = 10
 
 
 class Span(NamedTuple):
@@ -135,17 +136,35 @@ class Tagger(NamedTuple):
         return found
 
 
-def _excerpts(rows: pa.RecordBatch) -> list:
-    """From each text a stretch at random and one around its first finding, without the cut words at their ends."""
+def _labelled_lines(rows: pa.RecordBatch) -> list:
     texts, found = Texts.of(rows), []
     for text, kind, draw in zip(texts.strings, file_kinds(texts).tolist(), rows["draw"].to_pylist()):
-        for middle in [Random(draw).randint(0, len(text)), *[span.value_start for span in rule_spans(text)[:1]]]:
-            start = max(0, middle - _EXCERPT_CHARACTERS // 2)
-            excerpt = f" {text} "[start : start + _EXCERPT_CHARACTERS]
-            found.append((draw, " ".join(excerpt.split(" ")[1:-1]), kind))
+        random = Random(draw)
+        found += [(random.random(), bool(rule_spans(line)), line, kind) for line in text.split("\n") if line.strip()]
     return list(zip(*found))
 
 
+def sampled_lines(documents: DataFrame, max_lines: int, max_characters: int) -> list[Example]:
+    """Whole lines, drawn at random from about `max_lines` documents and labelled by the rules.
+
+    Lines with a finding and lines without each get half of `max_lines` and of `max_characters`.
+    """
+    sample = thinned(id_and_text(documents), max_lines, "doc_id")
+    lines = map_batches(sample, _labelled_lines, "draw double, has_finding boolean, text string, file_kind int")
+    in_turn = Window.partitionBy("has_finding").orderBy("draw", "text", "file_kind")
+    chosen = (
+        lines.where(F.length("text") <= max_characters // 2)
+        .withColumn("number", F.row_number().over(in_turn))
+        .where(F.col("number") <= max_lines // 2)
+        .withColumn("characters", F.sum(F.length("text")).over(in_turn.orderBy("number")))
+        .where(F.col("characters") <= max_characters // 2)
+    )
+    return [
+        Example(text, kind, [(span.value_start, span.end) for span in rule_spans(text)])
+        for _, text, kind in sorted(chosen.select("draw", "text", "file_kind").collect())
+    ]
+
+
 def _with_made_up_line(host: Example, random: Random) -> Example:
     """A made-up line among a few words of `host`, which has no secrets."""
     words, (before, secret, after) = host.text.split(" "), made_up_line(random)
@@ -156,14 +175,11 @@ def _with_made_up_line(host: Example, random: Random) -> Example:
     return Example(text, kind, [(len(head), len(head) + len(secret))] if secret else [])
 
 
-def train_tagger(documents: DataFrame, max_excerpts: int = 2000, made_up_lines: int = 8000) -> Tagger:
-    """Fit the tagger on at most `max_excerpts` short excerpts of `documents`, and on `made_up_lines` put into them."""
-    sample = thinned(id_and_text(documents), max_excerpts, "doc_id")
-    excerpts = map_batches(sample, _excerpts, "draw double, text string, file_kind int")
-    examples = [
-        Example(text, kind, [(span.value_start, span.end) for span in rule_spans(text)])
-        for _, text, kind in excerpts.orderBy(excerpts.columns).limit(max_excerpts).collect()
-    ]
+def train_tagger(
+    documents: DataFrame, max_lines: int = 2000, max_characters: int = 500_000, made_up_lines: int = 12_000
+) -> Tagger:
+    """Fit the tagger on the `sampled_lines` of `documents`, and on `made_up_lines` put among their words."""
+    examples = sampled_lines(documents, max_lines, max_characters)
     random, hosts = Random(0), [Example("", 0, []), *[example for example in examples if not example.secrets]]
     examples += [_with_made_up_line(random.choice(hosts), random) for _ in range(made_up_lines)]
 

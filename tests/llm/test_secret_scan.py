@@ -1,7 +1,10 @@
 """The chain model against enumeration, and the scan on unseen lines. All credentials are made up for the tests."""
 
 import hashlib
+import importlib
+import inspect
 import re
+from base64 import b64encode
 from itertools import product
 from random import Random
 
@@ -10,8 +13,8 @@ import pytest
 
 from drainfeed.llm.crf import OUTSIDE, TAGS, expectations, viterbi
 from drainfeed.llm.queries import secrets_report
-from drainfeed.llm.secret_scan import KINDS, find_secrets, train_tagger
-from tests.llm.support import by_id, no_documents, odd_documents, odd_results, prose, texts_frame
+from drainfeed.llm.secret_scan import KINDS, find_secrets, sampled_lines, train_tagger
+from tests.llm.support import by_id, frame, no_documents, odd_documents, odd_results, prose, texts_frame
 
 PLAIN_RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -37,6 +40,17 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert viterbi(emissions, transitions, starts, ends).tolist() == expected.tolist()
 
 
+def test_viterbi_in_blocks_equals_the_plain_recurrence_on_a_long_line_and_ties_stay_outside():
+    random = np.random.default_rng(0)
+    emissions, transitions, line = random.normal(size=(5000, 3)), random.normal(size=(3, 3)), np.array([[0], [5000]])
+    entering = transitions[OUTSIDE]
+    for scores in emissions:
+        entering = ((entering + scores)[:, None] + transitions).max(axis=0)
+    path = [OUTSIDE, *viterbi(emissions, transitions, *line), OUTSIDE]
+    assert path_score(path, np.pad(emissions, ((1, 1), (0, 0))), transitions) == pytest.approx(entering[OUTSIDE])
+    assert (viterbi(0 * emissions, 0 * transitions, *line) == OUTSIDE).all()
+
+
 def test_forward_backward_equals_the_sum_over_all_paths():
     random = np.random.default_rng(0)
     emissions, transitions = random.normal(size=(5, 3)), random.normal(size=(3, 3))
@@ -100,6 +114,35 @@ def test_the_tagger_leaves_look_alikes_alone(spark, tagger):
     assert find_secrets(texts_frame(spark, texts), tagger).where("size(spans) > 0").collect() == []
 
 
+def test_precision_and_recall_on_real_code_with_keys_put_in(spark, tagger):
+    modules = ("configparser", "ftplib", "zipfile", "doctest", "pickle", "subprocess", "imaplib", "pydoc")
+    random, texts, planted = Random(0), [], []
+    forms = ['    SIGNING = "{}"', "    client = Client(key='{}')", '    headers = {{"X-Auth": "{}"}}', "    # old: {}"]
+    for name in modules:
+        lines = inspect.getsource(importlib.import_module(name)).split("\n")
+        for form in forms * 3:
+            planted.append(b64encode(random.randbytes(30), b"xy").decode())
+            lines.insert(random.randrange(len(lines)), form.format(planted[-1]))
+        texts.append("\n".join(lines))
+    rows = find_secrets(texts_frame(spark, texts), tagger).collect()
+    found = [texts[row.doc_id][span.start : span.end] for row in rows for span in row.spans if span.learned]
+    hits = len(set(found) & set(planted))
+    assert hits >= 0.9 * len(planted) and hits >= 0.9 * len(found), set(found) ^ set(planted)
+
+
+def test_whole_lines_are_sampled_from_every_finding(spark):
+    lines = [f"KEY_{n}_TOKEN=abcdef{n}" for n in range(5)] + ["DEBUG=1", prose(1, 300) + " secret=abcdefg"]
+    documents = texts_frame(spark, ["\n".join(lines)])
+    examples = sampled_lines(documents, max_lines=100, max_characters=10_000)
+    assert sorted((example.text, len(example.secrets)) for example in examples) == sorted(zip(lines, [1] * 5 + [0, 1]))
+    assert 0 < sum(len(example.text) for example in sampled_lines(documents, 100, 90)) <= 90
+
+
+def test_repeated_rows_and_null_ids_keep_their_spans(spark, tagger):
+    documents = frame(spark, [(doc_id, "token=abcdef") for doc_id in (1, 1, None)], "doc_id long, text string")
+    assert find_secrets(documents, tagger).collect() == [(n, [(0, 12, "assign", False, 6)]) for n in (1, 1, None)]
+
+
 def test_a_secret_at_the_end_of_a_very_long_line_is_found(spark, tagger):
     start = prose(1, 30_000) + " pwd: "
     (row,) = find_secrets(texts_frame(spark, [start + "h8Kp2xVb7Qm4"]), tagger).collect()
