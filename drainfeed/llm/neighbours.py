@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by inner product, with a forest of random-projection trees.
 
-The trees' planes are fitted on a bounded sample, and every vector is filed under one leaf of each tree. A query
-walks all trees through one priority queue, nearest leaves first. Queries and vectors then meet branch by branch,
-a branch being a few neighbouring leaves, in blocks of bounded size. There the candidates are scored exactly.
+The trees' upper planes are fitted on a bounded sample. Where that is too small for the table, passes over all
+vectors split the leaves further. Every vector is filed under one leaf of each tree. A query walks all trees through
+one priority queue, nearest leaves first. Queries and vectors then meet branch by branch, a branch being a few
+neighbouring leaves, in blocks of bounded size. There the candidates are scored exactly.
 
-How many leaves a query visits is not guessed: it is measured, against brute force for a sample of the queries.
+How many trees are used and how many leaves a query visits is not guessed. Both are measured, against brute force
+for a sample of the queries, as the cheapest way to the recall that is asked for.
 """
 
+import copy
 import heapq
 import logging
 from collections.abc import Callable, Iterable, Iterator
@@ -30,14 +33,17 @@ COLUMNS = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "do
 # The sample has so many rows, or so many per leaf if that is more.
 _LEAST_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LEAF = 16_384, 8
 
-# However wide the vectors are, this bounds the sample to 128 MB, and so each tree to about 16 MB.
-_MAX_SAMPLE_VALUES = 1 << 24
+# Heights above a plane are summed in so many steps per unit, so that their mean does not depend on the order.
+_HEIGHT_STEPS = 1 << 20
 
 # A tree has at least so many branches, so that even a small table is shared among tasks.
 _LEAST_BRANCHES = 16
 
 _PAIRS_AT_ONCE = 1 << 20
 
+# A further tree shuffles every vector once more, and must spare each query so many leaves to be worth that.
+_FILING_IN_LEAVES = 2
+
 # Row numbers of some queries and of some vectors, each of which is a candidate for each of those queries.
 Meeting = tuple[np.ndarray, np.ndarray]
 
@@ -50,21 +56,29 @@ def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return matrix
 
 
+def _random_direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A random blend of the points' deviations, which favours the directions in which they differ most."""
+    direction = random.standard_normal(len(points)) @ (points - points.mean(axis=0))
+    return direction / (np.linalg.norm(direction) or 1)
+
+
 class Forest:
     """Complete binary trees, each node of which halves the sample along a random direction.
 
     An extra coordinate puts all vectors on a sphere of the largest norm, where the nearest to a query is the one
     with the largest inner product. Node n has children 2n and 2n + 1. Leaves are numbered through all trees.
+    Below the levels that the sample can fit, the nodes of a level share one direction and differ in their offset.
     """
 
     def __init__(self, sample: np.ndarray, max_norm: float, trees: int, depth: int, seed: int):
         self.width, self.max_norm, self.depth = sample.shape[1], max_norm, depth
         points, random = self._on_sphere(sample), np.random.default_rng(seed)
+        self.level_normals = np.zeros((trees, 0, self.width + 1))
         self.normals = np.zeros((trees, 1 << depth, self.width + 1))
         self.offsets = np.zeros((trees, 1 << depth))
         for tree in range(trees):
             self._split(points, tree, 1, random)
-        self.sample_counts = np.bincount(self.leaves(sample).ravel(), minlength=trees << depth)
+        self.leaf_rows = np.bincount(self.leaves(sample).ravel(), minlength=trees << depth)
 
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.max_norm
@@ -73,22 +87,50 @@ class Forest:
     def _split(self, points: np.ndarray, tree: int, node: int, random: np.random.Generator) -> None:
         if node >> self.depth or not len(points):
             return
-        # A random blend of the points' deviations favours the directions in which they differ most.
-        normal = random.standard_normal(len(points)) @ (points - points.mean(axis=0))
-        normal /= np.linalg.norm(normal) or 1
+        normal = _random_direction(points, random)
         heights = points @ normal
         self.normals[tree, node], self.offsets[tree, node] = normal, np.median(heights)
         above = heights > self.offsets[tree, node]
         self._split(points[~above], tree, 2 * node, random)
         self._split(points[above], tree, 2 * node + 1, random)
 
+    def _normals(self, tree: int, level: int, nodes: np.ndarray | int) -> np.ndarray:
+        below_fitted = level - self.depth + self.level_normals.shape[1]
+        return self.normals[tree, nodes] if below_fitted < 0 else self.level_normals[tree, below_fitted]
+
+    def deepen(self, vectors: DataFrame, sample: np.ndarray, seed: int) -> None:
+        """Split every leaf at the mean height of its `vectors`. One number per leaf comes back from the pass."""
+        random = np.random.default_rng([seed, self.depth])
+        normals = np.array([_random_direction(self._on_sphere(sample), random) for _ in self.normals])
+
+        def heights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for matrix in (_matrix(batch, self.width) for batch in batches):
+                steps = np.rint((self._on_sphere(matrix)[:, None] * normals).sum(axis=2) * _HEIGHT_STEPS)
+                yield pa.record_batch({"leaf": self.leaves(matrix).ravel(), "steps": steps.astype(np.int64).ravel()})
+
+        by_leaf = vectors.mapInArrow(heights, "leaf long, steps long").groupBy("leaf")
+        means = by_leaf.agg(F.expr(f"sum(steps) / count(*) / {_HEIGHT_STEPS} AS height")).toArrow()
+        offsets = np.bincount(means["leaf"].to_numpy(), means["height"].to_numpy(), self.offsets.size)
+        self.offsets = np.hstack([self.offsets, offsets.reshape(self.offsets.shape)])
+        self.level_normals, self.depth = np.hstack([self.level_normals, normals[:, None]]), self.depth + 1
+
+    def count_rows(self, index: DataFrame) -> None:
+        counts = index.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
+        self.leaf_rows = np.bincount(counts["leaf"].to_numpy(), counts["count"].to_numpy(), self.offsets.size)
+
+    def first_trees(self, count: int) -> "Forest":
+        smaller = copy.copy(self)
+        smaller.normals, smaller.level_normals = self.normals[:count], self.level_normals[:count]
+        smaller.offsets, smaller.leaf_rows = self.offsets[:count], self.leaf_rows[: count << self.depth]
+        return smaller
+
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its leaf in each tree."""
         points, found = self._on_sphere(vectors), []
-        for tree, (normals, offsets) in enumerate(zip(self.normals, self.offsets)):
+        for tree, offsets in enumerate(self.offsets):
             nodes = np.ones(len(points), np.int64)
-            for _ in range(self.depth):
-                nodes = 2 * nodes + ((points * normals[nodes]).sum(axis=1) > offsets[nodes])
+            for level in range(self.depth):
+                nodes = 2 * nodes + ((points * self._normals(tree, level, nodes)).sum(axis=1) > offsets[nodes])
             found.append(nodes + ((tree - 1) << self.depth))
         return np.column_stack(found)
 
@@ -100,7 +142,7 @@ class Forest:
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while not node >> self.depth:
-                margin = float(self.normals[tree, node] @ point - self.offsets[tree, node])
+                margin = float(self._normals(tree, node.bit_length() - 1, node) @ point - self.offsets[tree, node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin**2, tree, node ^ 1))
             yield node + ((tree - 1) << self.depth)
@@ -110,18 +152,17 @@ class Forest:
         visited, rows = [], [0] * len(self.normals)
         for leaf in self.nearest_leaves(query):
             visited.append(leaf)
-            rows[leaf >> self.depth] += self.sample_counts[leaf]
+            rows[leaf >> self.depth] += self.leaf_rows[leaf]
             if len(visited) >= leaf_count and max(rows) >= least_rows:
                 break
         return visited
 
 
-def forest_shape(count: int, width: int, sample_size: int) -> tuple[int, int]:
-    """The rows to sample of `count` vectors, and the depth that gives about as many leaves as rows per leaf."""
-    depth = (count.bit_length() - 1) // 2
-    wanted = max(_LEAST_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LEAF << depth)
-    rows = min(wanted, count, sample_size, _MAX_SAMPLE_VALUES // width)
-    return rows, max(1, min(depth, (rows // _SAMPLE_ROWS_PER_LEAF).bit_length() - 1))
+def forest_shape(count: int, sample_size: int) -> tuple[int, int, int]:
+    """The rows to sample, the levels that they fit, and the depth that gives as many leaves as rows per leaf."""
+    depth = max(1, (count.bit_length() - 1) // 2)
+    rows = min(max(_LEAST_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LEAF << depth), count, sample_size)
+    return rows, max(1, min(depth, (rows // _SAMPLE_ROWS_PER_LEAF).bit_length() - 1)), depth
 
 
 def _exact_scores(left: np.ndarray, right: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
@@ -186,8 +227,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _returnable(vectors: DataFrame, k: int) -> DataFrame:
     """The distinct usable rows. Ties go to the smaller id, so the first `k + 1` of equal vectors stand for all."""
-    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").distinct()
+    turn = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return _usable(vectors).distinct().withColumn("turn", turn).where(F.col("turn") <= k + 1).drop("turn")
 
 
 def _extended(rows: DataFrame, column: str, values_of: Callable[[np.ndarray], Iterable], width: int) -> DataFrame:
@@ -201,8 +242,11 @@ def _extended(rows: DataFrame, column: str, values_of: Callable[[np.ndarray], It
     return rows.mapInArrow(add, f"{rows.schema.toNullable().toDDL()}, {column}")
 
 
-def _leaves_for_recall(forest: Forest, index: DataFrame, trial: pa.Table, k: int, recall: float) -> int:
-    """The fewest leaves with which the `trial` queries find the share `recall` of their true neighbours."""
+def _cheapest_search(forest: Forest, index: DataFrame, trial: pa.Table, k: int, recall: float) -> tuple[Forest, int]:
+    """The two or more trees with which the `trial` queries reach `recall` in the fewest leaves, and that number.
+
+    More trees find close neighbours sooner, but where none stands out they only offer the same vectors again.
+    """
     width = forest.width
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,14 +256,21 @@ def _leaves_for_recall(forest: Forest, index: DataFrame, trial: pa.Table, k: int
 
     pairs = index.mapInArrow(brute_force, "query_id long, vec_id long, leaves array<long>, score double")
     truth = _ranked_pairs(pairs, k).select("query_id", "leaves").collect()
-    turns = {
-        query_id: np.argsort(list(forest.nearest_leaves(query))) + 1
-        for query_id, query in zip(trial["vec_id"].to_pylist(), _matrix(trial, width))
-    }
-    needed = np.array([turns[query_id][leaves].min() for query_id, leaves in truth] or [1])
-    count = int(np.quantile(needed, recall, method="higher"))
-    log.info("%d of %d leaves give a recall of %.3f", count, len(forest.sample_counts), np.mean(needed <= count))
-    return count
+    asked = zip(trial["vec_id"].to_pylist(), _matrix(trial, width))
+    by_query = groupby(sorted(truth), lambda row: row.query_id)
+    true_leaves = {query_id: [row.leaves for row in own] for query_id, own in by_query}
+    wanted = [(query, np.array(true_leaves[query_id])) for query_id, query in asked if query_id in true_leaves]
+
+    def leaves_needed(trees: Forest) -> int:
+        turns = ((np.argsort(list(trees.nearest_leaves(query))) + 1, leaves) for query, leaves in wanted)
+        needed = [turn for order, leaves in turns for turn in order[leaves[:, : len(trees.normals)]].min(axis=1)]
+        return int(np.quantile(needed or [1], recall, method="higher"))
+
+    most = len(forest.normals)
+    choices = [(trees, leaves_needed(trees)) for trees in map(forest.first_trees, range(min(2, most), most + 1))]
+    trees, count = min(choices, key=lambda choice: choice[1] + len(choice[0].normals) * _FILING_IN_LEAVES)
+    log.info("%d trees; a query scores %.2f times the table's rows", len(trees.normals), count / (1 << forest.depth))
+    return trees, count
 
 
 def _branch_height(depth: int, count: int, block_rows: int) -> int:
@@ -276,15 +327,17 @@ def nearest_neighbours(
     recall: float = 0.96,
     trees: int = 4,
     sample_size: int = 262_144,
+    sample_values: int = 1 << 24,
     trial_queries: int = 200,
     block_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """For each of `queries`, the `k` `vectors` with the largest inner product found. Both have `vec_id`, `embedding`.
 
-    The trees are fitted on at most `sample_size` vectors, and have about as many leaves as the square root of the
-    row count, if the sample allows. The search is set to reach `recall` on at most `trial_queries` queries.
-    `block_rows` bounds the work of a task and has no effect on the result.
+    The trees are fitted on at most `sample_size` vectors with `sample_values` numbers in all, and have about as many
+    leaves as the square root of the row count. The search uses up to `trees` of them, and is set to reach `recall`
+    on at most `trial_queries` queries; a lower recall costs less. With `recall` 1 it is exact: every query visits
+    every leaf of one tree. `block_rows` bounds the work of a task and has no effect on the result.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact `score` in double precision; ties go to the smaller
     `vec_id`. A query never finds its own id, and gets all other vectors if there are no more than `k`.
@@ -300,13 +353,20 @@ def nearest_neighbours(
         return no_rows(vectors.sparkSession, COLUMNS)
 
     width = max(width, query_width)
-    sample_rows, depth = forest_shape(count, width, sample_size)
-    forest = Forest(_matrix(bounded_sample(vectors, sample_rows, "vec_id"), width), max_norm, trees, depth, seed)
+    sample_rows, fitted, depth = forest_shape(count, min(sample_size, max(sample_values // width, 1)))
+    sample = _matrix(bounded_sample(vectors, sample_rows, "vec_id"), width)
+    forest = Forest(sample, max_norm, trees if recall < 1 else 1, fitted, seed)
+    while forest.depth < depth:
+        forest.deepen(vectors, sample, seed)
     index = materialize(_extended(vectors, "leaves array<long>", forest.leaves, width))
-    leaf_count = _leaves_for_recall(forest, index, bounded_sample(queries, trial_queries, "vec_id"), k, recall)
+    forest.count_rows(index)
+    leaf_count = 1 << depth
+    if recall < 1:
+        trial = bounded_sample(queries, trial_queries, "vec_id")
+        forest, leaf_count = _cheapest_search(forest, index, trial, k, recall)
 
     height = _branch_height(depth, count, block_rows)
-    filed = index.selectExpr("vec_id", "embedding", "explode(leaves) AS leaf")
+    filed = index.selectExpr("vec_id", "embedding", f"explode(slice(leaves, 1, {len(forest.normals)})) AS leaf")
     filed = filed.withColumn("branch", F.shiftright("leaf", height))
     pairs = _meet_in_blocks(_branch_visits(queries, forest, leaf_count, k, height), filed, width, k, block_rows)
     return _ranked_pairs(pairs, k).select(*COLUMNS)

@@ -59,9 +59,26 @@ def test_the_queue_reaches_neighbours_within_a_small_part_of_the_leaves():
 
 
 def test_trees_deepen_with_the_table_while_the_sample_stays_bounded():
-    assert [forest_shape(count, 64, 262_144)[1] for count in (1, 2**10, 2**20, 2**30, 2**40)] == [1, 5, 10, 15, 15]
-    assert forest_shape(2**30, 64, 500) == (500, 5)
-    assert forest_shape(2**30, 4096, 262_144) == (4096, 9)
+    assert [forest_shape(count, 262_144)[2] for count in (1, 2**10, 2**20, 2**30, 2**40)] == [1, 5, 10, 15, 20]
+    assert forest_shape(2**30, 500) == (500, 5, 15)
+
+
+def test_passes_over_all_vectors_split_the_leaves_that_the_sample_cannot(spark):
+    matrix = clustered(4000)
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    forest = Forest(matrix[:32], np.linalg.norm(matrix, axis=1).max(), trees=2, depth=2, seed=0)
+    before = forest.leaves(matrix)
+    for _ in range(4):
+        forest.deepen(vectors, matrix[:32], seed=0)
+    assert (forest.leaves(matrix) >> 4 == before).all()
+    assert np.bincount(forest.leaves(matrix).ravel()).max() < np.bincount(before.ravel()).max() / 5
+
+
+def test_full_recall_is_exact_for_queries_beyond_the_trial(spark):
+    matrix = np.random.default_rng(2).standard_normal((1500, 32)).astype(np.float32).astype(float)
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), recall=1, trial_queries=1).collect()
+    assert recall_of(found, matrix, 20) == 1
 
 
 def test_ties_between_different_vectors_go_to_the_smaller_id_across_leaves(spark):
