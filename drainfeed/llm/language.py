@@ -102,20 +102,24 @@ def _ending_mask(length: int) -> int:
 
 
 def _symbol(character: str) -> int:
-    """Letters and marks in lower case. Those beyond 16 bits share the range that Unicode keeps for surrogates."""
-    if unicodedata.category(character)[0] not in "LM":
-        return _BETWEEN_WORDS
-    code = lower_code(character)
-    return code if code < 1 << _SYMBOL_BITS else 0xD800 + code % 0x800
+    return lower_code(character) if unicodedata.category(character)[0] in "LM" else _BETWEEN_WORDS
+
+
+def _symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Letters and marks in lower case as UTF-16, where one beyond 16 bits is two symbols, and each text's start."""
+    codes = texts.mapped(_symbol, np.uint32)
+    if len(wide := np.flatnonzero(codes >= 1 << _SYMBOL_BITS)):
+        codes = np.frombuffer(codes.tobytes().decode("utf-32-le").encode("utf-16-le"), np.uint16)
+    return codes.astype(np.uint16), texts.starts + np.searchsorted(wide, texts.starts)
 
 
 def text_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram at every letter and at the end of every word, and the bounds of each text's among them."""
-    symbols = texts.mapped(_symbol, np.uint16)
+    symbols, starts = _symbols(texts)
     in_word = symbols != _BETWEEN_WORDS
     places = np.flatnonzero(in_word | np.roll(in_word, 1))
     windows = np.ndarray(len(symbols) - ORDER + 1, ">i8", symbols.astype(">u2"), strides=2)
-    return windows[places - ORDER + 1].astype(np.int64), np.append(np.searchsorted(places, texts.starts), len(places))
+    return windows[places - ORDER + 1].astype(np.int64), np.append(np.searchsorted(places, starts), len(places))
 
 
 def probabilities(models: list[CharacterModel], ngrams: np.ndarray) -> list[np.ndarray]:
@@ -140,7 +144,7 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _score_texts(models: list[CharacterModel], is_whole: bool, texts: Texts) -> list:
-    """Per text: its number of symbols, its ticks under each model, and the n-grams that the models leave open."""
+    """Per text: its number of symbols, its ticks under each model, and the n-grams left open with their uses."""
     ngrams, bounds = text_ngrams(texts)
     coded, lengths = pa.array(ngrams).dictionary_encode(), np.diff(bounds)
     distinct, distinct_of = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
@@ -149,7 +153,11 @@ def _score_texts(models: list[CharacterModel], is_whole: bool, texts: Texts) ->
     for at, chances in enumerate(probabilities(models, distinct)):
         ticks[filled, at] = np.add.reduceat((_ticks(chances) * is_held).take(distinct_of), bounds[filled])
     left = np.zeros(0, np.intp) if is_whole else np.flatnonzero(~is_held[distinct_of])
-    return [lengths, _as_lists(ticks), pa.ListArray.from_arrays(np.searchsorted(left, bounds), ngrams[left])]
+    owners = np.searchsorted(bounds, left, "right") - 1
+    pairs, uses = np.unique(owners << 32 | distinct_of[left], return_counts=True)
+    firsts = np.searchsorted(pairs >> 32, np.arange(len(bounds)))
+    open_ones = [pa.ListArray.from_arrays(firsts, values) for values in (distinct[pairs & 0xFFFFFFFF], uses)]
+    return [lengths, _as_lists(ticks), *open_ones]
 
 
 def _stored_ticks(ngrams: DataFrame, estimate: Estimate) -> DataFrame:
@@ -183,13 +191,13 @@ def text_surprises(rows: DataFrame, estimate: Estimate, passed: str) -> DataFram
         has_letter = [any(map(str.isalpha, text)) for text in texts.strings]
         return [batch[passed], has_letter, *_score_texts(models, is_whole, texts)]
 
-    columns = "has_letter boolean, length long, ticks array<long>, open array<long>"
+    columns = "has_letter boolean, length long, ticks array<long>, open array<long>, uses array<long>"
     scored = map_batches(rows.select(passed, "text"), score, f"{passed} {dict(rows.dtypes)[passed]}, {columns}")
     if not is_whole:
         scored = materialize(scored.withColumn("text_id", F.monotonically_increasing_id()))
-        uses = scored.select("text_id", F.explode("open").alias("ngram"))
+        uses = scored.selectExpr("text_id", "inline(arrays_zip(open, uses)) AS (ngram, uses)")
         looked_up = salted_join(uses, _stored_ticks(uses, estimate), "ngram", spread_by="text_id")
-        sums = F.array(*[F.sum(F.col("ticks")[at]) for at in range(len(models))])
+        sums = F.array(*[F.sum(F.col("ticks")[at] * F.col("uses")) for at in range(len(models))])
         scored = scored.join(looked_up.groupBy("text_id").agg(sums.alias("more")), "text_id", "left")
         scored = scored.withColumn("ticks", F.expr("coalesce(zip_with(ticks, more, (a, b) -> a + b), ticks)"))
     surprises = F.transform("ticks", lambda ticks: ticks / _TICKS_PER_NAT).alias("surprises")

@@ -83,6 +83,13 @@ def test_foreign_texts_are_rejected_and_own_ones_hardly_ever(spark, trained):
     assert sum(row.language == "a" for row in found.values()) >= 190
 
 
+def test_letters_beyond_sixteen_bits_are_told_apart(spark):
+    scripts = {lang: [chr(first + n) for n in range(9)] for lang, first in (("a", 0x20000), ("b", 0x20800))}
+    trained = train_language_models(frame(spark, [(prose(1, 200, scripts[lang]), lang) for lang in "ab"], LABELLED))
+    found = by_id(identify_languages(texts_frame(spark, [prose(2, 9, scripts[lang]) for lang in "bab"]), trained))
+    assert [found[n].nearest for n in range(3)] == list("bab") and found[0][1:] == found[2][1:]
+
+
 def test_texts_far_longer_than_any_calibrated_on_are_accepted(spark, trained):
     found = identify_languages(texts_frame(spark, [prose(n, 5000) for n in range(10)]), trained).collect()
     assert [row.language for row in found] == ["a"] * 10
