@@ -3,7 +3,8 @@
 A source's target fixes how often each of its documents is taken on average. The whole part of that is certain.
 The fractions walk at random, in directions that change neither the expected words nor the expected documents,
 until they are 0 or 1. Each block of a source does this on its own and leaves at most two documents open; those
-are pooled and walk again, until the source has so few left that all ways to round them can be tried.
+are pooled and walk again, until the source has so few left that a linear program can weigh all ways to round
+them. No step changes any document's expectation.
 """
 
 import numpy as np
@@ -20,11 +21,13 @@ CONSTRAINTS = 2
 # So many documents move together. A step settles one of them and costs as much as their number.
 _IN_FLIGHT = 128
 
-# So many documents of a source are left for the landing, which gives up their expectations for the target.
-_LANDING = 8
+# So many documents of a source are left for the landing, whose work doubles with each.
+_LANDING = 14
 
-# A source's last block flies again, up to so many times, while it misses its words by more than this share.
-_ATTEMPTS, _CLOSE_ENOUGH = 8, 0.002
+# What the landing's linear program charges for a chance not yet accounted for, and the most steps that it takes.
+_PENALTY, _MAX_PIVOTS = 1e5, 5000
+
+_MAX_DRAWS = 8
 
 _SETTLED = 1e-9
 
@@ -72,31 +75,59 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, lea
     return chances
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The landing phase: of the roundings that nearly keep the documents' total, the one nearest to that of words."""
-    chances = chances.copy()
-    left = np.flatnonzero((chances > 0) & (chances < 1))
-    roundings = np.arange(1 << len(left))[:, None] >> np.arange(len(left)) & 1
-    roundings = roundings[np.abs(roundings.sum(axis=1) - chances[left].sum()) < CONSTRAINTS]
-    chances[left] = roundings[np.abs((roundings - chances[left]) @ sizes[left]).argmin()]
+def landing_design(chances: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ways to round a few open `chances`, and how likely each must be for every document to keep its chance.
+
+    All of them nearly keep the documents' total. Among such designs, the simplex method finds the one with the
+    least expected squared miss of the words.
+    """
+    roundings = np.arange(1 << len(chances))[:, None] >> np.arange(len(chances)) & 1
+    roundings = roundings[np.abs(roundings.sum(axis=1) - chances.sum()) < CONSTRAINTS - _SETTLED]
+    misses = ((roundings - chances) @ sizes / sizes.max(initial=1)) ** 2
+    demands = np.append(chances, 1)
+    tableau = np.column_stack([np.vstack([roundings.T, np.ones(len(roundings))]), np.eye(len(demands)), demands])
+    costs, basis = np.append(misses, np.full(len(demands), _PENALTY)), np.arange(len(demands)) + len(roundings)
+    for _ in range(_MAX_PIVOTS):
+        gains = costs[basis] @ tableau[:, :-1] - costs
+        if gains.max() < _SETTLED:
+            break
+        column = tableau[:, gains.argmax()].copy()
+        row = np.argmin(np.where(column > _SETTLED, tableau[:, -1] / np.maximum(column, _SETTLED), np.inf))
+        pivot = tableau[row] / column[row]
+        tableau -= np.outer(column, pivot)
+        tableau[row], basis[row] = pivot, gains.argmax()
+    is_rounding = basis < len(roundings)
+    weights = np.maximum(tableau[is_rounding, -1], 0)
+    return roundings[basis[is_rounding]], weights / weights.sum()
+
+
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The landing phase: settle the open `chances` by a draw from their `landing_design`."""
+    chances, left = chances.copy(), np.flatnonzero((chances > 0) & (chances < 1))
+    roundings, weights = landing_design(chances[left], sizes[left])
+    chances[left] = roundings[random.choice(len(weights), p=weights)]
     return chances
 
 
-def _finish(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Fly and land. A document that dwarfs the others may stay open to the end, so the best of a few tries counts."""
-    wanted, landings = chances @ sizes, []
-    for _ in range(_ATTEMPTS):
-        landings.append(land(fly(chances, sizes, random, _LANDING), sizes))
-        if abs(landings[-1] @ sizes - wanted) <= _CLOSE_ENOUGH * wanted:
-            break
-    return min(landings, key=lambda taken: abs(taken @ sizes - wanted))
+def sample(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fly and land: 1 for each document that is taken, which happens with exactly its chance."""
+    return land(fly(chances, sizes, random, _LANDING), sizes, random)
+
 
+def _sample_within(allowed: float, chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The first `sample` that misses the expected words by no more than is `allowed`, or else the nearest of a few."""
+    samples = [sample(chances, sizes, random)]
+    while abs((samples[-1] - chances) @ sizes) > allowed and len(samples) < _MAX_DRAWS:
+        samples.append(sample(chances, sizes, random))
+    return min(samples, key=lambda taken: abs((taken - chances) @ sizes))
 
-def _settle_block(rows: pa.Table) -> pa.Table:
+
+def _settle_block(rows: pa.Table, max_miss: float | None) -> pa.Table:
     rows = rows.sort_by([("draw", "ascending"), ("size", "ascending")])
     sizes, blocks = rows["size"].to_numpy().astype(float), rows["blocks"][0].as_py()
     chances, random = rows["chance"].to_numpy(), np.random.default_rng([rows["draw"][0].as_py() % 2**64, blocks])
-    chances = fly(chances, sizes, random) if blocks > 1 else _finish(chances, sizes, random)
+    allowed = np.inf if max_miss is None else max_miss * rows["target"][0].as_py()
+    chances = fly(chances, sizes, random) if blocks > 1 else _sample_within(allowed, chances, sizes, random)
     return rows.set_column(rows.schema.get_field_index("chance"), "chance", pa.array(chances))
 
 
@@ -123,18 +154,23 @@ def mix_sources(
     max_repeats: int = 2,
     seed: int = 0,
     block_rows: int = 1024,
+    max_miss: float | None = None,
 ) -> DataFrame:
     """Decide how often to take each row of `sizes` (`doc_id`, `source`, `size`), given `weights` (`source`, `weight`).
 
     Returns one row per input row, with its `source_size`, its source's `target` (see `source_targets`) and its
-    `copies`. A source's taken size misses its target by at most half of its largest document. The result depends
-    only on the rows and the parameters. A task works on about `block_rows` documents at a time. `sizes` is read
-    more than once and should be a stored table.
+    `copies`. A source's taken size is its target on average, and misses it only by what its landing cannot balance,
+    as a rule a part of one document. The result depends only on the rows and the parameters. A task works on about
+    `block_rows` documents at a time. `sizes` is read more than once and should be a stored table.
+
+    In a small source with a few very large documents, no draw that keeps their chances is always near the target.
+    With `max_miss`, a draw that misses by more than that share of the target is repeated, at the cost of those chances.
 
-    A null source is a source like any other, a null size is 0, and a null `doc_id` is returned as it is. A source
+    A null source is a source like any other, a null size is 0, and a null `doc_id` is returned as it is. Empty and
+    very long texts have the same chance as the rest of their source, and are taken whole or not at all. A source
     without a positive weight is not taken, and one with several has their sum. Repeated rows are separate
-    documents, and of equally good landings the first in a fixed order wins. No rows give no rows. Other columns
-    are ignored.
+    documents, and those of equal size fly in the order of their hashes. No rows give no rows. Other columns are
+    ignored.
     """
     if block_rows < 2 * CONSTRAINTS:
         raise ValueError(f"block_rows must be at least {2 * CONSTRAINTS}")
@@ -155,7 +191,8 @@ def mix_sources(
     pooled, settled, is_open = block_rows // CONSTRAINTS, [], F.expr("chance > 0 AND chance < 1")
     most_blocks = sources.selectExpr("coalesce(max(blocks), 1)").first()[0]
     while True:
-        flown = pending.groupBy("source", "block").applyInArrow(_settle_block, pending.schema.toNullable())
+        blocks = pending.groupBy("source", "block")
+        flown = blocks.applyInArrow(lambda rows: _settle_block(rows, max_miss), pending.schema.toNullable())
         if most_blocks == 1:
             break
         flown = materialize(flown)

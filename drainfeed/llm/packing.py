@@ -6,9 +6,12 @@ hundreds of rows, enough for the padding to stay below one percent.
 """
 
 import base64
+import hashlib
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import chain, groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,15 +24,18 @@ from pyspark.sql import functions as F
 
 from drainfeed.llm.batches import arrow_schema, small_batches, text_bytes
 from drainfeed.llm.frames import id_and_text
+from drainfeed.llm.outputs import write_once
 from drainfeed.sources.folders import Folder, materialize
+from drainfeed.sources.tables import content_digest
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # How byte-level BPE vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A longer run of letters, digits, symbols or blanks is encoded in parts, which bounds the time to merge it.
-LONGEST_RUN = 4096
+# The tokenizer's own pattern matcher runs out of stack on a run of about a million characters. A word of more bytes
+# than this is split here instead, by the same pattern. Each run is merged whole either way.
+_LONGEST_MATCHED = 1 << 19
 
 COLUMNS = (
     "pack long, sequence int, token_count int, id_type string, input_ids binary, position_ids binary, "
@@ -63,12 +69,6 @@ def _word_cuts(text: bytes, bounds: np.ndarray) -> np.ndarray:
     visible = np.pad((data > 0x20) & (data < 0x7F), 1)
     is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    for long_word in np.flatnonzero(np.diff(cuts) > LONGEST_RUN):
-        start, end = cuts[long_word : long_word + 2]
-        runs = regex.findall(SPLIT_PATTERN, text[start:end].decode(errors="surrogateescape"))
-        parts = (run[at : at + LONGEST_RUN] for run in runs for at in range(0, len(run), LONGEST_RUN))
-        is_cut[start + np.cumsum([len(part.encode(errors="surrogateescape")) for part in parts])] = True
     return np.flatnonzero(is_cut)
 
 
@@ -81,10 +81,25 @@ class Tokenizer:
         self.id_type = np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
         special = {_WORD_BREAK: self.end_id}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._ranks = ranks
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("runs", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
+    def _ended_words(self, words: Iterable[bytes]) -> Iterator[np.ndarray]:
+        """The ids of `words` in a row, with `end_id` after each word."""
+        for is_huge, alike in groupby(words, lambda word: len(word) > _LONGEST_MATCHED):
+            if not is_huge:
+                joined = _WORD_BREAK.encode().join([*alike, b""])
+                yield self.encoding.encode_to_numpy(joined.decode("utf-8", "replace"), allowed_special="all")
+                continue
+            for word in alike:
+                runs = regex.findall(SPLIT_PATTERN, word.decode("utf-8", "replace"))
+                yield np.array([*chain.from_iterable(map(self._unsplit.encode_ordinary, runs)), self.end_id], np.uint32)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        joined = _WORD_BREAK.encode().join([b"", *words.to_numpy(zero_copy_only=False), b""])
-        ids = self.encoding.encode_to_numpy(joined.decode("utf-8", "replace"), allowed_special="all")
+        ids = np.concatenate([np.uint32([self.end_id]), *self._ended_words(words.to_numpy(zero_copy_only=False))])
         breaks = np.flatnonzero(ids == self.end_id)
         offsets = breaks - np.arange(len(breaks))
         return pa.LargeListArray.from_arrays(offsets, np.delete(ids, breaks).astype(self.id_type))
@@ -258,11 +273,21 @@ def pack_tokens(
     return dealt.repartition("pack").sortWithinPartitions("pack", "draw").mapInArrow(pack_partition, COLUMNS)
 
 
-def write_packed(packed: DataFrame, path: str) -> DataFrame:
-    """Publish the result of `pack_tokens` as a Parquet folder, unless it is there already, and return its rows."""
-    folder = Folder(packed.sparkSession, path)
-    folder.publish(packed, compression="zstd")
-    return folder.read(COLUMNS)
+def vocabulary_digest(rank_file: str | None = None) -> str:
+    return hashlib.sha256(Path(rank_file or default_rank_file()).read_bytes()).hexdigest()
+
+
+def write_packed(
+    documents: DataFrame, path: str, row_length: int = 2048, rank_file: str | None = None, version: object = None
+) -> DataFrame:
+    """Write the `pack_tokens` of `documents` to a new or empty Parquet folder, and return its rows.
+
+    A folder that was written from the same documents in the same way is only read, and any other is refused. The
+    documents are read once more to tell that, unless a `version` names their state.
+    """
+    made_from = version or content_digest(id_and_text(documents)), row_length, vocabulary_digest(rank_file)
+    fingerprint, folder = hashlib.sha256(repr(made_from).encode()).hexdigest(), Folder(documents.sparkSession, path)
+    return write_once(folder, fingerprint, lambda: pack_tokens(documents, row_length, rank_file), compression="zstd")
 
 
 def as_matrix(rows: pa.Table, column: str = "input_ids") -> np.ndarray:

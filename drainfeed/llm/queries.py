@@ -1,7 +1,7 @@
 """The corpus operators, with the parameters used in production, applied to the tables of a source folder.
 
-The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `benchmark` (item_id, text)
-and `embeddings` (vec_id, embedding).
+The tables are `documents` (doc_id, text, lang, source, and optionally url), `labels` (doc_id, quality), `benchmark`
+(item_id, text), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text).
 """
 
 from collections.abc import Sequence
@@ -11,26 +11,35 @@ from pyspark.sql import functions as F
 
 from drainfeed.llm import personal_data, secret_scan
 from drainfeed.llm.decontamination import benchmark_matches, flag_contaminated
-from drainfeed.llm.frames import ranked
+from drainfeed.llm.frames import id_list_digests, ranked
 from drainfeed.llm.language import identify_languages, train_language_models
+from drainfeed.llm.lexical_search import ranked_search
 from drainfeed.llm.mixing import mix_sources, word_count
 from drainfeed.llm.neighbours import nearest_neighbours
-from drainfeed.llm.packing import pack_tokens, write_packed
+from drainfeed.llm.packing import write_packed
+from drainfeed.llm.prefix_trie import numbered_turns, prefix_trie
 from drainfeed.llm.quality import score_quality
 from drainfeed.llm.sharding import assign_shards
 from drainfeed.llm.simhash import near_duplicate_groups
-from drainfeed.sources.folders import materialize, scratch_folder
+from drainfeed.llm.token_counts import count_tokens
+from drainfeed.sources.folders import frees_scratch, materialize, scratch_folder
 from drainfeed.sources.tables import Source, Tables
 
 SHARD_COUNT = 24
 
 # Sources, in the order of their names, take these weights in turn. The mix is half as large again as the corpus,
-# and takes no document more than twice.
-SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS = (5, 2, 1), 1.5, 2
+# takes no document more than twice, and should miss no source's target by more than this share.
+SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS, MAX_MISS = (5, 2, 1), 1.5, 2, 0.02
 
 # Every so many vectors is a query, which gets so many neighbours.
 QUERY_STEP, NEIGHBOUR_COUNT = 20, 20
 
+# Each benchmark item gets so many documents.
+SEARCH_DEPTH = 50
+
+# The tokens that a model takes at once.
+CONTEXT_TOKENS = 2048
+
 
 def corpus_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     tables = Tables(spark, source)
@@ -38,9 +47,10 @@ def corpus_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return location if isinstance(location, DataFrame) else tables.on_all_cores(name, spark.read.parquet(location))
 
 
-def site_address() -> Column:
-    """Where a document comes from. It has no URL, so its source is the host and its language the site's section."""
-    return F.expr("coalesce(source, '') || '/' || coalesce(lang, '') || '/'")
+def site_address(documents: DataFrame) -> Column:
+    """Where a document comes from: its `url`, or without one its `source`, which is then a host of a single path."""
+    names = {name.lower() for name in documents.columns}
+    return F.coalesce(*[F.col(name).cast("string") for name in ("url", "source") if name in names], F.lit(""))
 
 
 def weighted_mix(sizes: DataFrame) -> DataFrame:
@@ -48,7 +58,7 @@ def weighted_mix(sizes: DataFrame) -> DataFrame:
     sizes = materialize(sizes)
     sources = ranked(sizes.select("source").distinct(), F.asc_nulls_last("source"))
     weight = F.lit(list(SOURCE_WEIGHTS))[F.col("rank") % len(SOURCE_WEIGHTS)]
-    return mix_sources(sizes, sources.withColumn("weight", weight), MIX_SHARE, MAX_REPEATS)
+    return mix_sources(sizes, sources.withColumn("weight", weight), MIX_SHARE, MAX_REPEATS, max_miss=MAX_MISS)
 
 
 def _span_report(found: DataFrame, kinds: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -71,10 +81,11 @@ def _span_report(found: DataFrame, kinds: Sequence[str], order: Sequence[str]) -
     )
 
 
+@frees_scratch
 def document_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's chance of being good, from its text and its site, and whether to keep it."""
     documents, labels = corpus_table(spark, source, "documents"), corpus_table(spark, source, "labels")
-    return score_quality(documents, labels, site_address())
+    return score_quality(documents, labels, site_address(documents))
 
 
 def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,12 +108,14 @@ def shard_assignments(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@frees_scratch
 def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each document holds a copy of a benchmark item, and where the closest one stands."""
     documents = corpus_table(spark, source, "documents")
     return flag_contaminated(documents, benchmark_matches(documents, corpus_table(spark, source, "benchmark")))
 
 
+@frees_scratch
 def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How many words of each document the mix takes, so that every source comes near its target."""
     sizes = corpus_table(spark, source, "documents").select("doc_id", "source", word_count("text").alias("size"))
@@ -113,10 +126,11 @@ def source_mix(spark: SparkSession, source: Source) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write all documents as packed rows of token ids, by default to a scratch folder, and return those rows."""
-    packed = pack_tokens(corpus_table(spark, source, "documents"))
-    return write_packed(packed, output_dir or scratch_folder(spark, "packed").path)
+    documents, version = corpus_table(spark, source, "documents"), Tables(spark, source).fingerprint("documents")
+    return write_packed(documents, output_dir or scratch_folder(spark, "packed").path, version=version)
 
 
+@frees_scratch
 def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
     """The mail addresses, IP addresses, card numbers and phone numbers of each document."""
     found = personal_data.find_personal_data(corpus_table(spark, source, "documents"))
@@ -129,12 +143,14 @@ def secrets_report(spark: SparkSession, source: Source) -> DataFrame:
     return _span_report(found, secret_scan.KINDS, order=("start", "kind", "end"))
 
 
+@frees_scratch
 def embedding_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     """For every twentieth vector, the twenty others with the largest inner product."""
     vectors = corpus_table(spark, source, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOUR_COUNT)
 
 
+@frees_scratch
 def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's likeliest language. A fifth of them is `held_out` of training, to measure accuracy on."""
     documents, held_out = corpus_table(spark, source, "documents"), F.expr("crc32(binary(string(doc_id))) % 5 = 0")
@@ -146,3 +162,30 @@ def document_languages(spark: SparkSession, source: Source) -> DataFrame:
         "cross_entropy",
         (F.col("language") != F.col("nearest")).alias("rejected"),
     )
+
+
+def trie_report(turns: DataFrame) -> DataFrame:
+    """The nodes of the `prefix_trie` of `turns`, each with a digest of the conversations that end there."""
+    trie = prefix_trie(turns)
+    return trie.nodes.join(id_list_digests(trie.ends, "node", "conv_id"), "node", "left").selectExpr(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+@frees_scratch
+def conversation_trie(spark: SparkSession, source: Source) -> DataFrame:
+    """Every distinct opening of the conversations, and the words that a cache of prefixes saves from it on."""
+    return trie_report(numbered_turns(corpus_table(spark, source, "conversations")))
+
+
+def benchmark_search(spark: SparkSession, source: Source) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its words best."""
+    documents, items = corpus_table(spark, source, "documents"), corpus_table(spark, source, "benchmark")
+    return ranked_search(documents, items, SEARCH_DEPTH)
+
+
+def document_token_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a model's context."""
+    counted = count_tokens(corpus_table(spark, source, "documents"))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit", "n_chunks")

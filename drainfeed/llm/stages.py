@@ -21,12 +21,15 @@ from drainfeed.sources.tables import Source
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, source: Source) -> DataFrame:
     """Keep what the quality classifier accepts; everything, if no labels apply. Rows with one id go together."""
-    scores = score_quality(documents, corpus_table(spark, source, "labels"), site_address())
+    scores = score_quality(documents, corpus_table(spark, source, "labels"), site_address(documents))
     return join_verdicts(documents, scores.where("NOT keep").select("doc_id").distinct(), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source: Source) -> DataFrame:
-    """Keep the smallest id of each SimHash group; null and blank texts form one. Of rows with one id, one stays."""
+    """Keep the smallest id of each SimHash group; null and blank texts form one.
+
+    Of rows with one id, the first by text and then by all its columns stays.
+    """
     verdicts = near_duplicate_groups(documents).groupBy("doc_id")
     verdicts = verdicts.agg(F.expr("any(doc_id <=> component_id) AS stays"), F.count("*").alias("row_count"))
     affected = materialize(verdicts.where("NOT stays OR row_count > 1"))
@@ -34,10 +37,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source: Sour
     repeated = affected.where("stays").select("doc_id")
     if repeated.isEmpty():
         return untouched
-    turn = unused_name(documents, "turn")
+    turn, order = unused_name(documents, "turn"), [F.asc_nulls_last("text"), F.to_json(F.struct("*"))]
     return untouched.union(
         join_on(documents, repeated, "doc_id", "left_semi")
-        .withColumn(turn, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))))
+        .withColumn(turn, F.row_number().over(Window.partitionBy("doc_id").orderBy(order)))
         .where(F.col(turn) == 1)
         .drop(turn)
     )

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from drainfeed.llm.mixing import CONSTRAINTS, fly, mix_sources, source_targets
+from drainfeed.llm.mixing import CONSTRAINTS, fly, landing_design, mix_sources, sample, source_targets
 from drainfeed.llm.queries import source_mix
 from drainfeed.llm.statements import SOURCE_TARGETS_SQL
 from tests.llm.support import ODD_ROWS, assert_matches_statement, frame, no_documents, odd_documents
@@ -26,6 +26,26 @@ def test_flight_gives_every_document_its_chance():
     assert np.mean([fly(chances, sizes, random) for _ in range(2000)], axis=0) == pytest.approx(chances, abs=0.04)
 
 
+@pytest.mark.parametrize("sizes", [[5] * 9, [0] * 8 + [900], list(range(1, 10)), [2**n for n in range(9)], [7], []])
+def test_landing_keeps_every_chance_exactly_and_beats_systematic_sampling(sizes):
+    random, sizes = np.random.default_rng(0), np.array(sizes, float)
+    for chances in (np.full(len(sizes), 0.3), random.random(len(sizes)), random.random(len(sizes)) ** 9):
+        roundings, weights = landing_design(chances, sizes)
+        assert weights @ roundings == pytest.approx(chances, abs=1e-7)
+        assert (abs(roundings.sum(axis=1) - chances.sum()) < CONSTRAINTS).all()
+        bounds = np.append(0, np.cumsum(chances))
+        cuts = np.unique([0, 1, *(-bounds % 1)])
+        systematic = np.diff(np.floor(bounds + (cuts[:-1, None] + cuts[1:, None]) / 2))
+        plain_miss = np.diff(cuts) @ ((systematic - chances) @ sizes) ** 2
+        assert weights @ ((roundings - chances) @ sizes) ** 2 <= plain_miss + 1e-3
+
+
+def test_flight_and_landing_together_give_every_document_its_chance(monkeypatch):
+    monkeypatch.setattr("drainfeed.llm.mixing._LANDING", 6)
+    random, chances, sizes = np.random.default_rng(0), np.full(16, 0.3), 1.5 ** np.arange(16)
+    assert np.mean([sample(chances, sizes, random) for _ in range(1500)], axis=0) == pytest.approx(chances, abs=0.04)
+
+
 @pytest.mark.parametrize(
     "budget_share, targets", [(0.1, [20, 60, 30, 0, 0]), (1.0, [20, 180, 900, 0, 0]), (9.0, [20, 180, 1000, 0, 0])]
 )
@@ -55,6 +75,13 @@ def test_blocks_of_a_hot_source_balance_as_a_whole_and_reproducibly(spark):
     assert mixed.equals(mix(7)) and not mixed.equals(mix(2, seed=1))
 
 
+def test_documents_that_tie_in_size_are_taken_alike_in_any_order(spark):
+    rows, weights = [(n // 2, "a", 10) for n in range(40)], frame(spark, [("a", 1.0)], WEIGHTS)
+    sizes = (frame(spark, some, "doc_id long, source string, size long") for some in (rows, rows[::-1]))
+    forward, backward = (sorted(mix_sources(each, weights, budget_share=0.5).collect()) for each in sizes)
+    assert forward == backward and sum(row.copies for row in forward) == 20
+
+
 def test_query_states_its_targets_and_comes_near_them(spark, data_dir):
     source = str(data_dir / "sf0.01")
     result = source_mix(spark, source)

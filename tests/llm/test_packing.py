@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from drainfeed.llm.packing import Tokenizer, as_matrix, best_fit_decreasing, default_rank_file, pack_tokens
+from drainfeed.llm.outputs import ForeignOutputError
+from drainfeed.llm.packing import (
+    Tokenizer,
+    as_matrix,
+    best_fit_decreasing,
+    default_rank_file,
+    pack_tokens,
+    write_packed,
+)
 from drainfeed.llm.queries import packed_sequences
 from tests.llm.support import ODD_ROWS, no_documents, odd_documents, prose, texts_frame
 
@@ -59,6 +68,31 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
     assert found == [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id] for text in texts]
 
 
+def test_long_runs_get_the_ids_of_the_tokenizer_itself(tokenizer):
+    random = Random(0)
+    runs = [(alphabet, 10_000) for alphabet in ("abcdefgh", "etaoin", "0123", "=-*", " \n", "漢字")]
+    runs += [("acgt", 600_000), ("ab1.'s\n", 600_000)]
+    texts = [f"a {''.join(random.choices(alphabet, k=length))} b" for alphabet, length in runs]
+    found = [ids.tolist() for ids in tokenizer.encode([text.encode() for text in texts])]
+    assert found == [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id] for text in texts]
+
+
+def test_a_run_too_long_for_the_tokenizers_matcher_is_merged_whole(tokenizer):
+    text = "a" + "\n" * 1_100_000 + "b"
+    assert tokenizer.encoding.decode(tokenizer.encode([text.encode()])[0][:-1].tolist()) == text
+
+
+def test_an_empty_folder_is_filled_its_own_output_reused_and_any_other_refused(spark, tmp_path):
+    documents = texts_frame(spark, [prose(1), prose(2)])
+    assert write_packed(documents, str(tmp_path)).count() == 1
+    files = set(tmp_path.iterdir())
+    assert write_packed(documents.repartition(3), str(tmp_path)).count() == 1
+    for other, row_length in [(texts_frame(spark, [prose(1), prose(3)]), 2048), (documents, 64)]:
+        with pytest.raises(ForeignOutputError):
+            write_packed(other, str(tmp_path), row_length)
+    assert set(tmp_path.iterdir()) == files
+
+
 def test_written_rows_hold_every_document_with_positions_that_restart(spark, small_source, output, tokenizer):
     returned = packed_sequences(spark, small_source, output).count()
     packed, documents = pq.read_table(output), pq.read_table(f"{small_source}/documents.parquet").to_pylist()

@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, frame, no_documents, odd_documents, prose
+from drainfeed.llm.outputs import ForeignOutputError
+from tests.llm.support import DOCUMENTS, ODD_ROWS, frame, no_documents, odd_documents, prose
 from tests.support import assert_same_rows, stopped_before
 
 LABELS, ITEMS = "doc_id long, quality int", "item_id long, text string"
@@ -40,6 +41,8 @@ def test_planted_cases_go_at_their_stage_also_across_a_stop(spark, output):
     assert Counter(doc_id % 3 for doc_id in mixed.elements()) == {0: 68, 1: 55, 2: 27}
     segments = packed.selectExpr("inline(arrays_zip(doc_ids, doc_offsets))").collect()
     assert Counter(doc_id for doc_id, offset in segments if offset == 0) == mixed
+    with pytest.raises(ForeignOutputError, match="1-quality"):
+        corpus_pipeline.run(spark, source | {"documents": source["documents"].where("doc_id > 0")}, output)
 
 
 @pytest.fixture
@@ -68,5 +71,17 @@ def test_mixing_repeats_odd_rows_as_they_came(spark, source):
     assert_same_rows(mixed.where(small_sources), documents.where(small_sources).collect() * 2)
 
 
+def test_packing_takes_every_odd_row(spark, source):
+    packed = dict(corpus_pipeline.STAGES)["packing"](spark, odd_documents(spark), source)
+    starts = packed.selectExpr("inline(arrays_zip(doc_ids, doc_offsets))").where("doc_offsets = 0")
+    assert_same_rows(starts, [(doc_id, 0) for doc_id, *_ in ODD_ROWS])
+
+
+def test_of_rows_that_tie_in_id_and_text_the_first_by_its_other_columns_stays(spark, source):
+    documents = frame(spark, [(1, prose(1), "en", name) for name in "cab"], DOCUMENTS)
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, documents, source)
+    assert kept.collect() == [(1, prose(1), "en", "a")]
+
+
 def test_no_documents(spark, source):
     assert corpus_pipeline.run(spark, {**source, "documents": no_documents(spark)}).count() == 0

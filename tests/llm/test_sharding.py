@@ -1,10 +1,12 @@
 """The permutation is one to one, and shards are even, gapless and reproducible."""
 
+import math
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from drainfeed.llm.queries import shard_assignments
@@ -27,6 +29,27 @@ def test_permutation_is_one_to_one(spark, count):
     assert sorted(place for (place,) in places) == list(range(count))
 
 
+def spark_hash(*values: tuple[int, int]) -> int:
+    """`xxhash64` of integers, each given with its width in bytes."""
+    state = 42
+    for value, width in values:
+        state = xxhash.xxh64_intdigest(value.to_bytes(width, "little", signed=True), state)
+    return state - (state >> 63 << 64)
+
+
+def test_places_equal_a_plain_feistel_network_with_cycle_walking(spark):
+    count, side, seed, expected = 1030, math.ceil(math.sqrt(1030)), 5, []
+    for place, row in enumerate(sorted(range(count), key=lambda row: spark_hash((row, 8)))):
+        while True:
+            left, right = divmod(place, side)
+            for key in range(1, 7):
+                left, right = right, (left + spark_hash((seed, 4), (key, 4), (right, 8))) % side
+            if (place := left * side + right) < count:
+                break
+        expected.append((row, place % 7, place // 7))
+    assert_same_rows(assign_shards(spark.range(count), 7, key="id", seed=seed), expected)
+
+
 def test_neighbours_scatter_evenly_over_a_trillion_places(spark):
     count = 10**12 + 1
     places = spark.range(count - 5000, count).select(permuted(F.col("id"), count, seed=0)).toPandas().iloc[:, 0]
