@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences: `python corpus_pipeline.py SOURCE_FOLDER OUTPUT_FOLDER`."""
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from drainfeed import build_session
+from drainfeed.llm.outputs import write_once
+from drainfeed.llm.packing import vocabulary_digest
 from drainfeed.llm.queries import corpus_table
 from drainfeed.llm.stages import (
     drop_contaminated,
@@ -14,6 +17,7 @@ from drainfeed.llm.stages import (
     pack_sequences,
 )
 from drainfeed.sources.folders import Folder, scratch_folder
+from drainfeed.sources.tables import Tables
 
 STAGES = [
     ("quality", drop_low_quality),
@@ -29,14 +33,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is written as a Parquet folder below `output_dir`, by default a scratch folder, and read again by
     the next. A folder appears only once it is complete, so a stopped run goes on after its last finished stage.
+    Folders that were made from other input are refused, and each stage's intermediate results are removed.
     """
     output = Folder(spark, output_dir) if output_dir else scratch_folder(spark, "corpus")
+    fingerprint = Tables(spark, sf_dir).fingerprint("documents", "labels", "benchmark", parameters=vocabulary_digest())
     rows = corpus_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
-        folder = output / f"{number}-{name}"
-        if not folder.exists():
-            folder.publish(stage(spark, rows, sf_dir))
-        rows = spark.read.parquet(folder.path)
+        rows = write_once(output / f"{number}-{name}", fingerprint, partial(stage, spark, rows, sf_dir))
     return rows
 
 
