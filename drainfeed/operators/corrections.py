@@ -11,11 +11,11 @@ from drainfeed.operators.keyed import attach, first_per_key
 CODED_FEED_COLUMNS = ("material", "shape", "cover_shape", "wall_material", "bench_material", "channel_material")
 
 
-def misfiled(winners: DataFrame, feed: DataFrame) -> DataFrame:
-    """The `winners` that the feed holds under another project or kind, with the stored values and an `action`."""
-    stored = feed.selectExpr(
-        "inspectionid", "project_sid AS old_project_sid", "inspection_type AS old_type", "feed_status AS old_status",
-        "lastupdate_dttm AS old_update",
+def misfiled(winners: DataFrame) -> DataFrame:
+    """The `winners` whose `stored` feed row has another project or kind, with its old values and an `action`."""
+    compared = winners.where("stored IS NOT NULL").selectExpr(
+        "* EXCEPT (stored)", "stored.project_sid AS old_project_sid", "stored.inspection_type AS old_type",
+        "stored.feed_status AS old_status", "stored.lastupdate_dttm AS old_update",
     )
     old_key, new_key = (F.upper(without_hyphens(F.trim(name))) for name in ("old_project_sid", "project_sid"))
     action = (
@@ -25,7 +25,7 @@ def misfiled(winners: DataFrame, feed: DataFrame) -> DataFrame:
         .otherwise("MOVED")
     )
     differs = "old_project_sid IS DISTINCT FROM project_sid OR old_type IS DISTINCT FROM inspection_type"
-    return winners.join(stored, "inspectionid").where(differs).withColumn("action", action).drop("old_update")
+    return compared.where(differs).withColumn("action", action).drop("old_update")
 
 
 def with_staged_rows(refiled: DataFrame, staging: DataFrame) -> DataFrame:

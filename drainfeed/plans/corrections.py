@@ -35,7 +35,8 @@ def feed_refile(
     with open_run(spark, source, output_dir, "feed_refile") as run:
         table, label, origin = run.feed(), run.label("refile"), FeedSource(run.tables, settings)
         before = table.read(before=label)
-        found = misfiled(table.aligned(origin.winners(), label), before)
+        filing = ["project_sid", "inspection_type", "feed_status", "lastupdate_dttm"]
+        found = misfiled(table.with_stored(origin.winners(), filing, label))
         found = run.record("journal/refiled", with_staged_rows(found, run.staging().read(before=label)))
         refiled = found.where("action <> 'HELD'")
         run.side_by_side(

@@ -114,8 +114,9 @@ def _in_arrow(path: str) -> tuple[FileSystem, str]:
 
 
 def _arrow_reaches(path: str) -> bool:
+    """Whether Arrow finds `path`, or the part of it before any wildcard."""
     try:
-        file_system, name = _in_arrow(path)
+        file_system, name = _in_arrow(re.sub(r"[^/]*[*?\[{].*", "", path))
         return file_system.get_file_info(name).type != FileType.NotFound
     except (pa.ArrowException, OSError):
         return False

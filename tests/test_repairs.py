@@ -32,7 +32,7 @@ def test_late_replies_act_once_even_after_a_resend(spark, tmp_path, output):
         reply(7, "CHANGE", 3, False),
     ]
     source = write_source(tmp_path, **tables, service_replies=replies * 2)
-    with stopped_before("tables/task_staging"):
+    with stopped_before("tables/task_staging/"):
         repairs.store_late_replies(spark, source, output)
     assert_same_rows(
         repairs.store_late_replies(spark, source, output),
@@ -65,7 +65,7 @@ def test_missing_tasks_are_staged_once_and_release_their_inspections(spark, tmp_
         task_staging=[in_base64 | {"plndstrtdate_dttm": "2025-01-02"}, in_base64 | {"staging_id": 6}],
         work_tasks=[{"workordertaskoi": n, "task_uuid": bare(n // 2 * 100), "wotasktitle": f"T{n}"} for n in range(4)],
     )
-    with stopped_after("tables/task_staging"):
+    with stopped_after("tables/task_staging/"):
         repairs.stage_missing_tasks(spark, source, output)
     unknown = (uuid(200), 1, "NONE", None, None, None, None, None)
     assert_same_rows(
