@@ -29,7 +29,7 @@ SHARD_COUNT = 24
 
 # Sources, in the order of their names, take these weights in turn. The mix is half as large again as the corpus,
 # takes no document more than twice, and should miss no source's target by more than this share.
-SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS, MAX_MISS = (5, 2, 1), 1.5, 2, 0.02
+SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS, MAX_MISS = (5, 2, 1), 1.5, 2, 0.002
 
 # Every so many vectors is a query, which gets so many neighbours.
 QUERY_STEP, NEIGHBOUR_COUNT = 20, 20
