@@ -1,4 +1,4 @@
-"""Two tokenizer libraries behind one interface: counts for many texts, and for one its tokens with their offsets."""
+"""Three tokenizer libraries behind one interface: counts for many texts, and for one its tokens with offsets."""
 
 import json
 import os
@@ -7,9 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from drainfeed.llm.packing import SPLIT_PATTERN
+from drainfeed.llm.packing import Tokenizer as RankTokenizer
+
 # Steps of a tokenizer that never look across white space. The last is the split of BPE with word ends.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
@@ -127,6 +131,32 @@ class PieceEncoder:
         return np.fromiter(map(len, encoded), np.int64)
 
 
-Encoder = JsonEncoder | PieceEncoder
+class RankEncoder:
+    """A `.tiktoken` file of byte-level ranks, as packing uses it. No merge leaves a word of `SPLIT_PATTERN`."""
+
+    reach = _LOOKAROUND
+
+    def __init__(self, content: bytes):
+        self._tokenizer = RankTokenizer(content)
+        spelt = self._tokenizer.encoding.token_byte_values()
+        self._sizes = np.zeros(self._tokenizer.end_id, int)
+        self._sizes[list(map(self._tokenizer.encoding.encode_single_token, spelt))] = list(map(len, spelt))
+
+    def tokens(self, text: str) -> Tokens:
+        raw = text.encode()
+        ids = self._tokenizer.encode([raw])[0][:-1].astype(int)
+        first_bytes = np.cumsum(self._sizes[ids]) - self._sizes[ids]
+        # A token may begin inside a character, and then begins no word.
+        begins_character = np.frombuffer(raw, np.uint8) & 0xC0 != 0x80
+        starts = np.cumsum(begins_character)[first_bytes] - 1
+        word_starts = [word.start() for word in regex.finditer(SPLIT_PATTERN, text)]
+        return Tokens(ids, starts, begins_character[first_bytes] & np.isin(starts, word_starts))
+
+    def counts(self, texts: pa.StringArray) -> np.ndarray:
+        ended = self._tokenizer.encode(texts.cast(pa.binary()).to_pylist())
+        return np.fromiter(map(len, ended), np.int64, len(texts)) - 1
+
+
+Encoder = JsonEncoder | PieceEncoder | RankEncoder
 
-ENCODERS = {".json": JsonEncoder, ".model": PieceEncoder}
+ENCODERS = {".json": JsonEncoder, ".model": PieceEncoder, ".tiktoken": RankEncoder}

@@ -133,9 +133,10 @@ def count_tokens(
 ) -> DataFrame:
     """Count the tokens that a tokenizer gives each whole text of `documents` (`doc_id`, `text`).
 
-    `tokenizer_file` is a `.json` of `tokenizers` or a `.model` of SentencePiece; only the calling process reads it.
-    No begin or end token is added, nothing is truncated or padded, and special strings in a text count as the
-    library takes them. `chunk` and `overlap` are in characters and have no effect on the counts.
+    `tokenizer_file` is a `.json` of `tokenizers`, a `.model` of SentencePiece or a `.tiktoken` rank file, such as
+    packing takes; only the calling process reads it. No begin or end token is added, nothing is truncated or padded,
+    and special strings in a text count as the library takes them. `chunk` and `overlap` are in characters and have no
+    effect on the counts.
 
     Returns one row per input row: `doc_id`, `n_bytes` in UTF-8, `n_tokens`, and the `n_chunks` that were spliced.
 

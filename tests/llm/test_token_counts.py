@@ -1,5 +1,6 @@
 """Spliced counts against the libraries' own encoding of whole texts."""
 
+import base64
 import os
 from pathlib import Path
 from random import Random
@@ -7,16 +8,18 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from drainfeed.llm.encoders import ENCODERS
+from drainfeed.llm.packing import DEFAULT_RANKS, SPLIT_PATTERN, pack_tokens
 from drainfeed.llm.queries import document_token_counts
 from drainfeed.llm.token_counts import DEFAULT_TOKENIZER, chunk_share, count_tokens
 from tests.llm.support import ODD_ROWS, by_id, no_documents, odd_documents, odd_results, prose, texts_frame
 from tests.support import assert_same_rows
 
-FILES = [DEFAULT_TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"]
+FILES = [DEFAULT_TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model", DEFAULT_RANKS]
 
 # What a cut could spoil: special strings, contractions, combining marks, case that changes length, and long runs.
 AWKWARD = [
@@ -34,6 +37,11 @@ def plain_counter(name: str):
     if name.endswith(".model"):
         model = SentencePieceProcessor(model_file=str(path_of(name)))
         return lambda text: len(model.encode(text))
+    if name.endswith(".tiktoken"):
+        lines = map(bytes.split, path_of(name).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: len(encoding.encode_ordinary(text))
     tokenizer = Tokenizer.from_file(str(path_of(name)))
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
@@ -66,6 +74,22 @@ def test_counts_are_exact_with_chunks_that_must_be_widened_and_united(spark, nam
     assert 1 < found[41].n_chunks < len(texts[41]) / 200 - 40
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_no_texts_and_empty_ones_have_no_tokens(name):
+    encoder = ENCODERS[path_of(name).suffix](path_of(name).read_bytes())
+    assert encoder.counts(pa.array([], pa.string())).tolist() == []
+    assert encoder.counts(pa.array(["", ""])).tolist() == [0, 0]
+    assert len(encoder.tokens("").ids) == 0
+
+
+def test_counts_foretell_what_packing_writes_but_for_one_end_token_each(spark):
+    documents = texts_frame(spark, [*awkward_texts(20, 200), prose(3, 4000), "漢字、かな。" * 900])
+    counted = by_id(count_tokens(documents, str(path_of(DEFAULT_RANKS)), chunk=1000))
+    packed = pack_tokens(documents).selectExpr("sum(token_count)").first()[0]
+    assert sum(row.n_tokens + 1 for row in counted.values()) == packed
+    assert counted[21].n_chunks == 6
+
+
 def test_query_counts_every_document(spark, data_dir):
     source, count = data_dir / "sf0.01", plain_counter(DEFAULT_TOKENIZER)
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(source / "documents.parquet").to_pylist()}
