@@ -1,6 +1,8 @@
 """Jobs that load field-work history into the inspection feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.functions.identifiers import canonical_spelling
@@ -9,18 +11,21 @@ from drainfeed.operators import feed, legacy
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.bucketed import BucketedTable
-from drainfeed.sources.files import FILES, paths_of, read_files
+from drainfeed.sources.files import FILE_KEY, FILES, VERDICTS, judge_files, read_sound
 from drainfeed.sources.folders import materialize
-from drainfeed.sources.runs import Run, RunRefusedError, open_run
+from drainfeed.sources.runs import DamagedFileError, Run, RunRefusedError, open_run
 from drainfeed.sources.schemas import FEED, TABLES, ddl
-from drainfeed.sources.tables import Source, Tables, no_rows
+from drainfeed.sources.tables import Source, Tables, named_faults, no_rows
 
 FEED_CHANGES = "journal/feed_changes"
 CONSUMED_FILES = "journal/consumed_files"
 EARLY_RECORDS = "journal/early_records"
 DELIVERY_LEDGER = "journal/delivery_ledger"
+HISTORY_LEDGER = "journal/history_ledger"
 ID_CONFLICTS = "quarantine/id_conflicts"
 
+_MERGE_COUNTS = "inserted_rows bigint, updated_rows bigint, conflict_rows bigint"
+
 
 class ConstraintError(RunRefusedError):
     """A load would break a rule of the feed table."""
@@ -63,19 +68,29 @@ def merge_into_feed(run: Run, origin: feed.FeedSource) -> DataFrame:
 
 
 def consume_history_files(run: Run, settings: Settings) -> DataFrame:
-    """The history files that no earlier run has consumed for the site. A second attempt gets the same ones."""
+    """The verdicts on the history files that no earlier run has seen for the site. A second attempt gets the same.
+
+    Files are read through before the run commits to them, as it could never finish with a torn one. A bad file
+    refuses the run or, with `settings.quarantine_files`, is set aside. Once mended it counts as a new file.
+    """
     manifest = f"{CONSUMED_FILES}/site={settings.site}"
     if not run.folder(manifest).exists():
-        run.save(manifest, run.new_files("work_history", manifest))
-    return run.folder(manifest).read(FILES)
+        new = run.tables.files("work_history").join(run.recorded_by_all(manifest, FILES), FILE_KEY, "left_anti")
+        verdicts = judge_files(run.tables.folder("work_history"), new, "work_history")
+        if not settings.quarantine_files and (faults := named_faults("work_history", verdicts)):
+            raise DamagedFileError(faults)
+        run.save(manifest, verdicts)
+    verdicts = run.folder(manifest).read(VERDICTS)
+    if settings.quarantine_files:
+        run.set_aside(verdicts)
+    return verdicts
 
 
 def new_history(run: Run, settings: Settings) -> DataFrame:
-    """The rows of `consume_history_files`, each with its `path`. History given as a DataFrame is new as a whole."""
+    """The rows of the sound `consume_history_files`, each with its `path`. A DataFrame is new as a whole."""
     if not run.tables.is_on_disk("work_history"):
         return run.tables["work_history"]
-    paths = paths_of(consume_history_files(run, settings))
-    return read_files(run.tables.folder("work_history"), paths, TABLES["work_history"])
+    return read_sound(run.tables.folder("work_history"), consume_history_files(run, settings), "work_history")
 
 
 def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
@@ -191,6 +206,17 @@ def feed_catch_up(
         return planned.select("inspectionid", "project_sid", "inspection_type", "lastupdate_dttm", "merge_action")
 
 
+def _merge_counts(arrived: DataFrame, planned: DataFrame, files: DataFrame, origin: Column) -> DataFrame:
+    """For each `origin` of `files`, the rows that `arrived` and the `planned` changes that have their record there."""
+    records = arrived.groupBy(origin.alias("origin"), "workhistoryoi").count().join(planned, "workhistoryoi", "left")
+    return union_all([records, files.select(origin.alias("origin"))]).groupBy("origin").agg(
+        F.expr("coalesce(sum(count), 0) AS row_count"),
+        F.expr("count_if(merge_action = 'INSERTED') AS inserted_rows"),
+        F.expr("count_if(merge_action = 'UPDATED') AS updated_rows"),
+        F.expr("count_if(merge_action = 'CONFLICT') AS conflict_rows"),
+    )
+
+
 def load_history_files(
     spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -206,17 +232,32 @@ def load_history_files(
         if not files.isEmpty():
             flag_outstanding_tasks(run)
             below = F.substr("path", F.lit(len(run.tables.folder("work_history").qualified_path()) + 2))
-            delivery = F.substring_index(below, "/", 1).alias("delivery")
-            records = arrived.groupBy(delivery, "workhistoryoi").count().join(planned, "workhistoryoi", "left")
-            ledger = union_all([records, files.select(delivery)]).groupBy("delivery").agg(
-                F.expr("coalesce(sum(count), 0) AS row_count"),
-                F.expr("count_if(merge_action = 'INSERTED') AS inserted_rows"),
-                F.expr("count_if(merge_action = 'UPDATED') AS updated_rows"),
-                F.expr("count_if(merge_action = 'CONFLICT') AS conflict_rows"),
-            )
-            run.save(DELIVERY_LEDGER, ledger.withColumn("run_no", F.lit(run.number)))
-        counts = "row_count bigint, inserted_rows bigint, updated_rows bigint, conflict_rows bigint"
-        return run.recorded_by_all(DELIVERY_LEDGER, f"run_no int, delivery string, {counts}")
+            ledger = _merge_counts(arrived, planned, files, F.substring_index(below, "/", 1))
+            ledger = ledger.withColumnRenamed("origin", "delivery").withColumn("run_no", F.lit(run.number))
+            run.save(DELIVERY_LEDGER, ledger)
+        return run.recorded_by_all(DELIVERY_LEDGER, f"run_no int, delivery string, row_count bigint, {_MERGE_COUNTS}")
+
+
+def take_in_history_files(
+    spark: SparkSession, source: Source, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`feed_catch_up` on a landing folder in which some files are damaged. Returns the ledger of all its files.
+
+    A file is UNREADABLE, MISSING_COLUMN, WRONG_TYPE, NULL_KEY or else LOADED. No row of a bad file is used, not even
+    those before the damage. It goes to `quarantine/bad_files` with its `reason`, holds up no other, and is not opened
+    again. A mended copy is taken once, under a new name or the old one, and its records replace only older ones.
+
+    Per run and file the ledger counts the rows, and the inserts, updates and conflicts that have their record there.
+    """
+    settings = replace(settings, quarantine_files=True)
+    with open_run(spark, source, output_dir, "take_in_history_files") as run:
+        files = consume_history_files(run, settings)
+        arrived = read_sound(run.tables.folder("work_history"), files, "work_history")
+        planned = catch_up(run, settings, arrived)
+        flag_outstanding_tasks(run)
+        counts = _merge_counts(arrived, planned, files, F.col("path")).withColumnRenamed("origin", "path")
+        run.save(HISTORY_LEDGER, files.drop("row_count").join(counts, "path").withColumn("run_no", F.lit(run.number)))
+        return run.recorded_by_all(HISTORY_LEDGER, f"run_no int, {VERDICTS}, {_MERGE_COUNTS}").drop("size", "modified")
 
 
 def feed_insert_absent(

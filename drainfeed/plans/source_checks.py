@@ -11,9 +11,8 @@ from drainfeed.operators.codes import smallest_codes, values_in_use, with_closes
 from drainfeed.operators.inspections import with_inspection_id
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.session import side_by_side
-from drainfeed.sources import files
-from drainfeed.sources.folders import materialize
-from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, REQUIRED_COLUMNS, TABLES
+from drainfeed.sources.files import judge_files
+from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, TABLES
 from drainfeed.sources.tables import Source, Tables
 
 # For each facility type, the link by which it finds its details.
@@ -53,11 +52,7 @@ def source_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
 
     def audit(name: str) -> DataFrame:
-        folder = tables.folder(name)
-        footers = materialize(files.judge_footers(folder, tables.files(name), TABLES[name]))
-        promising = files.paths_of(footers.where(F.col("file_status") == files.SOUND))
-        rows = files.read_files(folder, promising, TABLES[name], tolerant=True)
-        return files.with_row_check(footers, rows, REQUIRED_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
+        return judge_files(tables.folder(name), tables.files(name), name).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(side_by_side(spark, *[partial(audit, name) for name in TABLES])).drop("modified")
 

@@ -19,6 +19,7 @@ class Settings:
         due_statuses: staging statuses that the sender polls.
         time_zone: the zone in which the customer portal expects its times.
         pending_statuses: call statuses of changes still to be sent; "" stands for null and blank.
+        quarantine_files: whether the loads of new history files set a damaged one aside, instead of stopping.
     """
 
     site: int = 58
@@ -34,6 +35,7 @@ class Settings:
     due_statuses: tuple[str, ...] = ("NEW", "UPDATED")
     time_zone: str = "America/Denver"
     pending_statuses: tuple[str, ...] = ("",)
+    quarantine_files: bool = False
 
 
 DEFAULTS = Settings()

@@ -8,6 +8,7 @@ that is written again under its name counts as another.
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from drainfeed.sources.folders import Folder
-from drainfeed.sources.schemas import Schema, ddl
+from drainfeed.sources.folders import Folder, materialize
+from drainfeed.sources.schemas import REQUIRED_COLUMNS, TABLES, Schema, ddl
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,6 +48,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # A Parquet file ends with its footer, the footer's length in four bytes, and these four.
 _MAGIC = b"PAR1"
 
+_FETCHED_AT_ONCE = 1 << 23
+
 
 def file_path() -> Column:
     """The file from which a row was read, as a path that can be opened."""
@@ -91,7 +94,7 @@ def _in_folder_names(path: str) -> set[str]:
 def read_files(folder: Folder, paths: Sequence[str], schema: Schema, tolerant: bool = False) -> DataFrame:
     """The rows of only these files of `folder`, each with its `path`.
 
-    If `tolerant`, a damaged file just ends early; `with_row_check` tells which did.
+    If `tolerant`, a damaged file just ends early; `judge_files` tells which did.
     """
     reader = folder.spark.read.schema(ddl(schema)).option("parquet.page.verify-checksum.enabled", True)
     if tolerant:
@@ -175,7 +178,7 @@ def judge_footers(folder: Folder, files: DataFrame, schema: Schema) -> DataFrame
     return files.mapInArrow(judge, VERDICTS)
 
 
-def with_row_check(verdicts: DataFrame, rows: DataFrame, required: Sequence[str]) -> DataFrame:
+def _with_row_check(verdicts: DataFrame, rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Revise the footers' `verdicts` by the `rows` that a tolerant read got from the sound files.
 
     A file that gave fewer rows than its footer promises is UNREADABLE. One with a null in a `required` column is
@@ -197,3 +200,63 @@ def with_row_check(verdicts: DataFrame, rows: DataFrame, required: Sequence[str]
             "if(is_short OR null_column IS NOT NULL, 0, coalesce(row_count, 0)) AS row_count",
         )
     )
+
+
+def sound_files(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("file_status") == SOUND)
+
+
+def bad_files(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("file_status") != SOUND)
+
+
+def _fetch_every_byte(folder: Folder, files: DataFrame) -> None:
+    """Raise unless the file system hands over all of `files`, whatever they hold. One that is gone is passed over."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_system, name in map(_in_arrow, batch["path"].to_pylist()):
+                with suppress(FileNotFoundError), file_system.open_input_file(name) as file:
+                    while file.read(_FETCHED_AT_ONCE):
+                        pass
+            yield batch
+
+    if _arrow_reaches(folder.qualified_path()):
+        dealt = files.select("path").repartition(folder.spark.sparkContext.defaultParallelism)
+        fetched = dealt.mapInArrow(fetch, "path string")
+    else:
+        fetched = file_contents(folder.spark, paths_of(files))
+    fetched.write.format("noop").mode("append").save()
+
+
+def judge_files(folder: Folder, files: DataFrame, table: str) -> DataFrame:
+    """The `VERDICTS` on `files` of `table` by their footers, pages and keys. They are settled when this returns.
+
+    To a tolerant read, a file system that fails to answer looks like a damaged page. So a file that comes up short
+    is fetched without being decoded, which raises for as long as an outage lasts, and is then read once more. Only
+    if it falls short again is it UNREADABLE.
+    """
+
+    def with_rows_checked(footers: DataFrame) -> DataFrame:
+        rows = read_files(folder, paths_of(sound_files(footers)), TABLES[table], tolerant=True)
+        return materialize(_with_row_check(footers, rows, REQUIRED_COLUMNS[table]))
+
+    footers = materialize(judge_footers(folder, files, TABLES[table]))
+    verdicts = with_rows_checked(footers)
+    short = sound_files(footers).join(verdicts.where("file_status = 'UNREADABLE'"), "path", "left_semi")
+    if short.isEmpty():
+        return verdicts
+    _fetch_every_byte(folder, short)
+    return verdicts.join(short, "path", "left_anti").unionByName(with_rows_checked(short))
+
+
+def read_sound(folder: Folder, verdicts: DataFrame, table: str) -> DataFrame:
+    """The rows of the files that were judged sound, each with its `path`. An error in reading them is raised.
+
+    A file that has been written again since gives no rows. It is a new file, with a verdict of its own to come.
+    """
+    sound = sound_files(verdicts)
+    if not (paths := paths_of(sound)):
+        return read_files(folder, paths, TABLES[table])
+    rows = read_files(folder, paths, TABLES[table]).select(*TABLES[table], *file_key())
+    return rows.join(sound, FILE_KEY, "left_semi").select(*TABLES[table], "path")

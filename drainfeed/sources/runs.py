@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,19 @@ from drainfeed.operators import revisions
 from drainfeed.operators.keyed import first_per_key
 from drainfeed.session import side_by_side
 from drainfeed.sources.bucketed import FeedTable
-from drainfeed.sources.files import FILE_KEY, FILES, file_key
+from drainfeed.sources.files import FILE_KEY, FILES, bad_files, file_contents, file_key, paths_of, read_files
 from drainfeed.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 from drainfeed.sources.keyed_table import KeyedTable
 from drainfeed.sources.schemas import POLLED_TABLES, TABLE_KEYS, TABLES
-from drainfeed.sources.tables import Source, Tables, no_rows
+from drainfeed.sources.tables import Source, SourceError, Tables, no_rows
 
 SOURCE_EDITS = "journal/source_edits"
+POLLED_FILES = "journal/polled_files"
 FILE_LEDGERS = "journal/file_ledger"
+BAD_FILES = "quarantine/bad_files"
+
+# The quarantine keeps a copy of a bad file up to this size, and only the name of a larger one.
+MAX_COPIED_BYTES = 1 << 28
 
 
 class UnfinishedRunError(RuntimeError):
@@ -32,6 +38,10 @@ class RunRefusedError(RuntimeError):
     """A job gives up before it has changed any table or outbox, so its run leaves nothing to resume."""
 
 
+class DamagedFileError(SourceError, RunRefusedError):
+    """A file that has arrived is damaged. Nothing was taken in, and other jobs may go on."""
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of a batch job, or one micro-batch of a stream.
@@ -80,9 +90,14 @@ class Run:
     def source_edits(self) -> DataFrame:
         """The staging rows that the source has added or edited since it was last seen; none on its first sight.
 
-        They are settled once per run. What is edited while a run is stopped waits for the next one.
+        They are settled once per run. What is edited while a run is stopped waits for the next one. Of a folder,
+        the files that have not changed are left unopened.
         """
-        seen, label, source = seen_staging(self.tables, self.output), self.label("edits"), _source_staging(self.tables)
+        seen, label = seen_staging(self.tables, self.output), self.label("edits")
+        source, listed = _unpolled_staging(self.tables, self.output)
+        # The listing goes first. Saved after a stop, it could name a file that came later than the recorded edits.
+        if listed is not None:
+            self.save(POLLED_FILES, listed)
         if not seen.snapshot(before=label):
             seen.replace(source, label)
             return no_rows(self.tables.spark, TABLES["task_staging"])
@@ -94,6 +109,14 @@ class Run:
         self.tables.require_sound(table, new)
         return new
 
+    def set_aside(self, verdicts: DataFrame) -> None:
+        """Copy the bad files among `verdicts` to the quarantine, each with its reason. The files stay in place."""
+        spark = self.tables.spark
+        bad = bad_files(verdicts).select("path", "size", "file_status", "bad_column", "reason")
+        # Someone may have taken a bad file away while the run was stopped.
+        copied = [path for path in paths_of(bad.where(f"size <= {MAX_COPIED_BYTES}")) if Folder(spark, path).exists()]
+        self.save(BAD_FILES, bad.join(file_contents(spark, copied).select("path", "content"), "path", "left"))
+
     def folder(self, dataset: str) -> Folder:
         return self.output / dataset / f"run={self.name}" / f"batch={self.batch}"
 
@@ -140,13 +163,42 @@ class Run:
         return side_by_side(self.tables.spark, *writes)
 
 
+def _has_staging_folder(tables: Tables) -> bool:
+    return tables.is_on_disk("task_staging") and not tables.is_single_file("task_staging")
+
+
+def _from_newest_file(rows: DataFrame) -> DataFrame:
+    """Where several files have one staging id, the row of the newest file."""
+    keyed, newest_first = rows.select(*TABLES["task_staging"], *file_key()), [F.desc("modified"), F.desc("path")]
+    return first_per_key(keyed, ["staging_id"], newest_first).drop(*FILE_KEY)
+
+
 def _source_staging(tables: Tables) -> DataFrame:
-    """The source's staging rows. Where several files of a folder have one id, the newest file counts."""
-    rows = tables["task_staging"]
-    if not tables.is_on_disk("task_staging") or tables.is_single_file("task_staging"):
-        return rows
-    newest_first = [F.desc("modified"), F.desc("path")]
-    return first_per_key(rows.select("*", *file_key()), ["staging_id"], newest_first).drop(*FILE_KEY)
+    return _from_newest_file(tables["task_staging"]) if _has_staging_folder(tables) else tables["task_staging"]
+
+
+def _polled_files(output: Folder) -> DataFrame:
+    """The files of the staging folder as the last finished run to poll it found them."""
+    polls, runs = output / POLLED_FILES, output / "runs"
+    finished = (name for name in polls.names()[::-1] if (runs / name.removeprefix("run=") / "finished").exists())
+    return polls.read(FILES, list(islice(finished, 1)))
+
+
+def _unpolled_staging(tables: Tables, output: Folder) -> tuple[DataFrame, DataFrame | None]:
+    """The source's staging rows that may have changed since the last poll, and the listing of their folder, if any.
+
+    In a folder those are the rows of the new and the rewritten files. A file that turns up with an old time is read
+    together with all newer ones, since their rows outrank its own.
+    """
+    if not _has_staging_folder(tables):
+        return tables["task_staging"], None
+    listed, schema = tables.files("task_staging"), TABLES["task_staging"]
+    new = listed.join(_polled_files(output), FILE_KEY, "left_anti")
+    if (since := new.agg(F.min("modified")).first()[0]) is None:
+        return no_rows(tables.spark, schema), listed
+    tables.require_sound("task_staging", new)
+    rows = read_files(tables.folder("task_staging"), paths_of(listed.where(F.col("modified") >= since)), schema)
+    return _from_newest_file(rows), listed
 
 
 def seen_staging(tables: Tables, output: Folder) -> KeyedTable:
@@ -158,7 +210,10 @@ def seen_staging(tables: Tables, output: Folder) -> KeyedTable:
 def staging_now(tables: Tables, output: Folder) -> DataFrame:
     """The staging rows as the next poll will find them, for jobs that only read them."""
     stored, seen = stored_table(tables, output, "task_staging").read(), seen_staging(tables, output)
-    return revisions.merged_staging(_source_staging(tables), stored, seen.read()) if seen.snapshot() else stored
+    if not seen.snapshot():
+        return stored
+    source, _ = _unpolled_staging(tables, output)
+    return revisions.merged_staging(source, stored, seen.read())
 
 
 def stored_feed(tables: Tables, output: Folder, start_empty: bool = False) -> FeedTable:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainfeed.session import enable_skew_splitting, side_by_side
-from drainfeed.sources.files import SOUND, judge_footers, list_files
+from drainfeed.sources.files import bad_files, judge_footers, list_files
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.schemas import TABLES, Schema
 
@@ -76,9 +76,8 @@ class Tables:
 
     def require_sound(self, name: str, files: DataFrame) -> None:
         """Stop unless the footer of every one of `files` has the declared columns of table `name`."""
-        verdicts = judge_footers(self.folder(name), files, TABLES[name])
-        if bad := verdicts.where(F.col("file_status") != SOUND).orderBy("path").take(_NAMED_FILES):
-            raise SourceError("\n".join(f"table {name}, file {file.path}: {file.reason}" for file in bad))
+        if faults := named_faults(name, judge_footers(self.folder(name), files, TABLES[name])):
+            raise SourceError(faults)
 
     def fingerprint(self, *names: str, parameters: object = None) -> str:
         """A short text that changes with these tables or the `parameters`. Files are listed, and DataFrames read."""
@@ -113,6 +112,12 @@ class Tables:
             raise SourceError(f"table {name} is missing: no Parquet data at {location}") from error
 
 
+def named_faults(table: str, verdicts: DataFrame) -> str:
+    """A line for each of the first few bad files among `verdicts`; empty if all are sound."""
+    bad = bad_files(verdicts).orderBy("path").take(_NAMED_FILES)
+    return "\n".join(f"table {table}, file {file.path}: {file.reason}" for file in bad)
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).limit(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items()])

@@ -12,26 +12,12 @@ from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources import files
 from drainfeed.sources.folders import materialize, scratch_scope
 from drainfeed.sources.runs import FILE_LEDGERS, Run, open_run
-from drainfeed.sources.schemas import REQUIRED_COLUMNS, TABLES
 from drainfeed.sources.tables import Source
 from drainfeed.streaming.runner import DEFAULT_BATCHES, MAX_FILES_PER_BATCH, drain, file_stream
 
-BAD_FILES = "quarantine/bad_files"
-
-# The quarantine keeps a copy of a bad file up to this size, and only the name of a larger one.
-MAX_COPIED_BYTES = 1 << 28
-
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _quarantine(batch: Run, ledger: DataFrame) -> None:
-    bad = ledger.where(F.col("file_status") != files.SOUND)
-    bad = bad.select("path", "size", "file_status", "bad_column", "reason")
-    copied = files.paths_of(bad.where(F.col("size") <= MAX_COPIED_BYTES))
-    contents = files.file_contents(batch.tables.spark, copied).select("path", "content")
-    batch.save(BAD_FILES, bad.join(contents, "path", "left"))
-
-
 def take_in_files(run: Run, table: str, load: Callable[[Run, DataFrame], DataFrame], batches: int) -> None:
     """Drain the landing folder of `table`, judging every file once, and `load` the rows of the sound ones.
 
@@ -49,14 +35,10 @@ def take_in_files(run: Run, table: str, load: Callable[[Run, DataFrame], DataFra
 
     @scratch_scope()
     def take_in(batch: Run, arrived: DataFrame) -> None:
-        arrived = first_per_key(unjudged(arrived), ["path"], [F.desc("modified")])
-        footers = materialize(files.judge_footers(landing, arrived, TABLES[table]))
-        promising = files.paths_of(footers.where(F.col("file_status") == files.SOUND))
-        rows = materialize(files.read_files(landing, promising, TABLES[table], tolerant=True))
-        verdicts = materialize(files.with_row_check(footers, rows, REQUIRED_COLUMNS[table]))
-        counts = load(batch, rows.join(verdicts.where(F.col("file_status") == files.SOUND), "path", "left_semi"))
+        verdicts = files.judge_files(landing, first_per_key(unjudged(arrived), ["path"], [F.desc("modified")]), table)
+        counts = load(batch, files.read_sound(landing, verdicts, table))
         ledger = verdicts.join(counts, "path", "left").fillna(0).withColumn("pass_no", F.lit(run.number))
-        _quarantine(batch, batch.record(dataset, ledger))
+        batch.set_aside(batch.record(dataset, ledger))
 
     inbox.create()
     listing = file_stream(spark, _LISTING, unjudged(run.tables.files(table)).count(), batches).format("binaryFile")

@@ -1,20 +1,23 @@
 """Every file is judged on its own. All damage is done on purpose."""
 
+import os
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from drainfeed.plans import work_requests
+from drainfeed.plans import feed, work_requests
 from drainfeed.plans.source_checks import load_sources, source_file_audit
 from drainfeed.sources import files
-from drainfeed.sources.runs import current_state
+from drainfeed.sources.runs import BAD_FILES, current_state, open_run
 from drainfeed.sources.schemas import TABLES
 from drainfeed.sources.tables import SourceError, Tables
 from drainfeed.streaming.history import stream_history_latest
-from drainfeed.streaming.intake import BAD_FILES, stream_change_files
-from tests.support import assert_same_rows, stopped_before, write_rows, write_source, written
+from drainfeed.streaming.intake import stream_change_files
+from tests.support import assert_same_rows, spoil, stopped_before, uuid, write_rows, write_source, written
+from tests.town import record, town
 
 
 def write_changes(path: Path, *ids, alter=lambda table: table, **options) -> Path:
@@ -27,6 +30,22 @@ def with_text_ids(table):
     return table.set_column(0, "changeid", table["changeid"].cast(pa.string()))
 
 
+def tear(file: Path) -> None:
+    """Spoil a page of the second row group. The footer and the first row group stay whole."""
+    at, content = pq.read_metadata(file).row_group(1).column(0).data_page_offset, file.read_bytes()
+    file.write_bytes(content[:at] + b"\xff" * 20 + content[at + 20 :])
+
+
+def write_torn_history(path: Path, *records) -> None:
+    write_rows(path, "work_history", list(records))
+    pq.write_table(pq.ParquetFile(path).read(), path, row_group_size=1)
+    tear(path)
+
+
+def judged(tables: Tables):
+    return files.judge_files(tables.folder("wr_changes"), tables.files("wr_changes"), "wr_changes")
+
+
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "wr_changes.parquet"
@@ -37,10 +56,7 @@ def landing(tmp_path):
     cut = write_changes(folder / "later" / "cut.parquet", 6)
     cut.write_bytes(cut.read_bytes()[:500])
     (folder / "empty.parquet").touch()
-    # The footer and the first of two row groups stay whole.
-    torn = write_changes(folder / "torn.parquet", 7, 8, row_group_size=1)
-    at, content = pq.read_metadata(torn).row_group(1).column(0).data_page_offset, torn.read_bytes()
-    torn.write_bytes(content[:at] + b"\xff" * 20 + content[at + 20 :])
+    tear(write_changes(folder / "torn.parquet", 7, 8, row_group_size=1))
     return folder
 
 
@@ -129,3 +145,58 @@ def test_the_stream_sets_bad_files_aside_and_takes_mended_copies_once(spark, tmp
         assert_same_rows(written(spark, output, outbox).select("changeid"), [[n] for n in (1, 3, 6, 7, 8, 9)])
     stored = current_state(spark, source, output)["wr_changes"].select("changeid", "call_status")
     assert_same_rows(stored, [(n, "SUCCESS" if n == 2 else "FAILED") for n in (1, 2, 3, 6, 7, 8, 9)])
+
+
+def test_a_file_that_fails_to_be_read_just_once_is_sound(spark, tmp_path):
+    file = write_changes(tmp_path / "flaky.parquet", 1, 2, row_group_size=1)
+    whole = file.read_bytes()
+    tear(file)
+    with mock.patch.object(files, "_fetch_every_byte", side_effect=lambda *_: file.write_bytes(whole)) as recovery:
+        verdicts = judged(Tables(spark, {"wr_changes": str(tmp_path)}))
+    assert recovery.called and by_file(verdicts, "file_status", "row_count") == {"flaky": ("LOADED", 2)}
+
+
+def test_a_file_whose_bytes_cannot_be_fetched_raises_and_one_that_is_gone_does_not(spark, tmp_path):
+    def fetch(name):
+        listed = spark.createDataFrame([(f"file:{tmp_path / name}",)], "path string")
+        files._fetch_every_byte(Tables(spark, {"wr_changes": str(tmp_path)}).folder("wr_changes"), listed)
+
+    fetch("gone.parquet")
+    # A link to itself is there, but the file system answers every attempt to open it with an error.
+    (tmp_path / "down.parquet").symlink_to(tmp_path / "down.parquet")
+    with pytest.raises(Exception, match="down.parquet"):
+        fetch("down.parquet")
+
+
+def test_a_file_rewritten_after_its_verdict_gives_no_rows(spark, tmp_path):
+    write_changes(tmp_path / "steady.parquet", 1)
+    os.utime(write_changes(tmp_path / "rewritten.parquet", 2), (1000, 1000))
+    tables = Tables(spark, {"wr_changes": str(tmp_path)})
+    verdicts = judged(tables)
+    write_changes(tmp_path / "rewritten.parquet", 2, alter=lambda table: table.drop_columns("requestid"))
+    assert files.read_sound(tables.folder("wr_changes"), verdicts, "wr_changes").select("changeid").collect() == [(1,)]
+
+
+def test_a_torn_history_file_refuses_the_load_or_is_set_aside_until_it_is_mended(spark, tmp_path, output):
+    landing, late = tmp_path / "work_history.parquet", [record(5, 5), record(6, 4, day=2)]
+    write_rows(landing / "sound.parquet", "work_history", [record(4, 4, day=3)])
+    write_torn_history(landing / "torn.parquet", *late)
+    source, damaged = town(tmp_path), (landing / "torn.parquet").read_bytes()
+    with pytest.raises(SourceError, match="torn.parquet: only 1 of its 2 rows can be read"):
+        feed.feed_catch_up(spark, source, output)
+    with open_run(spark, source, output, "another_job"):
+        assert not Path(output, "tables").exists()
+
+    with stopped_before("bad_files"):
+        feed.take_in_history_files(spark, source, output)
+    counts = "file_status", "row_count", "inserted_rows", "updated_rows"
+    ledger = feed.take_in_history_files(spark, source, output)
+    assert by_file(ledger, *counts) == {"sound": ("LOADED", 1, 1, 0), "torn": ("UNREADABLE", 0, 0, 0)}
+
+    spoil([landing / "sound.parquet"])
+    write_rows(landing / "torn.parquet", "work_history", late)
+    ledger = feed.take_in_history_files(spark, source, output)
+    assert by_file(ledger.where("run_no = 4"), *counts) == {"torn": ("LOADED", 2, 1, 0)}
+    assert written(spark, output, BAD_FILES).select("content").collect() == [(damaged,)]
+    stored = current_state(spark, source, output)["inspection_feed"].where("feed_status = 'NEW'")
+    assert_same_rows(stored.selectExpr("inspectionid", "day(lastupdate_dttm)"), [(uuid(4), 3), (uuid(5), 1)])

@@ -1,6 +1,7 @@
 """The senders follow a staging source that others edit."""
 
 import json
+import os
 from random import Random
 
 import pytest
@@ -9,12 +10,13 @@ from drainfeed.operators.revisions import edited_rows, merged_staging
 from drainfeed.plans import shipping
 from drainfeed.plans.feed import task_status_flip
 from drainfeed.plans.repairs import stage_missing_tasks
-from drainfeed.sources.runs import SOURCE_EDITS, current_state
+from drainfeed.sources.runs import SOURCE_EDITS, current_state, open_run
 from drainfeed.sources.schemas import TABLES, ddl
 from drainfeed.streaming.senders import stream_ship_run
 from tests.support import (
     assert_same_rows,
     bare,
+    spoil,
     stopped_before,
     uuid,
     write_rows,
@@ -100,3 +102,47 @@ def test_a_later_source_row_beats_the_stand_in_for_its_task(spark, tmp_path, out
     stage_missing_tasks(spark, source, output)
     shipping.ship_projects(spark, write_source(tmp_path, task_staging=[task(1, title="New")]), output)
     assert names_sent(spark, output) == ["New"]
+
+
+def land(folder, name, second, *tasks):
+    """Put a staging file into the source `folder`, as if it had been written at that `second`."""
+    file = folder / "task_staging.parquet" / f"{name}.parquet"
+    write_rows(file, "task_staging", list(tasks))
+    os.utime(file, (second, second))
+    return file
+
+
+def taken_over(spark, source, output):
+    with open_run(spark, source, output, "poll") as run:
+        run.staging()
+        return sorted(map(tuple, run.source_edits.select("staging_id", "wotasktitle").collect()))
+
+
+def test_a_poll_opens_only_changed_files_and_a_late_old_file_undoes_no_edit(spark, tmp_path, output):
+    untouched = land(tmp_path, "a", 100, task(1), task(2))
+    land(tmp_path, "b", 200, task(3), task(4))
+    source = write_source(tmp_path)
+    assert taken_over(spark, source, output) == []
+    spoil([untouched])
+    land(tmp_path, "b", 400, task(3, title="Jet"), task(4))
+    assert taken_over(spark, source, output) == [(3, "Jet")]
+
+    land(tmp_path, "late", 300, task(2, title="Reline"), task(3, title="Stale"))
+    titles = current_state(spark, source, output)["task_staging"].select("staging_id", "wotasktitle")
+    assert_same_rows(titles, [(1, "Flush"), (2, "Reline"), (3, "Jet"), (4, "Flush")])
+    assert taken_over(spark, source, output) == [(2, "Reline")]
+
+    spoil([*untouched.parent.iterdir(), *(tmp_path / "output" / "tables").rglob("*.parquet")])
+    assert taken_over(spark, source, output) == []
+
+
+@pytest.mark.parametrize("stop", ["polled_files", "source_edits", "task_staging_as_seen"])
+def test_a_file_that_lands_during_a_stop_is_taken_over_once(spark, tmp_path, output, stop):
+    land(tmp_path, "a", 100, task(1), task(2))
+    source = write_source(tmp_path)
+    taken_over(spark, source, output)
+    land(tmp_path, "b", 200, task(1, title="Jet"))
+    with stopped_before(stop):
+        taken_over(spark, source, output)
+    land(tmp_path, "c", 300, task(2, title="Reline"))
+    assert taken_over(spark, source, output) + taken_over(spark, source, output) == [(1, "Jet"), (2, "Reline")]
