@@ -192,6 +192,8 @@ def feed_incremental_cycle(
     An inspection that was delivered goes out again only if a new record updated it. Returns the log of `ship_run`
     with a `cause`. That of an inspection is INSERTED or UPDATED in this run, or else WAITING. That of a project is
     WAITING if it was due already, FLAGGED by an insert, or REQUEUED for an updated or failed inspection.
+
+    A damaged history file refuses the run, unless `settings.quarantine_files` has it set aside.
     """
     with open_run(spark, source, output_dir, "feed_incremental_cycle") as run:
         planned = catch_up(run, settings, new_history(run, settings))
