@@ -115,6 +115,15 @@ def detail_records(tables: Tables, kinds: Sequence[str]) -> DataFrame:
     return union_all(build(_keyed_details(tables, kind), codes) for kind, build in builders.items() if kind in kinds)
 
 
+def detail_keys(classified: DataFrame) -> dict[str, DataFrame]:
+    """For each detail table, the ids under which it may describe these facilities with an `inspection_type`."""
+    return {
+        "access_structures": classified.where("inspection_type = 'MACP'").select("facilityid"),
+        "drain_pipes": classified.where("inspection_type = 'PACP'").select("pipe_oi"),
+        "service_connections": classified.where("inspection_type = 'LACP'").select("facilityid"),
+    }
+
+
 def with_each_kind(facilities: DataFrame, kinds: Sequence[str] = assets.KINDS) -> DataFrame:
     """One row per facility and `inspection_type` that it has among `kinds`."""
     candidates = F.array(*[F.when(assets.has_kind(kind), kind) for kind in kinds])

@@ -14,11 +14,12 @@ from drainfeed.functions.assets import KINDS
 from drainfeed.functions.identifiers import bare_uuid, canonical_uuid
 from drainfeed.functions.markup import VIEW_CLEANERS, clean_decode_first
 from drainfeed.functions.text import truncate
-from drainfeed.operators.facilities import RECORD_KEY, detail_records, with_first_kind, with_references
+from drainfeed.operators.facilities import RECORD_KEY, detail_keys, detail_records, with_first_kind, with_references
 from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, view_text, with_inspection_id
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
 from drainfeed.settings import Settings
 from drainfeed.sources.folders import materialize
+from drainfeed.sources.ranges import narrowed
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS
 from drainfeed.sources.tables import Tables
 
@@ -102,13 +103,17 @@ class FeedSource:
         """Without `whole_history` the caller brings the history rows, and that table is not opened."""
         context = [name for name in CONTEXT_TABLES if whole_history or name != "work_history"]
         self._tables = tables.open_together(*context, *DETAIL_TABLES, "code_maps")
-        self._settings = settings
+        self._settings, self._all_sites = settings, all_sites
         self._kinds = with_first_kind(tables["facilities"], settings.kind_priority)
         self.tasks = _site_tasks(tables, None if all_sites else settings.site)
 
-    @cached_property
-    def _details(self) -> DataFrame:
-        return detail_records(self._tables, KINDS)
+    def around(self, history: DataFrame) -> "FeedSource":
+        """The same for these `history` rows, reading tasks, orders and facilities only near those that they name."""
+        named = {"work_tasks": history.select("wotask_oi"), "facilities": history.select("facility_oi")}
+        tables = narrowed(self._tables, named)
+        tasks = tables["work_tasks"].join(named["work_tasks"].distinct(), F.expr("workordertaskoi = wotask_oi"), "semi")
+        tables = narrowed(tables, {"work_orders": tasks.select("workorder_oi")})
+        return FeedSource(tables, self._settings, self._all_sites, whole_history=False)
 
     def cleaned(self, tasks: DataFrame) -> DataFrame:
         """Some of `tasks` with their description as plain text."""
@@ -119,7 +124,7 @@ class FeedSource:
     @cached_property
     def facilities(self) -> DataFrame:
         """The feed columns that come from the facility, by `facilityoi`."""
-        return _feed_facilities(self._kinds, self._details)
+        return _feed_facilities(self._kinds, detail_records(self._tables, KINDS))
 
     def winners(self, history: DataFrame | None = None) -> DataFrame:
         """The `winning_records` among `history`, by default the whole of it."""
@@ -130,12 +135,21 @@ class FeedSource:
         return feed_rows(records, self.cleaned(self.tasks), self.facilities, *extra)
 
     def rows_of_few(self, records: DataFrame) -> DataFrame:
-        """The `feed_rows` of stored `records`, for which no other task is cleaned and no other facility described."""
-        tasks = self.tasks.join(records.select("wotask_oi").distinct(), "wotask_oi", "left_semi")
-        kinds = materialize(self._kinds.join(records.select("facilityoi").distinct(), "facilityoi", "left_semi"))
-        details = attach(self._details, kinds.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
+        """The `feed_rows` of stored `records`, for which no other task is cleaned and no other facility described.
+
+        Descriptions and detail records are read only near those of the records.
+        """
+        near = self.around(records.withColumnRenamed("facilityoi", "facility_oi"))
+        tasks = near.tasks.join(records.select("wotask_oi").distinct(), "wotask_oi", "left_semi")
+        kinds = materialize(near._kinds.join(records.select("facilityoi").distinct(), "facilityoi", "left_semi"))
+        details = detail_records(narrowed(self._tables, detail_keys(kinds)), KINDS)
+        details = attach(details, kinds.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
         return feed_rows(records, self.cleaned(tasks), _feed_facilities(kinds, details))
 
+    def early(self, history: DataFrame) -> DataFrame:
+        """The `early_records` among `history`."""
+        return early_records(history, self._tables)
+
 
 def early_records(history: DataFrame, tables: Tables) -> DataFrame:
     """The distinct history rows that name a task, or through it a work order, or a facility that has not arrived."""

@@ -97,22 +97,24 @@ def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
     """Like `merge_into_feed`, for those of the `arrived` history rows that the feed has not absorbed.
 
     Records that came before their task or facility are kept, and tried again with every later arrival. The first
-    merge takes the feed over from the source as a snapshot. Later ones write just their changes.
+    merge takes the feed over from the source as a snapshot. Later ones write just their changes, and read the tasks,
+    facilities and details only near those that the records name.
     """
     table, label, columns = run.feed(), run.label("merge"), TABLES["work_history"]
     origin, early = feed.FeedSource(run.tables, settings, whole_history=False), f"{EARLY_RECORDS}/site={settings.site}"
     history = arrived.select(*columns).unionByName(run.recorded_last(early, ddl(columns)))
-
-    def decide() -> DataFrame:
-        winners = materialize(origin.winners(history))
-        telling = ["project_sid", "inspection_type", "lastupdate_dttm", "facilityoi", "createdate_dttm"]
-        compared, version = table.with_stored(winners, telling, label, winners), ["lastupdate_dttm", "workhistoryoi"]
-        compared = winners_table(run).with_stored(compared, version, label, winners, name="absorbed")
-        return run.record(FEED_CHANGES, feed.plan_merge(feed.unabsorbed(compared)))
-
-    planned, _ = run.side_by_side(decide, lambda: run.save(early, feed.early_records(history, run.tables)))
+    is_first = not table.snapshot(before=label)
+    named = origin if is_first else origin.around(history)
+    # This goes first. Saved after a stop, it could leave out a record that the decisions passed over as early.
+    run.save(early, named.early(history))
+
+    winners = materialize(named.winners(history))
+    telling = ["project_sid", "inspection_type", "lastupdate_dttm", "facilityoi", "createdate_dttm"]
+    compared, version = table.with_stored(winners, telling, label, winners), ["lastupdate_dttm", "workhistoryoi"]
+    compared = winners_table(run).with_stored(compared, version, label, winners, name="absorbed")
+    planned = run.record(FEED_CHANGES, feed.plan_merge(feed.unabsorbed(compared)))
     if not planned.isEmpty():
-        _store_merge(run, origin, planned, as_snapshot=not table.snapshot(before=label))
+        _store_merge(run, origin, planned, as_snapshot=is_first)
     return planned
 
 

@@ -149,6 +149,12 @@ class Run:
         """The given columns of what this job's micro-batches have recorded up to now."""
         return self.recorded_by_all(dataset, schema, lambda run: run == self.job)
 
+    def recorded_by_last_batch(self, dataset: str, schema: str) -> DataFrame:
+        """The given columns of what the last micro-batch before this one to record `dataset` has put there."""
+        batches = self.output / dataset / f"run={self.job}"
+        numbers = sorted(int(name.removeprefix("batch=")) for name in batches.names())
+        return batches.read(schema, [f"batch={number}" for number in numbers if number < self.batch][-1:])
+
     def batches(self) -> list["Run"]:
         """The micro-batches that this run of a stream has begun, in any of its attempts, in order."""
         numbers = (int(name.removeprefix("batch=")) for name in (self.output / "runs" / self.name / "batches").names())

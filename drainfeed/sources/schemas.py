@@ -112,6 +112,16 @@ REQUIRED_COLUMNS = {
 CONTEXT_TABLES = ("work_history", "work_tasks", "work_orders", "facilities")
 DETAIL_TABLES = ("access_structures", "drain_pipes", "service_connections")
 
+# The tables that describe a history record, each with the column by which it is looked up.
+LOOKUP_KEYS = {
+    "work_tasks": "workordertaskoi",
+    "work_orders": "workordersoi",
+    "facilities": "facilityoi",
+    "access_structures": "structureid",
+    "drain_pipes": "pipeoi",
+    "service_connections": "connectionid",
+}
+
 # The tables that jobs write to, each with the column that identifies a row.
 TABLE_KEYS = {"inspection_feed": "inspectionid", "task_staging": "staging_id", "wr_changes": "changeid"}
 

@@ -1,5 +1,6 @@
 """Streams over the inserts into the field-work history."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,13 @@ from drainfeed.sources.bucketed import BucketedTable
 from drainfeed.sources.folders import materialize, scratch_scope
 from drainfeed.sources.prepared import PreparedTable
 from drainfeed.sources.runs import Run, open_run
-from drainfeed.sources.schemas import DETAIL_TABLES, ddl
+from drainfeed.sources.schemas import DETAIL_TABLES, TABLES, ddl
 from drainfeed.sources.tables import Source, no_rows
 from drainfeed.streaming.redelivery import without_redeliveries
 from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, result_table
 
+WAITING_RECORDS = "journal/waiting_stream_records"
+
 # What the stream knows of an inspection: how the starting feed held it, its best record so far, and whether a
 # record has replaced the starting row.
 _STANDING = {
@@ -66,6 +69,7 @@ def stream_feed_upsert(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     batches: int = DEFAULT_BATCHES,
+    live_lookups: bool = False,
 ) -> DataFrame:
     """Keep the feed current as history arrives, and flag the staged tasks of new inspections. Returns the feed.
 
@@ -76,7 +80,7 @@ def stream_feed_upsert(
     Tasks and facilities are joined and coded once, and again only when their sources or the settings change. A
     batch opens just the slices of them that it names, cleans only its own tasks, and looks its inspections up in a
     narrow, bucketed table instead of the feed. The staging table is read once per run, and a run without new input
-    does nothing.
+    does nothing. For `live_lookups` see `stream_feed_live`.
     """
     with open_run(spark, source, output_dir, "stream_feed_upsert") as run:
         table, origin = run.feed(), feed.FeedSource(run.tables, settings, whole_history=False)
@@ -84,35 +88,48 @@ def stream_feed_upsert(
         standing = BucketedTable(run.output / "tables" / run.job, ["inspectionid"], _STANDING)
         lookups = cache(lambda: _prepared_lookups(run, origin, settings))
 
-        def decide(batch: Run, history: DataFrame, tasks: PreparedTable, facilities: PreparedTable) -> DataFrame:
-            named = tasks.around(history.select("wotask_oi")), facilities.around(history.select("facility_oi"))
-            winners, known = feed.winning_records(history, *named), list(_STANDING)[1:]
+        def decide(batch: Run, history: DataFrame, winners: DataFrame) -> DataFrame:
+            known = list(_STANDING)[1:]
             compared = standing.with_stored(winners, known, batch.label("merge"), feed.identified(history))
             return batch.record(FEED_CHANGES, _plan_batch(compared))
 
-        def apply(batch: Run, planned: DataFrame, tasks: DataFrame, facilities: DataFrame) -> None:
-            rows = feed.feed_rows(feed.accepted_changes(planned), tasks, facilities)
+        def apply(batch: Run, planned: DataFrame, rows: DataFrame) -> None:
             undone = feed.conflicting_changes(planned).where("was_updated")
             # This is rare, and the only reason to read whole rows of the feed.
             if not undone.isEmpty():
                 rows = rows.unionByName(starting_feed.join(undone, "inspectionid", "left_semi"))
             table.upsert(rows, batch.label("merge"))
 
+        def store(batch: Run, planned: DataFrame, widen: Callable[[DataFrame], DataFrame]) -> None:
+            batch.side_by_side(
+                lambda: apply(batch, planned, widen(feed.accepted_changes(planned))),
+                lambda: standing.upsert(_new_standing(planned), batch.label("merge")),
+                lambda: batch.save(ID_CONFLICTS, feed.conflicting_changes(planned)),
+            )
+
         @scratch_scope()
-        def merge(batch: Run, history: DataFrame) -> None:
+        def merge_prepared(batch: Run, history: DataFrame) -> None:
             tasks, facilities = lookups()
+            named = tasks.around(history.select("wotask_oi")), facilities.around(history.select("facility_oi"))
             planned, cleaned = batch.side_by_side(
-                lambda: decide(batch, history, tasks, facilities),
+                lambda: decide(batch, history, feed.winning_records(history, *named)),
                 lambda: materialize(origin.cleaned(tasks.exactly(history.select("wotask_oi")))),
             )
-            batch.side_by_side(
-                lambda: apply(batch, planned, cleaned, facilities.around(planned.select("facilityoi"))),
-                lambda: standing.upsert(_new_standing(planned), batch.label("merge")),
-                lambda: batch.save(ID_CONFLICTS, feed.conflicting_changes(planned)),
-            )
+            described = facilities.around(planned.select("facilityoi"))
+            store(batch, planned, lambda records: feed.feed_rows(records, cleaned, described))
+
+        @scratch_scope()
+        def merge_live(batch: Run, arrived: DataFrame) -> None:
+            early, columns = f"{WAITING_RECORDS}/site={settings.site}", TABLES["work_history"]
+            history = arrived.select(*columns).unionByName(batch.recorded_by_last_batch(early, ddl(columns)))
+            named = origin.around(history)
+            # This goes first. Saved after a stop, it could leave out a record that the decisions passed over as early.
+            batch.save(early, named.early(history))
+            store(batch, decide(batch, history, named.winners(history)), origin.rows_of_few)
 
         at_start = union_all([no_rows(spark, _STANDING), feed.stored_identities(starting_feed)])
-        first_steps = [] if standing.snapshot() else [lambda: standing.replace(at_start, "start"), lookups]
+        merge, preparations = (merge_live, []) if live_lookups else (merge_prepared, [lookups])
+        first_steps = [] if standing.snapshot() else [lambda: standing.replace(at_start, "start"), *preparations]
         stream, *_ = run.side_by_side(lambda: read_stream(run, "work_history", batches), *first_steps)
         drain(run, stream, merge)
         if run.batches():
@@ -126,6 +143,22 @@ def stream_feed_upsert(
         return table.read()
 
 
+def stream_feed_live(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    batches: int = DEFAULT_BATCHES,
+) -> DataFrame:
+    """`stream_feed_upsert` for tasks and facilities that change so often that preparing them does not pay.
+
+    Each batch looks its records up in the sources themselves, as they were when the run began, and reads only the
+    row groups near the ids that it names. A record that comes before its task, work order or facility waits, and is
+    tried again with every later batch of this job. Both streams can go on from each other's output folder.
+    """
+    return stream_feed_upsert(spark, source, output_dir, settings, batches, live_lookups=True)
+
+
 def stream_history_latest(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
