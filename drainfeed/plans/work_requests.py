@@ -16,9 +16,15 @@ CHANGE_MESSAGES = "outbox/change_messages"
 FAULT_ALERTS = "alerts/change_faults"
 
 
-def send_changes(run: Run, changes: DataFrame, to_send: Column, settings: Settings) -> DataFrame:
-    """Write messages and alerts for the distinct `changes` that meet `to_send`; returns all with their outcome."""
-    calls = run.record(CHANGE_CALLS, work_requests.change_calls(changes, run.tables["service_replies"], to_send))
+def send_changes(
+    run: Run, changes: DataFrame, to_send: Column, settings: Settings, near: Column | str = "true"
+) -> DataFrame:
+    """Write messages and alerts for the distinct `changes` that meet `to_send`; returns all with their outcome.
+
+    `near` is a condition on `changeid` that all of them meet. Replies that do not meet it are left unread.
+    """
+    replies = run.tables["service_replies"].where(near)
+    calls = run.record(CHANGE_CALLS, work_requests.change_calls(changes, replies, to_send))
     sent = calls.where("outcome_source IS NOT NULL")
     run.side_by_side(
         lambda: run.save(CHANGE_MESSAGES, work_requests.update_messages(sent, settings.time_zone)),

@@ -59,22 +59,26 @@ def covering_ranges(keys: DataFrame) -> list[KeyRange]:
     return [(cells[first][0], cells[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, len(cells)])]
 
 
-def _is_near(tables: Tables, name: str, keys: DataFrame) -> Column:
-    key = LOOKUP_KEYS[name]
-    is_text = TABLES[name][key] == "string"
-    # A database may order texts by other rules than Spark does.
-    if is_text and not tables.is_on_disk(name):
-        return F.lit(True)
+def is_near(column: str, keys: DataFrame) -> Column:
+    """A condition that a scan can skip by, and that holds at least where `column` is among the `keys`."""
     ranges = covering_ranges(keys)
     # Bytes that are not UTF-8 are collected as a replacement character, which has another place in the order.
-    if is_text and any("\N{REPLACEMENT CHARACTER}" in low + high for low, high in ranges):
+    if any("\N{REPLACEMENT CHARACTER}" in f"{low}{high}" for low, high in ranges):
         return F.lit(True)
-    return reduce(or_, (F.col(key).between(low, high) for low, high in ranges), F.lit(False))
+    return reduce(or_, (F.col(column).between(low, high) for low, high in ranges), F.lit(False))
+
+
+def _lookup_rows(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
+    key = LOOKUP_KEYS[name]
+    # A database may order texts by other rules than Spark does.
+    if TABLES[name][key] == "string" and not tables.is_on_disk(name):
+        return tables[name]
+    return tables[name].where(is_near(key, keys))
 
 
 def narrowed(tables: Tables, keys: Mapping[str, DataFrame]) -> Tables:
     """`tables`, of which those named in `keys` are read only around the given values of their `LOOKUP_KEYS`."""
-    conditions = side_by_side(tables.spark, *[partial(_is_near, tables, name, own) for name, own in keys.items()])
-    for name, is_near in zip(keys, conditions):
-        tables = tables.with_table(name, tables[name].where(is_near))
+    parts = side_by_side(tables.spark, *[partial(_lookup_rows, tables, name, own) for name, own in keys.items()])
+    for name, rows in zip(keys, parts):
+        tables = tables.with_table(name, rows)
     return tables

@@ -11,6 +11,7 @@ from drainfeed.plans.work_requests import send_changes
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources import files
 from drainfeed.sources.folders import materialize, scratch_scope
+from drainfeed.sources.ranges import is_near
 from drainfeed.sources.runs import FILE_LEDGERS, Run, open_run
 from drainfeed.sources.tables import Source
 from drainfeed.streaming.runner import DEFAULT_BATCHES, MAX_FILES_PER_BATCH, drain, file_stream
@@ -66,16 +67,16 @@ def stream_change_files(
 
     A change is stored, and sent if it is pending, the first time that a sound file holds it. Per file and run
     (`pass_no`) the ledger counts the rows, the `new_changes` and the `sent_changes`. A change that comes in several
-    files of one batch counts for the first by name.
+    files of one batch counts for the first by name. A batch reads stored changes and replies only near its own ids.
     """
     with open_run(spark, source, output_dir, "stream_change_files") as run:
         table = run.stored("wr_changes", start_empty=True)
 
         def send(batch: Run, changes: DataFrame) -> DataFrame:
-            label = batch.label("outcomes")
-            stored = table.keys_written(where=lambda written: written != label)
+            label, near = batch.label("outcomes"), is_near("changeid", changes.select("changeid"))
+            stored = table.keys_written(where=lambda written: written != label).where(near)
             new = first_per_key(changes, ["changeid"], ["path"]).join(stored, "changeid", "left_anti")
-            calls = send_changes(batch, new, is_pending(settings.pending_statuses), settings)
+            calls = send_changes(batch, new, is_pending(settings.pending_statuses), settings, near)
             table.upsert(calls, label)
             sent = F.count("outcome_source").alias("sent_changes")
             return calls.groupBy("path").agg(F.count("*").alias("new_changes"), sent)

@@ -8,7 +8,8 @@ from drainfeed.plans import shipping
 from drainfeed.plans.work_requests import CHANGE_CALLS, send_changes
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.bucketed import FeedTable
-from drainfeed.sources.folders import materialize
+from drainfeed.sources.folders import materialize, scratch_scope
+from drainfeed.sources.ranges import is_near
 from drainfeed.sources.runs import Run, open_run
 from drainfeed.sources.tables import Source
 from drainfeed.streaming.redelivery import without_redeliveries
@@ -79,15 +80,19 @@ def stream_wr_change_sync(
 ) -> DataFrame:
     """Send work-request changes as they arrive, each once, and store their outcomes. Returns the change table.
 
-    The ids that the stream has seen are bitmaps in its state, so a batch reads nothing that earlier ones wrote.
+    The ids that the stream has seen are bitmaps in its state, so a batch reads nothing that earlier ones wrote. Of
+    the replies, and of what other jobs have stored, it reads only the row groups near its own ids.
     """
     with open_run(spark, source, output_dir, "stream_wr_change_sync") as run:
         table = run.stored("wr_changes", start_empty=True)
         settled_by_others = table.keys_written(where=lambda label: not label.startswith(f"{run.job}."))
 
-        def sync(batch: Run, changes: DataFrame) -> None:
-            unsettled = changes.join(settled_by_others, "changeid", "left_anti")
-            calls = send_changes(batch, unsettled, work_requests.is_pending(settings.pending_statuses), settings)
+        @scratch_scope()
+        def sync(batch: Run, arrived: DataFrame) -> None:
+            changes = materialize(arrived)
+            near = is_near("changeid", changes.select("changeid"))
+            unsettled = changes.join(settled_by_others.where(near), "changeid", "left_anti")
+            calls = send_changes(batch, unsettled, work_requests.is_pending(settings.pending_statuses), settings, near)
             table.upsert(calls, batch.label("outcomes"))
 
         drain(run, without_redeliveries(read_stream(run, "wr_changes", batches), "changeid"), sync)

@@ -15,6 +15,8 @@ from drainfeed.sources.runs import current_state
 from drainfeed.sources.schemas import LOOKUP_KEYS
 from drainfeed.sources.tables import Tables
 from drainfeed.streaming.history import stream_feed_live, stream_feed_upsert
+from drainfeed.streaming.intake import stream_change_files
+from drainfeed.streaming.senders import stream_wr_change_sync
 from tests.support import assert_same_rows, stopped_after, stopped_before, uuid, write_rows, write_source
 from tests.town import record, town
 
@@ -140,3 +142,16 @@ def test_a_record_whose_task_arrives_while_the_load_is_stopped_is_not_lost(spark
     deliver(tmp_path, "tuesday", 13)
     load(spark, str(tmp_path), output)
     assert streets(spark, str(tmp_path), output) == ["M12", "M6", "P13"]
+
+
+@pytest.mark.parametrize("sender", [stream_wr_change_sync, stream_change_files], ids=["rows", "files"])
+def test_a_batch_of_changes_reads_only_the_replies_near_its_ids(spark, tmp_path, output, sender):
+    replies = [{"reply_id": n, "endpoint": "CHANGE", "changeid": n, "success": n % 2 == 0} for n in range(100)]
+    late = {"reply_id": 100, "endpoint": "CHANGE", "changeid": 4, "success": False}
+    write_rows(tmp_path / "wr_changes.parquet" / "a.parquet", "wr_changes", [{"changeid": n} for n in (4, 71, 72, 72)])
+    source, log = write_source(tmp_path, service_replies=[*replies, late]), tmp_path / "service_replies.parquet"
+    pq.write_table(pq.ParquetFile(log).read(), log, row_group_size=GROUP_ROWS)
+    spoil_row_groups(log, but={0, 7, 10})
+    sender(spark, source, output)
+    stored = current_state(spark, source, output)["wr_changes"].select("changeid", "call_status")
+    assert_same_rows(stored, [(4, "FAILED"), (71, "FAILED"), (72, "SUCCESS")])
