@@ -212,6 +212,7 @@ EXPECTED = {
     ),
     "feed_upsert": _MERGED_FEED,
     "stream_feed_upsert": _MERGED_FEED,
+    "stream_feed_live": _MERGED_FEED,
     "feed_upsert_all_sites": table(
         "inspectionid work_order_uuid lateral_segment_reference",
         (uuid(1), uuid(900), None),
