@@ -1,12 +1,15 @@
 """The spellings of a uuid: as it is stored, compared, staged and sent."""
 
-from pyspark.sql import Column
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.functions import ColumnOrName
 from drainfeed.functions.text import empty_to_null
 
 _GROUP_LENGTHS = (8, 4, 4, 4, 12)
+_UUID_BYTES = 16
 _HEX = "[0-9A-Fa-f]"
 _BASE64 = "[A-Za-z0-9+/]"
 _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
@@ -19,6 +22,9 @@ _STAGED_FORMS = {
     "PASSED": f"(?:{_BASE64}{{4}})*+(?:{_BASE64}{{2}}(?:==)?|{_BASE64}{{3}}=?)?",
 }
 
+# The spellings that `packed_uuid` shortens, by the mark after the 16 bytes: their letters and their separator.
+_SPELLINGS = {"": ("a-f", "-"), "01": ("A-F", "-"), "02": ("a-f", ""), "03": ("A-F", "")}
+
 
 def _has_form(text: ColumnOrName, *forms: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{'|'.join(_STAGED_FORMS[form] for form in forms)})\z"))
@@ -68,6 +74,35 @@ def uuid_bytes(uuid: ColumnOrName) -> Column:
     return F.when(is_well_formed(uuid), F.unhex(without_hyphens(uuid)))
 
 
+def packed_uuid(name: str) -> Column:
+    """A text column made small for a shuffle: a uuid as its bytes and a mark, other text behind 17 zero bytes."""
+    cases = ""
+    for mark, (letters, separator) in _SPELLINGS.items():
+        pattern = separator.join(f"[0-9{letters}]{{{length}}}" for length in _GROUP_LENGTHS)
+        cases += rf"WHEN {name} RLIKE r'\A{pattern}\z' THEN unhex(replace({name}, '-')) || X'{mark}' "
+    return F.expr(f"CASE {cases} ELSE X'{bytes(_UUID_BYTES + 1).hex()}' || binary({name}) END")
+
+
+def unpacked_uuid(name: str) -> Column:
+    """The exact text from which `packed_uuid` made this column."""
+    cases, spans = "", zip(accumulate(_GROUP_LENGTHS, initial=0), _GROUP_LENGTHS)
+    groups = ", ".join(f"hex(substr({name}, {start // 2 + 1}, {length // 2}))" for start, length in spans)
+    for mark, (letters, separator) in _SPELLINGS.items():
+        text = f"concat_ws('{separator}', {groups})" if separator else f"hex(substr({name}, 1, {_UUID_BYTES}))"
+        spelt = text if letters.isupper() else f"lower({text})"
+        cases += f"WHEN substr({name}, {_UUID_BYTES + 1}, 1) = X'{mark}' THEN {spelt} "
+    return F.expr(f"CASE {cases} ELSE string(substr({name}, {_UUID_BYTES + 2})) END")
+
+
+def with_packed(rows: DataFrame, *uuids: str) -> DataFrame:
+    """`rows` with those of the columns `uuids` that they have as `packed_uuid`."""
+    return rows.withColumns({name: packed_uuid(name) for name in uuids if name in rows.columns})
+
+
+def with_unpacked(rows: DataFrame, *uuids: str) -> DataFrame:
+    return rows.withColumns({name: unpacked_uuid(name) for name in uuids if name in rows.columns})
+
+
 def _staged_text(uuid: ColumnOrName) -> Column:
     return empty_to_null(F.btrim(uuid, F.lit(_SPACE_AND_CONTROLS)))
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.functions.assets import KINDS
-from drainfeed.functions.identifiers import decode_staged_uuid, match_key, staged_uuid_form
+from drainfeed.functions.identifiers import decode_staged_uuid, match_key, staged_uuid_form, with_packed, with_unpacked
 from drainfeed.functions.text import normalize_space, normalized, or_empty, trim_space, truncate
+from drainfeed.operators.id_sets import roughly_among
 from drainfeed.operators.keyed import attach, first_per_key
 
 MESSAGE_FAULT_WIDTH = 1000
@@ -120,15 +121,27 @@ def eligible_rows(feed: DataFrame, staging: DataFrame) -> DataFrame:
     return attach(_waiting_rows(feed), _sent_tasks(staging), ["task_key"], "left_semi").drop("task_key")
 
 
-def released_rows(feed: DataFrame, staging: DataFrame, calls: DataFrame) -> DataFrame:
+def likely_released(feed: DataFrame, calls: DataFrame) -> DataFrame:
+    """Without a shuffle, the feed rows of the projects sent in `calls` and a few others."""
+    return roughly_among(feed, [trim_space("project_sid")], sent_projects(calls))
+
+
+def released_rows(feed: DataFrame, staging: DataFrame, calls: DataFrame, by_project: bool = False) -> DataFrame:
     """The eligible feed rows of the projects sent in `calls`, with the id that was sent as `sent_sid`.
 
-    Projects are paired with their SENT tasks first, so that the wide feed rows pass through one join.
+    Projects are paired with their SENT tasks first, so that the wide feed rows pass through one join. With
+    `by_project` that is a merge join, which leaves the rows of a project side by side.
     """
     projects = sent_projects(calls).toDF("sent_sid")
     releasing = projects.join(_sent_tasks(staging), match_key("sent_sid") == trim_space("task_key"))
-    waiting = _waiting_rows(feed).withColumn("sent_sid", trim_space("project_sid"))
-    return attach(waiting, releasing, ["sent_sid", "task_key"], "left_semi").drop("task_key")
+    if not by_project:
+        waiting = _waiting_rows(feed).withColumn("sent_sid", trim_space("project_sid"))
+        return attach(waiting, releasing, ["sent_sid", "task_key"], "left_semi").drop("task_key")
+    uuids = ("inspectionid", "work_order_uuid")
+    is_released = (trim_space("project_sid") == F.col("sent_sid")) & (match_key("project_sid") == F.col("task_key"))
+    # Spark might move a semi join ahead of earlier joins. Each project is called once, so this doubles no row.
+    released = with_packed(_waiting_rows(feed).drop("task_key"), *uuids).join(releasing.hint("merge"), is_released)
+    return with_unpacked(released.drop("task_key"), *uuids)
 
 
 def stranded_tasks(feed: DataFrame, staging: DataFrame) -> DataFrame:
@@ -166,9 +179,9 @@ def inspection_calls(feed_rows: DataFrame, replies: DataFrame) -> DataFrame:
         .when(_call_failed(), failure)
         .otherwise("OK")
     )
+    refusals = last_replies(replies, "INSPECTION", "sid", "inspectionid").where(_call_failed())
     return (
-        feed_rows.withColumn("kind", normalize_space("inspection_type"))
-        .join(last_replies(replies, "INSPECTION", "sid", "inspectionid"), "inspectionid", "left")
+        attach(feed_rows.withColumn("kind", normalize_space("inspection_type")), refusals, ["inspectionid"])
         .withColumns({"outcome": F.when(unknown | _call_failed(), "ERROR").otherwise("SENT"), "message": message})
         .drop("reply_id", "http_status", "success", "error_text")
     )
@@ -178,8 +191,8 @@ def undelivered(feed_rows: DataFrame, calls: DataFrame) -> DataFrame:
     return feed_rows.join(calls.where("outcome = 'SENT'"), "inspectionid", "left_anti")
 
 
-def delivery_log(projects: DataFrame, inspections: DataFrame) -> DataFrame:
-    """One row for each project call and each inspection call."""
+def delivery_log(projects: DataFrame, inspections: DataFrame, *extra: str) -> DataFrame:
+    """One row for each project call and each inspection call, the latter with its `extra` columns."""
     counts = inspections.groupBy(F.col("sent_sid").alias("project_sid")).agg(F.count("*").alias("attempted"))
     project_rows = projects.join(counts, "project_sid", "left").selectExpr(
         "'PROJECT' AS item_kind",
@@ -190,7 +203,7 @@ def delivery_log(projects: DataFrame, inspections: DataFrame) -> DataFrame:
         "coalesce(attempted, 0) AS inspection_count",
     )
     inspection_rows = inspections.selectExpr(
-        "'INSPECTION' AS item_kind", "inspectionid AS sid", "sent_sid AS project_sid", "outcome", "message"
+        "'INSPECTION' AS item_kind", "inspectionid AS sid", "sent_sid AS project_sid", "outcome", "message", *extra
     )
     return project_rows.unionByName(inspection_rows, allowMissingColumns=True)
 

@@ -11,21 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.functions.assets import KINDS
-from drainfeed.functions.identifiers import bare_uuid, canonical_uuid
+from drainfeed.functions.identifiers import bare_uuid, canonical_uuid, packed_uuid, unpacked_uuid, with_packed
 from drainfeed.functions.markup import VIEW_CLEANERS, clean_decode_first
 from drainfeed.functions.text import truncate
 from drainfeed.operators.facilities import RECORD_KEY, detail_keys, detail_records, with_first_kind, with_references
+from drainfeed.operators.id_sets import roughly_among, with_membership
 from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, view_text, with_inspection_id
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
 from drainfeed.settings import Settings
-from drainfeed.sources.folders import materialize
+from drainfeed.sources.bucketed import deal_packed
+from drainfeed.sources.folders import Buckets, materialize
 from drainfeed.sources.ranges import narrowed
-from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS
+from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS, FEED_UUIDS
 from drainfeed.sources.tables import Tables
 
 REFERENCE_WIDTH = 15
 REFERENCES = ("pipe_segment_reference", "lateral_segment_reference", "manhole_number", "upstream_mh", "downstream_mh")
 
+_WINNER_COLUMNS = (
+    "inspectionid", "project_sid", "inspection_type", "facilityoi", "createdate_dttm", "lastupdate_dttm",
+    "workhistoryoi", "wotask_oi",
+)
+
 
 def _site_tasks(tables: Tables, site: int | None) -> DataFrame:
     """The tasks of `site` that have a uuid, with their feed columns and their raw description.
@@ -75,23 +82,56 @@ def last_records(records: DataFrame) -> DataFrame:
 
 def winning_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
     """For each inspection, the last updated of its history records that has one of `tasks` and `facilities`."""
-    candidates = join_history(identified(history), tasks, facilities).selectExpr(
-        "inspectionid", "project_sid", "inspection_type", "facilityoi", "createdate_dttm", "lastupdate_dttm",
-        "workhistoryoi", "wotask_oi",
+    return last_records(join_history(identified(history), tasks, facilities).select(*_WINNER_COLUMNS))
+
+
+def winners_to_merge(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The `winning_records` for a job with scratch space, in which the facilities' kinds are kept as bitmaps.
+
+    History is not shuffled by facility then, and by task only where it is likely to have one of `tasks`.
+    """
+    of_kind = {kind: F.col("inspection_type") == kind for kind in KINDS}
+    likely = roughly_among(identified(history), ["wotask_oi"], tasks.select("wotask_oi"))
+    candidates = (
+        with_membership(likely, "facility_oi", facilities, "facilityoi", **of_kind)
+        .withColumn("inspection_type", F.coalesce(*[F.when(F.col(kind), kind) for kind in KINDS]))
+        .where("inspection_type IS NOT NULL")
+        .withColumn("inspectionid", packed_uuid("inspectionid"))
+        .join(tasks.select("wotask_oi", packed_uuid("project_sid").alias("project_sid")), "wotask_oi")
+        .withColumns({"inspectionid": unpacked_uuid("inspectionid"), "facilityoi": F.col("facility_oi")})
     )
-    return last_records(candidates)
+    return last_records(candidates.select(*_WINNER_COLUMNS)).withColumn("project_sid", unpacked_uuid("project_sid"))
+
+
+def _task_columns(records: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Records that were picked with these very `tasks` can leave their `project_sid` out, and get it back here."""
+    return tasks.drop("project_sid") if "project_sid" in records.columns else tasks
 
 
 def feed_rows(records: DataFrame, tasks: DataFrame, facilities: DataFrame, *extra: str) -> DataFrame:
     """Widen `winning_records` to the feed's 44 columns, followed by their own `extra` columns."""
     return (
-        records.join(facilities.drop("inspection_type"), "facilityoi", "left")
-        .join(tasks.drop("project_sid"), "wotask_oi", "left")
-        .withColumn("feed_status", F.lit("NEW"))
+        records.withColumn("inspectionid", packed_uuid("inspectionid"))
+        .join(facilities.drop("inspection_type"), "facilityoi", "left")
+        .join(_task_columns(records, tasks), "wotask_oi", "left")
+        .withColumns({"inspectionid": unpacked_uuid("inspectionid"), "feed_status": F.lit("NEW")})
         .selectExpr(*FEED, *extra)
     )
 
 
+def bucketed_feed_rows(records: DataFrame, tasks: DataFrame, facilities: DataFrame, buckets: Buckets) -> DataFrame:
+    """The `feed_rows` of `records` that are stored in `buckets`, and stay there.
+
+    Only their ids go out. The columns of the facility and of the task come straight back to the bucket, so no
+    column is shuffled twice on its way into the feed.
+    """
+    widened, ids = records, with_packed(records, "inspectionid")
+    for key, lookup in ("facilityoi", facilities.drop("inspection_type")), ("wotask_oi", _task_columns(records, tasks)):
+        found = ids.select("inspectionid", key).join(with_packed(lookup, *FEED_UUIDS), key, "left").drop(key)
+        widened = widened.join(deal_packed(found, buckets), "inspectionid", "left")
+    return widened.withColumn("feed_status", F.lit("NEW")).selectExpr(*FEED)
+
+
 class FeedSource:
     """What the source tables say the feed should hold, for the site in `settings` or for all sites.
 
@@ -130,10 +170,19 @@ class FeedSource:
         """The `winning_records` among `history`, by default the whole of it."""
         return winning_records(self._tables["work_history"] if history is None else history, self.tasks, self._kinds)
 
+    def winners_to_merge(self, history: DataFrame) -> DataFrame:
+        """The `winners_to_merge` among `history`."""
+        return winners_to_merge(history, self.tasks, self._kinds)
+
     def rows(self, records: DataFrame, *extra: str) -> DataFrame:
         """The `feed_rows` of `records` that cover much of the history."""
         return feed_rows(records, self.cleaned(self.tasks), self.facilities, *extra)
 
+    def bucketed_rows(self, records: DataFrame, buckets: Buckets) -> DataFrame:
+        """The `bucketed_feed_rows` of stored `records` that cover much of the history."""
+        details = roughly_among(detail_records(self._tables, KINDS), RECORD_KEY, self._kinds.select(RECORD_KEY))
+        return bucketed_feed_rows(records, self.cleaned(self.tasks), _feed_facilities(self._kinds, details), buckets)
+
     def rows_of_few(self, records: DataFrame) -> DataFrame:
         """The `feed_rows` of stored `records`, for which no other task is cleaned and no other facility described.
 
@@ -153,11 +202,10 @@ class FeedSource:
 
 def early_records(history: DataFrame, tables: Tables) -> DataFrame:
     """The distinct history rows that name a task, or through it a work order, or a facility that has not arrived."""
-    tasks = task_profiles(tables).where("workordersoi IS NOT NULL").selectExpr("wotask_oi", "true AS has_task")
-    facilities = tables["facilities"].selectExpr("facilityoi AS facility_oi", "true AS has_facility")
     named = history.dropna(subset=["wotask_oi", "facility_oi", "dr_uuid"])
-    found = named.join(tasks, "wotask_oi", "left").join(facilities, "facility_oi", "left")
-    return found.where("has_task IS NULL OR has_facility IS NULL").select(history.columns).distinct()
+    found = with_membership(named, "wotask_oi", task_profiles(tables), "wotask_oi", ordered=F.isnotnull("workordersoi"))
+    found = with_membership(found, "facility_oi", tables["facilities"], "facilityoi", has_facility=F.lit(True))
+    return found.where("NOT (ordered AND has_facility)").select(history.columns).distinct()
 
 
 def unfed_records(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -229,6 +277,12 @@ def accepted_changes(planned: DataFrame) -> DataFrame:
     return planned.where("merge_action <> 'CONFLICT'")
 
 
+def records_to_widen(planned: DataFrame, is_resumed: bool) -> DataFrame:
+    """The `accepted_changes` for `feed_rows`. They carry their project only after a stop, as tasks may have changed."""
+    accepted = accepted_changes(planned)
+    return accepted if is_resumed else accepted.drop("project_sid")
+
+
 def conflicting_changes(planned: DataFrame) -> DataFrame:
     """The changes that would break the feed's unique id, each with a `reason`."""
     reason = F.expr("'inspectionid is stored under ' || coalesce('project ' || stored_project_sid, 'no project')")

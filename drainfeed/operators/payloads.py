@@ -160,13 +160,14 @@ def inspection_documents(sendable: DataFrame) -> DataFrame:
     )
 
 
-def archive_rows(sendable: DataFrame) -> DataFrame:
+def archive_rows(sendable: DataFrame, by_project: bool = False) -> DataFrame:
     """The documents in `ARCHIVE_SCHEMA`, ordered so that a search for one project reads few files.
 
     Rebalancing spreads a very large project over many files. Unlike a sort, it does not compute its input twice.
+    Rows that lie `by_project` already are not moved.
     """
-    by_project = sendable.hint("rebalance", "project_sid").sortWithinPartitions("project_sid", "inspectionid")
-    return inspection_documents(by_project)
+    grouped = sendable if by_project else sendable.hint("rebalance", "project_sid")
+    return inspection_documents(grouped.sortWithinPartitions("project_sid", "inspectionid"))
 
 
 def _request_values(sendable: DataFrame) -> DataFrame:

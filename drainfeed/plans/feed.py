@@ -37,11 +37,15 @@ def winners_table(run: Run) -> BucketedTable:
     return BucketedTable(run.output / "tables" / "feed_winners", ["inspectionid"], schema)
 
 
-def _store_merge(run: Run, origin: feed.FeedSource, planned: DataFrame, as_snapshot: bool) -> None:
+def _store_merge(run: Run, origin: feed.FeedSource, planned: DataFrame, as_snapshot: bool, is_resumed: bool) -> None:
     """Write the recorded changes to the feed and its winners, and quarantine the conflicts not yet there."""
     accepted, label = feed.accepted_changes(planned), run.label("merge")
+    records = feed.records_to_widen(planned, is_resumed)
     quarantined = run.recorded_by_all(ID_CONFLICTS, "workhistoryoi bigint")
 
+    def widened() -> DataFrame:
+        return origin.bucketed_rows(records, run.feed().next_buckets()) if as_snapshot else origin.rows_of_few(records)
+
     def store(table: BucketedTable, rows: DataFrame) -> None:
         if as_snapshot:
             table.merge(rows, accepted, label)
@@ -49,7 +53,7 @@ def _store_merge(run: Run, origin: feed.FeedSource, planned: DataFrame, as_snaps
             table.upsert(rows, label)
 
     run.side_by_side(
-        lambda: store(run.feed(), origin.rows(accepted) if as_snapshot else origin.rows_of_few(accepted)),
+        lambda: store(run.feed(), widened()),
         lambda: store(winners_table(run), accepted),
         lambda: run.save(ID_CONFLICTS, feed.conflicting_changes(planned).join(quarantined, "workhistoryoi", "anti")),
     )
@@ -61,9 +65,11 @@ def merge_into_feed(run: Run, origin: feed.FeedSource) -> DataFrame:
     These are recorded first: they tell later steps which rows were inserted, which the merged feed no longer
     shows. The table is rewritten bucket by bucket, so only the changes are shuffled once it has a snapshot.
     """
-    compared = run.feed().with_stored(origin.winners(), ["project_sid", "inspection_type"], run.label("merge"))
-    planned = run.record(FEED_CHANGES, feed.plan_merge(compared))
-    _store_merge(run, origin, planned, as_snapshot=True)
+    table, is_resumed = run.feed(), run.folder(FEED_CHANGES).exists()
+    winners = origin.winners_to_merge(run.tables["work_history"])
+    compared = table.with_stored(winners, ["project_sid", "inspection_type"], run.label("merge"))
+    planned = run.record_bucketed(FEED_CHANGES, feed.plan_merge(compared), table.next_buckets())
+    _store_merge(run, origin, planned, as_snapshot=True, is_resumed=is_resumed)
     return planned
 
 
@@ -103,18 +109,21 @@ def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
     table, label, columns = run.feed(), run.label("merge"), TABLES["work_history"]
     origin, early = feed.FeedSource(run.tables, settings, whole_history=False), f"{EARLY_RECORDS}/site={settings.site}"
     history = arrived.select(*columns).unionByName(run.recorded_last(early, ddl(columns)))
-    is_first = not table.snapshot(before=label)
+    is_first, is_resumed = not table.snapshot(before=label), run.folder(FEED_CHANGES).exists()
     named = origin if is_first else origin.around(history)
     # This goes first. Saved after a stop, it could leave out a record that the decisions passed over as early.
     run.save(early, named.early(history))
 
-    winners = materialize(named.winners(history))
+    winners = named.winners_to_merge(history)
+    if not is_first:
+        # Their keys are read too, to see which buckets must be opened.
+        winners = materialize(winners)
     telling = ["project_sid", "inspection_type", "lastupdate_dttm", "facilityoi", "createdate_dttm"]
     compared, version = table.with_stored(winners, telling, label, winners), ["lastupdate_dttm", "workhistoryoi"]
     compared = winners_table(run).with_stored(compared, version, label, winners, name="absorbed")
-    planned = run.record(FEED_CHANGES, feed.plan_merge(feed.unabsorbed(compared)))
+    planned = run.record_bucketed(FEED_CHANGES, feed.plan_merge(feed.unabsorbed(compared)), table.next_buckets())
     if not planned.isEmpty():
-        _store_merge(run, origin, planned, as_snapshot=is_first)
+        _store_merge(run, origin, planned, as_snapshot=is_first, is_resumed=is_resumed)
     return planned
 
 

@@ -32,9 +32,10 @@ def send_projects(run: Run, polled: DataFrame, projects: DataFrame, settings: Se
     """Write the outboxes for `projects` and the new rejects among `polled`; returns the recorded calls."""
     calls = run.record(PROJECT_CALLS, delivery.project_calls(projects, run.tables["service_replies"]))
     set_aside = run.recorded_by_all(REJECTED_TASKS, "staging_id bigint")
+    save_lines = partial(run.save, file_format="text", compression=settings.outbox_compression)
     run.side_by_side(
-        lambda: run.save(PROJECT_DOCUMENTS, payloads.project_documents(calls, settings).select("document"), "text"),
-        lambda: run.save(PROJECT_REQUESTS, payloads.project_requests(calls, settings).select("request"), "text"),
+        lambda: save_lines(PROJECT_DOCUMENTS, payloads.project_documents(calls, settings).select("document")),
+        lambda: save_lines(PROJECT_REQUESTS, payloads.project_requests(calls, settings).select("request")),
         lambda: run.save(FAILURE_NOTICES, delivery.failure_notices(calls)),
         lambda: run.save(REJECTED_TASKS, delivery.rejected_tasks(polled).join(set_aside, "staging_id", "left_anti")),
     )
@@ -55,12 +56,23 @@ def send_inspections(
 
     Whatever is to be done `meanwhile` gets those calls, and runs beside the outboxes.
     """
-    calls = run.record(INSPECTION_CALLS, delivery.inspection_calls(feed_rows, run.tables["service_replies"]))
+    return _send_calls(run, _answered(run, feed_rows), settings, *meanwhile)
+
+
+def _answered(run: Run, feed_rows: DataFrame) -> DataFrame:
+    return delivery.inspection_calls(feed_rows, run.tables["service_replies"])
+
+
+def _send_calls(
+    run: Run, calls: DataFrame, settings: Settings, *meanwhile: Callable[[DataFrame], None], by_project: bool = False
+) -> DataFrame:
+    calls = run.record(INSPECTION_CALLS, calls)
     sendable = delivery.as_sendable(calls, settings.city)
+    requests = payloads.routed_requests(sendable)
     failed = calls.where("outcome = 'ERROR'").select("inspectionid", "project_sid", "kind", "message")
     run.side_by_side(
-        lambda: run.save(INSPECTION_DOCUMENTS, payloads.archive_rows(sendable)),
-        lambda: run.save(INSPECTION_REQUESTS, payloads.routed_requests(sendable), "text", ["kind"]),
+        lambda: run.save(INSPECTION_DOCUMENTS, payloads.archive_rows(sendable, by_project)),
+        lambda: run.save(INSPECTION_REQUESTS, requests, "text", ["kind"], settings.outbox_compression),
         lambda: run.save("quarantine/undelivered_inspections", failed),
         *[partial(step, calls) for step in meanwhile],
     )
@@ -69,13 +81,17 @@ def send_inspections(
     return calls
 
 
-def _send_waiting(run: Run, choose: Callable[[DataFrame], DataFrame], settings: Settings) -> DataFrame:
-    """Send what `choose` picks from the waiting feed rows, and list the rest for the next sender."""
+def _send_waiting(
+    run: Run, choose: Callable[[DataFrame], DataFrame], settings: Settings, by_project: bool = False
+) -> DataFrame:
+    """Send the calls that `choose` makes of the waiting feed rows, and list the rest for the next sender."""
     table, label = run.feed(), run.label("sent")
     waiting = table.waiting(before=label)
-    return send_inspections(
-        run, choose(waiting), settings, lambda calls: table.note_waiting(delivery.undelivered(waiting, calls), label)
-    )
+
+    def note_rest(calls: DataFrame) -> None:
+        table.note_waiting(delivery.undelivered(waiting, calls), label)
+
+    return _send_calls(run, choose(waiting), settings, note_rest, by_project=by_project)
 
 
 def _before_poll(run: Run) -> DataFrame:
@@ -90,11 +106,19 @@ def _eligible(run: Run) -> DataFrame:
     return delivery.eligible_rows(run.feed().waiting(), staging_now(run.tables, run.output))
 
 
-def _ship(run: Run, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _ship(run: Run, settings: Settings, notes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Send the due projects and their inspections. The calls of the latter get their `notes`, by `inspectionid`."""
     polled = delivery.poll_tasks(_before_poll(run), settings.due_statuses)
     projects = send_projects(run, polled, delivery.due_projects(polled), settings)
     staging = mark_tasks_sent(run, polled, projects)
-    return projects, _send_waiting(run, lambda waiting: delivery.released_rows(waiting, staging, projects), settings)
+
+    def choose(waiting: DataFrame) -> DataFrame:
+        # Joins by inspection come first, while the rows lie in their buckets. Only the last one moves them.
+        likely = _answered(run, delivery.likely_released(waiting, projects))
+        noted = likely if notes is None else likely.join(notes, "inspectionid", "left")
+        return delivery.released_rows(noted, staging, projects)
+
+    return projects, _send_waiting(run, choose, settings, by_project=True)
 
 
 def inspections_to_send(
@@ -124,7 +148,8 @@ def ship_inspections(
     """Send every eligible inspection by its kind and mark it SENT; failed ones stay eligible."""
     with open_run(spark, source, output_dir, "ship_inspections") as run:
         staging = staging_now(run.tables, run.output)
-        return _send_waiting(run, lambda waiting: delivery.eligible_rows(waiting, staging), settings).selectExpr(
+        calls = _send_waiting(run, lambda waiting: _answered(run, delivery.eligible_rows(waiting, staging)), settings)
+        return calls.selectExpr(
             "inspectionid", "project_sid", "kind", "outcome", "message",
             "if(outcome = 'SENT', 'SENT', feed_status) AS feed_status",
         )
@@ -201,19 +226,19 @@ def feed_incremental_cycle(
         staging, label = run.stored("task_staging"), run.label("requeue")
         waiting = delivery.tasks_with_eligible_rows(run.feed().waiting(run.label("sent")), staging.read(before=label))
         staging.upsert(waiting.withColumn("feed_status", F.lit("UPDATED")), label)
-        log = delivery.delivery_log(*_ship(run, settings))
+        merged = feed.accepted_changes(planned).select("inspectionid", "merge_action")
+        log = delivery.delivery_log(*_ship(run, settings, merged), "merge_action")
 
         was_due = delivery.has_status(*settings.due_statuses, column="old_status")
         project_causes = (
             delivery.poll_tasks(flagged, settings.due_statuses)
-            .groupBy(F.lit("PROJECT").alias("item_kind"), F.col("project_sid").alias("sid"))
+            .groupBy("project_sid")
             .agg(F.when(F.bool_or(was_due), "WAITING").otherwise("FLAGGED").alias("cause"))
         )
-        inspection_causes = feed.accepted_changes(planned).selectExpr(
-            "'INSPECTION' AS item_kind", "inspectionid AS sid", "merge_action AS cause"
-        )
-        return log.join(project_causes.unionByName(inspection_causes), ["item_kind", "sid"], "left").withColumn(
-            "cause", F.expr("coalesce(cause, if(item_kind = 'PROJECT', 'REQUEUED', 'WAITING'))")
+        projects = log.where("item_kind = 'PROJECT'").join(project_causes, "project_sid", "left")
+        inspections, columns = log.where("item_kind = 'INSPECTION'"), log.drop("merge_action").columns
+        return projects.selectExpr(*columns, "coalesce(cause, 'REQUEUED') AS cause").unionByName(
+            inspections.selectExpr(*columns, "coalesce(merge_action, 'WAITING') AS cause")
         )
 
 

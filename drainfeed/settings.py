@@ -20,6 +20,7 @@ class Settings:
         time_zone: the zone in which the customer portal expects its times.
         pending_statuses: call statuses of changes still to be sent; "" stands for null and blank.
         quarantine_files: whether the loads of new history files set a damaged one aside, instead of stopping.
+        outbox_compression: the codec of the JSON lines that the senders write; "none" leaves them plain.
     """
 
     site: int = 58
@@ -36,6 +37,7 @@ class Settings:
     time_zone: str = "America/Denver"
     pending_statuses: tuple[str, ...] = ("",)
     quarantine_files: bool = False
+    outbox_compression: str = "gzip"
 
 
 DEFAULTS = Settings()

@@ -5,17 +5,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drainfeed.functions.identifiers import unpacked_uuid, with_packed, with_unpacked
 from drainfeed.functions.text import normalized
 from drainfeed.operators.keyed import union_all
 from drainfeed.session import task_count
-from drainfeed.sources.folders import Buckets, Folder
-from drainfeed.sources.keyed_table import SNAPSHOT, KeyedTable
-from drainfeed.sources.schemas import FEED, ddl
+from drainfeed.sources.folders import PARQUET_CODEC, Buckets, Folder
+from drainfeed.sources.keyed_table import SNAPSHOT, KeyedTable, Version
+from drainfeed.sources.schemas import FEED, FEED_UUIDS, ddl
+from drainfeed.sources.tables import no_rows
 
 # With more keys than this per bucket, hardly a bucket is without one.
 _LISTED_KEYS_PER_BUCKET = 2
 
 
+def deal_packed(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    """`Buckets.deal` for feed columns whose uuids are packed. They are spelt out again where they arrive."""
+    return with_unpacked(rows.repartition(buckets.count, *map(unpacked_uuid, buckets.key)), *FEED_UUIDS)
+
+
 class BucketedTable(KeyedTable):
     """A keyed table that is joined on its key where it lies. Only the other side and the later changes are shuffled.
 
@@ -49,20 +56,20 @@ class BucketedTable(KeyedTable):
         return found.join(changed, self.key, "left").withColumn(name, F.coalesce("_changed", name)).drop("_changed")
 
     def replace(self, rows: DataFrame, label: str) -> None:
-        super().replace(self._next_buckets().deal(rows), label)
+        super().replace(self._deal(rows), label)
 
     def merge(self, rows: DataFrame, keys: DataFrame, label: str) -> None:
         """Like `upsert`, but write the whole table as a snapshot. `keys` is a cheap source of the keys of `rows`."""
-        buckets, layers = self._next_buckets(), self._layers(self._versions_before(label))
+        buckets, layers = self.next_buckets(), self._layers(self._versions_before(label))
         replaced = union_all(part.select(self.key) for part in [keys, *layers])
-        kept = self._base(label).join(buckets.deal(replaced), self.key, "left_anti")
-        moved = rows.selectExpr(*self.schema)
+        base = self._base(label) if buckets == self._buckets(label) else self._deal(self._base(label))
+        parts = [base.join(buckets.deal(replaced), self.key, "left_anti"), buckets.deal(rows.selectExpr(*self.schema))]
         if layers:
-            moved = moved.unionByName(self._newest(layers).join(keys, self.key, "left_anti"))
-        if buckets == self._buckets(label):
-            super().replace(kept.unionByName(buckets.deal(moved)), label)
-        else:
-            self.replace(kept.unionByName(moved), label)
+            parts.append(self._deal(self._newest(layers).join(keys, self.key, "left_anti")))
+        super().replace(union_all(parts), label)
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        return self.next_buckets().deal(rows)
 
     def _base(self, before: str | None) -> DataFrame:
         if not (buckets := self._buckets(before)):
@@ -74,7 +81,8 @@ class BucketedTable(KeyedTable):
         count = snapshot and self._folder_of(snapshot).bucket_count()
         return Buckets(self.key, count) if count else None
 
-    def _next_buckets(self) -> Buckets:
+    def next_buckets(self) -> Buckets:
+        """The buckets of a snapshot that is written now."""
         last = self._buckets()
         return Buckets(self.key, max(task_count(self.folder.spark), last.count if last else 0))
 
@@ -82,8 +90,9 @@ class BucketedTable(KeyedTable):
         return {}
 
     def _publish_snapshot(self, folder: Folder, rows: DataFrame) -> None:
-        buckets, partitions = self._next_buckets(), self._partitions()
-        folder.publish(rows.withColumns(partitions), partition_by=list(partitions), buckets=buckets)
+        buckets, partitions = self.next_buckets(), self._partitions()
+        rows = rows.withColumns(partitions)
+        folder.publish(rows, partition_by=list(partitions), buckets=buckets, compression=PARQUET_CODEC)
 
 
 class FeedTable(BucketedTable):
@@ -111,19 +120,28 @@ class FeedTable(BucketedTable):
         basis = lists and self._basis(before)
         for at, version in reversed(list(enumerate(versions))):
             if version.content == SNAPSHOT:
-                snapshot = self.folder.spark.read.schema(f"{ddl(FEED)}, status string")
-                known = snapshot.parquet(self._folder_of(version).path).where("coalesce(status, 'NEW') = 'NEW'")
+                known = self._waiting_in(version)
             elif f"{version.label}.{basis}" in lists:
                 known = (self._backlogs / f"{version.label}.{basis}").read(ddl(FEED))
             else:
                 continue
-            return self._overlaid(known.drop("status"), versions[at + 1 :]).where(_status() == "NEW")
+            return self._overlaid(known, versions[at + 1 :]).where(_status() == "NEW")
         return self.read(before).where(_status() == "NEW")
 
     def note_waiting(self, rows: DataFrame, label: str) -> None:
         """List `rows` as all that are NEW once the write `label` is done."""
         if basis := self._basis(label):
-            (self._backlogs / f"{label}.{basis}").publish(rows.selectExpr(*FEED))
+            (self._backlogs / f"{label}.{basis}").publish(rows.selectExpr(*FEED), compression=PARQUET_CODEC)
+
+    def _waiting_in(self, snapshot: Version) -> DataFrame:
+        folder = self._folder_of(snapshot)
+        if not (count := folder.bucket_count()):
+            return folder.read(ddl(FEED))
+        new = folder / "status=NEW"
+        return new.read_bucketed(ddl(FEED), Buckets(self.key, count)) if new.exists() else no_rows(folder.spark, FEED)
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        return deal_packed(with_packed(rows, *FEED_UUIDS), self.next_buckets())
 
     def _basis(self, before: str | None) -> str | None:
         return SNAPSHOT if self.snapshot(before) else self._start_fingerprint()

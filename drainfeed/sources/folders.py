@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 _BUCKET_MARKER = "_buckets-"
 
+# Uuids are much of what the jobs store, and do not shrink under Spark's default.
+PARQUET_CODEC = "zstd"
+
 # The folders that `materialize` has made in the innermost `scratch_scope`.
 _made_in_scope: ContextVar[list["Folder"]] = ContextVar("made_in_scope")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drainfeed.operators.keyed import first_per_key, union_all
-from drainfeed.sources.folders import Folder
+from drainfeed.sources.folders import PARQUET_CODEC, Folder
 from drainfeed.sources.schemas import Schema, ddl
 from drainfeed.sources.tables import no_rows
 
@@ -95,10 +95,10 @@ class KeyedTable:
             if content == SNAPSHOT:
                 self._publish_snapshot(folder, rows)
             else:
-                folder.publish(rows)
+                folder.publish(rows, compression=PARQUET_CODEC)
 
     def _publish_snapshot(self, folder: Folder, rows: DataFrame) -> None:
-        folder.publish(rows)
+        folder.publish(rows, compression=PARQUET_CODEC)
 
     def _folder_of(self, version: Version) -> Folder:
         return self.folder / ".".join(version)

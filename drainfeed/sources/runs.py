@@ -16,9 +16,9 @@ from drainfeed.operators.keyed import first_per_key
 from drainfeed.session import side_by_side
 from drainfeed.sources.bucketed import FeedTable
 from drainfeed.sources.files import FILE_KEY, FILES, bad_files, file_contents, file_key, paths_of, read_files
-from drainfeed.sources.folders import Folder, materialize, scratch_folder, scratch_scope
+from drainfeed.sources.folders import PARQUET_CODEC, Buckets, Folder, materialize, scratch_folder, scratch_scope
 from drainfeed.sources.keyed_table import KeyedTable
-from drainfeed.sources.schemas import POLLED_TABLES, TABLE_KEYS, TABLES
+from drainfeed.sources.schemas import POLLED_TABLES, TABLE_KEYS, TABLES, ddl
 from drainfeed.sources.tables import Source, SourceError, Tables, no_rows
 
 SOURCE_EDITS = "journal/source_edits"
@@ -121,15 +121,29 @@ class Run:
         return self.output / dataset / f"run={self.name}" / f"batch={self.batch}"
 
     def save(
-        self, dataset: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        dataset: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        compression: str | None = None,
     ) -> None:
-        self.folder(dataset).publish(rows, file_format, partition_by)
+        compression = compression or (PARQUET_CODEC if file_format == "parquet" else "none")
+        self.folder(dataset).publish(rows, file_format, partition_by, compression=compression)
 
     def record(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Save `rows` and return what is saved, which after a restart is the first attempt's rows."""
         self.save(dataset, rows)
         return self.folder(dataset).read(rows.schema)
 
+    def record_bucketed(self, dataset: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """Like `record`, for rows that are then joined, where they lie, to a table with these `buckets`."""
+        folder = self.folder(dataset)
+        folder.publish(buckets.deal(rows), buckets=buckets, compression=PARQUET_CODEC)
+        if count := folder.bucket_count():
+            return folder.read_bucketed(ddl(dict(rows.dtypes)), Buckets(buckets.key, count))
+        return folder.read(rows.schema)
+
     def recorded_by_all(self, dataset: str, schema: str, where: Callable[[str], bool] = lambda run: True) -> DataFrame:
         """The given columns of what all runs and streams have recorded up to now, or those `where` the name fits."""
         runs = self.output / dataset

@@ -26,6 +26,8 @@ FEED = _columns("""
     createdate_dttm timestamp_ntz, lastupdate_dttm timestamp_ntz, feed_status string
 """)
 
+FEED_UUIDS = ("inspectionid", "project_sid", "work_order_uuid")
+
 VIEW = _columns("""
     work_orders_number string, work_order_task_title string, asset_number string,
     additional_information string, facilityoi bigint, facility_id string, facility_type int,
