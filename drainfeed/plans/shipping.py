@@ -199,12 +199,14 @@ def feed_full_cycle(
         flag_outstanding_tasks(run)
         _, inspections = _ship(run, settings)
         merged = feed.accepted_changes(planned).select("inspectionid", "merge_action")
+        # Sending changes nothing but statuses, and before it the feed lies in the same buckets as the changes.
         return (
-            run.stored("inspection_feed")
-            .read()
+            run.feed()
+            .read(before=run.label("sent"))
             .join(merged, "inspectionid", "left")
             .join(inspections.select("inspectionid", "outcome"), "inspectionid", "left")
             .fillna({"merge_action": "KEPT"})
+            .withColumn("feed_status", F.expr("if(outcome = 'SENT', 'SENT', feed_status)"))
             .select("inspectionid", "project_sid", "inspection_type", "merge_action", "outcome", "feed_status")
         )
 

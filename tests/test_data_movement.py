@@ -89,3 +89,18 @@ def test_outboxes_can_be_left_plain(spark, tmp_path, output):
     source = town(tmp_path, task_staging=[{"staging_id": 1, "task_uuid": bare(200), "feed_status": "NEW"}])
     shipping.ship_projects(spark, source, output, Settings(outbox_compression="none"))
     assert OTHER_PROJECT in "".join(file.read_text() for file in Path(output, "outbox").rglob("part-*"))
+
+
+def test_the_full_cycle_reports_without_shuffling_the_feed(spark, source, output):
+    with watched(spark):
+        fates = shipping.feed_full_cycle(spark, source, output)
+        assert shuffles(steps_of(fates), "project_sid") == shuffles(steps_of(fates), "merge_action") == 0
+    assert_same_rows(
+        fates,
+        [
+            (uuid(1), PROJECT, "OLD", "UPDATED", "ERROR", "NEW"),
+            (uuid(2), OTHER_PROJECT, "OLD", "KEPT", None, "SENT"),
+            (uuid(3), PROJECT, "OLD", "KEPT", None, "SENT"),
+            (uuid(4), PROJECT, "LACP", "INSERTED", "SENT", "SENT"),
+        ],
+    )
