@@ -20,7 +20,7 @@ from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_prof
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
 from drainfeed.settings import Settings
 from drainfeed.sources.bucketed import deal_packed
-from drainfeed.sources.folders import Buckets, materialize
+from drainfeed.sources.folders import Buckets
 from drainfeed.sources.ranges import narrowed
 from drainfeed.sources.schemas import CONTEXT_TABLES, DETAIL_TABLES, FEED, FEED_BYTE_LIMITS, FEED_UUIDS
 from drainfeed.sources.tables import Tables
@@ -145,7 +145,8 @@ class FeedSource:
         self._tables = tables.open_together(*context, *DETAIL_TABLES, "code_maps")
         self._settings, self._all_sites = settings, all_sites
         self._kinds = with_first_kind(tables["facilities"], settings.kind_priority)
-        self.tasks = _site_tasks(tables, None if all_sites else settings.site)
+        self._site = None if all_sites else settings.site
+        self.tasks = _site_tasks(tables, self._site)
 
     def around(self, history: DataFrame) -> "FeedSource":
         """The same for these `history` rows, reading tasks, orders and facilities only near those that they name."""
@@ -184,15 +185,17 @@ class FeedSource:
         return bucketed_feed_rows(records, self.cleaned(self.tasks), _feed_facilities(self._kinds, details), buckets)
 
     def rows_of_few(self, records: DataFrame) -> DataFrame:
-        """The `feed_rows` of stored `records`, for which no other task is cleaned and no other facility described.
+        """The `feed_rows` of stored `records`, for which few other tasks are cleaned and no other facility described.
 
         Descriptions and detail records are read only near those of the records.
         """
         near = self.around(records.withColumnRenamed("facilityoi", "facility_oi"))
-        tasks = near.tasks.join(records.select("wotask_oi").distinct(), "wotask_oi", "left_semi")
-        kinds = materialize(near._kinds.join(records.select("facilityoi").distinct(), "facilityoi", "left_semi"))
+        named = roughly_among(near._tables["work_tasks"], ["workordertaskoi"], records.select("wotask_oi"))
+        tasks = _site_tasks(near._tables.with_table("work_tasks", named), self._site)
+        kinds = with_membership(near._kinds, "facilityoi", records, "facilityoi", is_named=F.lit(True))
+        kinds = kinds.where("is_named").drop("is_named")
         details = detail_records(narrowed(self._tables, detail_keys(kinds)), KINDS)
-        details = attach(details, kinds.select(RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
+        details = roughly_among(details, RECORD_KEY, kinds.select(RECORD_KEY))
         return feed_rows(records, self.cleaned(tasks), _feed_facilities(kinds, details))
 
     def early(self, history: DataFrame) -> DataFrame:

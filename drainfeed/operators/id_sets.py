@@ -41,6 +41,18 @@ def roughly_among(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFram
 
     This thins wide rows out ahead of the shuffle of an exact join, and does not move them itself.
     """
+    return _join_hashes(rows, key, wanted, "left_semi")
+
+
+def without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """An anti join on the columns of `dropped`. Only rows that share a hash with one by chance are shuffled whole."""
+    key = dropped.columns
+    hit, missed = (_join_hashes(rows, key, dropped, how) for how in ("left_semi", "left_anti"))
+    by_chance = roughly_among(hit, key, hit.select(key).join(dropped, key, "left_anti"))
+    return missed.unionByName(by_chance.join(dropped, key, "left_anti"))
+
+
+def _join_hashes(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame, how: str) -> DataFrame:
     own, other = (F.shiftrightunsigned(F.xxhash64(*columns), 64 - HASH_BITS) for columns in (key, wanted.columns))
     words = wanted.groupBy(_word(other).alias("_word")).agg(F.bit_or(_bit(other)).alias("_bits"))
-    return rows.join(F.broadcast(words), (_word(own) == F.col("_word")) & _has("_bits", own), "left_semi")
+    return rows.join(F.broadcast(words), (_word(own) == F.col("_word")) & _has("_bits", own), how)

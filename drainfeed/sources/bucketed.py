@@ -95,6 +95,19 @@ class BucketedTable(KeyedTable):
         folder.publish(rows, partition_by=list(partitions), buckets=buckets, compression=PARQUET_CODEC)
 
 
+class FullyBucketedTable(BucketedTable):
+    """A table whose changes are bucketed too, for one that is looked up after every write."""
+
+    def _publish_changes(self, folder: Folder, rows: DataFrame) -> None:
+        buckets = self._buckets() or self.next_buckets()
+        folder.publish(buckets.deal(rows), buckets=buckets, compression=PARQUET_CODEC)
+
+    def _rows(self, version: Version) -> DataFrame:
+        folder = self._folder_of(version)
+        count = folder.bucket_count()
+        return folder.read_bucketed(ddl(self.schema), Buckets(self.key, count)) if count else super()._rows(version)
+
+
 class FeedTable(BucketedTable):
     """The stored feed, in which a sender finds the NEW rows without opening a file of delivered ones.
 

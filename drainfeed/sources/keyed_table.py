@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drainfeed.operators.id_sets import without_keys
 from drainfeed.operators.keyed import first_per_key, union_all
 from drainfeed.sources.folders import PARQUET_CODEC, Folder
 from drainfeed.sources.schemas import Schema, ddl
@@ -60,6 +61,25 @@ class KeyedTable:
         """The current rows, or those just before the first write whose label starts with `before`."""
         return self._overlaid(self._base(before), self._versions_before(before))
 
+    def read_in_place(self, lists: Folder) -> DataFrame:
+        """The current rows, for wide changes that seldom replace each other.
+
+        Only their keys are ranked. The outdated ones of each layer are listed once, in `lists`, and the layer is
+        shuffled only if its list is too large to broadcast.
+        """
+        versions = self.versions()
+        if len(layers := self._layers(versions)) < 2:
+            return self.read()
+        keys = union_all(layer.select(*self.key, F.lit(n).alias("layer")) for n, layer in enumerate(layers))
+        ranked = keys.withColumn("_newest", F.max("layer").over(Window.partitionBy(*self.key)))
+        outdated = lists / ".".join(versions[-1])
+        replaced = ranked.where("layer < _newest").drop("_newest")
+        outdated.publish(replaced, partition_by=["layer"], compression=PARQUET_CODEC)
+        for name in outdated.names():
+            n = int(name.removeprefix("layer="))
+            layers[n] = layers[n].join((outdated / name).read(keys.drop("layer").schema), self.key, "left_anti")
+        return union_all([without_keys(self._base(None), keys.drop("layer")), *layers])
+
     def keys_written(self, where: Callable[[str], bool]) -> DataFrame:
         """The keys in the folders `where` the label fits, each as often as it is there."""
         names = [".".join(version) for version in self.versions() if where(version.label)]
@@ -95,7 +115,10 @@ class KeyedTable:
             if content == SNAPSHOT:
                 self._publish_snapshot(folder, rows)
             else:
-                folder.publish(rows, compression=PARQUET_CODEC)
+                self._publish_changes(folder, rows)
+
+    def _publish_changes(self, folder: Folder, rows: DataFrame) -> None:
+        folder.publish(rows, compression=PARQUET_CODEC)
 
     def _publish_snapshot(self, folder: Folder, rows: DataFrame) -> None:
         folder.publish(rows, compression=PARQUET_CODEC)

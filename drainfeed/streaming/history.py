@@ -13,7 +13,7 @@ from drainfeed.operators.inspections import join_history, task_profiles
 from drainfeed.operators.keyed import union_all
 from drainfeed.plans.feed import FEED_CHANGES, ID_CONFLICTS, flag_tasks, winners_table
 from drainfeed.settings import DEFAULTS, Settings
-from drainfeed.sources.bucketed import BucketedTable
+from drainfeed.sources.bucketed import FullyBucketedTable
 from drainfeed.sources.folders import materialize, scratch_scope
 from drainfeed.sources.prepared import PreparedTable
 from drainfeed.sources.runs import Run, open_run
@@ -23,6 +23,7 @@ from drainfeed.streaming.redelivery import without_redeliveries
 from drainfeed.streaming.runner import DEFAULT_BATCHES, drain, read_stream, result_table
 
 WAITING_RECORDS = "journal/waiting_stream_records"
+OUTDATED_ROWS = "journal/outdated_feed_rows"
 
 # What the stream knows of an inspection: how the starting feed held it, its best record so far, and whether a
 # record has replaced the starting row.
@@ -85,13 +86,13 @@ def stream_feed_upsert(
     with open_run(spark, source, output_dir, "stream_feed_upsert") as run:
         table, origin = run.feed(), feed.FeedSource(run.tables, settings, whole_history=False)
         starting_feed = table.read(before=f"{run.job}.")
-        standing = BucketedTable(run.output / "tables" / run.job, ["inspectionid"], _STANDING)
+        standing = FullyBucketedTable(run.output / "tables" / run.job, ["inspectionid"], _STANDING)
         lookups = cache(lambda: _prepared_lookups(run, origin, settings))
 
         def decide(batch: Run, history: DataFrame, winners: DataFrame) -> DataFrame:
             known = list(_STANDING)[1:]
             compared = standing.with_stored(winners, known, batch.label("merge"), feed.identified(history))
-            return batch.record(FEED_CHANGES, _plan_batch(compared))
+            return batch.record_bucketed(FEED_CHANGES, _plan_batch(compared), standing.next_buckets())
 
         def apply(batch: Run, planned: DataFrame, rows: DataFrame) -> None:
             undone = feed.conflicting_changes(planned).where("was_updated")
@@ -100,32 +101,32 @@ def stream_feed_upsert(
                 rows = rows.unionByName(starting_feed.join(undone, "inspectionid", "left_semi"))
             table.upsert(rows, batch.label("merge"))
 
-        def store(batch: Run, planned: DataFrame, widen: Callable[[DataFrame], DataFrame]) -> None:
+        def store(batch: Run, planned: DataFrame, widen: Callable[[DataFrame], DataFrame], is_resumed: bool) -> None:
             batch.side_by_side(
-                lambda: apply(batch, planned, widen(feed.accepted_changes(planned))),
+                lambda: apply(batch, planned, widen(feed.records_to_widen(planned, is_resumed))),
                 lambda: standing.upsert(_new_standing(planned), batch.label("merge")),
                 lambda: batch.save(ID_CONFLICTS, feed.conflicting_changes(planned)),
             )
 
         @scratch_scope()
         def merge_prepared(batch: Run, history: DataFrame) -> None:
-            tasks, facilities = lookups()
+            (tasks, facilities), is_resumed = lookups(), batch.folder(FEED_CHANGES).exists()
             named = tasks.around(history.select("wotask_oi")), facilities.around(history.select("facility_oi"))
             planned, cleaned = batch.side_by_side(
                 lambda: decide(batch, history, feed.winning_records(history, *named)),
                 lambda: materialize(origin.cleaned(tasks.exactly(history.select("wotask_oi")))),
             )
             described = facilities.around(planned.select("facilityoi"))
-            store(batch, planned, lambda records: feed.feed_rows(records, cleaned, described))
+            store(batch, planned, lambda records: feed.feed_rows(records, cleaned, described), is_resumed)
 
         @scratch_scope()
         def merge_live(batch: Run, arrived: DataFrame) -> None:
             early, columns = f"{WAITING_RECORDS}/site={settings.site}", TABLES["work_history"]
             history = arrived.select(*columns).unionByName(batch.recorded_by_last_batch(early, ddl(columns)))
-            named = origin.around(history)
+            named, is_resumed = origin.around(history), batch.folder(FEED_CHANGES).exists()
             # This goes first. Saved after a stop, it could leave out a record that the decisions passed over as early.
             batch.save(early, named.early(history))
-            store(batch, decide(batch, history, named.winners(history)), origin.rows_of_few)
+            store(batch, decide(batch, history, named.winners_to_merge(history)), origin.rows_of_few, is_resumed)
 
         at_start = union_all([no_rows(spark, _STANDING), feed.stored_identities(starting_feed)])
         merge, preparations = (merge_live, []) if live_lookups else (merge_prepared, [lookups])
@@ -140,7 +141,7 @@ def stream_feed_upsert(
                 lambda: flag_tasks(run, planned, "flag"),
                 lambda: winners.upsert(feed.last_records(feed.accepted_changes(planned)), run.label("merge")),
             )
-        return table.read()
+        return table.read_in_place(run.output / OUTDATED_ROWS)
 
 
 def stream_feed_live(

@@ -8,7 +8,7 @@ from contextvars import copy_context
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from drainfeed.sources.folders import Folder
+from drainfeed.sources.folders import PARQUET_CODEC, Folder
 from drainfeed.sources.keyed_table import KeyedTable
 from drainfeed.sources.runs import SOURCE_EDITS, Run, seen_staging
 from drainfeed.sources.schemas import TABLES, Schema, ddl
@@ -45,7 +45,7 @@ def _inbox(run: Run, table: str) -> Folder:
 
 def _deliver(rows: DataFrame, count: int, delivery: Folder, pieces: int) -> None:
     if count:
-        delivery.publish(rows, maxRecordsPerFile=math.ceil(count / pieces))
+        delivery.publish(rows, maxRecordsPerFile=math.ceil(count / pieces), compression=PARQUET_CODEC)
 
 
 def _inbox_stream(inbox: Folder, table: str, batches: int) -> DataFrame:

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from drainfeed.functions.identifiers import with_packed, with_unpacked
-from drainfeed.operators.id_sets import roughly_among, with_membership
-from drainfeed.plans import shipping
+from drainfeed.operators.id_sets import roughly_among, with_membership, without_keys
+from drainfeed.plans import feed, shipping
 from drainfeed.settings import Settings
 from drainfeed.sources.folders import Folder
-from tests.support import assert_same_rows, bare, session_settings, uuid, written_lines
+from drainfeed.streaming.history import stream_feed_live
+from tests.support import assert_same_rows, bare, session_settings, uuid, write_rows, written_lines
 from tests.town import OTHER_PROJECT, PROJECT, record, town
 
 
@@ -104,3 +105,23 @@ def test_the_full_cycle_reports_without_shuffling_the_feed(spark, source, output
             (uuid(4), PROJECT, "LACP", "INSERTED", "SENT", "SENT"),
         ],
     )
+
+
+def deliver(folder: Path, *files: list[dict]) -> str:
+    for number, records in enumerate(files):
+        write_rows(folder / "work_history.parquet" / f"{number}.parquet", "work_history", records)
+    return town(folder)
+
+
+def test_rows_are_dropped_exactly_however_many_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr("drainfeed.operators.id_sets.HASH_BITS", 7)
+    rows = spark.range(-1, 300).selectExpr("nullif(id, -1) AS id")
+    assert_same_rows(without_keys(rows, rows.where("id IS NULL OR id < 100")), [[n] for n in [None, *range(100, 300)]])
+
+
+def test_the_live_stream_shuffles_neither_its_stored_rows_nor_what_it_knows_of_them(spark, tmp_path, output):
+    source = deliver(tmp_path, [record(1, 1), record(4, 4)], [record(5, 4, facility=2, day=2), record(6, 6)])
+    with watched(spark, "feed_changes") as steps:
+        result = stream_feed_live(spark, source, output)
+    assert shuffles(steps, "_changed") == shuffles(steps_of(result), "street") == 0
+    assert_same_rows(result, feed.feed_upsert(spark, source))
