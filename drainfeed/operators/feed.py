@@ -167,6 +167,11 @@ class FeedSource:
         """The feed columns that come from the facility, by `facilityoi`."""
         return _feed_facilities(self._kinds, detail_records(self._tables, KINDS))
 
+    def described_facilities(self) -> DataFrame:
+        """`facilities`, with the detail records that describe none of them dropped ahead of the shuffles."""
+        details = roughly_among(detail_records(self._tables, KINDS), RECORD_KEY, self._kinds.select(RECORD_KEY))
+        return _feed_facilities(self._kinds, details)
+
     def winners(self, history: DataFrame | None = None) -> DataFrame:
         """The `winning_records` among `history`, by default the whole of it."""
         return winning_records(self._tables["work_history"] if history is None else history, self.tasks, self._kinds)
@@ -181,8 +186,7 @@ class FeedSource:
 
     def bucketed_rows(self, records: DataFrame, buckets: Buckets) -> DataFrame:
         """The `bucketed_feed_rows` of stored `records` that cover much of the history."""
-        details = roughly_among(detail_records(self._tables, KINDS), RECORD_KEY, self._kinds.select(RECORD_KEY))
-        return bucketed_feed_rows(records, self.cleaned(self.tasks), _feed_facilities(self._kinds, details), buckets)
+        return bucketed_feed_rows(records, self.cleaned(self.tasks), self.described_facilities(), buckets)
 
     def rows_of_few(self, records: DataFrame) -> DataFrame:
         """The `feed_rows` of stored `records`, for which few other tasks are cleaned and no other facility described.

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drainfeed.sources.folders import Folder
+from drainfeed.sources.folders import PARQUET_CODEC, Folder
 
 # A slice covers so many consecutive ids, or more where the table would otherwise have over so many slices.
 IDS_PER_SLICE, MAX_SLICES = 4096, 1 << 14
@@ -25,7 +25,7 @@ class PreparedTable:
         (layout,) = folder.names() or [self._layout_for(row_count())]
         self._width, self._slices = map(int, layout.split("x"))
         sliced = rows.withColumn("slice", self._slice()).hint("rebalance", "slice")
-        (folder / layout).publish(sliced, partition_by=["slice"])
+        (folder / layout).publish(sliced, partition_by=["slice"], compression=PARQUET_CODEC)
         self._rows = folder.spark.read.schema(sliced.schema).parquet((folder / layout).path)
 
     @staticmethod

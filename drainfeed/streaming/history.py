@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from drainfeed.functions.identifiers import canonical_uuid
 from drainfeed.operators import feed
 from drainfeed.operators.facilities import with_each_kind
+from drainfeed.operators.id_sets import roughly_among
 from drainfeed.operators.inspections import join_history, task_profiles
 from drainfeed.operators.keyed import union_all
 from drainfeed.plans.feed import FEED_CHANGES, ID_CONFLICTS, flag_tasks, winners_table
@@ -60,7 +61,7 @@ def _prepared_lookups(run: Run, origin: feed.FeedSource, settings: Settings) ->
     details = [*DETAIL_TABLES, "code_maps"]
     return run.side_by_side(
         lambda: prepare("wotask_oi", origin.tasks, settings.site, "work_tasks", "work_orders"),
-        lambda: prepare("facilityoi", origin.facilities, settings.kind_priority, "facilities", *details),
+        lambda: prepare("facilityoi", origin.described_facilities(), settings.kind_priority, "facilities", *details),
     )
 
 
@@ -113,10 +114,11 @@ def stream_feed_upsert(
             (tasks, facilities), is_resumed = lookups(), batch.folder(FEED_CHANGES).exists()
             named = tasks.around(history.select("wotask_oi")), facilities.around(history.select("facility_oi"))
             planned, cleaned = batch.side_by_side(
-                lambda: decide(batch, history, feed.winning_records(history, *named)),
+                lambda: decide(batch, history, feed.winners_to_merge(history, *named)),
                 lambda: materialize(origin.cleaned(tasks.exactly(history.select("wotask_oi")))),
             )
-            described = facilities.around(planned.select("facilityoi"))
+            inspected = planned.select("facilityoi")
+            described = roughly_among(facilities.around(inspected), ["facilityoi"], inspected)
             store(batch, planned, lambda records: feed.feed_rows(records, cleaned, described), is_resumed)
 
         @scratch_scope()

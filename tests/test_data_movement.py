@@ -12,9 +12,9 @@ from drainfeed.operators.id_sets import roughly_among, with_membership, without_
 from drainfeed.plans import feed, shipping
 from drainfeed.settings import Settings
 from drainfeed.sources.folders import Folder
-from drainfeed.streaming.history import stream_feed_live
+from drainfeed.streaming.history import stream_feed_live, stream_feed_upsert
 from tests.support import assert_same_rows, bare, session_settings, uuid, write_rows, written_lines
-from tests.town import OTHER_PROJECT, PROJECT, record, town
+from tests.town import OTHER_PROJECT, PROJECT, record, summary, town
 
 
 def nodes(plan) -> list[tuple[str, set[str]]]:
@@ -125,3 +125,10 @@ def test_the_live_stream_shuffles_neither_its_stored_rows_nor_what_it_knows_of_t
         result = stream_feed_live(spark, source, output)
     assert shuffles(steps, "_changed") == shuffles(steps_of(result), "street") == 0
     assert_same_rows(result, feed.feed_upsert(spark, source))
+
+
+def test_the_prepared_stream_decides_a_batch_without_shuffling_the_facilities(spark, tmp_path, output):
+    with watched(spark, "feed_changes") as steps:
+        result = stream_feed_upsert(spark, deliver(tmp_path, [record(4, 4, facility=2)]), output)
+    assert shuffles(steps, "facilityoi") == shuffles(steps, "facilityoi", "inspectionid") == 1
+    assert summary(result)[uuid(4)] == (PROJECT, "LACP", "U2", "NEW")
