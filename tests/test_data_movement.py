@@ -13,7 +13,7 @@ from drainfeed.plans import feed, shipping
 from drainfeed.settings import Settings
 from drainfeed.sources.folders import Folder
 from drainfeed.streaming.history import stream_feed_live, stream_feed_upsert
-from tests.support import assert_same_rows, bare, session_settings, uuid, write_rows, written_lines
+from tests.support import assert_same_rows, bare, session_settings, uuid, write_rows, written, written_lines
 from tests.town import OTHER_PROJECT, PROJECT, record, summary, town
 
 
@@ -132,3 +132,14 @@ def test_the_prepared_stream_decides_a_batch_without_shuffling_the_facilities(sp
         result = stream_feed_upsert(spark, deliver(tmp_path, [record(4, 4, facility=2)]), output)
     assert shuffles(steps, "facilityoi") == shuffles(steps, "facilityoi", "inspectionid") == 1
     assert summary(result)[uuid(4)] == (PROJECT, "LACP", "U2", "NEW")
+
+
+def test_the_intake_finds_early_records_without_shuffling_the_history(spark, tmp_path, output):
+    deliver(tmp_path, [record(4, 4), record(5, 5, task=-1), record(6, 6, facility=20_000)])
+    tasks = [{"workordertaskoi": n, "workorder_oi": 1, "task_uuid": uuid(n)} for n in range(20_000)]
+    source = town(tmp_path, work_tasks=tasks, facilities=[{"facilityoi": n, "facilitytype": 1} for n in range(20_000)])
+    with watched(spark, feed.EARLY_RECORDS, broadcast="8k") as steps:
+        assert feed.take_in_history_files(spark, source, output).first().inserted_rows == 1
+    # This one drops the copies among the early records.
+    assert shuffles(steps, "dr_uuid") == 1
+    assert_same_rows(written(spark, output, feed.EARLY_RECORDS).select("workhistoryoi"), [[5], [6]])
