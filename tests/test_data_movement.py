@@ -143,3 +143,10 @@ def test_the_intake_finds_early_records_without_shuffling_the_history(spark, tmp
     # This one drops the copies among the early records.
     assert shuffles(steps, "dr_uuid") == 1
     assert_same_rows(written(spark, output, feed.EARLY_RECORDS).select("workhistoryoi"), [[5], [6]])
+
+
+def test_a_first_load_of_files_ranks_and_compares_its_records_after_one_shuffle(spark, tmp_path, output):
+    with watched(spark, feed.FEED_CHANGES) as steps:
+        ledger = feed.load_history_files(spark, deliver(tmp_path, [record(4, 4), record(5, 4, day=2)]), output)
+    assert ledger.collect() == [(1, "0.parquet", 2, 1, 0, 0)]
+    assert [name for name, _ in steps].count("Window") == shuffles(steps, "workhistoryoi", "project_sid") == 1
