@@ -150,3 +150,9 @@ def test_a_first_load_of_files_ranks_and_compares_its_records_after_one_shuffle(
         ledger = feed.load_history_files(spark, deliver(tmp_path, [record(4, 4), record(5, 4, day=2)]), output)
     assert ledger.collect() == [(1, "0.parquet", 2, 1, 0, 0)]
     assert [name for name, _ in steps].count("Window") == shuffles(steps, "workhistoryoi", "project_sid") == 1
+
+
+def test_a_merge_of_all_sites_shuffles_the_starting_feed_once(spark, source, output):
+    with watched(spark) as steps:
+        assert feed.feed_upsert_all_sites(spark, source, output).count() == 4
+    assert shuffles(steps, "street", "additional_information") == 1
