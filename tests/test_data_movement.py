@@ -156,3 +156,10 @@ def test_a_merge_of_all_sites_shuffles_the_starting_feed_once(spark, source, out
     with watched(spark) as steps:
         assert feed.feed_upsert_all_sites(spark, source, output).count() == 4
     assert shuffles(steps, "street", "additional_information") == 1
+
+
+def test_the_catch_up_stores_its_winners_without_a_shuffle(spark, source, output):
+    with watched(spark, "tables/feed_winners") as steps:
+        done = feed.feed_catch_up(spark, source, output)
+    assert done.select("inspectionid", "merge_action").collect() == [(uuid(4), "INSERTED")]
+    assert steps and shuffles(steps) == 0
