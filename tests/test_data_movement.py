@@ -13,7 +13,17 @@ from drainfeed.plans import feed, shipping
 from drainfeed.settings import Settings
 from drainfeed.sources.folders import Folder
 from drainfeed.streaming.history import stream_feed_live, stream_feed_upsert
-from tests.support import assert_same_rows, bare, session_settings, uuid, write_rows, written, written_lines
+from tests.support import (
+    assert_same_rows,
+    bare,
+    session_settings,
+    stopped_after,
+    uuid,
+    write_rows,
+    write_source,
+    written,
+    written_lines,
+)
 from tests.town import OTHER_PROJECT, PROJECT, record, summary, town
 
 
@@ -163,3 +173,12 @@ def test_the_catch_up_stores_its_winners_without_a_shuffle(spark, source, output
         done = feed.feed_catch_up(spark, source, output)
     assert done.select("inspectionid", "merge_action").collect() == [(uuid(4), "INSERTED")]
     assert steps and shuffles(steps) == 0
+
+
+def test_a_resumed_merge_keeps_its_projects_and_leaves_its_records_in_their_buckets(spark, tmp_path, source, output):
+    with stopped_after("feed_changes"):
+        feed.feed_upsert(spark, source, output)
+    write_source(tmp_path, work_tasks=[{"workordertaskoi": 1, "workorder_oi": 1, "task_uuid": uuid(300)}])
+    with watched(spark, "tables/inspection_feed") as steps:
+        assert summary(feed.feed_upsert(spark, source, output))[uuid(4)] == (PROJECT, "LACP", "U2", "NEW")
+    assert shuffles(steps, "wotask_oi", "lastupdate_dttm") == 0
