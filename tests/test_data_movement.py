@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,9 @@ def test_a_resumed_merge_keeps_its_projects_and_leaves_its_records_in_their_buck
     with watched(spark, "tables/inspection_feed") as steps:
         assert summary(feed.feed_upsert(spark, source, output))[uuid(4)] == (PROJECT, "LACP", "U2", "NEW")
     assert shuffles(steps, "wotask_oi", "lastupdate_dttm") == 0
+
+
+def test_flagging_tasks_stores_tables_and_journals_compressed(spark, source, output):
+    assert feed.task_status_flip(spark, source, output).where("flipped").count() == 1
+    footers = [pq.read_metadata(file) for file in Path(output).rglob("part-*.parquet")]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
