@@ -18,6 +18,7 @@ from drainfeed.sources.schemas import FEED, TABLES, ddl
 from drainfeed.sources.tables import Source, Tables, named_faults, no_rows
 
 FEED_CHANGES = "journal/feed_changes"
+BACKFILL_ROWS = "journal/backfill_rows"
 CONSUMED_FILES = "journal/consumed_files"
 EARLY_RECORDS = "journal/early_records"
 DELIVERY_LEDGER = "journal/delivery_ledger"
@@ -306,16 +307,16 @@ def feed_backfill(
         if not table.read(before=label).isEmpty():
             raise ConstraintError(f"the feed in {table.folder.path} is not empty; use feed_upsert instead")
         origin = feed.FeedSource(run.tables, settings)
-        winners = origin.winners()
-        measured = origin.rows(winners, "workhistoryoi", "wotask_oi")
-        checked = run.record(
-            "journal/backfill", measured.select(*winners.columns, feed.oversized_columns().alias("oversized_columns"))
-        )
+        winners = origin.winners_to_merge(run.tables["work_history"])
+        # The rows are recorded whole, which costs far less than joining them together a second time.
+        measured = origin.rows(winners.drop("project_sid"), "workhistoryoi", "wotask_oi")
+        checked = run.record(BACKFILL_ROWS, measured.withColumn("oversized_columns", feed.oversized_columns()))
+        oversized = checked.where("oversized_columns <> ''").select(*winners.columns, "oversized_columns")
         if not feed.duplicate_keys(checked, ["inspectionid"]).isEmpty():
             raise ConstraintError("the rows to load repeat an inspectionid")
         _, rejected = run.side_by_side(
-            lambda: table.replace(origin.rows(checked.where("oversized_columns = ''")), label),
-            lambda: run.record("quarantine/oversized_rows", checked.where("oversized_columns <> ''")),
+            lambda: table.replace(checked.where("oversized_columns = ''"), label),
+            lambda: run.record("quarantine/oversized_rows", oversized),
         )
         stored = union_all([table.read(), rejected]).withColumn("loaded", F.isnull("oversized_columns"))
         return stored.groupBy(month_label("createdate_dttm").alias("created_month"), "inspection_type").agg(

@@ -189,3 +189,10 @@ def test_flagging_tasks_stores_tables_and_journals_compressed(spark, source, out
     assert feed.task_status_flip(spark, source, output).where("flipped").count() == 1
     footers = [pq.read_metadata(file) for file in Path(output).rglob("part-*.parquet")]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_the_backfill_assembles_its_rows_once(spark, source, output):
+    with watched(spark) as steps:
+        manifest = feed.feed_backfill(spark, source, output)
+    assert_same_rows(manifest, [("unknown", "MACP", 2, 0, 1), ("unknown", "LACP", 1, 0, 1)])
+    assert shuffles(steps, "wotask_oi", "street") == 1
