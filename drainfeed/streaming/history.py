@@ -99,7 +99,8 @@ def stream_feed_upsert(
             undone = feed.conflicting_changes(planned).where("was_updated")
             # This is rare, and the only reason to read whole rows of the feed.
             if not undone.isEmpty():
-                rows = rows.unionByName(starting_feed.join(undone, "inspectionid", "left_semi"))
+                likely = roughly_among(starting_feed, ["inspectionid"], undone.select("inspectionid"))
+                rows = rows.unionByName(likely.join(undone, "inspectionid", "left_semi"))
             table.upsert(rows, batch.label("merge"))
 
         def store(batch: Run, planned: DataFrame, widen: Callable[[DataFrame], DataFrame], is_resumed: bool) -> None:

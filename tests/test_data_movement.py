@@ -145,6 +145,14 @@ def test_the_prepared_stream_decides_a_batch_without_shuffling_the_facilities(sp
     assert summary(result)[uuid(4)] == (PROJECT, "LACP", "U2", "NEW")
 
 
+def test_the_stream_thins_the_starting_feed_out_before_it_puts_a_row_back(spark, tmp_path, output):
+    stream_feed_upsert(spark, deliver(tmp_path, [record(1, 1)]), output)
+    write_rows(tmp_path / "work_history.parquet" / "later.parquet", "work_history", [record(2, 1, task=2, day=2)])
+    with watched(spark, "tables/inspection_feed") as steps:
+        assert summary(stream_feed_upsert(spark, str(tmp_path), output))[uuid(1)] == (PROJECT, "OLD", None, "SENT")
+    assert any(name == "BroadcastHashJoin" and "feed_status" in columns for name, columns in steps)
+
+
 def test_the_intake_finds_early_records_without_shuffling_the_history(spark, tmp_path, output):
     deliver(tmp_path, [record(4, 4), record(5, 5, task=-1), record(6, 6, facility=20_000)])
     tasks = [{"workordertaskoi": n, "workorder_oi": 1, "task_uuid": uuid(n)} for n in range(20_000)]
