@@ -36,6 +36,17 @@ def with_membership(rows: DataFrame, column: str, members: DataFrame, key: str,
     return joined.withColumns({name: _has(name, column) for name in sets}).drop("_word")
 
 
+def id_bitmaps(rows: DataFrame, key: str, group: Column) -> DataFrame:
+    """The bigint `key`s in each `group` of `rows`, as words of 64 neighbouring ids with the `row_count` of each."""
+    words = rows.groupBy(group, _word(key).alias("_word"))
+    return materialize(words.agg(F.bit_or(_bit(key)).alias("_bits"), F.count("*").alias("row_count")))
+
+
+def with_groups(rows: DataFrame, key: str, bitmaps: DataFrame) -> DataFrame:
+    """Each of `rows` once with every group of these `id_bitmaps` that holds its `key`."""
+    return rows.join(bitmaps, (_word(key) == F.col("_word")) & _has("_bits", key)).drop("_word", "_bits", "row_count")
+
+
 def roughly_among(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame) -> DataFrame:
     """The `rows` whose `key` is a row of `wanted`, with the same types, and the others that share a hash with one.
 

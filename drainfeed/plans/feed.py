@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drainfeed.functions.identifiers import canonical_spelling
 from drainfeed.functions.times import month_label
 from drainfeed.operators import feed, legacy
+from drainfeed.operators.id_sets import id_bitmaps, with_groups
 from drainfeed.operators.keyed import attach, union_all
 from drainfeed.settings import DEFAULTS, Settings
 from drainfeed.sources.bucketed import BucketedTable
@@ -220,9 +221,10 @@ def feed_catch_up(
 
 def _merge_counts(arrived: DataFrame, planned: DataFrame, files: DataFrame, origin: Column) -> DataFrame:
     """For each `origin` of `files`, the rows that `arrived` and the `planned` changes that have their record there."""
-    records = arrived.groupBy(origin.alias("origin"), "workhistoryoi").count().join(planned, "workhistoryoi", "left")
-    return union_all([records, files.select(origin.alias("origin"))]).groupBy("origin").agg(
-        F.expr("coalesce(sum(count), 0) AS row_count"),
+    records = id_bitmaps(arrived, "workhistoryoi", origin.alias("origin"))
+    changes = with_groups(planned, "workhistoryoi", records)
+    return union_all([records, changes, files.select(origin.alias("origin"))]).groupBy("origin").agg(
+        F.expr("coalesce(sum(row_count), 0) AS row_count"),
         F.expr("count_if(merge_action = 'INSERTED') AS inserted_rows"),
         F.expr("count_if(merge_action = 'UPDATED') AS updated_rows"),
         F.expr("count_if(merge_action = 'CONFLICT') AS conflict_rows"),

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from drainfeed.functions.text import normalized
 from drainfeed.operators import revisions
-from drainfeed.operators.keyed import first_per_key
+from drainfeed.operators.keyed import first_per_key, left_join_many
 from drainfeed.session import side_by_side
 from drainfeed.sources.bucketed import FeedTable
 from drainfeed.sources.files import FILE_KEY, FILES, bad_files, file_contents, file_key, paths_of, read_files
@@ -115,7 +115,7 @@ class Run:
         bad = bad_files(verdicts).select("path", "size", "file_status", "bad_column", "reason")
         # Someone may have taken a bad file away while the run was stopped.
         copied = [path for path in paths_of(bad.where(f"size <= {MAX_COPIED_BYTES}")) if Folder(spark, path).exists()]
-        self.save(BAD_FILES, bad.join(file_contents(spark, copied).select("path", "content"), "path", "left"))
+        self.save(BAD_FILES, left_join_many(bad, file_contents(spark, copied).select("path", "content"), ["path"]))
 
     def folder(self, dataset: str) -> Folder:
         return self.output / dataset / f"run={self.name}" / f"batch={self.batch}"

@@ -204,3 +204,11 @@ def test_the_backfill_assembles_its_rows_once(spark, source, output):
         manifest = feed.feed_backfill(spark, source, output)
     assert_same_rows(manifest, [("unknown", "MACP", 2, 0, 1), ("unknown", "LACP", 1, 0, 1)])
     assert shuffles(steps, "wotask_oi", "street") == 1
+
+
+def test_the_ledger_counts_a_record_once_per_file_without_shuffling_the_history(spark, tmp_path, output):
+    source = deliver(tmp_path, [record(4, 4), record(4, 4), record(68, 5)], [record(4, 4), record(5, 5)])
+    with watched(spark, feed.HISTORY_LEDGER) as steps:
+        ledger = feed.take_in_history_files(spark, source, output)
+    assert ledger.orderBy("path").select("row_count", "inserted_rows").collect() == [(3, 2), (2, 1)]
+    assert steps and shuffles(steps, "origin", "workhistoryoi") == 0
