@@ -18,6 +18,7 @@ from drainfeed.operators.facilities import RECORD_KEY, detail_keys, detail_recor
 from drainfeed.operators.id_sets import roughly_among, with_membership
 from drainfeed.operators.inspections import VIEW_WIDTHS, join_history, task_profiles, view_text, with_inspection_id
 from drainfeed.operators.keyed import attach, first_per_key, select_cut
+from drainfeed.session import task_count
 from drainfeed.settings import Settings
 from drainfeed.sources.bucketed import deal_packed
 from drainfeed.sources.folders import Buckets
@@ -33,6 +34,11 @@ _WINNER_COLUMNS = (
     "workhistoryoi", "wotask_oi",
 )
 
+# An inspection is taken for crowded from about 10,000 records on.
+_SAMPLED_SHARE = 0.001
+_CROWD_IN_SAMPLE = 10
+_MAX_CROWDED_IDS = 1000
+
 
 def _site_tasks(tables: Tables, site: int | None) -> DataFrame:
     """The tasks of `site` that have a uuid, with their feed columns and their raw description.
@@ -85,22 +91,44 @@ def winning_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame)
     return last_records(join_history(identified(history), tasks, facilities).select(*_WINNER_COLUMNS))
 
 
-def winners_to_merge(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
-    """The `winning_records` for a job with scratch space, in which the facilities' kinds are kept as bitmaps.
-
-    History is not shuffled by facility then, and by task only where it is likely to have one of `tasks`.
-    """
+def candidate_records(history: DataFrame, tasks: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The history records that have one of `facilities`, and likely one of `tasks`. They are found where they lie."""
     of_kind = {kind: F.col("inspection_type") == kind for kind in KINDS}
     likely = roughly_among(identified(history), ["wotask_oi"], tasks.select("wotask_oi"))
-    candidates = (
+    return (
         with_membership(likely, "facility_oi", facilities, "facilityoi", **of_kind)
         .withColumn("inspection_type", F.coalesce(*[F.when(F.col(kind), kind) for kind in KINDS]))
         .where("inspection_type IS NOT NULL")
-        .withColumn("inspectionid", packed_uuid("inspectionid"))
+    )
+
+
+def _crowded_ids(history: DataFrame) -> list[bytes]:
+    """The packed ids that seem to have enough records to swell a bucket. No result depends on this guess."""
+    sample = identified(history.select("dr_uuid").sample(_SAMPLED_SHARE, seed=0))
+    counts = with_packed(sample, "inspectionid").groupBy("inspectionid").count()
+    crowded = counts.where(F.col("count") >= _CROWD_IN_SAMPLE).orderBy(F.desc("count"))
+    return [row.inspectionid for row in crowded.take(_MAX_CROWDED_IDS)]
+
+
+def winners_to_merge(
+    history: DataFrame, tasks: DataFrame, facilities: DataFrame, buckets: Buckets | None = None
+) -> DataFrame:
+    """The `winning_records` for a job with scratch space, in `buckets` or else in one per shuffle partition.
+
+    Only the `candidate_records` are shuffled, with packed uuids: by task, and then into the bucket that ranks them.
+    Those of a crowded inspection are ranked ahead of that, so that just one of them goes there.
+    """
+    buckets = buckets or Buckets(["inspectionid"], task_count(history.sparkSession))
+    candidates = (
+        with_packed(candidate_records(history, tasks, facilities), "inspectionid")
         .join(tasks.select("wotask_oi", packed_uuid("project_sid").alias("project_sid")), "wotask_oi")
-        .withColumns({"inspectionid": unpacked_uuid("inspectionid"), "facilityoi": F.col("facility_oi")})
+        .withColumnRenamed("facility_oi", "facilityoi")
+        .select(*_WINNER_COLUMNS)
     )
-    return last_records(candidates.select(*_WINNER_COLUMNS)).withColumn("project_sid", unpacked_uuid("project_sid"))
+    if crowded := _crowded_ids(history):
+        is_crowded = F.col("inspectionid").isin(crowded)
+        candidates = candidates.where(~is_crowded).unionByName(last_records(candidates.where(is_crowded)))
+    return last_records(deal_packed(candidates, buckets))
 
 
 def _task_columns(records: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -176,9 +204,13 @@ class FeedSource:
         """The `winning_records` among `history`, by default the whole of it."""
         return winning_records(self._tables["work_history"] if history is None else history, self.tasks, self._kinds)
 
-    def winners_to_merge(self, history: DataFrame) -> DataFrame:
+    def candidates(self, history: DataFrame) -> DataFrame:
+        """The `candidate_records` among `history`."""
+        return candidate_records(history, self.tasks, self._kinds)
+
+    def winners_to_merge(self, history: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """The `winners_to_merge` among `history`."""
-        return winners_to_merge(history, self.tasks, self._kinds)
+        return winners_to_merge(history, self.tasks, self._kinds, buckets)
 
     def rows(self, records: DataFrame, *extra: str) -> DataFrame:
         """The `feed_rows` of `records` that cover much of the history."""

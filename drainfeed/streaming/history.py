@@ -115,7 +115,7 @@ def stream_feed_upsert(
             (tasks, facilities), is_resumed = lookups(), batch.folder(FEED_CHANGES).exists()
             named = tasks.around(history.select("wotask_oi")), facilities.around(history.select("facility_oi"))
             planned, cleaned = batch.side_by_side(
-                lambda: decide(batch, history, feed.winners_to_merge(history, *named)),
+                lambda: decide(batch, history, feed.winners_to_merge(history, *named, standing.next_buckets())),
                 lambda: materialize(origin.cleaned(tasks.exactly(history.select("wotask_oi")))),
             )
             inspected = planned.select("facilityoi")
@@ -129,7 +129,8 @@ def stream_feed_upsert(
             named, is_resumed = origin.around(history), batch.folder(FEED_CHANGES).exists()
             # This goes first. Saved after a stop, it could leave out a record that the decisions passed over as early.
             batch.save(early, named.early(history))
-            store(batch, decide(batch, history, named.winners_to_merge(history)), origin.rows_of_few, is_resumed)
+            winners = named.winners_to_merge(history, standing.next_buckets())
+            store(batch, decide(batch, history, winners), origin.rows_of_few, is_resumed)
 
         at_start = union_all([no_rows(spark, _STANDING), feed.stored_identities(starting_feed)])
         merge, preparations = (merge_live, []) if live_lookups else (merge_prepared, [lookups])

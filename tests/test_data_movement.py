@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from drainfeed.functions.identifiers import with_packed, with_unpacked
+from drainfeed.operators.feed import FeedSource
 from drainfeed.operators.id_sets import roughly_among, with_membership, without_keys
 from drainfeed.plans import feed, shipping
 from drainfeed.settings import Settings
 from drainfeed.sources.folders import Folder
+from drainfeed.sources.tables import Tables
 from drainfeed.streaming.history import stream_feed_live, stream_feed_upsert
 from tests.support import (
     assert_same_rows,
@@ -212,3 +214,21 @@ def test_the_ledger_counts_a_record_once_per_file_without_shuffling_the_history(
         ledger = feed.take_in_history_files(spark, source, output)
     assert ledger.orderBy("path").select("row_count", "inserted_rows").collect() == [(3, 2), (2, 1)]
     assert steps and shuffles(steps, "origin", "workhistoryoi") == 0
+
+
+def test_a_later_load_ranks_its_records_in_the_buckets_in_which_it_compares_them(spark, tmp_path, output):
+    source = deliver(tmp_path, [record(4, 4)])
+    feed.load_history_files(spark, source, output)
+    write_rows(tmp_path / "work_history.parquet" / "1.parquet", "work_history", [record(5, 4, day=2), record(6, 6)])
+    with watched(spark, feed.FEED_CHANGES) as steps:
+        ledger = feed.load_history_files(spark, source, output)
+    assert ledger.where("run_no = 2").collect() == [(2, "1.parquet", 2, 1, 1, 0)]
+    assert [name for name, _ in steps].count("Window") == shuffles(steps, "workhistoryoi", "project_sid") == 1
+
+
+def test_a_crowded_inspection_is_ranked_before_it_goes_to_its_bucket(spark, tmp_path):
+    source = town(tmp_path, work_history=[record(1, 1), *[record(n, 4) for n in range(2, 40_000)]])
+    tables = Tables(spark, source)
+    winners = FeedSource(tables, Settings()).winners_to_merge(tables["work_history"])
+    assert [name for name, _ in steps_of(winners)].count("Window") == 2
+    assert_same_rows(winners.select("inspectionid", "workhistoryoi"), [(uuid(1), 1), (uuid(4), 39_999)])
