@@ -57,10 +57,20 @@ def roughly_among(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFram
 
 def without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """An anti join on the columns of `dropped`. Only rows that share a hash with one by chance are shuffled whole."""
+    missed, by_chance = _missed_and_hit_by_chance(rows, dropped)
+    return missed.unionByName(by_chance.join(dropped, dropped.columns, "left_anti"))
+
+
+def roughly_without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """All rows of `without_keys` and a few others, for a caller whose exact anti join follows. No row is moved."""
+    missed, by_chance = _missed_and_hit_by_chance(rows, dropped)
+    return missed.unionByName(by_chance)
+
+
+def _missed_and_hit_by_chance(rows: DataFrame, dropped: DataFrame) -> tuple[DataFrame, DataFrame]:
     key = dropped.columns
     hit, missed = (_join_hashes(rows, key, dropped, how) for how in ("left_semi", "left_anti"))
-    by_chance = roughly_among(hit, key, hit.select(key).join(dropped, key, "left_anti"))
-    return missed.unionByName(by_chance.join(dropped, key, "left_anti"))
+    return missed, roughly_among(hit, key, hit.select(key).join(dropped, key, "left_anti"))
 
 
 def _join_hashes(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame, how: str) -> DataFrame:

@@ -49,7 +49,7 @@ def _store_merge(run: Run, origin: feed.FeedSource, planned: DataFrame, as_snaps
 
     def store(table: BucketedTable, rows: DataFrame) -> None:
         if as_snapshot:
-            table.merge(rows, accepted, label)
+            table.merge(rows, accepted, label, accepted.where("merge_action = 'UPDATED'"))
         else:
             table.upsert(rows, label)
 

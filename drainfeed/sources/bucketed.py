@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drainfeed.functions.identifiers import unpacked_uuid, with_packed, with_unpacked
 from drainfeed.functions.text import normalized
+from drainfeed.operators.id_sets import roughly_without
 from drainfeed.operators.keyed import union_all
 from drainfeed.session import task_count
 from drainfeed.sources.folders import PARQUET_CODEC, Buckets, Folder
@@ -58,11 +59,16 @@ class BucketedTable(KeyedTable):
     def replace(self, rows: DataFrame, label: str) -> None:
         super().replace(self._deal(rows), label)
 
-    def merge(self, rows: DataFrame, keys: DataFrame, label: str) -> None:
-        """Like `upsert`, but write the whole table as a snapshot. `keys` is a cheap source of the keys of `rows`."""
+    def merge(self, rows: DataFrame, keys: DataFrame, label: str, updated: DataFrame | None = None) -> None:
+        """Like `upsert`, but write the whole table as a snapshot. `keys` is a cheap source of the keys of `rows`.
+
+        `updated` are those of `keys` that are known to be stored. Their old rows stay behind if the table must move.
+        """
         buckets, layers = self.next_buckets(), self._layers(self._versions_before(label))
         replaced = union_all(part.select(self.key) for part in [keys, *layers])
-        base = self._base(label) if buckets == self._buckets(label) else self._deal(self._base(label))
+        base = self._base(label)
+        if buckets != self._buckets(label):
+            base = self._deal(base if updated is None else roughly_without(base, updated.select(self.key)))
         parts = [base.join(buckets.deal(replaced), self.key, "left_anti"), buckets.deal(rows.selectExpr(*self.schema))]
         if layers:
             parts.append(self._deal(self._newest(layers).join(keys, self.key, "left_anti")))

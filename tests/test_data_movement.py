@@ -13,6 +13,7 @@ from drainfeed.operators.feed import FeedSource
 from drainfeed.operators.id_sets import roughly_among, with_membership, without_keys
 from drainfeed.plans import feed, shipping
 from drainfeed.settings import Settings
+from drainfeed.sources.bucketed import FeedTable
 from drainfeed.sources.folders import Folder
 from drainfeed.sources.tables import Tables
 from drainfeed.streaming.history import stream_feed_live, stream_feed_upsert
@@ -232,3 +233,16 @@ def test_a_crowded_inspection_is_ranked_before_it_goes_to_its_bucket(spark, tmp_
     winners = FeedSource(tables, Settings()).winners_to_merge(tables["work_history"])
     assert [name for name, _ in steps_of(winners)].count("Window") == 2
     assert_same_rows(winners.select("inspectionid", "workhistoryoi"), [(uuid(1), 1), (uuid(4), 39_999)])
+
+
+@pytest.mark.parametrize("hash_bits", [7, 25])
+def test_a_merge_leaves_replaced_rows_behind_and_keeps_all_others(spark, tmp_path, output, monkeypatch, hash_bits):
+    monkeypatch.setattr("drainfeed.operators.id_sets.HASH_BITS", hash_bits)
+    stored = [{"inspectionid": uuid(n), "project_sid": PROJECT, "feed_status": "SENT"} for n in range(1, 101)]
+    source = town(tmp_path, inspection_feed=stored, work_history=[record(n, n) for n in range(1, 61)])
+    with mock.patch.object(FeedTable, "_deal", autospec=True, side_effect=FeedTable._deal) as deal:
+        merged = feed.feed_upsert_all_sites(spark, source, output)
+    expected = [(uuid(n), "NEW" if n <= 60 else "SENT") for n in range(1, 101)]
+    assert_same_rows(merged.select("inspectionid", "feed_status"), expected)
+    (moved,) = [call.args[1].count() for call in deal.call_args_list if "street" in call.args[1].columns]
+    assert moved == 40 if hash_bits == 25 else 40 < moved < 100
