@@ -38,14 +38,16 @@ def winners_table(run: Run) -> BucketedTable:
     return BucketedTable(run.output / "tables" / "feed_winners", ["inspectionid"], schema)
 
 
-def _store_merge(run: Run, origin: feed.FeedSource, planned: DataFrame, as_snapshot: bool, is_resumed: bool) -> None:
-    """Write the recorded changes to the feed and its winners, and quarantine the conflicts not yet there."""
-    accepted, label = feed.accepted_changes(planned), run.label("merge")
+def _store_merge(
+    run: Run, origin: feed.FeedSource, target: BucketedTable, planned: DataFrame, as_snapshot: bool, is_resumed: bool
+) -> None:
+    """Write the recorded changes to the feed `target` and its winners, and quarantine the conflicts not yet there."""
+    accepted, label, buckets = feed.accepted_changes(planned), run.label("merge"), target.next_buckets()
     records = feed.records_to_widen(planned, is_resumed)
     quarantined = run.recorded_by_all(ID_CONFLICTS, "workhistoryoi bigint")
 
     def widened() -> DataFrame:
-        return origin.bucketed_rows(records, run.feed().next_buckets()) if as_snapshot else origin.rows_of_few(records)
+        return origin.bucketed_rows(records, buckets) if as_snapshot else origin.rows_of_few(records)
 
     def store(table: BucketedTable, rows: DataFrame) -> None:
         if as_snapshot:
@@ -54,8 +56,8 @@ def _store_merge(run: Run, origin: feed.FeedSource, planned: DataFrame, as_snaps
             table.upsert(rows, label)
 
     run.side_by_side(
-        lambda: store(run.feed(), widened()),
-        lambda: store(winners_table(run), accepted),
+        lambda: store(target, widened()),
+        lambda: store(winners_table(run).with_buckets(buckets.count), accepted),
         lambda: run.save(ID_CONFLICTS, feed.conflicting_changes(planned).join(quarantined, "workhistoryoi", "anti")),
     )
 
@@ -66,11 +68,11 @@ def merge_into_feed(run: Run, origin: feed.FeedSource) -> DataFrame:
     These are recorded first: they tell later steps which rows were inserted, which the merged feed no longer
     shows. The table is rewritten bucket by bucket, so only the changes are shuffled once it has a snapshot.
     """
-    table, is_resumed = run.feed(), run.folder(FEED_CHANGES).exists()
+    table, is_resumed = run.feed().sized_for(run.tables["work_history"]), run.folder(FEED_CHANGES).exists()
     winners = origin.winners_to_merge(run.tables["work_history"], table.next_buckets())
     compared = table.with_stored(winners, ["project_sid", "inspection_type"], run.label("merge"))
     planned = run.record_bucketed(FEED_CHANGES, feed.plan_merge(compared), table.next_buckets())
-    _store_merge(run, origin, planned, as_snapshot=True, is_resumed=is_resumed)
+    _store_merge(run, origin, table, planned, as_snapshot=True, is_resumed=is_resumed)
     return planned
 
 
@@ -115,6 +117,8 @@ def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
     # This goes first. Saved after a stop, it could leave out a record that the decisions passed over as early.
     run.save(early, named.early(history))
 
+    if is_first:
+        table = table.sized_for(history)
     winners = named.winners_to_merge(history, table.next_buckets())
     keys = None if is_first else named.candidates(history)
     telling = ["project_sid", "inspection_type", "lastupdate_dttm", "facilityoi", "createdate_dttm"]
@@ -122,7 +126,7 @@ def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
     compared = winners_table(run).with_stored(compared, version, label, keys, name="absorbed")
     planned = run.record_bucketed(FEED_CHANGES, feed.plan_merge(feed.unabsorbed(compared)), table.next_buckets())
     if not planned.isEmpty():
-        _store_merge(run, origin, planned, as_snapshot=is_first, is_resumed=is_resumed)
+        _store_merge(run, origin, table, planned, as_snapshot=is_first, is_resumed=is_resumed)
     return planned
 
 

@@ -1,5 +1,7 @@
 """Keyed tables whose snapshots Spark has bucketed, and the feed among them, which it has also partitioned."""
 
+import copy
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ from drainfeed.sources.tables import no_rows
 # With more keys than this per bucket, hardly a bucket is without one.
 _LISTED_KEYS_PER_BUCKET = 2
 
+# One task sorts a whole bucket, and does so without spilling as long as the bucket fits its memory.
+ROWS_PER_BUCKET = 400_000
+
 
 def deal_packed(rows: DataFrame, buckets: Buckets) -> DataFrame:
     """`Buckets.deal` for feed columns whose uuids are packed. They are spelt out again where they arrive."""
@@ -31,6 +36,23 @@ class BucketedTable(KeyedTable):
     `spark.sql.shuffle.partitions` for a table that has grown thus shuffles it once, at its next snapshot.
     """
 
+    _min_buckets = 1
+
+    def with_buckets(self, count: int) -> "BucketedTable":
+        """The same table, whose next snapshot gets at least `count` buckets."""
+        other = copy.copy(self)
+        other._min_buckets = count
+        return other
+
+    def sized_for(self, rows: DataFrame) -> "BucketedTable":
+        """The same table `with_buckets` enough for `rows`, or for its own rows if those are more.
+
+        Buckets that have become too few are at least doubled, as any change moves the whole table.
+        """
+        needed = math.ceil(max(rows.count(), self._base(None).count()) / ROWS_PER_BUCKET)
+        last = self._buckets()
+        return self.with_buckets(max(needed, 2 * last.count) if last and needed > last.count else needed)
+
     def with_stored(
         self,
         rows: DataFrame,
@@ -50,6 +72,8 @@ class BucketedTable(KeyedTable):
             if keys is not None and len(listed := keys.select(self.key).take(most + 1)) <= most:
                 is_listed = F.col(*self.key).isin([key for (key,) in listed])
                 base, layers = base.where(is_listed), [layer.where(is_listed) for layer in layers]
+        else:
+            base = self._deal(base.select(*self.key, *columns))
         found = rows.join(base.select(*self.key, F.struct(*columns).alias(name)), self.key, "left")
         if not layers:
             return found
@@ -90,7 +114,7 @@ class BucketedTable(KeyedTable):
     def next_buckets(self) -> Buckets:
         """The buckets of a snapshot that is written now."""
         last = self._buckets()
-        return Buckets(self.key, max(task_count(self.folder.spark), last.count if last else 0))
+        return Buckets(self.key, max(task_count(self.folder.spark), self._min_buckets, last.count if last else 0))
 
     def _partitions(self) -> dict[str, Column]:
         return {}

@@ -246,3 +246,14 @@ def test_a_merge_leaves_replaced_rows_behind_and_keeps_all_others(spark, tmp_pat
     assert_same_rows(merged.select("inspectionid", "feed_status"), expected)
     (moved,) = [call.args[1].count() for call in deal.call_args_list if "street" in call.args[1].columns]
     assert moved == 40 if hash_bits == 25 else 40 < moved < 100
+
+
+@pytest.mark.parametrize("job", [feed.feed_catch_up, feed.feed_upsert])
+def test_a_long_history_gets_more_buckets_and_no_more_shuffles(spark, tmp_path, output, monkeypatch, job):
+    monkeypatch.setattr("drainfeed.sources.bucketed.ROWS_PER_BUCKET", 3)
+    source = town(tmp_path, work_history=[record(n, n) for n in range(4, 37)])
+    with watched(spark) as steps:
+        assert job(spark, source, output).where(F.col("inspectionid").isin([*map(uuid, range(4, 37))])).count() == 33
+    snapshots = Path(output, "tables").glob("*feed*/*.snapshot.*")
+    assert [Folder(spark, snapshot).bucket_count() for snapshot in snapshots] == [11, 11]
+    assert shuffles(steps, "workhistoryoi", "project_sid") == shuffles(steps, "street", "additional_information") == 1
