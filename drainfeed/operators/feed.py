@@ -195,10 +195,15 @@ class FeedSource:
         """The feed columns that come from the facility, by `facilityoi`."""
         return _feed_facilities(self._kinds, detail_records(self._tables, KINDS))
 
-    def described_facilities(self) -> DataFrame:
-        """`facilities`, with the detail records that describe none of them dropped ahead of the shuffles."""
-        details = roughly_among(detail_records(self._tables, KINDS), RECORD_KEY, self._kinds.select(RECORD_KEY))
-        return _feed_facilities(self._kinds, details)
+    def described_facilities(self, records: DataFrame | None = None) -> DataFrame:
+        """`facilities`, or those that `records` name, with all other detail records dropped ahead of the shuffles."""
+        kinds = self._kinds if records is None else self._kinds_of(records)
+        details = roughly_among(detail_records(self._tables, KINDS), RECORD_KEY, kinds.select(RECORD_KEY))
+        return _feed_facilities(kinds, details)
+
+    def _kinds_of(self, records: DataFrame) -> DataFrame:
+        kinds = with_membership(self._kinds, "facilityoi", records, "facilityoi", is_named=F.lit(True))
+        return kinds.where("is_named").drop("is_named")
 
     def winners(self, history: DataFrame | None = None) -> DataFrame:
         """The `winning_records` among `history`, by default the whole of it."""
@@ -218,7 +223,7 @@ class FeedSource:
 
     def bucketed_rows(self, records: DataFrame, buckets: Buckets) -> DataFrame:
         """The `bucketed_feed_rows` of stored `records` that cover much of the history."""
-        return bucketed_feed_rows(records, self.cleaned(self.tasks), self.described_facilities(), buckets)
+        return bucketed_feed_rows(records, self.cleaned(self.tasks), self.described_facilities(records), buckets)
 
     def rows_of_few(self, records: DataFrame) -> DataFrame:
         """The `feed_rows` of stored `records`, for which few other tasks are cleaned and no other facility described.
@@ -228,8 +233,7 @@ class FeedSource:
         near = self.around(records.withColumnRenamed("facilityoi", "facility_oi"))
         named = roughly_among(near._tables["work_tasks"], ["workordertaskoi"], records.select("wotask_oi"))
         tasks = _site_tasks(near._tables.with_table("work_tasks", named), self._site)
-        kinds = with_membership(near._kinds, "facilityoi", records, "facilityoi", is_named=F.lit(True))
-        kinds = kinds.where("is_named").drop("is_named")
+        kinds = near._kinds_of(records)
         details = detail_records(narrowed(self._tables, detail_keys(kinds)), KINDS)
         details = roughly_among(details, RECORD_KEY, kinds.select(RECORD_KEY))
         return feed_rows(records, self.cleaned(tasks), _feed_facilities(kinds, details))

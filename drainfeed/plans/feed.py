@@ -71,7 +71,7 @@ def merge_into_feed(run: Run, origin: feed.FeedSource) -> DataFrame:
     table, is_resumed = run.feed().sized_for(run.tables["work_history"]), run.folder(FEED_CHANGES).exists()
     winners = origin.winners_to_merge(run.tables["work_history"], table.next_buckets())
     compared = table.with_stored(winners, ["project_sid", "inspection_type"], run.label("merge"))
-    planned = run.record_bucketed(FEED_CHANGES, feed.plan_merge(compared), table.next_buckets())
+    planned = run.record_bucketed(FEED_CHANGES, feed.plan_merge(compared), table.next_buckets(), "wotask_oi")
     _store_merge(run, origin, table, planned, as_snapshot=True, is_resumed=is_resumed)
     return planned
 
@@ -124,7 +124,8 @@ def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
     telling = ["project_sid", "inspection_type", "lastupdate_dttm", "facilityoi", "createdate_dttm"]
     compared, version = table.with_stored(winners, telling, label, keys), ["lastupdate_dttm", "workhistoryoi"]
     compared = winners_table(run).with_stored(compared, version, label, keys, name="absorbed")
-    planned = run.record_bucketed(FEED_CHANGES, feed.plan_merge(feed.unabsorbed(compared)), table.next_buckets())
+    changes = feed.plan_merge(feed.unabsorbed(compared))
+    planned = run.record_bucketed(FEED_CHANGES, changes, table.next_buckets(), "wotask_oi")
     if not planned.isEmpty():
         _store_merge(run, origin, table, planned, as_snapshot=is_first, is_resumed=is_resumed)
     return planned

@@ -37,6 +37,7 @@ class BucketedTable(KeyedTable):
     """
 
     _min_buckets = 1
+    _sort_by: Sequence[str] = ()
 
     def with_buckets(self, count: int) -> "BucketedTable":
         """The same table, whose next snapshot gets at least `count` buckets."""
@@ -122,7 +123,9 @@ class BucketedTable(KeyedTable):
     def _publish_snapshot(self, folder: Folder, rows: DataFrame) -> None:
         buckets, partitions = self.next_buckets(), self._partitions()
         rows = rows.withColumns(partitions)
-        folder.publish(rows, partition_by=list(partitions), buckets=buckets, compression=PARQUET_CODEC)
+        folder.publish(
+            rows, partition_by=list(partitions), buckets=buckets, sort_by=self._sort_by, compression=PARQUET_CODEC
+        )
 
 
 class FullyBucketedTable(BucketedTable):
@@ -145,6 +148,9 @@ class FeedTable(BucketedTable):
     nothing but delivered rows, so it leaves a list of those still waiting in `backlogs`, where the next one starts.
     """
 
+    # The rows of a task repeat its texts, which take little room when those rows are neighbours.
+    _sort_by = ("workorder", "project_sid")
+
     def __init__(
         self,
         folder: Folder,

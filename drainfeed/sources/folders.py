@@ -96,12 +96,14 @@ class Folder:
         partition_by: Sequence[str] = (),
         buckets: Buckets | None = None,
         marker: str | None = None,
+        sort_by: Sequence[str] = (),
         **options: object,
     ) -> None:
         """Write `rows` here all at once, unless an earlier attempt has done so.
 
         The rows go to a hidden sibling that is then renamed, so the folder is complete whenever
         it exists, and nothing is ever overwritten. A `marker` is an empty entry that appears with it.
+        `sort_by` orders the rows within each of the `buckets`.
         """
         if self.exists():
             return
@@ -110,6 +112,7 @@ class Folder:
         if buckets:
             with _catalog_entry(rows.sparkSession) as name:
                 writer = rows.write.bucketBy(buckets.count, *buckets.key)
+                writer = writer.sortBy(*sort_by) if sort_by else writer
                 writer.saveAsTable(name, path=draft.qualified_path(), **options)
             (draft / f"{_BUCKET_MARKER}{buckets.count}").create()
         else:

@@ -136,10 +136,10 @@ class Run:
         self.save(dataset, rows)
         return self.folder(dataset).read(rows.schema)
 
-    def record_bucketed(self, dataset: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
+    def record_bucketed(self, dataset: str, rows: DataFrame, buckets: Buckets, *sort_by: str) -> DataFrame:
         """Like `record`, for rows that are then joined, where they lie, to a table with these `buckets`."""
         folder = self.folder(dataset)
-        folder.publish(buckets.deal(rows), buckets=buckets, compression=PARQUET_CODEC)
+        folder.publish(buckets.deal(rows), buckets=buckets, sort_by=sort_by, compression=PARQUET_CODEC)
         if count := folder.bucket_count():
             return folder.read_bucketed(ddl(dict(rows.dtypes)), Buckets(buckets.key, count))
         return folder.read(rows.schema)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from drainfeed.functions.identifiers import with_packed, with_unpacked
-from drainfeed.operators.feed import FeedSource
+from drainfeed.operators.feed import FeedSource, bucketed_feed_rows
 from drainfeed.operators.id_sets import roughly_among, with_membership, without_keys
 from drainfeed.plans import feed, shipping
 from drainfeed.settings import Settings
@@ -257,3 +257,22 @@ def test_a_long_history_gets_more_buckets_and_no_more_shuffles(spark, tmp_path,
     snapshots = Path(output, "tables").glob("*feed*/*.snapshot.*")
     assert [Folder(spark, snapshot).bucket_count() for snapshot in snapshots] == [11, 11]
     assert shuffles(steps, "workhistoryoi", "project_sid") == shuffles(steps, "street", "additional_information") == 1
+
+
+def test_a_snapshot_stores_the_rows_of_a_task_side_by_side(spark, tmp_path, output):
+    feed.feed_upsert(spark, town(tmp_path, work_history=[record(n, n, task=1 + n % 2) for n in range(4, 99)]), output)
+    files = Path(output, "tables", "inspection_feed").rglob("part-*.parquet")
+    projects = [pq.ParquetFile(file).read()["project_sid"].to_pylist() for file in files]
+    assert sum(map(len, projects)) == 98 and all(own == sorted(own) for own in projects)
+
+
+def test_a_merge_describes_only_the_facilities_that_were_inspected(spark, tmp_path, output):
+    source, described = town(tmp_path, work_history=[record(4, 4, facility=2)]), []
+
+    def noting(records, tasks, facilities, buckets):
+        described.extend(row.facilityoi for row in facilities.select("facilityoi").collect())
+        return bucketed_feed_rows(records, tasks, facilities, buckets)
+
+    with mock.patch("drainfeed.operators.feed.bucketed_feed_rows", noting):
+        assert summary(feed.feed_upsert(spark, source, output))[uuid(4)] == (PROJECT, "LACP", "U2", "NEW")
+    assert described == [2]
