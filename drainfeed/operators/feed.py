@@ -332,14 +332,18 @@ def conflicting_changes(planned: DataFrame) -> DataFrame:
     return planned.where("merge_action = 'CONFLICT'").withColumn("reason", reason).drop("merge_action")
 
 
+def _task_keys(inserted: DataFrame) -> DataFrame:
+    return inserted.select(bare_uuid("project_sid").alias("task_key"))
+
+
 def flip_tasks(staging: DataFrame, inserted: DataFrame) -> DataFrame:
     """The staging rows, UPDATED where an inspection was inserted for them, with `old_status` and `flipped`.
 
     Only a staged uuid in plain hex matches: its text is not trimmed, decoded or stripped of hyphens.
     """
-    projects = inserted.select(bare_uuid("project_sid").alias("task_key")).distinct().withColumn("hit", F.lit(True))
+    projects = with_packed(_task_keys(inserted), "task_key").distinct().withColumn("hit", F.lit(True))
     return (
-        attach(staging.withColumn("task_key", F.upper("task_uuid")), projects, ["task_key"])
+        attach(with_packed(staging.withColumn("task_key", F.upper("task_uuid")), "task_key"), projects, ["task_key"])
         .withColumnRenamed("feed_status", "old_status")
         .selectExpr(
             "* EXCEPT (task_key, hit)",
@@ -349,6 +353,12 @@ def flip_tasks(staging: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
+def flipped_tasks(staging: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The rows of `flip_tasks` that are `flipped`. Hardly any other staging row is shuffled to find them."""
+    likely = roughly_among(staging, [F.upper("task_uuid")], _task_keys(inserted))
+    return flip_tasks(likely, inserted).where("flipped")
+
+
 def oversized_columns() -> Column:
     """The names of a feed row's columns that exceed their byte limit, joined by commas; empty if none."""
     checks = [f"if(octet_length({name}) > {limit}, '{name}', NULL)" for name, limit in FEED_BYTE_LIMITS.items()]

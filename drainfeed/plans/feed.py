@@ -134,9 +134,9 @@ def catch_up(run: Run, settings: Settings, arrived: DataFrame) -> DataFrame:
 def flag_tasks(run: Run, planned: DataFrame, step: str = "flip") -> DataFrame:
     """Set the staged tasks of inserted inspections to UPDATED; returns all staging rows with `flipped`."""
     table, label = run.staging(), run.label(step)
-    flagged = feed.flip_tasks(table.read(before=label), planned.where("merge_action = 'INSERTED'"))
-    table.upsert(flagged.where("flipped"), label)
-    return flagged
+    staging, inserted = table.read(before=label), planned.where("merge_action = 'INSERTED'")
+    table.upsert(feed.flipped_tasks(staging, inserted), label)
+    return feed.flip_tasks(staging, inserted)
 
 
 def flag_outstanding_tasks(run: Run) -> DataFrame:

@@ -276,3 +276,10 @@ def test_a_merge_describes_only_the_facilities_that_were_inspected(spark, tmp_pa
     with mock.patch("drainfeed.operators.feed.bucketed_feed_rows", noting):
         assert summary(feed.feed_upsert(spark, source, output))[uuid(4)] == (PROJECT, "LACP", "U2", "NEW")
     assert described == [2]
+
+
+def test_flagging_thins_the_staged_tasks_out_before_it_shuffles_them(spark, source, output):
+    with watched(spark, "tables/task_staging/") as steps:
+        assert feed.task_status_flip(spark, source, output).where("flipped").count() == 1
+    on_whole_rows = [name for name, columns in steps if "wotasktitle" in columns]
+    assert "BroadcastHashJoin" in on_whole_rows[on_whole_rows.index("Exchange") :]
